@@ -1,23 +1,27 @@
 """The errors that jobs raise when their input cannot be used."""
 
 
-class MissingColumnsError(ValueError):
+class RegionRiskError(Exception):
+    """Base of the errors that an operator of these jobs can put right."""
+
+
+class MissingColumnsError(RegionRiskError, ValueError):
     """A table lacks columns that a step needs."""
 
 
-class MissingInputError(FileNotFoundError):
+class MissingInputError(RegionRiskError, FileNotFoundError):
     """None of the places where an input may be stored holds any data."""
 
 
-class NotEnoughDataError(ValueError):
+class NotEnoughDataError(RegionRiskError, ValueError):
     """The input is readable, but holds too little to work with."""
 
 
-class InvalidModelError(ValueError):
+class InvalidModelError(RegionRiskError, ValueError):
     """A saved model is incomplete."""
 
 
-class StageError(RuntimeError):
+class StageError(RegionRiskError, RuntimeError):
     """One stage of a multi-stage run failed; the cause is chained."""
 
     def __init__(self, stage: str, cause: Exception):

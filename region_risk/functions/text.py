@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIRST_TO_LAST_VISIBLE = r"(?Us)\S(?:.*\S)?"
+# A short, tidy ASCII name, which is cheaper to recognise than to rewrite.
+_TIDY_ASCII = r"\A[!-~]++(?: [!-~]++){0,8}+\z"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{Nd}]+"
 
 
@@ -17,7 +19,8 @@ def trimmed(text: Column) -> Column:
 
 def collapsed(text: Column) -> Column:
     """The trimmed text with each inner run of white space turned into one space."""
-    return F.regexp_replace(trimmed(text), r"(?U)\s+", " ")
+    respaced = F.regexp_replace(trimmed(text), r"(?U)\s+", " ")
+    return F.when(text.rlike(_TIDY_ASCII), text).otherwise(respaced)
 
 
 def display_name(text: Column) -> Column:

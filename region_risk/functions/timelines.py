@@ -7,47 +7,40 @@ from pyspark.sql import functions as F
 
 from region_risk.functions.values import or_zero, parse_integer
 
+# Fits both shapes of timeline. Casting a variant to it nulls only the parts that do not fit.
+_TIMELINE = "array<struct<value: variant, data: array<struct<value: variant>>>>"
 
-def parse_whole_json(body: Column) -> Column:
-    """The body as a variant, or null unless it is exactly one complete JSON text.
+
+def parse_reply(body: Column) -> Column:
+    """The body parsed for `timeline_total`, or null unless it is exactly one complete JSON text.
 
     Spark's parser stops after the first value and overlooks what follows. So the body is parsed
     as the head of a list that ends in the body's own hash, and that end must come second.
     """
     seal = F.xxhash64(body).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
-
-    def unseal(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == seal
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
+    return F.get(whole, 0)
 
 
-def timeline_total(payload: Column) -> Column:
-    """The article volume in a parsed reply; 0 without points, and null for a null payload.
+def timeline_total(reply: Column) -> Column:
+    """The article volume in a parsed reply; 0 without points, and null for a null reply.
 
     A timeline is a list of series that hold their points under ``data``, or a plain list of
     points. Its first element tells which.
     """
-    timeline = _list_at(payload, "$.timeline")
-    is_nested = F.try_variant_get(payload, "$.timeline[0].data", "variant").isNotNull()
-    nested_total = _sum_of(timeline, lambda series: _sum_of(_list_at(series, "$.data"), _volume))
-    return F.when(is_nested, nested_total).when(payload.isNotNull(), _sum_of(timeline, _volume))
+    timeline = F.try_variant_get(reply, "$[0].timeline", _TIMELINE)
+    is_nested = F.try_variant_get(reply, "$[0].timeline[0].data", "variant").isNotNull()
+    nested_total = _sum_of(timeline, lambda series: _sum_of(series["data"], _volume))
+    return F.when(is_nested, nested_total).when(reply.isNotNull(), _sum_of(timeline, _volume))
 
 
 def _volume(point: Column) -> Column:
     """A point's value cut toward zero. Integer text and ``true`` count; anything else is 0."""
-    return F.coalesce(
-        F.try_variant_get(point, "$.value", "bigint"),
-        or_zero(parse_integer(F.try_variant_get(point, "$.value", "string"))),
-    )
-
-
-def _list_at(value: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(value, path, "array<variant>"), F.array())
+    value = point["value"]
+    return F.coalesce(value.try_cast("bigint"), or_zero(parse_integer(value.try_cast("string"))))
 
 
 def _sum_of(items: Column, amount: Callable[[Column], Column]) -> Column:
     zero = F.lit(0).cast("bigint")
-    return F.aggregate(items, zero, lambda total, item: F.try_add(total, amount(item)))
+    return F.aggregate(F.coalesce(items, F.array()), zero, lambda n, item: F.try_add(n, amount(item)))

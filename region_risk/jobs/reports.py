@@ -1,10 +1,10 @@
-"""Publishing the report series, and reading it back as the dashboard does."""
+"""Publishing the report series and the risk map, and loading the dashboard's view."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.jobs.workspace import Workspace, as_records, reported
-from region_risk.operators import reports
+from region_risk.operators import forecasts, reports
 from region_risk.operators.columns import empty_table
 from region_risk.operators.dashboard import dashboard_view
 from region_risk.operators.quality import profile
@@ -44,6 +44,15 @@ def build_demo_subset(workspace: Workspace, series: DataFrame | None = None) ->
     return reported("demo", *files.write_parquet(demo, workspace.path("demo"), n_rows=F.count("*")))
 
 
+def build_map_layers(workspace: Workspace) -> Result:
+    """Store the forecast as located, styled markers for each layer of the risk map."""
+    path, schema = workspace.path("forecast"), forecasts.FORECAST_SCHEMA
+    forecast = files.read_first_available(workspace.spark, path, schema=schema)
+    markers = forecasts.forecast_markers(forecasts.locate_newest(forecast, workspace.panel()))
+    layers, path = forecasts.on_layers(markers), workspace.path("map_layers")
+    return reported("map", *files.write_parquet(layers, path, n_rows=F.count("*")))
+
+
 def load_dashboard(workspace: Workspace) -> DataFrame:
     """The dashboard's view of the published series, or else of the demo; empty without either."""
     paths = workspace.path("series"), workspace.path("demo")

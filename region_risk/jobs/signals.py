@@ -11,13 +11,14 @@ from region_risk.functions.values import or_zero
 from region_risk.jobs.workspace import Workspace, reported
 from region_risk.operators import articles as corpus
 from region_risk.operators import units
-from region_risk.operators.columns import require_columns
+from region_risk.operators.columns import cast_to, require_columns
 from region_risk.operators.ordering import number_rows
 from region_risk.operators.responses import resolve_topic_counts
 from region_risk.operators.signal_log import keep_last, usable_signals, zero_repairs
 from region_risk.schemas import (
     COUNTRY_WEEK,
     INPUT_SCHEMAS,
+    SIGNAL_SCHEMA,
     SIGNAL_WEEKS,
     TOPICS,
     WINDOW_DAYS,
@@ -106,14 +107,17 @@ def ingest_signals(
     else:
         pending = pending.withColumn("position", F.lit(1))
 
+    first_batch = store.log.next_batch()
     for start in range(0, n_appended, chunk_size):
         chunk = pending.where(F.col("position").between(start + 1, start + chunk_size))
         store.cache.append(units.uncached_counts(chunk, store.cache.history(), resolved))
-        store.append_signals(_cached_rows(store, chunk), completes_unit=True)
+        counts = store.cache.history().join(chunk, units.UNIT, "left_semi")
+        store.append_signals(units.pivot_topics(counts), completes_unit=True)
         store.flag_logged_units()
 
-    appended = _cached_rows(store, pending.where(F.col("position") <= n_appended))
-    return reported("signals", appended, {"n_appended": n_appended, "n_left": n_pending - n_appended})
+    appended = cast_to(store.log.history(since=first_batch), SIGNAL_SCHEMA)
+    figures = {"n_appended": n_appended, "n_left": n_pending - n_appended}
+    return reported("signals", appended, figures)
 
 
 def update_topic_cache(store: SignalStore, pending: DataFrame, responses: DataFrame) -> Result:
@@ -183,7 +187,3 @@ def _pending_units(store: SignalStore, panel: DataFrame, n_weeks: int) -> Result
         raise NotEnoughDataError("the panel has no weeks to find signals for")
     pending = units.pending_units(units.recent_units(pairs, n_weeks), store.done.history())
     return materialize_with_figures(pending, n_pending=F.count("*"))
-
-
-def _cached_rows(store: SignalStore, wanted: DataFrame) -> DataFrame:
-    return units.pivot_topics(store.cache.history().join(wanted, units.UNIT, "left_semi"))

@@ -19,6 +19,7 @@ LAYOUT = {
     "raw": "incidents/raw.csv",
     "clean": "incidents/clean.csv",
     "panel": "incidents/panel.parquet",
+    "incremental_panel": "incidents/incremental_panel",
     "signal_log": "signals/log",
     "done_units": "signals/done_units",
     "topic_cache": "signals/topic_cache",
@@ -32,10 +33,12 @@ LAYOUT = {
     "test_predictions": "models/test_predictions.csv",
     "feature_importance": "models/feature_importance.csv",
     "forecast": "reports/forecast.csv",
+    "map_layers": "reports/map_layers.parquet",
     "series": "reports/series.parquet",
     "latest": "reports/latest.parquet",
     "latest_jsonl": "reports/latest.jsonl",
     "demo": "reports/demo_series.parquet",
+    "streams": "streams",
 }
 
 

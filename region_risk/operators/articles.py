@@ -14,6 +14,7 @@ from region_risk.functions.text import collapsed, has_any_phrase, words
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import as_rows, with_computed_once
 from region_risk.schemas import COUNTRY_WEEK, TOPIC_TERMS, TOPICS
+from region_risk.session import task_count
 
 TopicTerms = dict[str, list[str]]
 
@@ -83,7 +84,7 @@ def window_counts(
     per_topic = [F.sum(F.when(F.col("topic") == t, F.col("n_articles"))).alias(t) for t in topics]
     timeline = (
         volume.unionByName(asked, allowMissingColumns=True)
-        .repartition("country")
+        .repartition(task_count(pairs.sparkSession), "country")
         .groupBy(*COUNTRY_WEEK)
         .agg(F.bool_or("is_asked").alias("is_asked"), *per_topic)
         .withColumn("day", F.unix_date("week"))

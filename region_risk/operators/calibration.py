@@ -14,6 +14,8 @@ from region_risk.sources.scratch import materialize, materialize_with_figures
 
 _STEPS_PER_CHECK = 4
 _MAX_CHECKS = 50
+# Beyond this many groups, their coefficients reach the cases through a shuffle.
+_MAX_BROADCAST_GROUPS = 100_000
 
 
 def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-7) -> DataFrame:
@@ -24,7 +26,8 @@ def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-
     """
     by = list(by)
     points = materialize(cases.select(*by, "score", is_severe().alias("is_positive")))
-    groups = materialize(_describe_groups(points, by))
+    groups, sizes = materialize_with_figures(_describe_groups(points, by), n_groups=F.count("*"))
+    is_small = sizes["n_groups"] <= _MAX_BROADCAST_GROUPS
     n_negative = F.col("n_cases") - F.col("n_positive")
     flat_curve = {"level": F.log(F.col("n_positive") / n_negative), "steepness": F.lit(0.0)}
     no_step_yet = {"level_step": F.lit(0.0), "steepness_step": F.lit(0.0)}
@@ -33,7 +36,7 @@ def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-
     )
     for _ in range(_MAX_CHECKS):
         for _ in range(_STEPS_PER_CHECK):
-            fits = _newton_step(points, fits, by, tolerance)
+            fits = _newton_step(points, F.broadcast(fits) if is_small else fits, by, tolerance)
         fits, figures = materialize_with_figures(fits, n_moving=F.count_if(~F.col("is_settled")))
         if not figures["n_moving"]:
             break

@@ -1,10 +1,19 @@
 """Checking, renaming and converting the columns of a table."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    IntegralType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from region_risk.errors import MissingColumnsError
 from region_risk.functions.values import finite, parse_date, parse_number
@@ -36,15 +45,7 @@ def coerced(rows: DataFrame, name: str, data_type: str = "double") -> Column:
     """
     if name not in rows.columns:
         return F.lit(None).cast(data_type)
-    column, stored = F.col(name), rows.schema[name].dataType
-    text = column.cast("string")
-    if data_type == "string":
-        return text
-    if data_type == "date":
-        is_temporal = isinstance(stored, (DateType, TimestampType, TimestampNTZType))
-        return column.cast("date") if is_temporal else parse_date(text)
-    is_numeric = isinstance(stored, NumericType)
-    return (finite(column.cast("double")) if is_numeric else parse_number(text)).try_cast(data_type)
+    return _converted(name, rows.schema[name].dataType, data_type)
 
 
 def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -68,8 +69,34 @@ def as_rows(records: Iterable[dict[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column in a schema string."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def cast_to(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    return rows.selectExpr([f"{n}::{kind} AS {n}" for n, kind in column_types(schema).items()])
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType.simpleString()).alias(field.name) for field in fields]
-    return spark.range(1).select(nulls).limit(0)
+    nulls = (f"NULL::{kind} AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+@cache
+def _converted(name: str, stored: DataType, data_type: str) -> Column:
+    """Remembered, because building a parser's expression takes hundreds of calls into the JVM."""
+    column = F.col(name)
+    text = column.cast("string")
+    if data_type == "string":
+        return text
+    if data_type == "date":
+        is_temporal = isinstance(stored, (DateType, TimestampType, TimestampNTZType))
+        return column.cast("date") if is_temporal else parse_date(text)
+    if isinstance(stored, IntegralType):
+        return column.try_cast(data_type)
+    number = finite(column.cast("double")) if isinstance(stored, NumericType) else parse_number(text)
+    return number if data_type == "double" else number.try_cast(data_type)

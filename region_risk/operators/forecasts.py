@@ -21,6 +21,9 @@ from region_risk.schemas import REGION, REGION_WEEK, TARGET
 BAND = "predicted_severity_band_next_week"
 LABEL = "predicted_severity_label_next_week"
 CONFIDENCE = "predicted_confidence"
+FORECAST_SCHEMA = (
+    f"country string, admin1 string, week date, {BAND} int, {LABEL} string, {CONFIDENCE} double"
+)
 
 # Marker colours by label, and the labels on each layer beside 'All'.
 MARKER_COLORS = {"low": "yellow", "medium": "orange", "high": "red"}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.functions.text import collapsed
-from region_risk.functions.timelines import parse_whole_json, timeline_total
+from region_risk.functions.timelines import parse_reply, timeline_total
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import with_computed_once
 from region_risk.operators.keys import latest_per_key
@@ -40,7 +40,7 @@ RETRYABLE_OUTCOMES = ["no_reply", "throttled", "bad_json", "not_json"]
 
 def timeline_totals(responses: DataFrame) -> DataFrame:
     """The article volume in each reply, whatever its status; null if its body is not JSON."""
-    parsed = with_computed_once(responses, {"payload": parse_whole_json(F.col("body"))})
+    parsed = with_computed_once(responses, {"payload": parse_reply(F.col("body"))})
     return parsed.select("response_id", timeline_total(F.col("payload")).alias("total")).distinct()
 
 
@@ -98,7 +98,7 @@ def _with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, and the parsed ``payload`` of the replies whose outcome is 'ok'."""
     status = F.col("http_status")
     claims_json = F.lower("content_type").contains("json")
-    payload = F.when((status < 400) & claims_json, parse_whole_json(F.col("body")))
+    payload = F.when((status < 400) & claims_json, parse_reply(F.col("body")))
     outcome = (
         F.when(status.isNull(), "no_reply")
         .when(status == 429, "throttled")

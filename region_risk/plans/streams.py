@@ -12,35 +12,35 @@ from region_risk.streaming.workbooks import WorkbookSnapshots
 def stream_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals per province, kept current as incident rows arrive."""
     job = WeeklyRollup(spark, scratch_path(spark, "rollup"))
-    return job.catch_up(Inputs(spark, data_dir).stream("incidents"))
+    return job.catch_up(Inputs(spark, data_dir).arrivals("incidents"))
 
 
 def stream_region_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's newest totals and trailing sums, kept current as incident rows arrive."""
     job = RegionFeatures(spark, scratch_path(spark, "features"))
-    return job.catch_up(Inputs(spark, data_dir).stream("incidents"))
+    return job.catch_up(Inputs(spark, data_dir).arrivals("incidents"))
 
 
 def stream_signal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest signal row per country and week, kept current as corrections arrive."""
     job = CurrentSignals(spark, scratch_path(spark, "signals"))
-    return job.catch_up(Inputs(spark, data_dir).stream("signals"))
+    return job.catch_up(Inputs(spark, data_dir).arrivals("signals"))
 
 
 def stream_responses_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table, kept current as the service's replies arrive."""
     job = ReplySignals(spark, scratch_path(spark, "replies"))
-    return job.catch_up(Inputs(spark, data_dir).stream("responses"))
+    return job.catch_up(Inputs(spark, data_dir).arrivals("responses"))
 
 
 def stream_article_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per country and topic over 30 days, sliding by week, counted as they arrive."""
     inputs = Inputs(spark, data_dir)
     job = ArticleWindows(spark, scratch_path(spark, "articles"), inputs.country_phrases())
-    return job.catch_up(inputs.stream("articles"))
+    return job.catch_up(inputs.arrivals("articles"))
 
 
 def stream_workbook_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each region's newest good workbook, kept current as files land."""
     job = WorkbookSnapshots(spark, scratch_path(spark, "snapshots"))
-    return job.catch_up(Inputs(spark, data_dir).stream("workbooks"))
+    return job.catch_up(Inputs(spark, data_dir).arrivals("workbooks"))

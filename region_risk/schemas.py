@@ -48,6 +48,7 @@ PANEL_SCHEMA = (
     "events_4w_sum double, fatalities_4w_sum double, fatalities_next_week double, "
     f"{TARGET_LABEL} string, {TARGET} int"
 )
+SIGNAL_SCHEMA = f"country string, week date, window_days int, {typed(SIGNAL_COLUMNS, 'bigint')}"
 MERGED_SCHEMA = f"{PANEL_SCHEMA}, {typed(SIGNAL_COLUMNS, 'double')}"
 SERIES_SCHEMA = f"{MERGED_SCHEMA}, lat double, lon double"
 

@@ -8,9 +8,8 @@ table expects one writer at a time.
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from region_risk.operators.columns import empty_table
+from region_risk.operators.columns import cast_to, column_types, empty_table
 from region_risk.operators.keys import latest_per_key
 from region_risk.sources.files import Result, write_parquet
 from region_risk.sources.paths import escape_glob, finished_folders
@@ -34,8 +33,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int, **figures: Column) -> Result:
         """Store the rows, cast to the table's schema, as the given batch."""
-        columns = [F.col(name).cast(kind) for name, kind in self._no_rows().dtypes]
-        return write_parquet(rows.select(columns), f"{self.path}/batch={batch}", **figures)
+        return write_parquet(cast_to(rows, self.schema), f"{self.path}/batch={batch}", **figures)
 
     def append(self, rows: DataFrame, **figures: Column) -> Result:
         """Store the rows as a new batch after all others."""
@@ -51,15 +49,12 @@ class BatchTable:
 
     def _read(self, kind: str, numbers: list[int]) -> DataFrame:
         if not numbers:
-            return self._no_rows().withColumn("batch", F.lit(None).cast("bigint"))
+            return empty_table(self.spark, f"{self.schema}, batch bigint")
         folders = [escape_glob(f"{self.path}/{kind}={number}") for number in numbers]
         reader = self.spark.read.schema(f"{self.schema}, {kind} bigint")
         rows = reader.option("basePath", self.path).parquet(*folders)
         return rows.withColumnRenamed(kind, "batch")
 
-    def _no_rows(self) -> DataFrame:
-        return empty_table(self.spark, self.schema)
-
 
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
@@ -87,12 +82,14 @@ class KeyedTable(BatchTable):
         columns, and narrows the table to its values before versions are compared.
         """
         snapshot, recent = self._parts(before)
-        rows = self._read("snapshot", snapshot).unionByName(self._read("batch", recent))
+        rows = self._read("batch", recent)
+        if snapshot:
+            rows = rows.unionByName(self._read("snapshot", snapshot))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(snapshot) + len(recent) > 1:
             rows = latest_per_key(rows, self.keys, "batch")
-        return rows.select(self._no_rows().columns)
+        return rows.select(*column_types(self.schema))
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest usable snapshot, if there is one, and the batches that follow it."""

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from region_risk.errors import MissingInputError
 from region_risk.functions.values import finite
-from region_risk.operators.columns import coerced, normalize_headers
+from region_risk.operators.columns import coerced, column_types, normalize_headers
 from region_risk.sources.paths import escape_glob, holds_data
 
 Figures = dict[str, Any]
@@ -65,12 +65,12 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     Columns named in ``schema`` take its types, with null for bad values; others stay text.
     """
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False)
-    text = normalize_headers(reader.csv(escape_glob(path)))
-    declared = [field for field in StructType.fromDDL(schema) if field.name in text.columns]
-    return text.withColumns(
-        {field.name: coerced(text, field.name, field.dataType.simpleString()) for field in declared}
-    )
+    path = escape_glob(path)
+    all_text = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=False).schema
+    reader = spark.read.schema(all_text).options(**CSV_OPTIONS, enforceSchema=False)
+    text = normalize_headers(reader.csv(path))
+    types = column_types(schema)
+    return text.withColumns({n: coerced(text, n, types[n]) for n in text.columns if n in types})
 
 
 def read_if_available(spark: SparkSession, *paths: str, schema: str) -> DataFrame | None:

@@ -1,10 +1,14 @@
 """Questions about paths, answered by the same Hadoop file systems that Spark reads through."""
 
+import math
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark's default for spark.sql.files.openCostInBytes.
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def escape_glob(path: str) -> str:
     """The path as a glob pattern that matches only itself."""
@@ -39,12 +43,15 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def count_row_groups(spark: SparkSession, parquet_uri: str) -> int:
-    """The number of row groups in a Parquet file, which is how many tasks can share its scan."""
+def scan_tasks(spark: SparkSession, parquet_uri: str) -> int:
+    """How many tasks can share a Parquet file: no split is tiny, and none divides a row group."""
     jvm = spark.sparkContext._jvm
     file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(parquet_uri))
+    n_bytes = file.getFileSystem(_hadoop_conf(spark)).getFileStatus(file).getLen()
+    if n_bytes <= _SMALLEST_SPLIT:
+        return 1
     footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(_hadoop_conf(spark), file)
-    return footer.getBlocks().size()
+    return min(footer.getBlocks().size(), math.ceil(n_bytes / _SMALLEST_SPLIT))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,44 +1,50 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.schemas import INPUT_SCHEMAS
-from region_risk.sources.paths import count_row_groups, escape_glob
+from region_risk.sources.paths import escape_glob, holds_data, scan_tasks
 
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder of input tables, always read with their declared schemas."""
+    """A folder of input tables, always read with their declared schemas.
+
+    Pass ``spread_by`` to a reader when parsing a row costs more than moving it. A table stored in
+    too few pieces to occupy half of the cores is then hashed over all of them by these columns.
+    Any larger table is left as it is, without a shuffle.
+    """
 
     spark: SparkSession
     folder: str
 
-    def read(self, name: str, spread_by: list[str] | None = None) -> DataFrame:
-        """The whole table.
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return holds_data(self.spark, f"{self.folder}/{name}.parquet")
 
-        Pass ``spread_by`` when parsing a row costs more than moving it. A table with too few row
-        groups to occupy half of the cores is then hashed over all of them by these columns.
-        Any larger table is left as it is, without a shuffle.
-        """
+    def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
+        """The whole table."""
         path = escape_glob(f"{self.folder}/{name}.parquet")
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and not self._has_row_groups(rows, cores // 2):
-            return rows.repartition(cores, *spread_by)
-        return rows
+        return self._spread(rows, rows.inputFiles(), spread_by) if spread_by else rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, name: str, spread_by: Sequence[str] = (), files_per_batch: int | None = None
+    ) -> DataFrame:
         """The table as a stream, which picks up each file that is added to its folder."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        return self._spread(rows, self.read(name).inputFiles(), spread_by) if spread_by else rows
 
-    def _has_row_groups(self, rows: DataFrame, wanted: int) -> bool:
-        files = rows.inputFiles()
-        if len(files) >= wanted:
-            return True
-        return sum(count_row_groups(self.spark, file) for file in files) >= wanted
+    def _spread(self, rows: DataFrame, files: list[str], keys: Sequence[str]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        enough = cores // 2
+        if len(files) >= enough or sum(scan_tasks(self.spark, file) for file in files) >= enough:
+            return rows
+        return rows.repartition(cores, *keys)

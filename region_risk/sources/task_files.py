@@ -6,8 +6,10 @@ This is sent to the tasks by value, so it imports nothing from this package.
 import csv
 import io
 import re
+import string
 import sys
 import uuid
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -40,4 +42,5 @@ def put_file(folder_uri: str, name: str, content: bytes) -> None:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    """Arrow knows S3 by another scheme than Hadoop does, and wants non-ASCII letters escaped."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from region_risk.functions.values import parse_date, parse_day_serial
 from region_risk.operators.snapshots import FILE
 from region_risk.schemas import INCIDENT_COLUMNS
+from region_risk.session import task_count
 from region_risk.sources import xlsx
 
 SHEET_ROW_COLUMNS = ["file_name", "sheet_row", *INCIDENT_COLUMNS]
@@ -43,12 +44,7 @@ def open_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
 
     A bad file never fails the job.
     """
-    spark = files.sparkSession
-    # A fixed count, because Spark would merge partitions by their bytes, and these unpack to many.
-    n_tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    contents = files.select(*FILE, "content").repartition(n_tasks, *FILE)
+    contents = files.select(*FILE, "content").repartition(task_count(files.sparkSession), *FILE)
     return contents.mapInArrow(partial(_open_all, with_rows=with_rows), from_arrow_schema(_OPENED))
 
 

@@ -7,7 +7,7 @@ from region_risk.operators import responses
 from region_risk.operators.articles import mentions
 from region_risk.operators.keys import latest_per_key
 from region_risk.operators.signal_log import usable_signals
-from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, WINDOW_DAYS, typed
+from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, SIGNAL_SCHEMA, WINDOW_DAYS, typed
 from region_risk.streaming.base import StreamingJob
 
 
@@ -37,9 +37,7 @@ class ReplySignals(StreamingJob):
     are then settled afresh from all their verdicts.
     """
 
-    _SCHEMA = (
-        f"country string, week date, window_days int, {typed(SIGNAL_COLUMNS, 'bigint')}, n_ok int"
-    )
+    _SCHEMA = f"{SIGNAL_SCHEMA}, n_ok int"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
