@@ -19,7 +19,7 @@ def parse_reply(body: Column) -> Column:
     """
     seal = F.xxhash64(body).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
-    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
+    whole = F.filter(F.array(sealed), lambda it: F.try_variant_get(it, "$[1]", "string") == seal)
     return F.get(whole, 0)
 
 
@@ -42,5 +42,5 @@ def _volume(point: Column) -> Column:
 
 
 def _sum_of(items: Column, amount: Callable[[Column], Column]) -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(F.coalesce(items, F.array()), zero, lambda n, item: F.try_add(n, amount(item)))
+    items, zero = F.coalesce(items, F.array()), F.lit(0).cast("bigint")
+    return F.aggregate(items, zero, lambda total, item: F.try_add(total, amount(item)))

@@ -41,7 +41,8 @@ def ratio(dividend: Column, divisor: Column) -> Column:
 
 def looked_up(key: Column, table: dict, default: object) -> Column:
     """The value that a small, fixed table gives the key, or else the default."""
-    return F.coalesce(*(F.when(key == each, value) for each, value in table.items()), F.lit(default))
+    matches = (F.when(key == each, value) for each, value in table.items())
+    return F.coalesce(*matches, F.lit(default))
 
 
 def date_literal(day: date) -> Column:

@@ -50,7 +50,8 @@ class PanelStore:
             F.max("stored_rows").alias("n_rows"), *(F.max(c).alias(c) for c in FROM_NEIGHBOURS)
         )
         weekly = panel.combine_tallies(stacked.repartition(*REGION), before.alias("before"))
-        changed = panel.with_target(panel.with_trailing_sums(weekly)).where(state != F.col("before"))
+        rebuilt = panel.with_target(panel.with_trailing_sums(weekly))
+        changed = rebuilt.where(state != F.col("before"))
         n_changed = self.table.write(changed, batch, n=F.count("*")).figures["n"]
         log.info("deliveries: %s inserted or updated %d rows", delivered_on, n_changed)
         return n_changed

@@ -82,8 +82,8 @@ def snapshot_revisions(files: DataFrame) -> DataFrame:
 
     tried = snapshots.with_name_parts(file_checks(opened))
     let_down = tried.where(F.col("status") != "ok")
-    reserves = candidates.join(let_down, "region", "left_semi").join(tried, "file_name", "left_anti")
-    opened = opened.union(_open_named(landed, reserves))
+    untried = candidates.join(tried, "file_name", "left_anti")
+    opened = opened.union(_open_named(landed, untried.join(let_down, "region", "left_semi")))
 
     usable = snapshots.with_name_parts(file_checks(opened).where(F.col("status") == "ok"))
     return snapshots.revisions(sheet_rows(opened).join(snapshots.newest_pairs(usable), "file_name"))

@@ -17,7 +17,7 @@ from region_risk.operators.forecasts import to_forecast
 from region_risk.operators.quality import freshness
 from region_risk.operators.ranking import ranking_areas
 from region_risk.schemas import REGION_WEEK, TARGET
-from region_risk.session import side_by_side
+from region_risk.session import side_by_side, task_count
 from region_risk.sources.files import Figures, Result, write_csv
 from region_risk.sources.scratch import materialize
 
@@ -30,7 +30,9 @@ def split_examples(merged: DataFrame) -> DataFrame:
 
 
 def train_forest(
-    workspace: Workspace, panel: DataFrame | None = None, settings: ForestSettings = ForestSettings()
+    workspace: Workspace,
+    panel: DataFrame | None = None,
+    settings: ForestSettings = ForestSettings(),
 ) -> Result:
     """Train the baseline forest on incident history alone, and test it on held-out places."""
     panel = workspace.panel() if panel is None else panel
@@ -120,7 +122,7 @@ def rank_features(workspace: Workspace, model: Classifier) -> DataFrame:
 
 
 def forecast_next_week(workspace: Workspace) -> Result:
-    """Apply the saved model to the newest week of the stored merged table, and store the forecast."""
+    """Store the saved model's forecast for the newest week of the stored merged table."""
     merged = workspace.merged()
     figures = _check_freshness(workspace.panel_if_any(), merged)
     model = Classifier.load(workspace.spark, workspace.path("boosted_model"))
@@ -144,7 +146,8 @@ def compare_models(
         .withColumnsRenamed(names)
         .unpivot("actual_band", validation.PREDICTORS, "predictor", "predicted_band")
     )
-    return reported("compare", bands, summarize(scores=metrics.headline_scores(cases, ["predictor"])))
+    scores = metrics.headline_scores(cases, ["predictor"])
+    return reported("compare", bands, summarize(scores=scores))
 
 
 def walk_forward_validation(
@@ -158,7 +161,10 @@ def walk_forward_validation(
 
 
 def _predict_holdout(model: Classifier, examples: DataFrame) -> DataFrame:
-    return materialize(validation.holdout_predictions(model, splits.holdout_side(examples)))
+    # Held-out rows lie together at the end of the order, so they are shared out before scoring.
+    held_out = splits.holdout_side(examples)
+    spread = held_out.repartition(task_count(examples.sparkSession), *REGION_WEEK)
+    return materialize(validation.holdout_predictions(model, spread))
 
 
 def _band_measures(cases: DataFrame) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from region_risk.sources.files import Result
 
 
 def build_reports(workspace: Workspace) -> Result:
-    """Publish the stored merged table as the map-ready series, with snapshots of its newest week."""
+    """Publish the merged table as the map-ready series, with snapshots of its newest week."""
     series = reports.report_series(workspace.merged(), workspace.panel_if_any())
     stored = files.write_parquet(series.orderBy(*REGION_WEEK), workspace.path("series")).rows
     (figures,), _ = side_by_side(

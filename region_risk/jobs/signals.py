@@ -121,7 +121,7 @@ def ingest_signals(
 
 
 def update_topic_cache(store: SignalStore, pending: DataFrame, responses: DataFrame) -> Result:
-    """Cache the counts that pending units lack. The result tells 'stored' rows from 'added' ones."""
+    """Cache the counts that pending units lack, and mark each row as 'stored' or 'added'."""
     stored = store.cache.history()
     added, figures = materialize_with_figures(
         units.uncached_counts(pending, stored, resolve_topic_counts(responses)),
@@ -152,7 +152,8 @@ def signals_from_articles(
     """Store a signal table for the panel's newest weeks, counted from a corpus of articles."""
     pairs, phrases = country_lookups(panel, aliases)
     recent = units.recent_units(pairs)
-    daily = corpus.daily_volume(corpus.published_within_reach(articles, recent, WINDOW_DAYS), phrases)
+    in_reach = corpus.published_within_reach(articles, recent, WINDOW_DAYS)
+    daily = corpus.daily_volume(in_reach, phrases)
     signals = corpus.window_counts(recent, daily, [WINDOW_DAYS]).withColumnsRenamed(
         {f"{topic}_count": signal_column(topic) for topic in TOPICS}
     )

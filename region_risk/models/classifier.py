@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.errors import InvalidModelError
+from region_risk.functions.values import or_zero
 from region_risk.operators.columns import with_computed_once
 from region_risk.operators.features import feature_value
 from region_risk.session import side_by_side
@@ -36,8 +37,8 @@ def boosted_classes(seen_classes: list[int]) -> list[int]:
 class Classifier:
     """Tree ensembles with their feature order and classes. A class's id is its position.
 
-    A forest is one multi-class ensemble. A boosted model has an ensemble per class, which tells
-    that class from the rest. A model that saw only one class needs no ensemble.
+    In a forest all trees of all ensembles vote alike. A boosted model has an ensemble per class,
+    which tells that class from the rest. A model that saw only one class needs no ensemble.
     """
 
     kind: str
@@ -99,7 +100,12 @@ class Classifier:
         if not votes:
             return {self.seen_classes[0]: F.lit(1.0)}
         if self.kind == FOREST:
-            return {each: votes[0][each] for each in self.seen_classes}
+            n_trees = [ensemble.getNumTrees for ensemble in self.ensembles]
+            weighted = [(vote, n / sum(n_trees)) for vote, n in zip(votes, n_trees)]
+            return {
+                each: sum(or_zero(F.get(vote, each)) * weight for vote, weight in weighted)
+                for each in self.seen_classes
+            }
         if len(votes) == 1:
             return {each: votes[0][position] for position, each in enumerate(self.seen_classes)}
         total = sum(vote[1] for vote in votes)

@@ -2,9 +2,11 @@
 
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from region_risk.models.classifier import Classifier
@@ -55,55 +57,50 @@ def explain(
     credits = _credits(len(features), n_orders, seed)
     forecasts = to_forecast(model.score(with_numeric(rows, features)), *features)
     blends = forecasts.withColumns(
-        {
-            "values": F.array(*features),
-            "blend": F.explode(F.lit(sorted({blend for each in credits for blend in each}))),
-        }
-    )
-    # A blend is a bit mask of the features that have the row's own value.
-    blends = blends.withColumns(
+        {"values": F.array(*features), "blend": F.explode(F.lit(np.unique(credits["blend"])))}
+    ).withColumns(
         {
             name: F.when(F.getbit("blend", F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
             for bit, name in enumerate(features)
         }
     )
-    outcome = F.struct("blend", F.col("probabilities")[F.col(BAND)])
-    gathered = (
+    position, probability = F.col("position"), F.col("probabilities")[F.col(BAND)]
+    forecast = [*REGION_WEEK, BAND, LABEL, CONFIDENCE]
+    effects = (
         model.score(blends)
-        .groupBy(*REGION_WEEK, BAND, LABEL, CONFIDENCE, "values")
-        .agg(F.map_from_entries(F.collect_set(outcome)).alias("outcomes"))
-    )
-
-    def effect(position: int, name: str) -> Column:
-        amount = sum(F.col("outcomes")[blend] * share for blend, share in credits[position].items())
-        return F.struct(
-            (-F.abs(amount)).alias("order"),
-            F.lit(name).alias("feature"),
-            F.col("values")[position].alias("feature_value"),
-            F.lit(typical[name]).cast("double").alias("typical_value"),
-            amount.alias("contribution"),
+        .join(F.broadcast(rows.sparkSession.createDataFrame(credits)), "blend")
+        .groupBy(*forecast, position, F.col("values")[position].alias("feature_value"))
+        .agg(
+            F.sum(probability * F.col("share")).alias("contribution"),
+            F.max(F.when(F.col("blend") == 0, probability)).alias("typical_probability"),
         )
-
-    effects = F.sort_array(F.array(*(effect(*each) for each in enumerate(features))))
-    forecast = [*REGION_WEEK, BAND, LABEL, CONFIDENCE]
-    listed = gathered.select(
-        *forecast, F.col("outcomes")[0].alias("typical_probability"), F.posexplode(effects)
     )
-    return listed.select(
-        *forecast, "typical_probability", "col.*", (F.col("pos") + 1).alias("list_rank")
-    ).drop("order")
+    same_forecast = Window.partitionBy(*REGION_WEEK)
+    by_weight = same_forecast.orderBy(F.abs("contribution").desc(), position)
+    return effects.select(
+        *forecast,
+        F.max("typical_probability").over(same_forecast).alias("typical_probability"),
+        F.lit(features)[position].alias("feature"),
+        "feature_value",
+        F.lit([float(typical[name]) for name in features])[position].alias("typical_value"),
+        "contribution",
+        F.row_number().over(by_weight).alias("list_rank"),
+    )
 
 
-def _credits(n_features: int, n_orders: int, seed: int) -> list[dict[int, float]]:
-    """For each feature, the weights that turn the blends' probabilities into its contribution."""
+def _credits(n_features: int, n_orders: int, seed: int) -> pa.Table:
+    """The ``share`` of each blend's probability that goes to the feature at each ``position``.
+
+    A ``blend`` is the bit mask of the features that have the row's own value.
+    """
     shuffler = random.Random(seed)
     orders = [shuffler.sample(range(n_features), n_features) for _ in range(n_orders)]
     orders += [order[::-1] for order in orders]
-    credits = [defaultdict(float) for _ in range(n_features)]
+    credits = []
     for order in orders:
         blend = 0
-        for feature in order:
-            credits[feature][blend] -= 1 / len(orders)
-            blend |= 1 << feature
-            credits[feature][blend] += 1 / len(orders)
-    return credits
+        for position in order:
+            credits.append({"blend": blend, "position": position, "share": -1 / len(orders)})
+            blend |= 1 << position
+            credits.append({"blend": blend, "position": position, "share": 1 / len(orders)})
+    return pa.Table.from_pylist(credits)

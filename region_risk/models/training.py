@@ -1,8 +1,7 @@
 """Fitting classifiers with MLlib's distributed tree learners. Classes always weigh alike."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,11 +23,10 @@ from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES
 from region_risk.operators.splits import balanced_weight, class_sizes
 from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.session import side_by_side
-from region_risk.sources.scratch import ensure_checkpoint_dir
+from region_risk.sources.scratch import checkpointed
 
 # A fit makes hundreds of passes, so a task should have enough rows to be worth scheduling.
-_MIN_ROWS_PER_TASK = {BOOSTED: 50_000, FOREST: 5_000}
-_MAX_ROWS_PER_TASK = {BOOSTED: 2_000_000, FOREST: 200_000}
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -45,11 +43,18 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest."""
+    """A random forest.
+
+    Its cost is rows times trees, yet a shallow tree gains nothing from more than some thousands
+    of rows. So the rows are dealt into up to ``max_shards`` random shards, each of which grows its
+    share of the trees (Basilico et al., 2011). Every row is used. One shard gives a classic forest.
+    """
 
     trees: int = 300
     max_depth: int = 6
     max_bins: int = 32
+    max_shards: int = 8
+    min_rows_per_shard: int = 4000
     seed: int = 42
 
 
@@ -65,10 +70,11 @@ def fit_boosted(
     target: str = TARGET,
     class_names: Sequence[str] = LABELS,
 ) -> Classifier:
-    """Fit boosted trees. MLlib boosts two classes only, so each class is fitted against the rest."""
-    ensure_checkpoint_dir(rows.sparkSession)
+    """Fit boosted trees. MLlib boosts only two classes, so each one is fitted against the rest."""
+    sizes = _class_sizes(rows, target, class_names)
+    examples = _weighted_examples(rows, features, target, sizes, sum(sizes.values()))
 
-    def fit_class(examples: DataFrame, class_id: int) -> Ensemble:
+    def fit_class(class_id: int) -> Ensemble:
         learner = GBTClassifier(
             maxIter=settings.iterations,
             stepSize=settings.learning_rate,
@@ -81,10 +87,9 @@ def fit_boosted(
         )
         return learner.fit(examples.withColumn("label", (F.col("label") == class_id).cast("int")))
 
-    with _training_set(BOOSTED, rows, features, target, len(class_names)) as (examples, seen):
-        fits = (partial(fit_class, examples, class_id) for class_id in boosted_classes(seen))
-        ensembles = side_by_side(rows.sparkSession, *fits)
-    return Classifier(BOOSTED, list(features), target, list(class_names), seen, ensembles)
+    fits = (partial(fit_class, class_id) for class_id in boosted_classes(sorted(sizes)))
+    ensembles = side_by_side(rows.sparkSession, *fits)
+    return Classifier(BOOSTED, list(features), target, list(class_names), sorted(sizes), ensembles)
 
 
 def fit_forest(
@@ -93,36 +98,47 @@ def fit_forest(
     settings: ForestSettings = ForestSettings(),
 ) -> Classifier:
     """Fit a random forest that predicts next week's band."""
-    learner = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        weightCol="weight",
-    )
-    with _training_set(FOREST, rows, features, TARGET, len(LABELS)) as (examples, seen):
-        ensembles = [learner.fit(examples)] if len(seen) > 1 else []
-    return Classifier(FOREST, list(features), TARGET, LABELS, seen, ensembles)
+    sizes = _class_sizes(rows, TARGET, LABELS)
+    n_rows = sum(sizes.values())
+    n_shards = min(settings.max_shards, settings.trees, n_rows // settings.min_rows_per_shard or 1)
+    shard_of_row = F.pmod(F.xxhash64(*REGION_WEEK, F.lit(settings.seed)), n_shards)
+
+    def fit_shard(shard: int) -> Ensemble:
+        learner = RandomForestClassifier(
+            numTrees=len(range(shard, settings.trees, n_shards)),
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            seed=settings.seed + shard,
+            weightCol="weight",
+        )
+        dealt = rows.where(shard_of_row == shard)
+        return learner.fit(_weighted_examples(dealt, features, TARGET, sizes, n_rows // n_shards))
 
+    shards = range(n_shards) if len(sizes) > 1 else []
+    ensembles = side_by_side(rows.sparkSession, *(partial(fit_shard, shard) for shard in shards))
+    return Classifier(FOREST, list(features), TARGET, LABELS, sorted(sizes), ensembles)
 
-@contextmanager
-def _training_set(
-    kind: str, rows: DataFrame, features: Sequence[str], target: str, n_classes: int
-) -> Iterator[tuple[DataFrame, list[int]]]:
-    """The weighted examples, cached for the length of a fit, and the classes among them.
 
-    Their partitioning and order depend on nothing but the rows and the number of cores, so a
-    seeded fit can be repeated. Sorting by the features also sends neighbours down the same branches.
-    """
-    sizes = class_sizes(rows, target, range(n_classes))
+def _class_sizes(rows: DataFrame, target: str, class_names: Sequence[str]) -> dict[int, int]:
+    sizes = class_sizes(rows, target, range(len(class_names)))
     if not sizes:
         raise NotEnoughDataError("there are no labelled rows to learn from")
-    n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    return sizes
+
+
+def _weighted_examples(
+    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[int, int], n_rows: int
+) -> DataFrame:
+    """The rows as MLlib takes them, checkpointed so that a lost executor costs only a reread.
+
+    Their partitioning and order depend on nothing but the rows and the number of cores, so a
+    seeded fit can be repeated.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
-        min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK[kind])),
-        math.ceil(n_rows / _MAX_ROWS_PER_TASK[kind]),
+        min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     )
-    examples = (
+    return checkpointed(
         rows.where(F.col(target).isin(list(sizes)))
         .repartition(n_tasks, *REGION_WEEK)
         .sortWithinPartitions(*features, target)
@@ -131,9 +147,4 @@ def _training_set(
             F.col(target).alias("label"),
             balanced_weight(F.col(target), sizes).alias("weight"),
         )
-        .persist()
     )
-    try:
-        yield examples, sorted(sizes)
-    finally:
-        examples.unpersist()

@@ -30,7 +30,8 @@ def tag_topics(articles: DataFrame, terms: TopicTerms = TOPIC_TERMS) -> DataFram
 
 def country_phrases(panel: DataFrame, aliases: DataFrame) -> DataFrame:
     """The phrases for each collapsed country of the panel: its aliases, if any, else its name."""
-    countries = panel.select("country").distinct().withColumn("country", collapsed(F.col("country")))
+    spellings = panel.select("country").distinct()
+    countries = spellings.withColumn("country", collapsed(F.col("country")))
     named = countries.join(aliases.distinct(), "country", "left")
     phrase = F.array_join(words(F.coalesce("alias", "country")), " ")
     return named.select("country", phrase.alias("phrase")).where(F.col("phrase") != "").distinct()
@@ -42,9 +43,10 @@ def tag_countries(articles: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def mentions(articles: DataFrame, phrases: DataFrame, terms: TopicTerms = TOPIC_TERMS) -> DataFrame:
-    """A row for each time that a dated article with a topic names a country. Also works on a stream.
+    """A row for each time that a dated article with a topic names a country.
 
-    The columns are ``article_id``, ``published_on``, ``topics`` and ``country``.
+    The columns are ``article_id``, ``published_on``, ``topics`` and ``country``. The articles may
+    be a stream.
     """
     dated = articles.where(F.col("published_at").isNotNull())
     tagged = _with_topics(dated.withColumn("published_on", F.to_date("published_at")), terms)
@@ -52,7 +54,9 @@ def mentions(articles: DataFrame, phrases: DataFrame, terms: TopicTerms = TOPIC_
     return _name_countries(topical, phrases, ["article_id", "published_on", "topics"])
 
 
-def daily_volume(articles: DataFrame, phrases: DataFrame, terms: TopicTerms = TOPIC_TERMS) -> DataFrame:
+def daily_volume(
+    articles: DataFrame, phrases: DataFrame, terms: TopicTerms = TOPIC_TERMS
+) -> DataFrame:
     """The number of articles per country, topic and day, for the days that have any."""
     return (
         mentions(articles, phrases, terms)

@@ -98,5 +98,6 @@ def _converted(name: str, stored: DataType, data_type: str) -> Column:
         return column.cast("date") if is_temporal else parse_date(text)
     if isinstance(stored, IntegralType):
         return column.try_cast(data_type)
-    number = finite(column.cast("double")) if isinstance(stored, NumericType) else parse_number(text)
+    is_numeric = isinstance(stored, NumericType)
+    number = finite(column.cast("double")) if is_numeric else parse_number(text)
     return number if data_type == "double" else number.try_cast(data_type)

@@ -14,7 +14,15 @@ from region_risk.operators.ordering import top_rows
 from region_risk.operators.weeks import numbered_weeks, with_valid_week
 from region_risk.schemas import REGION, TARGET_LABEL
 
-VIEW_COLUMNS = ["week_index", "week", "is_default", *REGION, "severity", "severity_rank", *COORDINATES]
+VIEW_COLUMNS = [
+    "week_index",
+    "week",
+    "is_default",
+    *REGION,
+    "severity",
+    "severity_rank",
+    *COORDINATES,
+]
 
 # Marker radius and colour by severity, and for any other severity.
 MARKER_RADII = {"high": 10, "medium": 8, "low": 6}

@@ -50,7 +50,9 @@ def training_examples(merged: DataFrame) -> DataFrame:
     return derived.select(*REGION_WEEK, *ALL_FEATURES, TARGET)
 
 
-def scoring_features(merged: DataFrame, exposure_offset: int = SCORING_EXPOSURE_OFFSET) -> DataFrame:
+def scoring_features(
+    merged: DataFrame, exposure_offset: int = SCORING_EXPOSURE_OFFSET
+) -> DataFrame:
     """All features for each row of the newest week. Derived ones that the input has are kept.
 
     By default the per-capita rate divides by the exposure plus one, unlike in training. Pass

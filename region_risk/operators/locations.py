@@ -12,7 +12,7 @@ COORDINATES = ["lat", "lon"]
 
 
 def region_centroids(panel: DataFrame) -> DataFrame:
-    """Per province, its earliest complete centroid, and its newest centroid even if that is null."""
+    """Per province, its earliest complete centroid, and its newest one even if that is null."""
     latitude, longitude = (F.col(name) for name in CENTROID)
     located_week = F.when(latitude.isNotNull() & longitude.isNotNull(), F.col("week"))
     return panel.groupBy(*REGION).agg(

@@ -140,7 +140,8 @@ def with_change_kind(panel: DataFrame, earlier: DataFrame) -> DataFrame:
         .when(before.eqNullSafe(compared), "unchanged")
         .otherwise("updated")
     )
-    paired = panel.join(earlier.select(*REGION_WEEK, compared.alias("_before")), REGION_WEEK, "left")
+    earlier = earlier.select(*REGION_WEEK, compared.alias("_before"))
+    paired = panel.join(earlier, REGION_WEEK, "left")
     return paired.select(*panel.columns, kind.alias("change_kind"))
 
 

@@ -28,4 +28,5 @@ def in_busiest_countries(rows: DataFrame, n: int) -> DataFrame:
 
 def demo_subset(series: DataFrame, n_weeks: int = 2, n_countries: int = 12) -> DataFrame:
     """The located rows of the countries that are busiest in the newest weeks."""
-    return located(in_busiest_countries(in_last_weeks(with_valid_week(series), n_weeks), n_countries))
+    recent = in_last_weeks(with_valid_week(series), n_weeks)
+    return located(in_busiest_countries(recent, n_countries))

@@ -45,7 +45,7 @@ def keep_last(signals: DataFrame) -> DataFrame:
 
 
 def sum_pieces(signals: DataFrame) -> DataFrame:
-    """One row per country and week of the usable signals, for logs whose rows are partial counts."""
+    """One row per country and week of the usable signals, where each row is a partial count."""
     sums = [F.sum(name).alias(name) for name in count_columns(signals)]
     return signals.groupBy(*COUNTRY_WEEK).agg(*sums)
 

@@ -1,4 +1,4 @@
-"""The results of the article queries, stated in DuckDB SQL by searching each text for each phrase."""
+"""The results of the article queries, stated in DuckDB SQL as plain substring searches."""
 
 from region_risk.plans.signals_sql import COUNTRY_WEEKS_SQL, RECENT_UNITS_SQL
 from region_risk.plans.values_sql import per_topic
@@ -42,8 +42,9 @@ GROUP BY ALL
 
 
 def _window_counts_sql(units: str, name: str) -> str:
+    counts = per_topic("count(*) FILTER (topic = '{topic}') AS " + name)
     return f"""
-    SELECT u.country, week, window_days, {per_topic("count(*) FILTER (topic = '{topic}') AS " + name)}
+    SELECT u.country, week, window_days, {counts}
     FROM ({units}) u
     LEFT JOIN ({ARTICLE_MENTIONS_SQL}) m
            ON m.country = u.country AND published_at >= week - window_days AND published_at < week

@@ -50,7 +50,8 @@ QUALIFY list_rank <= 10
 
 DASHBOARD_MARKERS_SQL = f"""
 SELECT week, country || '|' || admin1 AS marker_id, lat, lon,
-       CASE severity WHEN 'high' THEN 10 WHEN 'medium' THEN 8 WHEN 'low' THEN 6 ELSE 4 END AS radius,
+       CASE severity WHEN 'high' THEN 10 WHEN 'medium' THEN 8
+                     WHEN 'low' THEN 6 ELSE 4 END AS radius,
        CASE severity WHEN 'high' THEN '#ef4444' WHEN 'medium' THEN '#f59e0b'
                      WHEN 'low' THEN '#3b82f6' ELSE '#52525b' END AS color,
        '<b>' || country || '</b><br>' || admin1 || '<br><b>Risk:</b> '
@@ -59,7 +60,8 @@ FROM ({_VIEW_SQL})
 """
 
 LOCATE_REGIONS_SQL = f"""
-SELECT DISTINCT ON (country, admin1) country || '|' || admin1 AS marker_id, country, admin1, lat, lon
+SELECT DISTINCT ON (country, admin1)
+       country || '|' || admin1 AS marker_id, country, admin1, lat, lon
 FROM ({_VIEW_SQL})
 WHERE is_default AND len(string_split(marker_id, '|')) = 2
 ORDER BY spelling

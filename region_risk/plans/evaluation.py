@@ -1,4 +1,4 @@
-"""Queries that judge earlier model runs by their stored test cases."""
+"""Queries that assess earlier model runs by their stored test cases."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

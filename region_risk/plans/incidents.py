@@ -13,7 +13,8 @@ from region_risk.sources.scratch import materialize, scratch_path
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed incident rows with valid weeks, trimmed names and numeric counts."""
-    return jobs.clean_incidents(Workspace.temporary(spark), Inputs(spark, data_dir).incidents()).rows
+    raw = Inputs(spark, data_dir).incidents()
+    return jobs.clean_incidents(Workspace.temporary(spark), raw).rows
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from region_risk.plans.inputs import Inputs
 
 def merge_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's rows in the weeks that have signals, each with its country's news counts."""
-    inputs = Inputs(spark, data_dir)
-    return jobs.merge_signals(Workspace.temporary(spark), inputs.panel(), inputs.read("signals")).rows
+    inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
+    return jobs.merge_signals(workspace, inputs.panel(), inputs.read("signals")).rows
 
 
 def merge_with_renames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ counts AS (
     FROM ({DEDUPE_SIGNALS_KEEP_LAST_SQL})
 ),
 grid AS (
-    SELECT unnest([{TOPIC_LIST}]) AS topic, lead_weeks::INT AS lead_weeks FROM range(5) r(lead_weeks)
+    SELECT unnest([{TOPIC_LIST}]) AS topic, lead_weeks::INT AS lead_weeks
+    FROM range(5) r(lead_weeks)
 )
 SELECT topic, lead_weeks, count(toll) AS n_pairs, nullif(corr(n, toll), 'nan') AS correlation
 FROM grid

@@ -12,7 +12,12 @@ from region_risk.jobs import modelling as jobs
 from region_risk.jobs.workspace import Workspace
 from region_risk.models.classifier import Classifier
 from region_risk.models.explanation import explain, typical_values
-from region_risk.models.training import QUICK_BOOSTING, BoostingSettings, ForestSettings, fit_boosted
+from region_risk.models.training import (
+    QUICK_BOOSTING,
+    BoostingSettings,
+    ForestSettings,
+    fit_boosted,
+)
 from region_risk.operators.features import BASE_FEATURES, scoring_features
 from region_risk.operators.splits import training_side
 from region_risk.plans.inputs import Inputs
@@ -51,7 +56,8 @@ def forecast_next_week(
 ) -> DataFrame:
     """Next week's severity for every province of the newest merged week, from a saved model."""
     workspace = Inputs(spark, data_dir).merged_workspace()
-    _fit(jobs.split_examples(workspace.merged()), settings).save(spark, workspace.path("boosted_model"))
+    model = _fit(jobs.split_examples(workspace.merged()), settings)
+    model.save(spark, workspace.path("boosted_model"))
     return jobs.forecast_next_week(workspace).rows
 
 
@@ -99,7 +105,8 @@ def explain_forecasts(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
 ) -> DataFrame:
     """How much each feature adds to or takes from the confidence of each newest forecast."""
-    merged = materialize(Inputs(spark, data_dir).merged().select(*REGION_WEEK, *BASE_FEATURES, TARGET))
+    needed = [*REGION_WEEK, *BASE_FEATURES, TARGET]
+    merged = materialize(Inputs(spark, data_dir).merged().select(needed))
     examples = jobs.split_examples(merged)
     model = _fit(examples, settings)
     typical = typical_values(training_side(examples), model.features)

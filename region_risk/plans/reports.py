@@ -14,9 +14,11 @@ def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_week_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest week of the series, as read back from its published JSON Lines."""
-    return jobs.publish_newest_week(Workspace.temporary(spark), Inputs(spark, data_dir).series()).rows
+    series = Inputs(spark, data_dir).series()
+    return jobs.publish_newest_week(Workspace.temporary(spark), series).rows
 
 
 def build_demo_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located rows of the twelve busiest countries in the two newest weeks of the series."""
-    return jobs.build_demo_subset(Workspace.temporary(spark), Inputs(spark, data_dir).series()).rows
+    series = Inputs(spark, data_dir).series()
+    return jobs.build_demo_subset(Workspace.temporary(spark), series).rows

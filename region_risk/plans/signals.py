@@ -42,7 +42,8 @@ def update_topic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of topic counts after adding those that pending units lack."""
     inputs = Inputs(spark, data_dir)
     store = jobs.SignalStore(Workspace.temporary(spark)).adopt(cache=inputs.read("topic_cache"))
-    return jobs.update_topic_cache(store, pending_signal_units(spark, data_dir), inputs.responses()).rows
+    pending = pending_signal_units(spark, data_dir)
+    return jobs.update_topic_cache(store, pending, inputs.responses()).rows
 
 
 def repair_zero_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ FROM responses
 
 RESOLVE_TOPIC_COUNTS_SQL = f"""
 WITH last_replies AS (
-    SELECT {collapsed("country")} AS country, week, topic, candidate, max(response_id) AS response_id
+    SELECT {collapsed("country")} AS country, week, topic, candidate,
+           max(response_id) AS response_id
     FROM responses
     WHERE {trimmed("country")} IS NOT NULL AND week IS NOT NULL AND topic IS NOT NULL
     GROUP BY ALL
@@ -65,7 +66,9 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
-COUNTRY_WEEKS_SQL = f"SELECT DISTINCT {collapsed('country')} AS country, week FROM ({BUILD_PANEL_SQL})"
+COUNTRY_WEEKS_SQL = f"""
+SELECT DISTINCT {collapsed("country")} AS country, week FROM ({BUILD_PANEL_SQL})
+"""
 
 RECENT_UNITS_SQL = f"""
 SELECT country, week, 30 AS window_days

@@ -39,7 +39,9 @@ GROUP BY country, week
 
 STREAM_ARTICLE_WINDOWS_SQL = f"""
 SELECT country, week, topic, count(*) AS n_articles
-FROM (SELECT *, published_at::DATE + unnest(range(1, 31))::INT AS week FROM ({ARTICLE_MENTIONS_SQL}))
+FROM (
+    SELECT *, published_at::DATE + unnest(range(1, 31))::INT AS week FROM ({ARTICLE_MENTIONS_SQL})
+)
 WHERE dayname(week) = 'Saturday'
 GROUP BY ALL
 """

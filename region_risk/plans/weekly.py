@@ -15,18 +15,18 @@ def weekly_run(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
 ) -> DataFrame:
     """Run the whole cycle, and return the new forecasts beside the figures that they rest on."""
-    results = weekly_cycle(*_starting_state(spark, data_dir), boosting=settings)
-    basis = results["merge"].rows.select(*REGION_WEEK, *TOTALS, "fatalities_4w_sum", *SIGNAL_COLUMNS)
-    return basis.join(results["forecast"].rows, REGION_WEEK)
+    results = weekly_cycle(*_starting_state(Inputs(spark, data_dir)), boosting=settings)
+    basis = [*REGION_WEEK, *TOTALS, "fatalities_4w_sum", *SIGNAL_COLUMNS]
+    return results["merge"].rows.select(basis).join(results["forecast"].rows, REGION_WEEK)
 
 
 def workbooks_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the report series from new workbooks and replies, without retraining."""
-    return weekly_cycle(*_starting_state(spark, data_dir), retrain=False)["reports"].rows
+    return weekly_cycle(*_starting_state(Inputs(spark, data_dir)), retrain=False)["reports"].rows
 
 
-def _starting_state(spark: SparkSession, data_dir: str) -> tuple[Workspace, TableLanding, DataFrame]:
-    inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
+def _starting_state(inputs: Inputs) -> tuple[Workspace, TableLanding, DataFrame]:
+    workspace = Workspace.temporary(inputs.spark)
     inputs.signal_store(workspace)
     landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
     return workspace, landing, inputs.responses()

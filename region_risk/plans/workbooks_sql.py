@@ -9,7 +9,8 @@ SELECT folder, file_name, size_bytes, NOT {_IS_SNAPSHOT} AS by_fallback,
        try_cast(regexp_extract(file_name, 'up_to-(\d{{4}}-\d\d-\d\d)', 1) AS DATE) AS snapshot_date
 FROM workbooks
 WHERE {_IS_SNAPSHOT}
-   OR (file_name GLOB '*.xlsx' AND folder NOT IN (SELECT folder FROM workbooks WHERE {_IS_SNAPSHOT}))
+   OR (file_name GLOB '*.xlsx'
+       AND folder NOT IN (SELECT folder FROM workbooks WHERE {_IS_SNAPSHOT}))
 """
 
 LATEST_SNAPSHOTS_SQL = f"""
@@ -17,7 +18,9 @@ SELECT region, file_name, snapshot_date, size_bytes,
        count(*) OVER (PARTITION BY region) - 1 AS n_superseded
 FROM ({WORKBOOK_MANIFEST_SQL})
 WHERE folder = 'raw'
-QUALIFY row_number() OVER (PARTITION BY region ORDER BY snapshot_date DESC NULLS LAST, file_name) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY region ORDER BY snapshot_date DESC NULLS LAST, file_name
+) = 1
 """
 
 SYNC_WORKBOOKS_SQL = f"""
@@ -28,6 +31,7 @@ SELECT f.folder, f.file_name, f.size_bytes,
 FROM snapshots f
 LEFT JOIN snapshots landed ON landed.file_name = f.file_name AND landed.folder = 'raw'
 LEFT JOIN snapshots download
-       ON download.file_name = f.file_name AND download.folder = 'downloads' AND f.folder = 'staging'
+       ON download.file_name = f.file_name
+      AND download.folder = 'downloads' AND f.folder = 'staging'
 WHERE f.folder IN ('downloads', 'staging')
 """

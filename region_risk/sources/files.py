@@ -79,9 +79,11 @@ def read_if_available(spark: SparkSession, *paths: str, schema: str) -> DataFram
     A path ending in ``.csv`` is read as CSV with the types of ``schema``, any other as Parquet.
     """
     for path in paths:
-        if holds_data(spark, path):
-            is_csv = path.endswith(".csv")
-            return read_csv(spark, path, schema) if is_csv else spark.read.parquet(escape_glob(path))
+        if not holds_data(spark, path):
+            continue
+        if path.endswith(".csv"):
+            return read_csv(spark, path, schema)
+        return spark.read.parquet(escape_glob(path))
     return None
 
 

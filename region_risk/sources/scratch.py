@@ -37,7 +37,12 @@ def materialize_with_figures(rows: DataFrame, **figures: Column) -> Result:
     return write_parquet(rows, scratch_path(rows.sparkSession, "table"), **figures)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give MLlib a place to cut the lineage of long fits, unless it already has one."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows saved to shared storage with their partitions and order intact, as MLlib needs.
+
+    This leaves the context with a checkpoint folder, in which long fits also cut their lineage.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()

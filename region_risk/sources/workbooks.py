@@ -7,7 +7,6 @@ file is bounded. Tasks only unpack cells; statuses and dates are worked out by S
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +26,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ROWS_PER_BATCH = 10_000
+_NO_CELL = None, False
 _OPENED = pa.schema(
     [
         *((name, pa.string()) for name in FILE),
@@ -78,7 +78,7 @@ def _open_all(batches: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa
             try:
                 unpacked = _open_one(file, batch["content"][position].as_py(), with_rows)
             except xlsx.UNREADABLE:
-                unpacked = [pa.RecordBatch.from_pylist([file], _OPENED)]
+                unpacked = [_as_batch([file])]
             yield from unpacked
 
 
@@ -87,20 +87,22 @@ def _open_one(file: dict, content: bytes, with_rows: bool) -> list[pa.RecordBatc
     rows = xlsx.first_sheet_rows(content)
     _, header = next(rows, (0, {}))
     columns = {}
-    for column, cell in sorted(header.items()):
-        columns.setdefault((cell.text or "").strip().lower(), column)
+    for column, (name, _) in sorted(header.items()):
+        columns.setdefault((name or "").strip().lower(), column)
     lacking = [name for name in INCIDENT_COLUMNS if name not in columns]
 
-    def record(number: int, cells: dict[int, xlsx.Cell]) -> dict:
-        found = {name: cells[columns[name]] for name in INCIDENT_COLUMNS if columns[name] in cells}
-        is_serial = "week" in found and found["week"].is_number
-        texts = {name: cell.text for name, cell in found.items()}
-        return file | texts | {"sheet_row": number, "week_is_serial": is_serial}
-
-    unpacked, n_rows = [], 0
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        n_rows += len(chunk)
+    unpacked, records, n_rows = [], [], 0
+    for n_rows, (number, cells) in enumerate(rows, start=1):
         if with_rows and not lacking:
-            unpacked.append(pa.RecordBatch.from_pylist([record(*row) for row in chunk], _OPENED))
+            record = {name: cells.get(columns[name], _NO_CELL)[0] for name in INCIDENT_COLUMNS}
+            _, is_serial = cells.get(columns["week"], _NO_CELL)
+            records.append(dict(record, **file, sheet_row=number, week_is_serial=is_serial))
+        if len(records) == _ROWS_PER_BATCH:
+            unpacked.append(_as_batch(records))
+            records = []
     summary = file | {"lacking": lacking, "data_rows": n_rows}
-    return [*unpacked, pa.RecordBatch.from_pylist([summary], _OPENED)]
+    return [*unpacked, _as_batch([*records, summary])]
+
+
+def _as_batch(records: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_OPENED)))

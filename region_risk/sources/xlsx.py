@@ -9,7 +9,6 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -26,29 +25,19 @@ UNREADABLE = (
     ValueError,
 )
 
+# A row's cells by column number: the stored text, null if empty, and whether it is a number.
+Cells = dict[int, tuple[str | None, bool]]
 
-class Cell(NamedTuple):
-    """A cell's stored text, null if it is empty, and whether it is stored as a number."""
 
-    text: str | None
-    is_number: bool
-
-
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """The number and the cells, by column number, of each row that holds any cell."""
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """The number and the cells of each row that holds any cell."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet, strings = _locate_parts(archive)
-        shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+        shared = [_text(item) for item in _children(archive, strings, "{*}sst")] if strings else []
         number = 0
-        for row in _elements(archive, sheet, "row"):
+        for row in _children(archive, sheet, "*/{*}sheetData"):
             number = int(row.get("r", number + 1))
-            namespace = row.tag.removesuffix("row")
-            cells, column = {}, 0
-            for cell in row.findall(f"{namespace}c"):
-                letters = cell.get("r", "").rstrip("0123456789")
-                column = _column_number(letters) or column + 1
-                cells[column] = _value(cell, namespace, shared)
-            if cells:
+            if cells := _cells(row, shared):
                 yield number, cells
 
 
@@ -71,35 +60,50 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, member: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, releasing the content of each after its use."""
-    qualified = f"}}{name}"
+def _children(archive: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element, keeping only a piece of the document in memory."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(member) as source:
-        for _, element in ElementTree.iterparse(source):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
-
-
-def _value(cell: Element, namespace: str, shared: list[str]) -> Cell:
-    kind, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-    if kind == "inlineStr":
-        text = "".join(map(_text, cell.findall(f"{namespace}is")))
-    elif kind == "s" and text:
-        text = shared[int(text)]
-    return Cell(text or None, kind == "n")
+        while piece := source.read(2**14):
+            parser.feed(piece)
+            if (parent := document.find(parent_path)) is not None:
+                # The last child may continue in the next piece.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
+
+
+def _cells(row: Element, shared: list[str]) -> Cells:
+    cell_tag, value_tag, inline_tag = (_namespace(row) + name for name in ("c", "v", "is"))
+    cells, column = {}, 0
+    for cell in row.findall(cell_tag):
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "inlineStr":
+            text = "".join(map(_text, cell.findall(inline_tag)))
+        elif kind == "s" and text:
+            text = shared[int(text)]
+        column = _column_number(cell.get("r", "")) or column + 1
+        cells[column] = text or None, kind == "n"
+    return cells
 
 
 def _text(item: Element) -> str:
     """A string that is stored whole or in formatted runs, without its phonetic hints."""
-    namespace = item.tag[: item.tag.find("}") + 1]
+    namespace = _namespace(item)
     holders = (item, *item.findall(f"{namespace}r"))
-    return "".join(holder.findtext(f"{namespace}t", "") for holder in holders)
+    return "".join([holder.findtext(f"{namespace}t", "") for holder in holders])
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
-def _column_number(letters: str) -> int:
-    """1 for A, 27 for AA, and 0 for a cell that does not name its column."""
+def _column_number(address: str) -> int:
+    """1 for A7, 27 for AA7, and 0 for a cell without an address."""
     number = 0
-    for letter in letters:
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

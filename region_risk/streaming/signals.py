@@ -50,7 +50,8 @@ class ReplySignals(StreamingJob):
     def store(self, changes: DataFrame, batch: int) -> None:
         touched = self.verdicts.write(changes, batch).rows.select(*COUNTRY_WEEK)
         verdicts = self.verdicts.current(before=batch + 1, among=touched)
-        self.signals.write(responses.signals_from_requests(responses.settle_requests(verdicts)), batch)
+        settled = responses.settle_requests(verdicts)
+        self.signals.write(responses.signals_from_requests(settled), batch)
 
     def read(self) -> DataFrame:
         return self.signals.current()

@@ -39,7 +39,7 @@ class WorkbookSnapshots(StreamingJob):
         checks, is_ok = file_checks(opened), F.col("status") == "ok"
         n_skipped = self.skipped.write(checks.where(~is_ok), batch, n=F.count("*")).figures["n"]
         if n_skipped:
-            log.warning("snapshots: skipped %d workbooks, listed in %s", n_skipped, self.skipped.path)
+            log.warning("snapshots: skipped %d files, listed in %s", n_skipped, self.skipped.path)
 
         arrivals = snapshots.with_name_parts(checks.where(is_ok).select("file_name"))
         contenders = arrivals.withColumn("is_new", F.lit(True)).unionByName(

@@ -13,7 +13,8 @@ NEWEST_SIGNAL_WEEK = saturday(8)
 
 _WEEKS = [None, "", "2025-02-30", "2025-1-4", "2025-11-01 24:00:00", "2025", "2025-11-01Z"]
 _NUMBERS = [".5", "5.", "+3", "-0", "1e1", "1e999", "1d", "0x10", "Infinity", "٣", "\u00a04\u3000"]
-_NAMES = ["Nor  land", "Nor\u00a0land", "Nor land", "NOR LAND", "\u2003Nor land\n", "NA", "\u00a0", "?!"]
+_NAMES = ["Nor  land", "Nor\u00a0land", "Nor land", "NOR LAND", "\u2003Nor land\n"]
+_NAMES += ["NA", "\u00a0", "?!"]
 _BODIES = [
     None,
     "",

@@ -100,11 +100,13 @@ def _sheet(content):
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(member, tag):
-        is_there = member in archive.namelist()
-        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if is_there else []
+        if member not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
     def text_of(element, tag):
-        return "".join(n.data for each in element.getElementsByTagName(tag) for n in each.childNodes)
+        holders = element.getElementsByTagName(tag)
+        return "".join(node.data for holder in holders for node in holder.childNodes)
 
     def value(cell):
         kind, text = cell.getAttribute("t"), text_of(cell, "v") + text_of(cell, "t")

@@ -13,7 +13,7 @@ from region_risk.schemas import TOPIC_TERMS
 from tests.building import saturday
 from tests.comparing import assert_rows
 
-ALIASES = [("Yxa", "Republic of Yxa"), ("Yxa", "the Strait"), ("Zesk", "the Strait"), ("Gone", "of")]
+ALIASES = [("Yxa", "Republic of Yxa"), ("Yxa", "the Strait"), ("Zesk", "the Strait"), ("Qov", "of")]
 PHRASES = {
     "Norland": ["Norland"],
     "NORLAND": ["NORLAND"],
@@ -75,7 +75,7 @@ def count_by_hand(corpus, days):
                 for _, at, text in corpus
                 if at and end - timedelta(days) <= at < end and contains(text, phrases)
             ]
-            counts = (sum(contains(text, terms) for text in texts) for terms in TOPIC_TERMS.values())
+            counts = (sum(contains(t, terms) for t in texts) for terms in TOPIC_TERMS.values())
             yield country, week, days, *counts
 
 
@@ -86,7 +86,7 @@ def test_topics_match_whole_words(sources, corpus):
 
 
 @pytest.mark.parametrize("slots", [2, articles.FIRST_WORD_SLOTS])
-def test_countries_match_whatever_collides_in_the_lookup(sources, corpus, monkeypatch, setting, slots):
+def test_countries_match_despite_hash_collisions(sources, corpus, monkeypatch, setting, slots):
     monkeypatch.setattr(articles, "FIRST_WORD_SLOTS", slots)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     panel, texts, aliases = sources

@@ -53,8 +53,9 @@ def test_numbers_are_finite_decimal_text(check):
 def test_dates_are_real_and_fully_written(check):
     day = date(2026, 1, 3)
     good = dict.fromkeys(["2026-01-03", " 2026-01-03\t", "2026-01-03T23:59:59"], day)
-    bad = ["2025-02-29", "2026-1-3", "2026", "2026-01-03 10:00", "2026-01-03 25:00:00", "soon", None]
-    check(values.parse_date, good | dict.fromkeys([*bad, "0000-01-01", "2026-01-03\nx"]))
+    bad = ["2025-02-29", "2026-1-3", "2026", "2026-01-03 10:00", "2026-01-03 25:00:00"]
+    bad += ["0000-01-01", "2026-01-03\nx", "soon", None]
+    check(values.parse_date, good | dict.fromkeys(bad))
 
 
 def test_day_serials_count_from_1899(check):
@@ -71,8 +72,8 @@ def test_short_decimals_go_half_to_even(check):
 
 
 def test_tolls_outside_the_lower_bands_are_high(check):
-    expected = {0.0: 0, 1.0: 1, 5.0: 1, 6.0: 2, 20.0: 2, 21.0: 3, -1.0: 3, 0.5: 3, 5.5: 3, None: None}
-    check(severity.band_of, expected, "double")
+    expected = {0.0: 0, 1.0: 1, 5.0: 1, 6.0: 2, 20.0: 2, 21.0: 3, -1.0: 3, 0.5: 3, 5.5: 3}
+    check(severity.band_of, expected | {None: None}, "double")
 
 
 def test_unknown_bands_have_no_label_or_their_digits(check):

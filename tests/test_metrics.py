@@ -43,9 +43,8 @@ def stored_runs(odd_tables):
 
 def areas_by_definition(positives, negatives):
     wins = [(p > n) + (p == n) / 2 for p in positives for n in negatives]
-    precisions = [
-        sum(s >= p for s in positives) / sum(s >= p for s in positives + negatives) for p in positives
-    ]
+    scores = positives + negatives
+    precisions = [sum(s >= p for s in positives) / sum(s >= p for s in scores) for p in positives]
     return tuple(float(np.mean(values)) if values else None for values in (wins, precisions))
 
 
@@ -53,7 +52,8 @@ def awkward_runs():
     draw = random.Random(7)
 
     def sides(score):
-        return [score(draw.gauss(1, 1)) for _ in range(80)], [score(draw.gauss(0, 1)) for _ in range(300)]
+        positives = [score(draw.gauss(1, 1)) for _ in range(80)]
+        return positives, [score(draw.gauss(0, 1)) for _ in range(300)]
 
     return {
         "smooth": sides(lambda z: 1 / (1 + math.exp(-z))),
@@ -71,7 +71,11 @@ def test_worked_example(cases_of):
     assert_rows(ranking.ranking_areas(cases), [(2, 2, 0.75, 5 / 6)])
     assert_rows(
         metrics.threshold_sweep(cases),
-        [(0.3, 2, 1, 0, 2 / 3, 1, 0.8), (0.4, 1, 1, 1, 0.5, 0.5, 0.5), (0.5, 1, 0, 1, 1, 0.5, 2 / 3)],
+        [
+            (0.3, 2, 1, 0, 2 / 3, 1, 0.8),
+            (0.4, 1, 1, 1, 0.5, 0.5, 0.5),
+            (0.5, 1, 0, 1, 1, 0.5, 2 / 3),
+        ],
     )
     assert_rows(
         ranking.recall_thresholds(cases, targets=[50, 51]),
@@ -83,7 +87,7 @@ def test_exact_areas_hold_across_slices(cases_of, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.shuffle.partitions", "11")
     runs = awkward_runs()
-    expected = [(run, *map(len, sides), *areas_by_definition(*sides)) for run, sides in runs.items()]
+    expected = [(run, *map(len, runs[run]), *areas_by_definition(*runs[run])) for run in runs]
     assert_rows(ranking.ranking_areas(cases_of(runs), ["run"]), expected)
 
 
@@ -124,11 +128,11 @@ def assert_likelihood_is_maximal(curves, runs):
 
 
 def test_calibration_copes_with_separation_and_outliers(cases_of):
-    steps = [n / 1000 for n in range(1, 400)]
+    upper = [0.5 + n / 1000 for n in range(1, 400)]
     runs = {run: sides for run, sides in awkward_runs().items() if run != "crowded"} | {
         "separated": ([0.6, 0.9], [0.1, 0.6]),
         "separated in reverse": ([0.1], [0.5, 0.9]),
-        "all but separated": ([0.4999] + [0.5 + s for s in steps], [0.5001] + [0.5 - s for s in steps]),
+        "all but separated": ([0.4999, *upper], [0.5001, *(1 - score for score in upper)]),
         "rare": ([0.9, 0.001], [0.0] * 3000 + [0.002]),
         "far outlier": ([0.2, 0.6, 1e4], [0.1, 0.3, 0.5]),
     }

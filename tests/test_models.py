@@ -54,8 +54,8 @@ def model(examples):
 
 
 def test_derived_features_differ_only_in_the_per_capita_divisor(table):
-    row = merged_rows([0], 1)[0] | {"total_events": 3, "total_fatalities": 8, "gdelt_violence_count_30d": 10}
-    merged, derived = table(MERGED_SCHEMA, [row]), ALL_FEATURES[-3:]
+    counts = {"total_events": 3, "total_fatalities": 8, "gdelt_violence_count_30d": 10}
+    merged, derived = table(MERGED_SCHEMA, [merged_rows([0])[0] | counts]), ALL_FEATURES[-3:]
     assert_rows(features.training_examples(merged).select(derived), [(2, 0, 30)])
     assert_rows(features.scoring_features(merged).select(derived), [(2, 8, 30)])
     assert_rows(features.scoring_features(merged, exposure_offset=0).select(derived), [(2, 0, 30)])
@@ -127,8 +127,8 @@ def test_an_explanation_credits_the_feature_that_decides(examples, model):
     lines = explain(model, severe, dict.fromkeys(ALL_FEATURES, 0.0)).orderBy("list_rank").collect()
     first = lines[0]
     assert (first.feature, first.feature_value) == ("total_fatalities", 50)
-    assert first.contribution == pytest.approx(first.predicted_confidence - first.typical_probability)
-    assert first.contribution > 0.5
+    gain = first.predicted_confidence - first.typical_probability
+    assert gain > 0.5 and first.contribution == pytest.approx(gain)
     assert [line.contribution for line in lines[1:]] == pytest.approx([0] * 10)
 
 
@@ -228,7 +228,8 @@ def test_every_model_beats_the_majority_rule(run):
     assert rows.majority_band.nunique() == 1
     assert ((rows.persistence_band == 0) == (rows.total_fatalities == 0)).all()
     for learned in ("forest_band", "boosted_band", "boosted_no_news_band"):
-        assert mean_f1(rows[TARGET], rows[learned]) >= 0.45 > mean_f1(rows[TARGET], rows.majority_band)
+        assert mean_f1(rows[TARGET], rows[learned]) >= 0.45
+    assert mean_f1(rows[TARGET], rows.majority_band) < 0.45
 
 
 def test_weekly_retraining_predicts_each_next_week(run):
@@ -253,7 +254,8 @@ def test_contributions_add_up_for_every_forecast(spark, odd_tables):
     for line in plans.explain_forecasts(spark, odd_tables, TINY).collect():
         by_forecast[line[:3]].append(line)
     connection = duckdb_over(odd_tables)
-    assert by_forecast.keys() == {row[:3] for row in connection.sql(SCORING_FEATURES_SQL).fetchall()}
+    newest = connection.sql(SCORING_FEATURES_SQL).fetchall()
+    assert by_forecast.keys() == {row[:3] for row in newest}
     for first, *others in by_forecast.values():
         explained = first.contribution + sum(line.contribution for line in others)
         assert len(others) == 10

@@ -21,8 +21,8 @@ def many_slices(setting):
 
 
 def test_running_totals_carry_over_slices(table, many_slices):
-    draw = random.Random(1)
-    rows = [(draw.choice(["hot"] * 6 + ["a", "b", None]), n, draw.randint(-3, 9)) for n in range(600)]
+    draw, keys = random.Random(1), ["hot"] * 6 + ["a", "b", None]
+    rows = [(draw.choice(keys), n, draw.randint(-3, 9)) for n in range(600)]
     expected = []
     for _, group in groupby(sorted(rows, key=lambda r: (str(r[0]), -r[1])), key=lambda r: r[0]):
         group = list(group)

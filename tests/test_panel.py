@@ -38,7 +38,8 @@ def test_typed_columns_are_accepted(table):
             "fatalities": F.lit(float("nan")),
         }
     )
-    assert_rows(clean_incidents(typed).select("week", "events", "fatalities"), [(saturday(0), 3, 0)])
+    clean = clean_incidents(typed)
+    assert_rows(clean.select("week", "events", "fatalities"), [(saturday(0), 3, 0)])
 
 
 def test_a_missing_column_is_named(table):
@@ -105,7 +106,9 @@ DELIVERED = [
     *(incident(saturday(2 * n), n, n, delivered_on=date(2026, 3, 3)) for n in range(9)),
     incident(saturday(0), admin1="Hills", delivered_on=date(2026, 3, 3)),
     incident(saturday(1), 5, 30, delivered_on=date(2026, 3, 10)),
-    incident(saturday(0), 0, 0, admin1="Hills", centroid_latitude="3", delivered_on=date(2026, 3, 17)),
+    incident(
+        saturday(0), 0, 0, admin1="Hills", centroid_latitude="3", delivered_on=date(2026, 3, 17)
+    ),
 ]
 
 

@@ -106,7 +106,12 @@ def test_marker_size_follows_the_clamped_confidence(table):
     ending = F.substring_index("popup", "<br>", -1)
     assert_rows(
         forecasts.forecast_markers(placed).select("radius", ending),
-        [(4, "Confidence: 0"), (9, "Confidence: 0.5"), (14, "Confidence: 1"), (None, "Confidence: NA")],
+        [
+            (4, "Confidence: 0"),
+            (9, "Confidence: 0.5"),
+            (14, "Confidence: 1"),
+            (None, "Confidence: NA"),
+        ],
     )
     plain = forecasts.forecast_markers(placed.drop(forecasts.CONFIDENCE))
     expected = [(7, "red", "<b>Pred next-week risk:</b> high")]

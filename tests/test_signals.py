@@ -135,9 +135,10 @@ def test_count_columns_are_found_by_prefix(table):
 
 
 def test_the_merge_keeps_misses_as_null_and_reports_them(workspace, table):
-    panel = table(PANEL, [("Norland", saturday(0)), ("Sudland", saturday(0)), ("Norland", saturday(5))])
+    matched, missed = ("Norland", saturday(0)), ("Sudland", saturday(0))
+    panel = table(PANEL, [matched, missed, ("Norland", saturday(5))])
     merged, figures = merge_signals(workspace, panel, table(SIGNAL_SCHEMA, [FIRST, SECOND]))
-    assert_rows(merged, [("Norland", saturday(0), 7, 0, 0), ("Sudland", saturday(0), None, None, None)])
+    assert_rows(merged, [(*matched, 7, 0, 0), (*missed, None, None, None)])
     assert figures["missing_by_week"] == [{"week": saturday(0), "n_missing": 1}]
     assert [line["country"] for line in figures["missing_by_country"]] == ["Sudland"]
 
@@ -150,8 +151,10 @@ def test_the_merge_needs_both_inputs(workspace, table):
 
 
 def test_correlation_is_null_for_constant_counts_and_unpaired_leads(table):
-    panel = table(f"{PANEL}, total_fatalities double", [("Norland", saturday(n), n) for n in (0, 1)])
-    found = {row[:2]: row[2:] for row in lead_correlation(panel, table(SIGNAL_SCHEMA, [FIRST, SECOND])).collect()}
+    tolls = [("Norland", saturday(n), n) for n in (0, 1)]
+    panel = table(f"{PANEL}, total_fatalities double", tolls)
+    correlations = lead_correlation(panel, table(SIGNAL_SCHEMA, [FIRST, SECOND]))
+    found = {row[:2]: row[2:] for row in correlations.collect()}
     assert len(found) == 15
     assert found["violence", 0] == (2, pytest.approx(-1))
     assert [found["protest", 0], found["violence", 1], found["violence", 4]] == [

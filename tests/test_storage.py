@@ -32,8 +32,8 @@ def test_csv_columns_are_bound_by_name_and_typed(spark, tmp_path):
 
 
 def test_json_lines_spell_out_nulls_and_keep_letters(table, tmp_path):
-    rows = table("name string, week date, a double, b double", [("Côte 高", date(2026, 1, 3), None, float("nan"))])
-    files.write_jsonl(rows, str(tmp_path))
+    row = "Côte 高", date(2026, 1, 3), None, float("nan")
+    files.write_jsonl(table("name string, week date, a double, b double", [row]), str(tmp_path))
     text = "".join(part.read_text("utf-8") for part in tmp_path.glob("*.json"))
     assert "Côte 高" in text
     assert json.loads(text) == {"name": "Côte 高", "week": "2026-01-03", "a": None, "b": None}
@@ -41,7 +41,8 @@ def test_json_lines_spell_out_nulls_and_keep_letters(table, tmp_path):
 
 def test_parquet_stores_the_week_as_a_date_and_replaces_earlier_output(spark, table, tmp_path):
     for day in (2, 3):
-        files.write_parquet(table("week timestamp_ntz", [(datetime(2026, 1, day, 16),)]), str(tmp_path))
+        rows = table("week timestamp_ntz", [(datetime(2026, 1, day, 16),)])
+        files.write_parquet(rows, str(tmp_path))
     assert_rows(spark.read.parquet(str(tmp_path)), [(date(2026, 1, 3),)])
 
 
@@ -60,7 +61,8 @@ def test_missing_and_empty_sources_are_passed_over(spark, tmp_path):
 def test_extracts_are_bound_by_their_own_headers(spark, tmp_path):
     (tmp_path / "deep er").mkdir()
     (tmp_path / "plain.csv").write_text('a,b,notes\n1,2,"x\ny"\n1,2,\n')
-    (tmp_path / "deep er" / "é 100%+.csv").write_text('\ufeff B ,"no,te",A,a\r\n 4,,NA,9\r\n5\r\n', "utf-8")
+    untidy = '\ufeff B ,"no,te",A,a\r\n 4,,NA,9\r\n5\r\n'
+    (tmp_path / "deep er" / "é 100%+.csv").write_text(untidy, "utf-8")
     (tmp_path / "short.csv").write_text("a,notes\n1,2\n")
     rows, skipped = read_extracts(spark, str(tmp_path), required=["a", "b"], optional=["notes"])
     assert_rows(rows, [("x\ny", "1", "2"), (None, "1", "2"), (None, "NA", " 4"), (None, None, "5")])

@@ -47,7 +47,8 @@ def test_shuffled_batches_with_a_replay(spark, odd_tables, tmp_path, kind, name,
 
     def restart_after_arrival(part):
         pq.write_table(rows.take(order[part::3]), tmp_path / f"{name}.parquet" / f"{part}.parquet")
-        return kind(spark, str(tmp_path / "job"), *lookups), Inputs(spark, str(tmp_path)).arrivals(name)
+        arrivals = Inputs(spark, str(tmp_path)).arrivals(name)
+        return kind(spark, str(tmp_path / "job"), *lookups), arrivals
 
     kind.catch_up(*restart_after_arrival(0))
     stop_after_storing(*restart_after_arrival(1))

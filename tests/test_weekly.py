@@ -38,14 +38,15 @@ def after_ingest(medium_tables):
 
 
 def test_reports_follow_from_workbooks(spark, medium_tables, after_ingest):
-    assert_matches_sql(workbooks_to_reports(spark, medium_tables), after_ingest.sql(BUILD_REPORTS_SQL))
+    series = workbooks_to_reports(spark, medium_tables)
+    assert_matches_sql(series, after_ingest.sql(BUILD_REPORTS_SQL))
 
 
 def test_every_row_of_the_newest_week_gets_a_forecast(spark, medium_tables, after_ingest):
     rows = weekly_run(spark, medium_tables, BoostingSettings(iterations=2))
     basis = rows.columns[:-3]
-    newest = f"SELECT {', '.join(basis)} FROM ({MERGE_SIGNALS_SQL}) QUALIFY week = max(week) OVER ()"
-    assert_matches_sql(rows.select(basis), after_ingest.sql(newest))
+    newest = f"FROM ({MERGE_SIGNALS_SQL}) QUALIFY week = max(week) OVER ()"
+    assert_matches_sql(rows.select(basis), after_ingest.sql(f"SELECT {', '.join(basis)} {newest}"))
     for *_, band, label, confidence in rows.collect():
         assert label == LABELS[band] and 0.25 <= confidence <= 1
 
@@ -55,7 +56,8 @@ def test_a_failed_stage_is_named_and_a_restart_repeats_nothing(
 ):
     inputs = Inputs(spark, medium_tables)
     store = inputs.signal_store(workspace)
-    sources = workspace, TableLanding(inputs.read("workbooks"), workspace.path("landed")), inputs.responses()
+    landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
+    sources = workspace, landing, inputs.responses()
 
     def stop(*_):
         raise InterruptedError

@@ -45,7 +45,8 @@ def test_revisions_agree_with_plain_python(spark, medium_tables, good_files):
             for key in new.keys() | old.keys():
                 kind = "added" if key not in old else "removed" if key not in new else "revised"
                 if old.get(key) != new.get(key):
-                    expected.append((region, *key, kind, *old.get(key, absent), *new.get(key, absent)))
+                    sums = old.get(key, absent) + new.get(key, absent)
+                    expected.append((region, *key, kind, *sums))
     assert {row[4] for row in expected} == {"added", "removed", "revised"}
     assert_rows(plans.snapshot_revisions(spark, medium_tables), expected)
 
@@ -80,7 +81,8 @@ def test_cells_are_read_as_stored(table):
         <row r="8"><c r="A8" t="e"><v>#VALUE!</v></c></row>
         <row r="9"><c r="A9" t="inlineStr"><is><t>45962</t></is></c></row>
     """
-    opened = open_workbooks(table("workbooks", [listed("raw", NEW, workbook_of_xml(sheet, shared))]))
+    file = listed("raw", NEW, workbook_of_xml(sheet, shared))
+    opened = open_workbooks(table("workbooks", [file]))
     assert_rows(file_checks(opened), [("raw", NEW, "ok", None, 4)])
     assert_rows(
         sheet_rows(opened).select("sheet_row", "week", "country", "admin1", "events"),
@@ -98,7 +100,8 @@ def test_a_sheet_that_breaks_late_gives_no_rows(table):
 
 def test_no_older_snapshot_steps_in_for_a_skipped_one(spark, workspace, table):
     rows = [incident(saturday(0))]
-    files = [listed("raw", OLD, workbook(rows)), listed("raw", NEW, workbook(rows, INCIDENT_COLUMNS[2:]))]
+    incomplete = workbook(rows, INCIDENT_COLUMNS[2:])
+    files = [listed("raw", OLD, workbook(rows)), listed("raw", NEW, incomplete)]
     with pytest.raises(NotEnoughDataError):
         jobs.ingest_workbooks(workspace, table("workbooks", files))
     skipped = read_csv(spark, workspace.path("skipped"), "data_rows bigint")
