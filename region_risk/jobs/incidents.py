@@ -90,7 +90,9 @@ def snapshot_revisions(files: DataFrame) -> DataFrame:
 
 
 def _open_named(landed: DataFrame, chosen: DataFrame) -> DataFrame:
-    return materialize(open_workbooks(landed.join(chosen, "file_name", "left_semi")))
+    # Stored, the names show their true size, so the other files' bytes need not be shuffled.
+    names = materialize(chosen.select("file_name"))
+    return materialize(open_workbooks(landed.join(names, "file_name", "left_semi")))
 
 
 def _list_skipped(workspace: Workspace, skipped: DataFrame) -> int:

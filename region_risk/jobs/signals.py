@@ -13,7 +13,7 @@ from region_risk.operators import articles as corpus
 from region_risk.operators import units
 from region_risk.operators.columns import cast_to, require_columns
 from region_risk.operators.ordering import number_rows
-from region_risk.operators.responses import resolve_topic_counts
+from region_risk.operators.responses import replies_about, resolve_topic_counts
 from region_risk.operators.signal_log import keep_last, usable_signals, zero_repairs
 from region_risk.schemas import (
     COUNTRY_WEEK,
@@ -95,15 +95,15 @@ def ingest_signals(
     ``max_chunks`` ends the run early. The result holds the rows that this run appended.
     """
     store.flag_logged_units()
-    (pending, figures), resolved = side_by_side(
-        panel.sparkSession,
-        lambda: _pending_units(store, panel, n_weeks),
-        lambda: materialize(resolve_topic_counts(responses)),
-    )
+    pending, figures = _pending_units(store, panel, n_weeks)
+    if figures["last_week"] is None:
+        raise NotEnoughDataError("the panel has no weeks to find signals for")
     n_pending = figures["n_pending"]
     n_appended = n_pending if max_chunks is None else min(n_pending, max_chunks * chunk_size)
+    resolved = resolve_topic_counts(replies_about(responses, pending, n_pending))
     if n_pending > chunk_size:
         pending = materialize(number_rows(pending, ["week", "country"], "position"))
+        resolved = materialize(resolved)
     else:
         pending = pending.withColumn("position", F.lit(1))
 
@@ -120,12 +120,13 @@ def ingest_signals(
     return reported("signals", appended, figures)
 
 
-def update_topic_cache(store: SignalStore, pending: DataFrame, responses: DataFrame) -> Result:
+def update_topic_cache(store: SignalStore, panel: DataFrame, responses: DataFrame) -> Result:
     """Cache the counts that pending units lack, and mark each row as 'stored' or 'added'."""
     stored = store.cache.history()
+    pending, figures = _pending_units(store, panel, SIGNAL_WEEKS)
+    resolved = resolve_topic_counts(replies_about(responses, pending, figures["n_pending"]))
     added, figures = materialize_with_figures(
-        units.uncached_counts(pending, stored, resolve_topic_counts(responses)),
-        n_added=F.count("*"),
+        units.uncached_counts(pending, stored, resolved), n_added=F.count("*")
     )
     if figures["n_added"]:
         store.cache.append(added)
@@ -150,7 +151,7 @@ def signals_from_articles(
     workspace: Workspace, panel: DataFrame, articles: DataFrame, aliases: DataFrame
 ) -> Result:
     """Store a signal table for the panel's newest weeks, counted from a corpus of articles."""
-    pairs, phrases = country_lookups(panel, aliases)
+    pairs, phrases = _country_lookups(panel, aliases)
     recent = units.recent_units(pairs)
     in_reach = corpus.published_within_reach(articles, recent, WINDOW_DAYS)
     daily = corpus.daily_volume(in_reach, phrases)
@@ -169,22 +170,22 @@ def backfill_signal_history(
     lengths: Sequence[int] = HISTORY_WINDOWS,
 ) -> Result:
     """Store article counts for every country-week of the panel and each look-back length."""
-    pairs, phrases = country_lookups(panel, aliases)
+    pairs, phrases = _country_lookups(panel, aliases)
     counts = corpus.window_counts(pairs, corpus.daily_volume(articles, phrases), lengths)
     stored = write_parquet(counts, workspace.path("signal_history"), n_rows=F.count("*"))
     return reported("backfill", *stored)
 
 
-def country_lookups(panel: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _country_lookups(panel: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The panel's country-weeks and its countries' phrases, both stored for repeated use."""
     pairs = materialize(units.country_weeks(panel))
     return pairs, materialize(corpus.country_phrases(pairs, aliases))
 
 
 def _pending_units(store: SignalStore, panel: DataFrame, n_weeks: int) -> Result:
+    """The newest weeks' unfinished units, with ``n_pending`` and the panel's ``last_week``."""
     require_columns(panel, COUNTRY_WEEK, "the panel")
-    pairs, figures = materialize_with_figures(units.country_weeks(panel), n=F.count("week"))
-    if not figures["n"]:
-        raise NotEnoughDataError("the panel has no weeks to find signals for")
-    pending = units.pending_units(units.recent_units(pairs, n_weeks), store.done.history())
-    return materialize_with_figures(pending, n_pending=F.count("*"))
+    pairs, reach = materialize_with_figures(units.country_weeks(panel), last_week=F.max("week"))
+    unfinished = units.pending_units(units.recent_units(pairs, n_weeks), store.done.history())
+    pending, size = materialize_with_figures(unfinished, n_pending=F.count("*"))
+    return Result(pending, reach | size)

@@ -1,6 +1,7 @@
 """A trained classifier together with all that is needed to apply it, and its form on disk."""
 
 import json
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,17 +29,24 @@ def feature_vector(rows: DataFrame, features: list[str]) -> Column:
     return array_to_vector(F.array(*(feature_value(rows, name) for name in features)))
 
 
-def boosted_classes(seen_classes: list[int]) -> list[int]:
-    """The classes that need an ensemble of their own. Of two, one implies the other."""
-    return seen_classes if len(seen_classes) > 2 else seen_classes[1:]
+def halvings(classes: list[int]) -> list[tuple[list[int], list[int]]]:
+    """The two-way choices, as (lower, upper) classes, that single out each of the ordered classes.
+
+    Four bands take three: calm or violent, then 'none' or 'low', and 'medium' or 'high'.
+    """
+    if len(classes) < 2:
+        return []
+    lower, upper = classes[: len(classes) // 2], classes[len(classes) // 2 :]
+    return [(lower, upper), *halvings(lower), *halvings(upper)]
 
 
 @dataclass(frozen=True)
 class Classifier:
     """Tree ensembles with their feature order and classes. A class's id is its position.
 
-    In a forest all trees of all ensembles vote alike. A boosted model has an ensemble per class,
-    which tells that class from the rest. A model that saw only one class needs no ensemble.
+    In a forest all trees of all ensembles vote alike. A boosted model has an ensemble for each of
+    the `halvings` of its classes, and multiplies the probabilities on the way to a class (Frank
+    and Kramer, 2004). A model that saw only one class needs no ensemble.
     """
 
     kind: str
@@ -60,8 +68,8 @@ class Classifier:
             ensemble.setFeaturesCol("_features").setProbabilityCol(name)
             scored = ensemble.setRawPredictionCol("").setPredictionCol("").transform(scored)
         scored = scored.withColumns({name: vector_to_array(name) for name in votes})
-        shares = self._shares([F.col(name) for name in votes])
-        probabilities = F.array(*(shares.get(each, F.lit(0.0)) for each in self.class_ids))
+        arrays = [F.col(name) for name in votes]
+        probabilities = F.array(*(self._probability(each, arrays) for each in self.class_ids))
         return with_computed_once(scored, {output: probabilities}).drop("_features", *votes)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -95,21 +103,20 @@ class Classifier:
         ensembles = side_by_side(spark, *(partial(load_ensemble, folder) for folder in folders))
         return cls(*(description[name] for name in _DESCRIPTION), ensembles)
 
-    def _shares(self, votes: list[Column]) -> dict[int, Column]:
-        """The probability of each seen class, from the ensembles' own probabilities."""
-        if not votes:
-            return {self.seen_classes[0]: F.lit(1.0)}
-        if self.kind == FOREST:
+    def _probability(self, class_id: int, votes: list[Column]) -> Column:
+        """A class's probability, from the arrays of probabilities that the ensembles give."""
+        if class_id not in self.seen_classes:
+            return F.lit(0.0)
+        if self.kind == FOREST and votes:
             n_trees = [ensemble.getNumTrees for ensemble in self.ensembles]
-            weighted = [(vote, n / sum(n_trees)) for vote, n in zip(votes, n_trees)]
-            return {
-                each: sum(or_zero(F.get(vote, each)) * weight for vote, weight in weighted)
-                for each in self.seen_classes
-            }
-        if len(votes) == 1:
-            return {each: votes[0][position] for position, each in enumerate(self.seen_classes)}
-        total = sum(vote[1] for vote in votes)
-        return {each: vote[1] / total for each, vote in zip(self.seen_classes, votes)}
+            ballots = (or_zero(F.get(vote, class_id)) * n for vote, n in zip(votes, n_trees))
+            return sum(ballots) / sum(n_trees)
+        choices = (
+            vote[int(class_id in upper)]
+            for vote, (lower, upper) in zip(votes, halvings(self.seen_classes))
+            if class_id in lower + upper
+        )
+        return math.prod(choices, start=F.lit(1.0))
 
 
 def _write_description(spark: SparkSession, path: str, description: dict) -> None:

@@ -16,8 +16,8 @@ from region_risk.models.classifier import (
     FOREST,
     Classifier,
     Ensemble,
-    boosted_classes,
     feature_vector,
+    halvings,
 )
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES
 from region_risk.operators.splits import balanced_weight, class_sizes
@@ -70,11 +70,11 @@ def fit_boosted(
     target: str = TARGET,
     class_names: Sequence[str] = LABELS,
 ) -> Classifier:
-    """Fit boosted trees. MLlib boosts only two classes, so each one is fitted against the rest."""
+    """Fit boosted trees. MLlib boosts only two classes, so more are told apart by halving."""
     sizes = _class_sizes(rows, target, class_names)
     examples = _weighted_examples(rows, features, target, sizes, sum(sizes.values()))
 
-    def fit_class(class_id: int) -> Ensemble:
+    def fit_choice(lower: list[int], upper: list[int]) -> Ensemble:
         learner = GBTClassifier(
             maxIter=settings.iterations,
             stepSize=settings.learning_rate,
@@ -85,9 +85,10 @@ def fit_boosted(
             weightCol="weight",
             checkpointInterval=25,
         )
-        return learner.fit(examples.withColumn("label", (F.col("label") == class_id).cast("int")))
+        concerned = examples.where(F.col("label").isin(lower + upper))
+        return learner.fit(concerned.withColumn("label", F.col("label").isin(upper).cast("int")))
 
-    fits = (partial(fit_class, class_id) for class_id in boosted_classes(sorted(sizes)))
+    fits = (partial(fit_choice, *choice) for choice in halvings(sorted(sizes)))
     ensembles = side_by_side(rows.sparkSession, *fits)
     return Classifier(BOOSTED, list(features), target, list(class_names), sorted(sizes), ensembles)
 

@@ -6,16 +6,17 @@ with a row per group, so neither a large group nor a large number of groups meet
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.operators.metrics import is_severe
+from region_risk.session import MAX_BROADCAST_ROWS
 from region_risk.sources.scratch import materialize, materialize_with_figures
 
 _STEPS_PER_CHECK = 4
 _MAX_CHECKS = 50
-# Beyond this many groups, their coefficients reach the cases through a shuffle.
-_MAX_BROADCAST_GROUPS = 100_000
+# A fit's curve is level + steepness * (score - centre) / spread, in log-odds.
+_STATE = ["centre", "spread", "level", "steepness", "level_step", "steepness_step", "best_loss"]
 
 
 def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-7) -> DataFrame:
@@ -27,16 +28,18 @@ def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-
     by = list(by)
     points = materialize(cases.select(*by, "score", is_severe().alias("is_positive")))
     groups, sizes = materialize_with_figures(_describe_groups(points, by), n_groups=F.count("*"))
-    is_small = sizes["n_groups"] <= _MAX_BROADCAST_GROUPS
+    is_small = sizes["n_groups"] <= MAX_BROADCAST_ROWS
     n_negative = F.col("n_cases") - F.col("n_positive")
     flat_curve = {"level": F.log(F.col("n_positive") / n_negative), "steepness": F.lit(0.0)}
     no_step_yet = {"level_step": F.lit(0.0), "steepness_step": F.lit(0.0)}
     fits = groups.where("has_maximum").withColumns(
         flat_curve | no_step_yet | {"best_loss": F.lit(float("inf"))}
     )
+    sums, stepped = _likelihood_sums(), _newton_step(tolerance)
     for _ in range(_MAX_CHECKS):
         for _ in range(_STEPS_PER_CHECK):
-            fits = _newton_step(points, F.broadcast(fits) if is_small else fits, by, tolerance)
+            fitted = points.join(F.broadcast(fits) if is_small else fits, by)
+            fits = fitted.groupBy(*by).agg(*sums).select(*by, *stepped)
         fits, figures = materialize_with_figures(fits, n_moving=F.count_if(~F.col("is_settled")))
         if not figures["n_moving"]:
             break
@@ -69,27 +72,26 @@ def _describe_groups(points: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _newton_step(points: DataFrame, fits: DataFrame, by: list[str], tolerance: float) -> DataFrame:
-    """Take a Newton step, or take back half of the last one if it made the fit worse."""
-    state = ["centre", "spread", "level", "steepness", "level_step", "steepness_step", "best_loss"]
+def _likelihood_sums() -> list[Column]:
+    """A group's state, with the loss, its gradient ``g`` and its curvature ``h`` at that state."""
     x = (F.col("score") - F.col("centre")) / F.col("spread")
     sign = F.when(F.col("is_positive"), 1.0).otherwise(-1.0)
     margin = sign * (F.col("level") + F.col("steepness") * x)
     miss = 1 / (1 + F.exp(margin))
     weight = miss * (1 - miss)
-    sums = (
-        points.join(fits.select(*by, *state), by)
-        .groupBy(*by)
-        .agg(
-            *(F.first(name).alias(name) for name in state),
-            F.sum(F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))).alias("loss"),
-            F.sum(sign * miss).alias("g0"),
-            F.sum(sign * miss * x).alias("g1"),
-            F.sum(weight).alias("h00"),
-            F.sum(weight * x).alias("h01"),
-            F.sum(weight * x * x).alias("h11"),
-        )
-    )
+    return [
+        *(F.first(name).alias(name) for name in _STATE),
+        F.sum(F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))).alias("loss"),
+        F.sum(sign * miss).alias("g0"),
+        F.sum(sign * miss * x).alias("g1"),
+        F.sum(weight).alias("h00"),
+        F.sum(weight * x).alias("h01"),
+        F.sum(weight * x * x).alias("h11"),
+    ]
+
+
+def _newton_step(tolerance: float) -> list[Column]:
+    """The state after a Newton step, or after undoing half of the last one if that did harm."""
     g0, g1, h00, h01, h11 = (F.col(name) for name in ("g0", "g1", "h00", "h01", "h11"))
     determinant = h00 * h11 - h01 * h01
     # The slack keeps noise in the last digits of the loss from undoing a step near the maximum.
@@ -98,12 +100,12 @@ def _newton_step(points: DataFrame, fits: DataFrame, by: list[str], tolerance: f
         "level": F.try_divide(h11 * g0 - h01 * g1, determinant),
         "steepness": F.try_divide(h00 * g1 - h01 * g0, determinant),
     }
-    updates = {"best_loss": F.when(improved, F.col("loss")).otherwise(F.col("best_loss"))}
-    is_settled = improved
+    state = {name: F.col(name) for name in _STATE}
+    state["best_loss"] = F.when(improved, F.col("loss")).otherwise(F.col("best_loss"))
+    state["is_settled"] = improved
     for name, step in newton.items():
         half_back = F.col(f"{name}_step") / 2
-        updates[name] = F.col(name) + F.when(improved, step).otherwise(-half_back)
-        updates[f"{name}_step"] = F.when(improved, step).otherwise(half_back)
-        is_settled &= F.abs(step) <= tolerance * (1 + F.abs(F.col(name)))
-    stepped = sums.withColumns(updates | {"is_settled": is_settled})
-    return stepped.select(*by, *state, "is_settled")
+        state[name] += F.when(improved, step).otherwise(-half_back)
+        state[f"{name}_step"] = F.when(improved, step).otherwise(half_back)
+        state["is_settled"] &= F.abs(step) <= tolerance * (1 + F.abs(F.col(name)))
+    return [value.alias(name) for name, value in state.items()]

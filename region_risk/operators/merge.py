@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from region_risk.functions.text import words
 from region_risk.operators.columns import require_columns
 from region_risk.operators.ordering import top_rows
 from region_risk.operators.signal_log import count_columns, keep_last
@@ -12,10 +13,28 @@ from region_risk.schemas import COUNTRY_WEEK
 
 def rename_countries(rows: DataFrame, renames: DataFrame) -> DataFrame:
     """Replace each country that equals an ``old_name`` by its ``new_name``, once and unchained."""
+    renames = renames.select("old_name", "new_name")
     matched = rows.join(renames, F.col("country") == F.col("old_name"), "left")
     return matched.withColumn("country", F.coalesce("new_name", "country")).select(rows.columns)
 
 
+def suggest_renames(panel: DataFrame, signals: DataFrame) -> DataFrame:
+    """A rename list that maps each spelling of a country to its commonest one on the two sides.
+
+    Spellings belong together if they have the same words, whatever their case and accents.
+    ``n_rows`` is the number of panel and signal rows that an entry would respell.
+    """
+    spellings = panel.select("country").union(signals.select("country")).groupBy("country").count()
+    likeness = F.collate(F.array_join(words(F.col("country")), " "), "UNICODE_CI_AI")
+    spellings = spellings.withColumn("likeness", likeness).where(F.col("likeness") != "")
+    commonest = F.min_by("country", F.struct(-F.col("count"), "country"))
+    return (
+        spellings.join(spellings.groupBy("likeness").agg(commonest.alias("new_name")), "likeness")
+        .where(F.col("country") != F.col("new_name"))
+        .select(F.col("country").alias("old_name"), "new_name", F.col("count").alias("n_rows"))
+    )
+
+
 def merge_signals(
     panel: DataFrame, signals: DataFrame, renames: DataFrame | None = None
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from region_risk.functions.severity import HIGH
 from region_risk.functions.values import or_zero
-from region_risk.operators.cleaning import parse_incidents, with_region
+from region_risk.operators.cleaning import clean_incidents, parse_incidents, with_region
 from region_risk.operators.columns import as_rows
 from region_risk.operators.weeks import newest_week
-from region_risk.schemas import REGION
+from region_risk.schemas import REGION, TARGET
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
@@ -36,6 +37,37 @@ def incident_quality(raw: DataFrame, source: str = "source_region") -> DataFrame
     )
 
 
+def delivery_lags(raw: DataFrame, source: str = "source_region") -> DataFrame:
+    """Per source, the rows and fatalities that came so many whole weeks after their week.
+
+    ``share_in`` is the share of the source's rows that had come by then. While it is well below 1,
+    the totals of the newest weeks, and the labels made from them, are still too low.
+    """
+    weeks_late = F.floor(F.datediff("delivered_on", "week") / 7).cast("int").alias("weeks_late")
+    lags = (
+        with_region(clean_incidents(raw, keep=[source, "delivered_on"]))
+        .groupBy(source, weeks_late)
+        .agg(F.count("*").alias("n_rows"), F.sum("fatalities").alias("fatalities"))
+    )
+    whole = Window.partitionBy(source)
+    so_far = F.sum("n_rows").over(whole.orderBy("weeks_late"))
+    return lags.withColumn("share_in", so_far / F.sum("n_rows").over(whole))
+
+
+def target_gaps(panel: DataFrame) -> DataFrame:
+    """The labelled rows by how many weeks ahead their "next week" really lies, and their severity.
+
+    The panel has no rows for quiet weeks, so a label may describe a week that is months away.
+    """
+    next_week = F.lead("week").over(Window.partitionBy(*REGION).orderBy("week"))
+    return (
+        panel.withColumn("weeks_ahead", F.ceil(F.datediff(next_week, "week") / 7).cast("int"))
+        .dropna(subset="weeks_ahead")
+        .groupBy("weeks_ahead")
+        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(TARGET) == HIGH).alias("n_high"))
+    )
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """One row with a table's size, its range of weeks, and how complete its newest week is.
 

@@ -17,7 +17,9 @@ from region_risk.functions.values import or_zero
 from region_risk.operators.columns import with_computed_once
 from region_risk.operators.keys import latest_per_key
 from region_risk.operators.units import UNIT, topic_columns
+from region_risk.operators.weeks import in_weeks_of
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, TOPICS, WINDOW_DAYS
+from region_risk.session import MAX_BROADCAST_ROWS
 
 REQUEST = [*COUNTRY_WEEK, "topic"]
 WORDING = [*REQUEST, "candidate"]
@@ -83,6 +85,18 @@ def resolve_topic_counts(responses: DataFrame) -> DataFrame:
     return settle_requests(last_verdicts(responses))
 
 
+def replies_about(responses: DataFrame, units: DataFrame, n_units: int) -> DataFrame:
+    """Leave out replies that cannot concern the given country-weeks, before any is parsed.
+
+    Bodies are not shuffled for this: too many units to broadcast narrow the log by week alone.
+    """
+    if n_units > MAX_BROADCAST_ROWS:
+        return in_weeks_of(responses, units)
+    country = collapsed(F.col("country"))
+    wanted = F.broadcast(units.select(country.alias("country"), "week"))
+    return with_computed_once(responses, {"country": country}).join(wanted, COUNTRY_WEEK, "semi")
+
+
 def signals_from_requests(settled: DataFrame) -> DataFrame:
     """Settled requests as signal rows, with the number of topics fetched well as ``n_ok``."""
     return (

@@ -1,15 +1,10 @@
 """The results of the article queries, stated in DuckDB SQL as plain substring searches."""
 
 from region_risk.plans.signals_sql import COUNTRY_WEEKS_SQL, RECENT_UNITS_SQL
-from region_risk.plans.values_sql import per_topic
+from region_risk.plans.values_sql import per_topic, spaced_words
 from region_risk.schemas import TOPIC_TERMS
 
-
-def _spaced_words(text: str) -> str:
-    return rf"regexp_replace(' ' || lower({text}) || ' ', '[^\p{{L}}\p{{M}}\p{{Nd}}]+', ' ', 'g')"
-
-
-_TEXTS = f"(SELECT DISTINCT article_id, {_spaced_words('text')} AS words FROM articles)"
+_TEXTS = f"(SELECT DISTINCT article_id, {spaced_words('text')} AS words FROM articles)"
 _TERMS = ", ".join(f"('{topic}', ' {t} ')" for topic, terms in TOPIC_TERMS.items() for t in terms)
 
 TAG_ARTICLE_TOPICS_SQL = f"""
@@ -19,7 +14,7 @@ FROM {_TEXTS} JOIN (VALUES {_TERMS}) AS terms(topic, term) ON contains(words, te
 
 TAG_ARTICLE_COUNTRIES_SQL = f"""
 WITH phrases AS (
-    SELECT DISTINCT country, {_spaced_words("coalesce(alias, country)")} AS phrase
+    SELECT DISTINCT country, {spaced_words("coalesce(alias, country)")} AS phrase
     FROM (SELECT DISTINCT country FROM ({COUNTRY_WEEKS_SQL}))
     LEFT JOIN country_aliases USING (country)
 )

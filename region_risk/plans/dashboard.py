@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.jobs.reports import load_dashboard
 from region_risk.jobs.workspace import Workspace
-from region_risk.operators import dashboard
+from region_risk.operators import dashboard, forecasts
 from region_risk.operators.dashboard import Selection
 from region_risk.operators.reports import report_series
 from region_risk.operators.weeks import in_weeks_of
@@ -55,6 +55,14 @@ def locate_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.zoom_targets(_view(spark, data_dir).where(Selection().matches()))
 
 
+def forecast_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's view of forecast severity, which unlike the observed one is known today."""
+    inputs = Inputs(spark, data_dir)
+    forecast = forecasts.stored_forecasts(inputs.read("forecast_scores"))
+    series = materialize(report_series(forecast, inputs.panel()))
+    return dashboard.dashboard_view(series, label=forecasts.LABEL).select(dashboard.VIEW_COLUMNS)
+
+
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the few columns of the series that the dashboard reads, and load its view of them."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)

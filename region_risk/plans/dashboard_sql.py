@@ -1,19 +1,31 @@
 """The results of the dashboard queries, stated in DuckDB SQL."""
 
-from region_risk.plans.reports_sql import BUILD_REPORTS_SQL
-
-_VIEW_SQL = f"""
-SELECT dense_rank() OVER (ORDER BY week)::INT AS week_index, week,
-       week = max(week) OVER () AS is_default,
-       upper(s.country) AS country, upper(s.admin1) AS admin1,
-       severity_label_next_week AS severity, severity_band_next_week AS severity_rank, lat, lon,
-       [s.country, s.admin1] AS spelling
-FROM ({BUILD_REPORTS_SQL}) s
-WHERE lat IS NOT NULL AND lon IS NOT NULL
-"""
+from region_risk.plans.forecasts_sql import FORECAST_FROM_PROBABILITIES_SQL
+from region_risk.plans.reports_sql import BUILD_REPORTS_SQL, series_sql
+
+
+def _view_sql(series: str, prefix: str = "") -> str:
+    return f"""
+    SELECT dense_rank() OVER (ORDER BY week)::INT AS week_index, week,
+           week = max(week) OVER () AS is_default,
+           upper(s.country) AS country, upper(s.admin1) AS admin1,
+           {prefix}severity_label_next_week AS severity,
+           {prefix}severity_band_next_week AS severity_rank,
+           lat, lon, [s.country, s.admin1] AS spelling
+    FROM ({series}) s
+    WHERE lat IS NOT NULL AND lon IS NOT NULL
+    """
+
+
+_VIEW_SQL = _view_sql(BUILD_REPORTS_SQL)
 
 DASHBOARD_VIEW_SQL = f"SELECT * EXCLUDE (spelling) FROM ({_VIEW_SQL})"
 
+FORECAST_DASHBOARD_VIEW_SQL = f"""
+SELECT * EXCLUDE (spelling)
+FROM ({_view_sql(series_sql(FORECAST_FROM_PROBABILITIES_SQL), prefix="predicted_")})
+"""
+
 
 def _matches(term: str) -> str:
     return f"(regexp_matches(country, '{term}', 'i') OR regexp_matches(admin1, '{term}', 'i'))"

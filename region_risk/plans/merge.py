@@ -27,6 +27,12 @@ def missing_signals_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.missing_by_country(Inputs(spark, data_dir).merged())
 
 
+def suggest_country_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries for the rename list: spellings that differ only in case, accents or spacing."""
+    inputs = Inputs(spark, data_dir)
+    return merge.suggest_renames(inputs.panel(), inputs.signals())
+
+
 def missing_signals_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows lacking signals in each week, which reveal unfinished signal runs."""
     return merge.missing_by_week(Inputs(spark, data_dir).merged())

@@ -6,7 +6,7 @@ from region_risk.plans.signals_sql import (
     IS_LAST_SIGNAL,
     USABLE_SIGNALS_SQL,
 )
-from region_risk.plans.values_sql import TOPIC_LIST, per_topic
+from region_risk.plans.values_sql import TOPIC_LIST, per_topic, spaced_words
 
 MERGE_SIGNALS_SQL = f"""
 WITH current_signals AS ({DEDUPE_SIGNALS_KEEP_LAST_SQL})
@@ -43,6 +43,21 @@ GROUP BY country
 QUALIFY list_rank <= 25
 """
 
+SUGGEST_COUNTRY_RENAMES_SQL = f"""
+WITH spellings AS (
+    SELECT country, strip_accents({spaced_words("country")}) AS likeness, count(*) AS n_rows
+    FROM (
+        SELECT country FROM ({BUILD_PANEL_SQL}) UNION ALL SELECT country FROM ({USABLE_SIGNALS_SQL})
+    )
+    GROUP BY country
+)
+SELECT country AS old_name,
+       first(country) OVER (PARTITION BY likeness ORDER BY n_rows DESC, country) AS new_name, n_rows
+FROM spellings
+WHERE likeness <> ' '
+QUALIFY old_name <> new_name
+"""
+
 MISSING_SIGNALS_BY_WEEK_SQL = f"""
 SELECT week, count(*) AS n_missing
 FROM ({MERGE_SIGNALS_SQL})

@@ -20,6 +20,16 @@ def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.incident_quality(Inputs(spark, data_dir).incidents())
 
 
+def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks late each source's rows come, and so how long a week's totals keep rising."""
+    return quality.delivery_lags(Inputs(spark, data_dir).incidents())
+
+
+def target_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead the row that supplies each label really lies."""
+    return quality.target_gaps(Inputs(spark, data_dir).panel())
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, range of weeks and completeness of the newest week, for each stage's output."""
     inputs = Inputs(spark, data_dir)

@@ -28,6 +28,31 @@ FROM judged
 GROUP BY source_region
 """
 
+DELIVERY_LAG_REPORT_SQL = f"""
+WITH lags AS (
+    SELECT source_region, floor((delivered_on - week) / 7)::INT AS weeks_late,
+           count(*) AS n_rows, sum(coalesce(fatalities, 0)) AS fatalities
+    FROM ({PARSED_INCIDENTS_SQL})
+    WHERE week IS NOT NULL AND country IS NOT NULL AND admin1 IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, sum(n_rows) OVER (PARTITION BY source_region ORDER BY weeks_late)
+              / sum(n_rows) OVER (PARTITION BY source_region) AS share_in
+FROM lags
+"""
+
+TARGET_GAP_REPORT_SQL = f"""
+WITH gaps AS (
+    SELECT *, lead(week) OVER (PARTITION BY country, admin1 ORDER BY week) - week AS days
+    FROM ({BUILD_PANEL_SQL})
+)
+SELECT ceil(days / 7)::INT AS weeks_ahead, count(*) AS n_rows,
+       count(*) FILTER (severity_band_next_week = 3) AS n_high
+FROM gaps
+WHERE severity_band_next_week IS NOT NULL
+GROUP BY ALL
+"""
+
 
 def _profile_sql(stage: str, rows: str, latitude: str = "centroid_latitude") -> str:
     missing = "count(*) FILTER (is_newest AND fatalities_next_week IS NULL)"

@@ -4,21 +4,27 @@ from region_risk.plans.incidents_sql import BUILD_PANEL_SQL
 from region_risk.plans.merge_sql import MERGE_SIGNALS_SQL
 from region_risk.plans.values_sql import collapsed
 
-BUILD_REPORTS_SQL = f"""
-WITH points AS (
-    SELECT DISTINCT ON (1, 2)
-           {collapsed("p.country")} AS country, {collapsed("p.admin1")} AS admin1,
-           centroid_latitude AS lat, centroid_longitude AS lon
-    FROM ({BUILD_PANEL_SQL}) p
-    WHERE centroid_latitude IS NOT NULL AND centroid_longitude IS NOT NULL
-    ORDER BY p.country, p.admin1, p.week
-),
-tidy AS (
-    SELECT * REPLACE ({collapsed("country")} AS country, {collapsed("admin1")} AS admin1)
-    FROM ({MERGE_SIGNALS_SQL})
-)
-SELECT * FROM tidy LEFT JOIN points USING (country, admin1)
-"""
+
+def series_sql(rows: str) -> str:
+    """The rows with collapsed names and the earliest complete centroid under those names."""
+    return f"""
+    WITH points AS (
+        SELECT DISTINCT ON (1, 2)
+               {collapsed("p.country")} AS country, {collapsed("p.admin1")} AS admin1,
+               centroid_latitude AS lat, centroid_longitude AS lon
+        FROM ({BUILD_PANEL_SQL}) p
+        WHERE centroid_latitude IS NOT NULL AND centroid_longitude IS NOT NULL
+        ORDER BY p.country, p.admin1, p.week
+    ),
+    tidy AS (
+        SELECT * REPLACE ({collapsed("country")} AS country, {collapsed("admin1")} AS admin1)
+        FROM ({rows})
+    )
+    SELECT * FROM tidy LEFT JOIN points USING (country, admin1)
+    """
+
+
+BUILD_REPORTS_SQL = series_sql(MERGE_SIGNALS_SQL)
 
 LATEST_WEEK_SNAPSHOT_SQL = f"SELECT * FROM ({BUILD_REPORTS_SQL}) QUALIFY week = max(week) OVER ()"
 

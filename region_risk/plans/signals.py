@@ -41,9 +41,9 @@ def ingest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_topic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of topic counts after adding those that pending units lack."""
     inputs = Inputs(spark, data_dir)
-    store = jobs.SignalStore(Workspace.temporary(spark)).adopt(cache=inputs.read("topic_cache"))
-    pending = pending_signal_units(spark, data_dir)
-    return jobs.update_topic_cache(store, pending, inputs.responses()).rows
+    store = jobs.SignalStore(Workspace.temporary(spark))
+    store.adopt(done=inputs.read("done_units"), cache=inputs.read("topic_cache"))
+    return jobs.update_topic_cache(store, inputs.panel(), inputs.responses()).rows
 
 
 def repair_zero_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,11 @@ def collapsed(text: str) -> str:
     return f"regexp_replace({trimmed(text)}, '{_SPACE}+', ' ', 'g')"
 
 
+def spaced_words(text: str) -> str:
+    """The lower-cased words of the text, each with one space before and after it."""
+    return rf"regexp_replace(' ' || lower({text}) || ' ', '[^\p{{L}}\p{{M}}\p{{Nd}}]+', ' ', 'g')"
+
+
 def number(text: str) -> str:
     """Finite decimal text as a double, else null."""
     value = f"try_cast({trimmed(text)} AS DOUBLE)"

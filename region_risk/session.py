@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# A table that grows with the data is broadcast only if it was counted to have at most this many.
+MAX_BROADCAST_ROWS = 100_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches are kept per week; by default a task would start sorting beyond 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Late rows are never dropped, so streaming state keeps growing and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -17,6 +17,7 @@ from region_risk.operators.snapshots import FILE, INCOMING_FOLDERS, RAW_FOLDER
 from region_risk.schemas import INPUT_SCHEMAS
 from region_risk.sources.batches import KeyedTable
 from region_risk.sources.paths import escape_glob, holds_data, to_uri
+from region_risk.sources.scratch import materialize
 from region_risk.sources.task_files import put_file
 
 _LISTING_SCHEMA = INPUT_SCHEMAS["workbooks"]
@@ -76,9 +77,7 @@ class FolderLanding:
     def _list(self, name: str, path: str) -> DataFrame:
         files = self.spark.read.format("binaryFile").load(escape_glob(path))
         return files.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias(
-                "file_name"
-            ),
+            F.substring_index("path", "/", -1).alias("file_name"),
             F.lit(name).alias("folder"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
@@ -95,8 +94,11 @@ class TableLanding:
     incoming: Sequence[str] = INCOMING_FOLDERS
 
     def files(self) -> DataFrame:
+        if not self._landed().batches():
+            return self.delivered
         landed = self._landed().current()
-        return self.delivered.join(landed, FILE, "left_anti").unionByName(landed)
+        replaced = materialize(landed.select(FILE))
+        return self.delivered.join(replaced, FILE, "left_anti").unionByName(landed)
 
     def land(self, files: DataFrame) -> None:
         self._landed().append(files.withColumn("folder", F.lit(RAW_FOLDER)))

@@ -6,6 +6,8 @@ writes the same rows to the same place.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from region_risk.sources.batches import KeyedTable
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that one micro-batch reads repeatedly. Scratch tables would pile up over time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamingJob(ABC):
     """A stream kept as a stored table. A job on the same folder resumes where the last stopped."""
 

@@ -9,8 +9,7 @@ from region_risk.operators import panel
 from region_risk.operators.cleaning import clean_incidents
 from region_risk.operators.ordering import top_rows
 from region_risk.schemas import INCIDENT_COLUMNS, REGION, REGION_WEEK
-from region_risk.sources.scratch import materialize
-from region_risk.streaming.base import StreamingJob
+from region_risk.streaming.base import StreamingJob, cached
 
 
 class WeeklyRollup(StreamingJob):
@@ -52,21 +51,10 @@ class RegionFeatures(StreamingJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         tallies = panel.weekly_tallies(clean_incidents(changes))
-        arrived = materialize(tallies.select(*REGION_WEEK, *self._MEASURES))
-        known = self.regions.current(before=batch, among=arrived.select(*REGION))
-        weekly = (
-            known.select(*REGION, F.inline("recent"))
-            .unionByName(arrived)
-            .repartition(*REGION)
-            .groupBy(*REGION_WEEK)
-            .agg(
-                *(F.sum(name).alias(name) for name in panel.TOTALS),
-                F.max("population_exposure").alias("population_exposure"),
-            )
-        )
-        kept = top_rows(weekly, [F.desc("week")], panel.TRAILING_WEEKS + 1, within=REGION)
-        newest_first = F.sort_array(F.collect_list(F.struct("week", *self._MEASURES)), asc=False)
-        self.regions.write(kept.groupBy(*REGION).agg(newest_first.alias("recent")), batch)
+        with cached(tallies.select(*REGION_WEEK, *self._MEASURES)) as arrived:
+            known = self.regions.current(before=batch, among=arrived.select(*REGION))
+            weeks = known.select(*REGION, F.inline("recent")).unionByName(arrived)
+            self.regions.write(self._newest_weeks(weeks), batch)
 
     def read(self) -> DataFrame:
         earlier = F.slice("recent", 2, panel.TRAILING_WEEKS)
@@ -76,3 +64,17 @@ class RegionFeatures(StreamingJob):
             F.aggregate(earlier["total_events"], F.lit(0.0), add).alias("events_4w_sum"),
             F.aggregate(earlier["total_fatalities"], F.lit(0.0), add).alias("fatalities_4w_sum"),
         )
+
+    def _newest_weeks(self, weeks: DataFrame) -> DataFrame:
+        """Add up the rows of equal weeks, and list each province's last ones, newest first."""
+        weekly = (
+            weeks.repartition(*REGION)
+            .groupBy(*REGION_WEEK)
+            .agg(
+                *(F.sum(name).alias(name) for name in panel.TOTALS),
+                F.max("population_exposure").alias("population_exposure"),
+            )
+        )
+        kept = top_rows(weekly, [F.desc("week")], panel.TRAILING_WEEKS + 1, within=REGION)
+        newest_first = F.sort_array(F.collect_list(F.struct("week", *self._MEASURES)), asc=False)
+        return kept.groupBy(*REGION).agg(newest_first.alias("recent"))

@@ -8,9 +8,8 @@ from region_risk.operators import snapshots
 from region_risk.operators.ordering import top_rows
 from region_risk.schemas import INCIDENT_COLUMNS, typed
 from region_risk.sources.batches import BatchTable
-from region_risk.sources.scratch import materialize
 from region_risk.sources.workbooks import SHEET_ROW_COLUMNS, file_checks, open_workbooks, sheet_rows
-from region_risk.streaming.base import StreamingJob
+from region_risk.streaming.base import StreamingJob, cached
 
 
 class WorkbookSnapshots(StreamingJob):
@@ -35,21 +34,21 @@ class WorkbookSnapshots(StreamingJob):
         return open_workbooks(snapshots.in_raw_folder(stream).where(snapshots.is_snapshot()))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        opened = materialize(changes)
-        checks, is_ok = file_checks(opened), F.col("status") == "ok"
-        n_skipped = self.skipped.write(checks.where(~is_ok), batch, n=F.count("*")).figures["n"]
-        if n_skipped:
-            log.warning("snapshots: skipped %d files, listed in %s", n_skipped, self.skipped.path)
-
-        arrivals = snapshots.with_name_parts(checks.where(is_ok).select("file_name"))
-        contenders = arrivals.withColumn("is_new", F.lit(True)).unionByName(
-            self.leaders.current(before=batch).withColumn("is_new", F.lit(False))
-        )
-        best = top_rows(contenders, [snapshots.precedence(), "is_new"], 1, within=["region"])
-        winners = materialize(best.where("is_new"))
-        self.rows.write(sheet_rows(opened).join(winners, "file_name", "left_semi"), batch)
-        self.leaders.write(winners, batch)
+        with cached(changes) as opened, cached(self._winners(opened, batch)) as winners:
+            bad = file_checks(opened).where(F.col("status") != "ok")
+            if n_bad := self.skipped.write(bad, batch, n=F.count("*")).figures["n"]:
+                log.warning("snapshots: skipped %d files, listed in %s", n_bad, self.skipped.path)
+            self.rows.write(sheet_rows(opened).join(winners, "file_name", "left_semi"), batch)
+            self.leaders.write(winners, batch)
 
     def read(self) -> DataFrame:
         current = self.leaders.current().join(self.rows.history(), "file_name")
         return current.select("region", *SHEET_ROW_COLUMNS)
+
+    def _winners(self, opened: DataFrame, batch: int) -> DataFrame:
+        """The batch's good files that rank above all others of their region, stored or new."""
+        good = file_checks(opened).where(F.col("status") == "ok").select("file_name")
+        arrivals = snapshots.with_name_parts(good).withColumn("is_new", F.lit(True))
+        holders = self.leaders.current(before=batch).withColumn("is_new", F.lit(False))
+        order = [snapshots.precedence(), "is_new"]
+        return top_rows(arrivals.unionByName(holders), order, 1, within=["region"]).where("is_new")

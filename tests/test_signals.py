@@ -6,9 +6,8 @@ from pyspark.errors import SparkRuntimeException
 from region_risk.errors import MissingColumnsError, MissingInputError, NotEnoughDataError
 from region_risk.jobs import signals as jobs
 from region_risk.jobs.merge import merge_signals
-from region_risk.operators import signal_log, units
+from region_risk.operators import responses, signal_log, units
 from region_risk.operators.escalation import lead_correlation
-from region_risk.operators.responses import resolve_topic_counts
 from region_risk.schemas import SIGNAL_SCHEMA
 from region_risk.sources.batches import BatchTable
 from tests.building import reply, saturday
@@ -29,7 +28,7 @@ def test_the_first_wording_that_is_not_rejected_decides(table):
         reply(7, topic="refusal", **REFUSED),
     ]
     assert_rows(
-        resolve_topic_counts(table("responses", replies)).drop("country", "week"),
+        responses.resolve_topic_counts(table("responses", replies)).drop("country", "week"),
         [
             ("second wording", 1, "ok", 9),
             ("failure", 0, "failed", 0),
@@ -107,12 +106,13 @@ def test_a_panel_without_weeks_is_an_error(workspace, table):
         jobs.ingest_signals(jobs.SignalStore(workspace), table(PANEL, []), table("responses", []))
 
 
-def test_the_cache_is_extended_once(store, sources):
-    panel, replies = sources
-    pending = units.pending_units(units.recent_units(panel), store.done.history())
-    assert jobs.update_topic_cache(store, pending, replies).figures == {"n_added": 5}
-    assert jobs.update_topic_cache(store, pending, replies).figures == {"n_added": 0}
+@pytest.mark.parametrize("broadcast_limit", [0, responses.MAX_BROADCAST_ROWS])
+def test_the_cache_is_extended_once(store, sources, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(responses, "MAX_BROADCAST_ROWS", broadcast_limit)
+    assert jobs.update_topic_cache(store, *sources).figures == {"n_added": 5}
+    assert jobs.update_topic_cache(store, *sources).figures == {"n_added": 0}
     assert store.cache.batches() == [0, 1]
+    assert_rows(units.pivot_topics(store.cache.history()), [FIRST, SECOND])
 
 
 def test_only_zeros_are_repaired_and_only_once(store, sources):
