@@ -20,6 +20,7 @@ from region_risk.jobs.signals import SignalStore
 from region_risk.jobs.weekly import weekly_cycle
 from region_risk.jobs.workspace import Workspace, log
 from region_risk.models.training import BoostingSettings, ForestSettings
+from region_risk.operators.cleaning import with_week_formats
 from region_risk.plans.inputs import Inputs
 from region_risk.session import build_session
 from region_risk.sources.files import Figures, write_csv, write_jsonl, write_parquet
@@ -63,7 +64,7 @@ class Commands:
         results = weekly_cycle(
             self._workspace(),
             self._landing(),
-            self._inputs().responses(),
+            self._inputs().read("responses"),
             self._boosting(),
             retrain=not self.options.no_retrain,
         )
@@ -80,7 +81,10 @@ class Commands:
     def clean(self) -> Figures:
         """Clean the raw table, or the CSV files under --extracts."""
         workspace, folder = self._workspace(), self.options.extracts
-        raw = incidents.ingest_extracts(workspace, folder).rows if folder else None
+        raw = None
+        if folder:
+            extracts = incidents.ingest_extracts(workspace, folder).rows
+            raw = with_week_formats(extracts, self.options.week_format)
         return incidents.clean_incidents(workspace, raw).figures
 
     def panel(self) -> Figures:
@@ -90,17 +94,18 @@ class Commands:
     def deliveries(self) -> Figures:
         """Apply the new deliveries in the incidents table to the incremental panel."""
         store = PanelStore(self.spark, self._workspace().path("incremental_panel"))
-        return upsert_deliveries(store, self._inputs().incidents()).figures
+        return upsert_deliveries(store, self._inputs().read("incidents")).figures
 
     def signals(self) -> Figures:
         """Log news counts for the unfinished country-weeks."""
-        sources = self._signal_store(), self._workspace().panel(), self._inputs().responses()
+        sources = self._signal_store(), self._workspace().panel(), self._inputs().read("responses")
         limits = self.options.chunk_size, self.options.max_chunks
         return signals.ingest_signals(*sources, *limits).figures
 
     def repair(self) -> Figures:
         """Correct logged zeros that later replies have disproved."""
-        return signals.repair_zero_signals(self._signal_store(), self._inputs().responses()).figures
+        responses = self._inputs().read("responses")
+        return signals.repair_zero_signals(self._signal_store(), responses).figures
 
     def article_signals(self) -> Figures:
         """Count the newest weeks' signals from the articles table."""
@@ -151,7 +156,7 @@ class Commands:
         folder = f"{self._workspace().path('streams')}/{self.options.name}"
         lookups = [self._inputs().country_phrases()] if kind is ArticleWindows else []
         job = kind(self.spark, folder, *lookups)
-        arrivals = self._inputs().arrivals(table, self.options.files_per_batch)
+        arrivals = self._inputs().stream(table, self.options.files_per_batch)
         job.start(arrivals, self.options.every).awaitTermination()
         return self._deliver(job.read())
 
@@ -189,7 +194,7 @@ class Commands:
 
     def _article_sources(self) -> tuple[Workspace, DataFrame, DataFrame, DataFrame]:
         workspace, inputs = self._workspace(), self._inputs()
-        return workspace, workspace.panel(), inputs.articles(), inputs.read("country_aliases")
+        return workspace, workspace.panel(), inputs.read("articles"), inputs.read("country_aliases")
 
     def _landing(self) -> LandingArea:
         if self.options.raw or self.options.incoming:
@@ -221,6 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--incoming", action="append", default=[], help="folder of delivered workbooks; repeatable")
     add("--raw", help="folder of landed workbooks; without it the workbooks table is used")
     add("--extracts", help="folder of regional CSV extracts")
+    add("--week-format", action="append", default=[], help="other date pattern in the extracts")
     add("--signals", help="Parquet table of signals to merge in place of the log")
     add("--rename", action="store_true", help="respell countries by the country_renames table")
     add("--chunk-size", type=int, default=signals.CHUNK_SIZE, help="signal units per chunk")

@@ -1,6 +1,5 @@
 """Training, evaluating and saving the models, and forecasting with the saved one."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -41,13 +40,11 @@ def train_forest(
         splits.split_by_position(history.select(*REGION_WEEK, *features.HISTORY_FEATURES, TARGET))
     )
     model = fit_forest(splits.training_side(examples), settings=settings)
-
-    def evaluate() -> Result:
-        predictions = _predict_holdout(model, examples)
-        figures = summarize(**_band_measures(validation.as_cases(predictions)))
-        return Result(predictions.select(*REGION_WEEK, TARGET, "predicted_severity"), figures)
-
-    return reported("train-forest", *_save_while(model, workspace, "forest_model", evaluate))
+    predictions = _predict_holdout(model, examples)
+    measures = _band_measures(validation.as_cases(predictions))
+    figures = _save_and_summarize(workspace, "forest_model", model, measures)
+    bands = predictions.select(*REGION_WEEK, TARGET, "predicted_severity")
+    return reported("train-forest", bands, figures)
 
 
 def train_boosted(
@@ -61,21 +58,18 @@ def train_boosted(
     """
     examples = split_examples(workspace.merged() if merged is None else merged)
     model = fit_boosted(splits.training_side(examples), settings=settings)
-
-    def evaluate() -> Result:
-        predictions = _predict_holdout(model, examples)
-        write_csv(predictions, workspace.path("test_predictions"))
-        cases = validation.as_cases(predictions)
-        figures = summarize(
-            test_labels=splits.label_distribution(splits.holdout_side(examples)),
-            **_band_measures(cases),
-            high_risk_thresholds=metrics.threshold_sweep(cases),
-            high_risk_ranking=ranking_areas(cases),
-            top_features=rank_features(workspace, model).where("is_top_10"),
-        )
-        return Result(predictions, figures)
-
-    return reported("train", *_save_while(model, workspace, "boosted_model", evaluate))
+    predictions = _predict_holdout(model, examples)
+    write_csv(predictions, workspace.path("test_predictions"))
+    cases = validation.as_cases(predictions)
+    measures = {
+        "test_labels": splits.label_distribution(splits.holdout_side(examples)),
+        **_band_measures(cases),
+        "high_risk_thresholds": metrics.threshold_sweep(cases),
+        "high_risk_ranking": ranking_areas(cases),
+        "top_features": rank_features(workspace, model).where("is_top_10"),
+    }
+    figures = _save_and_summarize(workspace, "boosted_model", model, measures)
+    return reported("train", predictions, figures)
 
 
 def train_high_risk_flag(
@@ -92,26 +86,23 @@ def train_high_risk_flag(
         target="is_high",
         class_names=["other", "high"],
     )
-
-    def evaluate() -> Result:
-        probability = F.col("probabilities")[1]
-        flags = materialize(
-            model.score(splits.holdout_side(examples)).select(
-                *REGION_WEEK,
-                TARGET,
-                F.col("is_high").cast("boolean"),
-                probability.alias("high_risk_probability"),
-                (probability >= FLAG_THRESHOLD).alias("is_flagged"),
-            )
-        )
-        cases = validation.as_cases(flags)
-        figures = summarize(
-            alerts=metrics.threshold_sweep(cases, thresholds=[FLAG_THRESHOLD]),
-            high_risk_ranking=ranking_areas(cases),
+    probability = F.col("probabilities")[1]
+    flags = materialize(
+        model.score(splits.holdout_side(examples)).select(
+            *REGION_WEEK,
+            TARGET,
+            F.col("is_high").cast("boolean"),
+            probability.alias("high_risk_probability"),
+            (probability >= FLAG_THRESHOLD).alias("is_flagged"),
         )
-        return Result(flags.drop(TARGET), figures)
-
-    return reported("train-flag", *_save_while(model, workspace, "flag_model", evaluate))
+    )
+    cases = validation.as_cases(flags)
+    measures = {
+        "alerts": metrics.threshold_sweep(cases, thresholds=[FLAG_THRESHOLD]),
+        "high_risk_ranking": ranking_areas(cases),
+    }
+    figures = _save_and_summarize(workspace, "flag_model", model, measures)
+    return reported("train-flag", flags.drop(TARGET), figures)
 
 
 def rank_features(workspace: Workspace, model: Classifier) -> DataFrame:
@@ -174,11 +165,12 @@ def _band_measures(cases: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _save_while(
-    model: Classifier, workspace: Workspace, name: str, evaluate: Callable[[], Result]
-) -> Result:
+def _save_and_summarize(
+    workspace: Workspace, name: str, model: Classifier, measures: dict[str, DataFrame]
+) -> Figures:
     save = partial(model.save, workspace.spark, workspace.path(name))
-    return side_by_side(workspace.spark, evaluate, save)[0]
+    figures, _ = side_by_side(workspace.spark, partial(summarize, **measures), save)
+    return figures
 
 
 def _check_freshness(panel: DataFrame | None, merged: DataFrame) -> Figures:

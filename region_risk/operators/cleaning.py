@@ -16,6 +16,14 @@ from region_risk.operators.columns import (
 from region_risk.schemas import CENTROID, COUNT_COLUMNS, INCIDENT_COLUMNS, REGION
 
 
+def with_week_formats(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Raw rows from a source that also writes weeks in other patterns, such as ``dd-MMMM-yyyy``."""
+    raw = normalize_headers(raw)
+    text = trimmed(coerced(raw, "week", "string"))
+    other = (F.try_to_date(text, pattern) for pattern in formats)
+    return raw.withColumn("week", F.coalesce(coerced(raw, "week", "date"), *other))
+
+
 def parse_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row with typed columns, null wherever a value is blank or bad.
 

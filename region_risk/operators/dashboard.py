@@ -10,7 +10,7 @@ from region_risk.functions.severity import band_of_label
 from region_risk.functions.text import display_name, trimmed
 from region_risk.functions.values import looked_up
 from region_risk.operators.locations import COORDINATES, located, with_coordinates
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_per_group
 from region_risk.operators.weeks import numbered_weeks, with_valid_week
 from region_risk.schemas import REGION, TARGET_LABEL
 
@@ -96,7 +96,7 @@ def weekly_kpis(view: DataFrame) -> DataFrame:
 
 def top_regions(view: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most severe rows of each week; ties keep the order of the series."""
-    ranked = top_rows(view, [F.desc_nulls_last("severity_rank"), "series_order"], n, ["week"])
+    ranked = top_per_group(view, ["week"], [F.desc_nulls_last("severity_rank"), "series_order"], n)
     return ranked.select("week", "list_rank", *REGION, "severity", "severity_rank")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from region_risk.functions.text import words
 from region_risk.operators.columns import require_columns
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_list
 from region_risk.operators.signal_log import count_columns, keep_last
 from region_risk.operators.weeks import in_weeks_of
 from region_risk.schemas import COUNTRY_WEEK
@@ -56,8 +56,8 @@ def missing_by_country(merged: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` countries with most rows lacking signals, and the total over all countries."""
     per_country = _count_missing(merged, "country")
     total = per_country.agg(F.sum("n_missing")).scalar()
-    ranked = top_rows(per_country, [F.desc("n_missing"), "country"], n)
-    return ranked.select("list_rank", "country", "n_missing", total.alias("total_missing"))
+    ranked = top_list(per_country, [-F.col("n_missing"), "country"], n)
+    return ranked.withColumn("total_missing", total)
 
 
 def missing_by_week(merged: DataFrame) -> DataFrame:

@@ -5,19 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from region_risk.functions.values import or_zero
 from region_risk.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, order: Order, n: int, within: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows of the table, or of each group, numbered from 1 as ``list_rank``.
+def top_list(rows: DataFrame, ascending_key: Order, n: int) -> DataFrame:
+    """The ``n`` rows with the smallest key, numbered from 1 as ``list_rank``."""
+    entry = F.struct(F.struct(*ascending_key).alias("key"), F.struct("*").alias("row"))
+    listed = rows.orderBy(*ascending_key).limit(n).agg(F.sort_array(F.collect_list(entry)))
+    numbered = listed.select(F.posexplode(listed[0]))
+    return numbered.select((F.col("pos") + 1).alias("list_rank"), "col.row.*")
 
-    Each task passes on only its own first ``n`` rows of a group.
+
+def top_per_group(rows: DataFrame, within: Sequence[str], order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 as ``list_rank``.
+
+    Spark has each task pass on only its own first ``n`` rows of a group, so none can be too large.
     """
     rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    candidates = rows if within else rows.orderBy(*order).limit(n)
-    return candidates.withColumn("list_rank", rank).where(F.col("list_rank") <= n)
+    return rows.withColumn("list_rank", rank).where(F.col("list_rank") <= n)
 
 
 def running_totals(
@@ -31,30 +39,22 @@ def running_totals(
     even size, whatever the sizes of the groups. Each slice sums its own rows, and is then lifted
     by the totals of the slices before it, of which a group has at most one per partition.
     """
-    ranges = rows.repartitionByRange(*within, *order)
+    group = F.struct(*within) if within else F.lit("all")
+    part = F.struct(group.alias("group"), F.spark_partition_id().alias("slice"))
     # Range bounds come from a sample, so the slices are stored to be the same for both readers.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_part", F.struct(*within, "_slice"))
-
-    group = Window.partitionBy(*(F.col("_part")[name] for name in within))
-    offsets = (
-        sliced.groupBy("_part")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_part",
-            *(F.sum(name).over(group).alias(f"{name}_overall") for name in amounts),
-            *(
-                (F.sum(name).over(group.orderBy("_part._slice")) - F.col(name)).alias(f"_{name}")
-                for name in amounts
-            ),
-        )
-    )
+    sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_part", part))
+
+    all_parts = Window.partitionBy("_part.group")
+    earlier_parts = all_parts.orderBy("_part.slice").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.col(f"_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()
-    }
-    lifted = sliced.join(offsets, "_part").withColumns(totals)
-    return lifted.select(*rows.columns, *amounts, *(f"{name}_overall" for name in amounts))
+    offsets, totals = [], []
+    for name, amount in amounts.items():
+        offsets.append(or_zero(F.sum(F.sum(amount)).over(earlier_parts)).alias(f"_{name}_before"))
+        offsets.append(F.sum(F.sum(amount)).over(all_parts).alias(f"{name}_overall"))
+        totals.append((F.col(f"_{name}_before") + F.sum(amount).over(so_far)).alias(name))
+        totals.append(f"{name}_overall")
+    parts = sliced.groupBy("_part").agg(*offsets)
+    return sliced.join(parts, "_part").select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:

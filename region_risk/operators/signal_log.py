@@ -11,7 +11,7 @@ from region_risk.functions.text import collapsed, trimmed
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import coerced, require_columns, with_computed_once
 from region_risk.operators.keys import checked_unique, latest_per_key, repeated_keys
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_list
 from region_risk.operators.units import pivot_topics
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, SIGNAL_PREFIX
 
@@ -52,8 +52,7 @@ def sum_pieces(signals: DataFrame) -> DataFrame:
 
 def most_repeated_keys(signals: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` country-weeks that were appended most often, if more than once."""
-    ranked = top_rows(repeated_keys(signals, COUNTRY_WEEK), [F.desc("n_rows"), *COUNTRY_WEEK], n)
-    return ranked.select("list_rank", *COUNTRY_WEEK, "n_rows")
+    return top_list(repeated_keys(signals, COUNTRY_WEEK), [-F.col("n_rows"), *COUNTRY_WEEK], n)
 
 
 def zero_repairs(current: DataFrame, resolved: DataFrame) -> DataFrame:

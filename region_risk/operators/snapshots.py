@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from region_risk.functions.values import parse_date
 from region_risk.operators.cleaning import clean_incidents, with_region
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_per_group
 from region_risk.schemas import REGION_WEEK
 
 FILE = ["folder", "file_name"]
@@ -77,7 +77,7 @@ def latest_snapshots(candidates: DataFrame) -> DataFrame:
 
 def newest_pairs(candidates: DataFrame) -> DataFrame:
     """The two newest files of each region that has two; ``is_new`` marks the newer one."""
-    pairs = top_rows(candidates, [precedence()], 2, within=["region"])
+    pairs = top_per_group(candidates, ["region"], [precedence()], 2)
     return (
         pairs.withColumn("n_files", F.count("*").over(Window.partitionBy("region")))
         .where(F.col("n_files") == 2)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from region_risk.functions.text import collapsed
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import coerced
-from region_risk.operators.weeks import in_last_weeks
+from region_risk.operators.weeks import in_last_weeks, in_weeks_of
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_WEEKS, TOPICS, WINDOW_DAYS, signal_column
 
 UNIT = [*COUNTRY_WEEK, "window_days"]
@@ -62,7 +62,7 @@ def uncached_counts(units: DataFrame, cache: DataFrame, resolved: DataFrame) ->
     """
     wanted = units.select(*UNIT, F.explode(F.lit(TOPICS)).alias("topic"))
     return (
-        wanted.join(cache, CACHE_KEY, "left_anti")
+        wanted.join(in_weeks_of(cache, units), CACHE_KEY, "left_anti")
         .join(resolved, [*COUNTRY_WEEK, "topic"], "left")
         .select(*CACHE_KEY, or_zero(F.col("n_articles")).alias("n_articles"))
     )

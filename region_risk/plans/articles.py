@@ -10,30 +10,30 @@ from region_risk.plans.inputs import Inputs
 
 def tag_article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article with the conflict topics whose terms it contains."""
-    return articles.tag_topics(Inputs(spark, data_dir).articles())
+    return articles.tag_topics(Inputs(spark, data_dir).read("articles"))
 
 
 def tag_article_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article with the panel's countries that it mentions by name or alias."""
     inputs = Inputs(spark, data_dir)
-    return articles.tag_countries(inputs.articles(), inputs.country_phrases())
+    return articles.tag_countries(inputs.read("articles"), inputs.country_phrases())
 
 
 def daily_topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of articles per country, topic and day."""
     inputs = Inputs(spark, data_dir)
-    return articles.daily_volume(inputs.articles(), inputs.country_phrases())
+    return articles.daily_volume(inputs.read("articles"), inputs.country_phrases())
 
 
 def signals_from_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day topic counts for the country-weeks of the last eight weeks."""
     inputs = Inputs(spark, data_dir)
-    sources = inputs.panel(), inputs.articles(), inputs.read("country_aliases")
+    sources = inputs.panel(), inputs.read("articles"), inputs.read("country_aliases")
     return jobs.signals_from_articles(Workspace.temporary(spark), *sources).rows
 
 
 def backfill_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic counts over 7, 30 and 90 days for every country-week of the whole panel."""
     inputs = Inputs(spark, data_dir)
-    sources = inputs.panel(), inputs.articles(), inputs.read("country_aliases")
+    sources = inputs.panel(), inputs.read("articles"), inputs.read("country_aliases")
     return jobs.backfill_signal_history(Workspace.temporary(spark), *sources).rows

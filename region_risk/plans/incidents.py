@@ -13,7 +13,7 @@ from region_risk.sources.scratch import materialize, scratch_path
 
 def clean_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed incident rows with valid weeks, trimmed names and numeric counts."""
-    raw = Inputs(spark, data_dir).incidents()
+    raw = Inputs(spark, data_dir).read("incidents")
     return jobs.clean_incidents(Workspace.temporary(spark), raw).rows
 
 
@@ -25,7 +25,7 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel after the three newest deliveries were applied to it, with what they changed."""
     store = PanelStore(spark, scratch_path(spark, "panel"))
-    return upsert_deliveries(store, Inputs(spark, data_dir).incidents()).rows
+    return upsert_deliveries(store, Inputs(spark, data_dir).read("incidents")).rows
 
 
 def calendar_panel(spark: SparkSession, data_dir: str) -> DataFrame:

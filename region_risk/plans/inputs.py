@@ -14,40 +14,17 @@ from region_risk.sources.files import write_parquet
 from region_risk.sources.scratch import materialize
 from region_risk.sources.tables import InputTables
 
-# The tables that are costly to parse, with columns that spread their rows evenly.
-_SPREAD_BY = {
-    "incidents": ["admin1", "week"],
-    "responses": ["response_id"],
-    "articles": ["article_id"],
-}
-
 
 class Inputs(InputTables):
     """A query that reads a stage once uses its plan, which Catalyst prunes to the query's needs."""
 
-    def incidents(self) -> DataFrame:
-        """The raw incident rows."""
-        return self.read("incidents", _SPREAD_BY["incidents"])
-
-    def responses(self) -> DataFrame:
-        """The logged replies of the news-volume service."""
-        return self.read("responses", _SPREAD_BY["responses"])
-
-    def articles(self) -> DataFrame:
-        """The news articles."""
-        return self.read("articles", _SPREAD_BY["articles"])
-
-    def arrivals(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream."""
-        return self.stream(name, _SPREAD_BY.get(name, ()), files_per_batch)
-
     def signals(self) -> DataFrame:
         """The usable rows of the signal log."""
         return usable_signals(self.read("signals"))
 
     def clean(self) -> DataFrame:
         """The clean incident rows."""
-        return clean_incidents(self.incidents())
+        return clean_incidents(self.read("incidents"))
 
     def panel(self) -> DataFrame:
         """The panel of provinces and weeks."""

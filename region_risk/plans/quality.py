@@ -17,12 +17,12 @@ from region_risk.sources.scratch import materialize
 
 def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, the rows that cleaning drops and the bad values that it replaces."""
-    return quality.incident_quality(Inputs(spark, data_dir).incidents())
+    return quality.incident_quality(Inputs(spark, data_dir).read("incidents"))
 
 
 def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks late each source's rows come, and so how long a week's totals keep rising."""
-    return quality.delivery_lags(Inputs(spark, data_dir).incidents())
+    return quality.delivery_lags(Inputs(spark, data_dir).read("incidents"))
 
 
 def target_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

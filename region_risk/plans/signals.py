@@ -11,17 +11,17 @@ from region_risk.sources.scratch import materialize
 
 def timeline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article volume in every stored reply."""
-    return responses.timeline_totals(Inputs(spark, data_dir).responses())
+    return responses.timeline_totals(Inputs(spark, data_dir).read("responses"))
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reply as a success, a rejection or a kind of failure, and whether to retry it."""
-    return responses.classify_responses(Inputs(spark, data_dir).responses())
+    return responses.classify_responses(Inputs(spark, data_dir).read("responses"))
 
 
 def resolve_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per country, week and topic of the reply log, telling failure from true zero."""
-    return responses.resolve_topic_counts(Inputs(spark, data_dir).responses())
+    return responses.resolve_topic_counts(Inputs(spark, data_dir).read("responses"))
 
 
 def pending_signal_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def ingest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append signal rows for the pending country-weeks to the log, and return them."""
     inputs = Inputs(spark, data_dir)
     store = inputs.signal_store(Workspace.temporary(spark))
-    return jobs.ingest_signals(store, inputs.panel(), inputs.responses()).rows
+    return jobs.ingest_signals(store, inputs.panel(), inputs.read("responses")).rows
 
 
 def update_topic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +43,14 @@ def update_topic_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = jobs.SignalStore(Workspace.temporary(spark))
     store.adopt(done=inputs.read("done_units"), cache=inputs.read("topic_cache"))
-    return jobs.update_topic_cache(store, inputs.panel(), inputs.responses()).rows
+    return jobs.update_topic_cache(store, inputs.panel(), inputs.read("responses")).rows
 
 
 def repair_zero_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append corrections where a failed fetch was logged as 0, and return them."""
     inputs = Inputs(spark, data_dir)
     store = jobs.SignalStore(Workspace.temporary(spark)).adopt(log=inputs.read("signals"))
-    return jobs.repair_zero_signals(store, inputs.responses()).rows
+    return jobs.repair_zero_signals(store, inputs.read("responses")).rows
 
 
 def pivot_cached_counts(spark: SparkSession, data_dir: str) -> DataFrame:

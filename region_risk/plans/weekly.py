@@ -29,4 +29,4 @@ def _starting_state(inputs: Inputs) -> tuple[Workspace, TableLanding, DataFrame]
     workspace = Workspace.temporary(inputs.spark)
     inputs.signal_store(workspace)
     landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
-    return workspace, landing, inputs.responses()
+    return workspace, landing, inputs.read("responses")

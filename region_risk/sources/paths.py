@@ -3,7 +3,9 @@
 import math
 import re
 import uuid
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's default for spark.sql.files.openCostInBytes.
@@ -23,17 +25,7 @@ def to_uri(spark: SparkSession, path: str) -> str:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file with any bytes, or a folder that holds such a data file."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return False
-    root = file_system.makeQualified(location).toString()
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        file = files.next()
-        is_hidden = re.search(r"/[._]", file.getPath().toString().removeprefix(root))
-        if file.getLen() > 0 and not is_hidden:
-            return True
-    return False
+    return any(True for _ in _data_files(spark, path))
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -43,15 +35,16 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def scan_tasks(spark: SparkSession, parquet_uri: str) -> int:
-    """How many tasks can share a Parquet file: no split is tiny, and none divides a row group."""
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(parquet_uri))
-    n_bytes = file.getFileSystem(_hadoop_conf(spark)).getFileStatus(file).getLen()
-    if n_bytes <= _SMALLEST_SPLIT:
-        return 1
-    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(_hadoop_conf(spark), file)
-    return min(footer.getBlocks().size(), math.ceil(n_bytes / _SMALLEST_SPLIT))
+def splits_into(spark: SparkSession, parquet_path: str, n_tasks: int) -> bool:
+    """Whether a scan can occupy that many tasks. No split is tiny, and none divides a row group."""
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    n_splits = 0
+    for file in _data_files(spark, parquet_path):
+        n_row_groups = parquet.readFooter(_hadoop_conf(spark), file.getPath()).getBlocks().size()
+        n_splits += min(n_row_groups, math.ceil(file.getLen() / _SMALLEST_SPLIT))
+        if n_splits >= n_tasks:
+            return True
+    return False
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
@@ -63,10 +56,28 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def _resolve(spark: SparkSession, path: str):
+def _data_files(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    """The non-empty, unhidden files at a path, listed only as far as they are asked for."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        if status.getLen() > 0:
+            yield status
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next().getPath()
+        is_hidden = entry.getName().startswith((".", "_"))
+        if not is_hidden:
+            yield from _data_files(spark, entry.toString())
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(_hadoop_conf(spark)), location
 
 
-def _hadoop_conf(spark: SparkSession):
+def _hadoop_conf(spark: SparkSession) -> JavaObject:
     return spark.sparkContext._jsc.hadoopConfiguration()

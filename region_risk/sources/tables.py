@@ -1,21 +1,24 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from region_risk.errors import MissingInputError
 from region_risk.schemas import INPUT_SCHEMAS
-from region_risk.sources.paths import escape_glob, holds_data, scan_tasks
+from region_risk.sources.paths import escape_glob, holds_data, splits_into
+
+# The tables whose rows cost more to parse than to move, and the columns, if any, whose equal
+# values should stay together so that they can be aggregated early.
+_COSTLY_TO_PARSE = {"incidents": ["admin1", "week"], "responses": [], "articles": []}
 
 
 @dataclass(frozen=True)
 class InputTables:
     """A folder of input tables, always read with their declared schemas.
 
-    Pass ``spread_by`` to a reader when parsing a row costs more than moving it. A table stored in
-    too few pieces to occupy half of the cores is then hashed over all of them by these columns.
-    Any larger table is left as it is, without a shuffle.
+    A table that is costly to parse, and stored in too few pieces to occupy half of the cores, is
+    spread over all of them. Any larger table is left as it is, without a shuffle.
     """
 
     spark: SparkSession
@@ -23,28 +26,31 @@ class InputTables:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
-        return holds_data(self.spark, f"{self.folder}/{name}.parquet")
+        return holds_data(self.spark, self._path(name))
+
+    def scan(self, name: str) -> DataFrame:
+        """The whole table, partitioned as it is stored."""
+        if not self.has(name):
+            raise MissingInputError(f"no data at {self._path(name)}")
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(escape_glob(self._path(name)))
 
-    def read(self, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-        """The whole table."""
-        path = escape_glob(f"{self.folder}/{name}.parquet")
-        rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-        return self._spread(rows, rows.inputFiles(), spread_by) if spread_by else rows
+    def read(self, name: str) -> DataFrame:
+        """The whole table, spread if that pays."""
+        return self._spread(name, self.scan(name))
 
-    def stream(
-        self, name: str, spread_by: Sequence[str] = (), files_per_batch: int | None = None
-    ) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream, which picks up each file that is added to its folder."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches one.
-        rows = reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
-        return self._spread(rows, self.read(name).inputFiles(), spread_by) if spread_by else rows
+        return self._spread(name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}"))
 
-    def _spread(self, rows: DataFrame, files: list[str], keys: Sequence[str]) -> DataFrame:
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        enough = cores // 2
-        if len(files) >= enough or sum(scan_tasks(self.spark, file) for file in files) >= enough:
+        if name not in _COSTLY_TO_PARSE or splits_into(self.spark, self._path(name), cores // 2):
             return rows
-        return rows.repartition(cores, *keys)
+        return rows.repartition(cores, *_COSTLY_TO_PARSE[name])
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from region_risk.operators import panel
 from region_risk.operators.cleaning import clean_incidents
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_per_group
 from region_risk.schemas import INCIDENT_COLUMNS, REGION, REGION_WEEK
 from region_risk.streaming.base import StreamingJob, cached
 
@@ -75,6 +75,6 @@ class RegionFeatures(StreamingJob):
                 F.max("population_exposure").alias("population_exposure"),
             )
         )
-        kept = top_rows(weekly, [F.desc("week")], panel.TRAILING_WEEKS + 1, within=REGION)
+        kept = top_per_group(weekly, REGION, [F.desc("week")], panel.TRAILING_WEEKS + 1)
         newest_first = F.sort_array(F.collect_list(F.struct("week", *self._MEASURES)), asc=False)
         return kept.groupBy(*REGION).agg(newest_first.alias("recent"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from region_risk.jobs.workspace import log
 from region_risk.operators import snapshots
-from region_risk.operators.ordering import top_rows
+from region_risk.operators.ordering import top_per_group
 from region_risk.schemas import INCIDENT_COLUMNS, typed
 from region_risk.sources.batches import BatchTable
 from region_risk.sources.workbooks import SHEET_ROW_COLUMNS, file_checks, open_workbooks, sheet_rows
@@ -51,4 +51,4 @@ class WorkbookSnapshots(StreamingJob):
         arrivals = snapshots.with_name_parts(good).withColumn("is_new", F.lit(True))
         holders = self.leaders.current(before=batch).withColumn("is_new", F.lit(False))
         order = [snapshots.precedence(), "is_new"]
-        return top_rows(arrivals.unionByName(holders), order, 1, within=["region"]).where("is_new")
+        return top_per_group(arrivals.unionByName(holders), ["region"], order, 1).where("is_new")

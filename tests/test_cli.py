@@ -5,6 +5,7 @@ import json
 import pytest
 
 from region_risk import cli
+from region_risk.schemas import INCIDENT_COLUMNS
 from tests.building import incident, saturday, snapshot_name, workbook
 
 
@@ -36,6 +37,14 @@ def test_stages_run_one_by_one_on_real_folders(run, tmp_path):
     assert "a split needs 5" in run("train")
 
 
+def test_csv_extracts_may_write_weeks_in_their_own_way(run, tmp_path):
+    lines = [INCIDENT_COLUMNS] + [[week] for week in ("01-November-2025", "2025-11-08", "soon")]
+    (tmp_path / "extracts").mkdir()
+    (tmp_path / "extracts" / "north.csv").write_text("\n".join(map(",".join, lines)))
+    extracts = "--extracts", str(tmp_path / "extracts")
+    assert run("clean", *extracts, "--week-format", "dd-MMMM-yyyy") == {"n_rows": 2}
+
+
 def test_queries_and_streams_write_their_result(spark, run, tmp_path):
     batch, streamed = str(tmp_path / "batch.jsonl"), str(tmp_path / "streamed")
     assert run("query", "dedupe_signals_keep_last", "--output", batch) == {"output": batch}

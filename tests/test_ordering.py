@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from region_risk.operators.keys import checked_unique, latest_per_key
-from region_risk.operators.ordering import number_rows, running_totals, top_rows
+from region_risk.operators.ordering import number_rows, running_totals, top_list, top_per_group
 from region_risk.operators.weeks import in_last_weeks
 from tests.building import saturday
 from tests.comparing import assert_rows
@@ -43,10 +43,11 @@ def test_numbering_no_rows_gives_none(table):
     assert number_rows(table("name string", []), ["name"], "n").isEmpty()
 
 
-def test_top_rows_are_taken_per_group(table):
+def test_top_rows_are_taken_per_group_or_overall(table):
     rows = table("key string, n int", [("a", 1), ("a", 3), ("a", 2), ("b", 7)])
-    assert_rows(top_rows(rows, [F.desc("n")], 2, ["key"]), [("a", 3, 1), ("a", 2, 2), ("b", 7, 1)])
-    assert_rows(top_rows(rows, [F.desc("n")], 2), [("b", 7, 1), ("a", 3, 2)])
+    per_group = top_per_group(rows, ["key"], [F.desc("n")], 2)
+    assert_rows(per_group, [("a", 3, 1), ("a", 2, 2), ("b", 7, 1)])
+    assert_rows(top_list(rows, [-F.col("n")], 2), [(1, "b", 7), (2, "a", 3)])
 
 
 def test_the_latest_row_keeps_its_nulls(table):

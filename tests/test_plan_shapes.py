@@ -14,9 +14,9 @@ from region_risk.plans.inputs import Inputs
 
 @pytest.fixture
 def read(spark, small_tables, setting):
-    """Reads tables as if each were too large to broadcast."""
+    """Reads tables as if each were too large to broadcast or to spread."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return Inputs(spark, small_tables).read
+    return Inputs(spark, small_tables).scan
 
 
 @pytest.fixture

@@ -47,7 +47,7 @@ def test_shuffled_batches_with_a_replay(spark, odd_tables, tmp_path, kind, name,
 
     def restart_after_arrival(part):
         pq.write_table(rows.take(order[part::3]), tmp_path / f"{name}.parquet" / f"{part}.parquet")
-        arrivals = Inputs(spark, str(tmp_path)).arrivals(name)
+        arrivals = Inputs(spark, str(tmp_path)).stream(name)
         return kind(spark, str(tmp_path / "job"), *lookups), arrivals
 
     kind.catch_up(*restart_after_arrival(0))
@@ -63,7 +63,7 @@ def test_only_a_newer_good_snapshot_replaces_a_region(spark, table, tmp_path):
 
     def restart_after_arrival(*files):
         table("workbooks", files).write.mode("append").parquet(str(tmp_path / "workbooks.parquet"))
-        arrivals = Inputs(spark, str(tmp_path)).arrivals("workbooks")
+        arrivals = Inputs(spark, str(tmp_path)).stream("workbooks")
         return WorkbookSnapshots(spark, str(tmp_path / "job")), arrivals
 
     WorkbookSnapshots.catch_up(*restart_after_arrival(*(file(region, 1, 2) for region in "ABC")))

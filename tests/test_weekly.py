@@ -57,7 +57,7 @@ def test_a_failed_stage_is_named_and_a_restart_repeats_nothing(
     inputs = Inputs(spark, medium_tables)
     store = inputs.signal_store(workspace)
     landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
-    sources = workspace, landing, inputs.responses()
+    sources = workspace, landing, inputs.read("responses")
 
     def stop(*_):
         raise InterruptedError
