@@ -20,7 +20,8 @@ class PanelStore:
     """A panel to which deliveries are applied in the order of their dates.
 
     Each delivery is one batch of upserts, numbered by its date. The table itself thus records how
-    far it has come, and no delivery can be half applied or applied twice.
+    far it has come, and no delivery can be half applied or applied twice. A delivery must be
+    complete by then: rows that are added later under the same date are not picked up.
     """
 
     def __init__(self, spark: SparkSession, path: str):

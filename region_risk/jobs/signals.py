@@ -35,7 +35,10 @@ HISTORY_WINDOWS = (7, 30, 90)
 
 
 class SignalStore:
-    """The three append-only tables that signal runs keep in a workspace."""
+    """The three append-only tables that signal runs keep in a workspace.
+
+    Batch 0 of the log and of the flags is reserved for what is adopted from elsewhere.
+    """
 
     def __init__(self, workspace: Workspace):
         spark, path = workspace.spark, workspace.path
@@ -66,7 +69,8 @@ class SignalStore:
         """Add rows to the log, each with a ``seq`` of its own above all that are there."""
         last_seq = or_zero(self.log.history().agg(F.max("seq")).scalar())
         seq = last_seq + 1 + F.monotonically_increasing_id()
-        self.log.append(rows.withColumns({"seq": seq, "completes_unit": F.lit(completes_unit)}))
+        stamped = rows.withColumns({"seq": seq, "completes_unit": F.lit(completes_unit)})
+        self.log.write(stamped, max(self.log.next_batch(), 1))
 
     def flag_logged_units(self) -> None:
         """Mark as done the units that the log has completed since flags were last written.
@@ -74,7 +78,7 @@ class SignalStore:
         A batch of flags takes the number of the last log batch that it covers. A run that stopped
         between writing the log and the flags is thus made whole here, before any work is repeated.
         """
-        first, last = self.done.next_batch(), self.log.next_batch() - 1
+        first, last = max(self.done.next_batch(), 1), self.log.next_batch() - 1
         if first <= last:
             completed = self.log.history(since=first).where("completes_unit")
             self.done.write(completed.select(units.own_unit_key(), F.lit(True).alias("done")), last)
@@ -94,6 +98,8 @@ def ingest_signals(
     log, then the flags, so the job can stop anywhere, and a rerun appends exactly what is left.
     ``max_chunks`` ends the run early. The result holds the rows that this run appended.
     """
+    if chunk_size < 1:
+        raise ValueError("a chunk must hold at least one unit")
     store.flag_logged_units()
     pending, figures = _pending_units(store, panel, n_weeks)
     if figures["last_week"] is None:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.errors import InvalidModelError
-from region_risk.functions.values import or_zero
 from region_risk.operators.columns import with_computed_once
 from region_risk.operators.features import feature_value
 from region_risk.session import side_by_side
@@ -109,8 +108,7 @@ class Classifier:
             return F.lit(0.0)
         if self.kind == FOREST and votes:
             n_trees = [ensemble.getNumTrees for ensemble in self.ensembles]
-            ballots = (or_zero(F.get(vote, class_id)) * n for vote, n in zip(votes, n_trees))
-            return sum(ballots) / sum(n_trees)
+            return sum(vote[class_id] * n for vote, n in zip(votes, n_trees)) / sum(n_trees)
         choices = (
             vote[int(class_id in upper)]
             for vote, (lower, upper) in zip(votes, halvings(self.seen_classes))

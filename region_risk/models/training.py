@@ -113,7 +113,10 @@ def fit_forest(
             weightCol="weight",
         )
         dealt = rows.where(shard_of_row == shard)
-        return learner.fit(_weighted_examples(dealt, features, TARGET, sizes, n_rows // n_shards))
+        examples = _weighted_examples(dealt, features, TARGET, sizes, n_rows // n_shards)
+        # Declared, because a shard may lack a rare band and would then count fewer classes.
+        all_bands = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
+        return learner.fit(examples.withMetadata("label", all_bands))
 
     shards = range(n_shards) if len(sizes) > 1 else []
     ensembles = side_by_side(rows.sparkSession, *(partial(fit_shard, shard) for shard in shards))

@@ -28,6 +28,8 @@ VIEW_COLUMNS = [
 MARKER_RADII = {"high": 10, "medium": 8, "low": 6}
 MARKER_COLORS = {"high": "#ef4444", "medium": "#f59e0b", "low": "#3b82f6"}
 OTHER_RADIUS, OTHER_COLOR = 4, "#52525b"
+# A marker's popup, to be filled with the country, the province and the severity.
+POPUP = "<b>%s</b><br>%s<br><b>Risk:</b> %s"
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,7 @@ def top_regions(view: DataFrame, n: int = 10) -> DataFrame:
 def markers(view: DataFrame) -> DataFrame:
     """A map marker for each row. Names enter the popup's markup unescaped."""
     severity = F.col("severity")
-    popup = F.format_string(
-        "<b>%s</b><br>%s<br><b>Risk:</b> %s", *REGION, F.coalesce(F.upper(severity), F.lit("NA"))
-    )
+    popup = F.format_string(POPUP, *REGION, F.coalesce(F.upper(severity), F.lit("NA")))
     return view.select(
         "week",
         _marker_id(),

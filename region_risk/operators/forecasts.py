@@ -31,6 +31,8 @@ OTHER_COLOR = "gray"
 LAYERS = {"Medium + High": ["medium", "high"], "High only": ["high"]}
 # Marker radius at confidence 0, its growth up to confidence 1, and the radius without confidence.
 MIN_RADIUS, RADIUS_GROWTH, PLAIN_RADIUS = 4.0, 10.0, 7.0
+# A marker's popup, to be filled with the country, the province, the week and the label.
+POPUP = "<b>%s</b><br>%s<br>Input week: %s<br><b>Pred next-week risk:</b> %s"
 
 
 def to_forecast(scored: DataFrame, *keep: str) -> DataFrame:
@@ -68,12 +70,7 @@ def locate_newest(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
 def forecast_markers(placed: DataFrame) -> DataFrame:
     """A map marker for each located forecast, sized by its confidence if there is such a column."""
     label = F.lower(LABEL)
-    popup = F.format_string(
-        "<b>%s</b><br>%s<br>Input week: %s<br><b>Pred next-week risk:</b> %s",
-        *REGION,
-        F.col("week").cast("string"),
-        label,
-    )
+    popup = F.format_string(POPUP, *REGION, F.col("week").cast("string"), label)
     confidence, radius = F.lit(None).cast("double"), F.lit(PLAIN_RADIUS)
     if CONFIDENCE in placed.columns:
         given = F.col(CONFIDENCE)

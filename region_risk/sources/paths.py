@@ -4,12 +4,14 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's default for spark.sql.files.openCostInBytes.
 _SMALLEST_SPLIT = 4 * 2**20
+_FEW_FILES = 8
 
 
 def escape_glob(path: str) -> str:
@@ -35,16 +37,27 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or of all files in a folder; 0 if there is neither."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
 def splits_into(spark: SparkSession, parquet_path: str, n_tasks: int) -> bool:
-    """Whether a scan can occupy that many tasks. No split is tiny, and none divides a row group."""
+    """Whether a scan can occupy that many tasks. No split is tiny, and none divides a row group.
+
+    A table of more than a few files is taken to split well, and its footers are left unread.
+    """
+    files = list(islice(_data_files(spark, parquet_path), _FEW_FILES + 1))
     parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
-    n_splits = 0
-    for file in _data_files(spark, parquet_path):
+
+    def n_splits(file: JavaObject) -> int:
         n_row_groups = parquet.readFooter(_hadoop_conf(spark), file.getPath()).getBlocks().size()
-        n_splits += min(n_row_groups, math.ceil(file.getLen() / _SMALLEST_SPLIT))
-        if n_splits >= n_tasks:
-            return True
-    return False
+        return min(n_row_groups, math.ceil(file.getLen() / _SMALLEST_SPLIT))
+
+    return len(files) > _FEW_FILES or sum(map(n_splits, files)) >= n_tasks
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.errors import MissingInputError
 from region_risk.schemas import INPUT_SCHEMAS
-from region_risk.sources.paths import escape_glob, holds_data, splits_into
+from region_risk.sources.paths import escape_glob, holds_data, splits_into, stored_bytes
 
-# The tables whose rows cost more to parse than to move, and the columns, if any, whose equal
-# values should stay together so that they can be aggregated early.
-_COSTLY_TO_PARSE = {"incidents": ["admin1", "week"], "responses": [], "articles": []}
+# Spark's default for spark.sql.files.maxPartitionBytes.
+_FULL_SPLIT = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder of input tables, always read with their declared schemas.
-
-    A table that is costly to parse, and stored in too few pieces to occupy half of the cores, is
-    spread over all of them. Any larger table is left as it is, without a shuffle.
-    """
+    """A folder of input tables, always read with their declared schemas."""
 
     spark: SparkSession
     folder: str
@@ -35,7 +30,7 @@ class InputTables:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(escape_glob(self._path(name)))
 
     def read(self, name: str) -> DataFrame:
-        """The whole table, spread if that pays."""
+        """The whole table, partitioned so that all cores can parse it."""
         return self._spread(name, self.scan(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -47,10 +42,18 @@ class InputTables:
         return self._spread(name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}"))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        if name not in _COSTLY_TO_PARSE or splits_into(self.spark, self._path(name), cores // 2):
-            return rows
-        return rows.repartition(cores, *_COSTLY_TO_PARSE[name])
+        """Share out a table that is costly to parse, if it is too small for its scan to do so.
+
+        Splits are even in bytes, and copies of a text compress to almost none. With only one split
+        per core, nothing would make up for that. A large table is never shuffled here.
+        """
+        spark, path = self.spark, self._path(name)
+        cores = spark.sparkContext.defaultParallelism
+        if name in ("articles", "responses") and stored_bytes(spark, path) < cores * _FULL_SPLIT:
+            return rows.repartition(cores)
+        if name == "incidents" and not splits_into(spark, path, cores // 2):
+            return rows.repartition(cores, "admin1", "week")
+        return rows
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

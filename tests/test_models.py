@@ -94,6 +94,15 @@ def test_one_or_two_bands_are_enough(table, bands):
             assert sum(probabilities[seen] for seen in bands) == pytest.approx(1)
 
 
+def test_a_sharded_forest_has_all_its_trees_even_if_a_shard_lacks_a_band(table):
+    rows = merged_rows([0] * 8) + [merged_rows([3])[0] | {"admin1": "Alone"}]
+    examples = features.training_examples(table(MERGED_SCHEMA, rows))
+    forest = fit_forest(examples, settings=ForestSettings(7, max_shards=3, min_rows_per_shard=50))
+    assert [ensemble.getNumTrees for ensemble in forest.ensembles] == [3, 2, 2]
+    for (probabilities,) in forest.score(examples).select("probabilities").collect():
+        assert sum(probabilities) == pytest.approx(1)
+
+
 def test_a_reloaded_model_finds_its_features_by_name(spark, examples, model, tmp_path):
     for _ in range(2):
         model.save(spark, str(tmp_path))

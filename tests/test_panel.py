@@ -1,5 +1,6 @@
 """Cleaning, the panel and its upkeep."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -10,7 +11,7 @@ from region_risk.jobs import incidents as jobs
 from region_risk.jobs.deliveries import PanelStore, upsert_deliveries
 from region_risk.operators.cleaning import clean_incidents
 from region_risk.operators.locations import region_centroids
-from region_risk.operators.panel import FROM_NEIGHBOURS, build_panel, calendar_panel
+from region_risk.operators.panel import FROM_NEIGHBOURS, WEEKLY_COLUMNS, build_panel, calendar_panel
 from region_risk.schemas import TARGET_LABEL
 from region_risk.sources.batches import KeyedTable
 from tests.building import incident, saturday
@@ -63,6 +64,23 @@ def test_sums_and_target_use_neighbouring_rows_across_gaps(panel_of):
     )
 
 
+def test_totals_are_kept_and_later_weeks_never_change_earlier_features(table, panel_of):
+    draw = random.Random(4)
+    provinces = ["Coast"] * 5 + ["Hills", "Lakes", "coast"]
+    rows = [
+        incident(saturday(draw.randrange(30)), 1, draw.randrange(9), admin1=draw.choice(provinces))
+        for _ in range(300)
+    ]
+    whole = build_panel(clean_incidents(table("incidents", rows).repartition(7)))
+    totals = whole.agg(F.sum("total_events"), F.sum("total_fatalities"))
+    assert_rows(totals, [(len(rows), sum(int(row["fatalities"]) for row in rows))])
+
+    known_then = [*WEEKLY_COLUMNS, "events_4w_sum", "fatalities_4w_sum"]
+    past = panel_of([row for row in rows if row["week"] < str(saturday(15))])
+    same_weeks = whole.where(F.col("week") < saturday(15))
+    assert_rows(same_weeks.select(known_then), past.select(known_then))
+
+
 def test_the_calendar_panel_fills_gaps_and_moves_stray_days_forward(panel_of):
     rows = [
         incident(saturday(0), 1, 7),

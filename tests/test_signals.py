@@ -101,6 +101,14 @@ def test_a_stop_between_two_writes_loses_and_doubles_nothing(
     assert_complete(store)
 
 
+@pytest.mark.parametrize("adopted", [{}, {"done": "done_units"}, {"log": "signals"}], ids=str)
+def test_a_rerun_appends_nothing_whichever_tables_were_adopted(workspace, table, sources, adopted):
+    earlier = {role: table(name, []) for role, name in adopted.items()}
+    store = jobs.SignalStore(workspace).adopt(**earlier)
+    assert jobs.ingest_signals(store, *sources).figures["n_appended"] == 3
+    assert jobs.ingest_signals(store, *sources).figures["n_appended"] == 0
+
+
 def test_a_panel_without_weeks_is_an_error(workspace, table):
     with pytest.raises(NotEnoughDataError):
         jobs.ingest_signals(jobs.SignalStore(workspace), table(PANEL, []), table("responses", []))
