@@ -21,6 +21,7 @@ from region_risk.jobs.weekly import weekly_cycle
 from region_risk.jobs.workspace import Workspace, log
 from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.cleaning import with_week_formats
+from region_risk.operators.dashboard import Selection
 from region_risk.plans.inputs import Inputs
 from region_risk.session import build_session
 from region_risk.sources.files import Figures, write_csv, write_jsonl, write_parquet
@@ -138,6 +139,20 @@ class Commands:
         """Forecast next week with the saved model."""
         return modelling.forecast_next_week(self._workspace()).figures
 
+    def explain(self) -> Figures:
+        """Store which features drove each newest forecast of the saved model."""
+        return modelling.explain_forecasts(self._workspace()).figures
+
+    def compare(self) -> Figures:
+        """Score the models and two naive rules on the same test weeks."""
+        merged, forest = self._workspace().merged(), ForestSettings(trees=self.options.trees)
+        return modelling.compare_models(merged, self._boosting(), forest).figures
+
+    def walk_forward(self) -> Figures:
+        """Replay the weekly retraining of the last four weeks."""
+        merged = self._workspace().merged()
+        return modelling.walk_forward_validation(merged, self._boosting()).figures
+
     def reports(self) -> Figures:
         """Publish the report series and its newest week."""
         return reports.build_reports(self._workspace()).figures
@@ -150,6 +165,12 @@ class Commands:
         """Cut the report series down to a demo data set."""
         return reports.build_demo_subset(self._workspace()).figures
 
+    def dashboard(self) -> Figures:
+        """Show a week's key figures and top ten; --output takes its map markers."""
+        selection = Selection(self.options.week_index, self.options.search, self.options.only_high)
+        markers, figures = reports.dashboard_screen(self._workspace(), selection)
+        return figures | (self._deliver(markers) if self.options.output else {})
+
     def stream(self) -> Figures:
         """Follow a table as the stream NAME, until caught up or --every so often."""
         kind, table = self._named(STREAMS)
@@ -235,6 +256,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("--learning-rate", type=float, default=BoostingSettings.learning_rate)
     add("--trees", type=int, default=ForestSettings.trees, help="trees in the forest")
     add("--no-retrain", action="store_true", help="leave the model and the forecast as they are")
+    add("--week-index", type=int, help="the dashboard's week, from 1; by default the newest")
+    add("--search", default="", help="regular expression for the dashboard's places")
+    add("--only-high", action="store_true", help="show only high severity on the dashboard")
     add("--every", help="keep a stream running with this interval, such as '5 minutes'")
     add("--files-per-batch", type=int, help="most input files in one micro-batch")
     add("--output", help="write the result here: as .csv, as .jsonl, or else as Parquet")

@@ -9,7 +9,7 @@ from region_risk.functions.severity import HIGH
 from region_risk.jobs.workspace import Workspace, as_records, log, reported, summarize
 from region_risk.models import validation
 from region_risk.models.classifier import Classifier
-from region_risk.models.explanation import split_counts
+from region_risk.models.explanation import explain, split_counts, typical_values
 from region_risk.models.training import BoostingSettings, ForestSettings, fit_boosted, fit_forest
 from region_risk.operators import features, metrics, splits
 from region_risk.operators.forecasts import to_forecast
@@ -17,7 +17,7 @@ from region_risk.operators.quality import freshness
 from region_risk.operators.ranking import ranking_areas
 from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.session import side_by_side, task_count
-from region_risk.sources.files import Figures, Result, write_csv
+from region_risk.sources.files import Figures, Result, write_csv, write_parquet
 from region_risk.sources.scratch import materialize
 
 FLAG_THRESHOLD = 0.5
@@ -124,6 +124,21 @@ def forecast_next_week(workspace: Workspace) -> Result:
     return reported("forecast", forecast, figures)
 
 
+def explain_forecasts(
+    workspace: Workspace, merged: DataFrame | None = None, model: Classifier | None = None
+) -> Result:
+    """Store what each feature contributes to each newest forecast, against a typical week.
+
+    The merged table and the model default to the stored ones.
+    """
+    merged = workspace.merged() if merged is None else merged
+    model = model or Classifier.load(workspace.spark, workspace.path("boosted_model"))
+    typical = typical_values(features.training_examples(merged), model.features)
+    lines = explain(model, features.scoring_features(merged), typical)
+    stored = write_parquet(lines, workspace.path("explanations"), n_rows=F.count("*"))
+    return reported("explain", *stored)
+
+
 def compare_models(
     merged: DataFrame,
     boosting: BoostingSettings = BoostingSettings(),

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.jobs.workspace import Workspace, as_records, reported
-from region_risk.operators import forecasts, reports
+from region_risk.jobs.workspace import Workspace, as_records, reported, summarize
+from region_risk.operators import dashboard, forecasts, reports
 from region_risk.operators.columns import empty_table
-from region_risk.operators.dashboard import dashboard_view
+from region_risk.operators.dashboard import Selection
 from region_risk.operators.quality import profile
 from region_risk.operators.weeks import in_newest_week
 from region_risk.schemas import REGION_WEEK, SERIES_SCHEMA
@@ -59,4 +59,11 @@ def load_dashboard(workspace: Workspace) -> DataFrame:
     series = files.read_if_available(workspace.spark, *paths, schema=SERIES_SCHEMA)
     if series is None:
         series = empty_table(workspace.spark, SERIES_SCHEMA)
-    return dashboard_view(series, workspace.panel_if_any())
+    return dashboard.dashboard_view(series, workspace.panel_if_any())
+
+
+def dashboard_screen(workspace: Workspace, selection: Selection = Selection()) -> Result:
+    """What the dashboard shows for one state of its controls: markers, key figures and top ten."""
+    shown = load_dashboard(workspace).where(selection.matches())
+    figures = summarize(kpis=dashboard.weekly_kpis(shown), top_regions=dashboard.top_regions(shown))
+    return Result(dashboard.markers(shown), figures)

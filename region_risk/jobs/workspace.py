@@ -33,6 +33,7 @@ LAYOUT = {
     "test_predictions": "models/test_predictions.csv",
     "feature_importance": "models/feature_importance.csv",
     "forecast": "reports/forecast.csv",
+    "explanations": "reports/explanations.parquet",
     "map_layers": "reports/map_layers.parquet",
     "series": "reports/series.parquet",
     "latest": "reports/latest.parquet",

@@ -139,9 +139,8 @@ def _weighted_examples(
     seeded fit can be repeated.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    )
+    fewest_tasks = max(2, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_tasks = max(fewest_tasks, min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
     return checkpointed(
         rows.where(F.col(target).isin(list(sizes)))
         .repartition(n_tasks, *REGION_WEEK)

@@ -11,14 +11,13 @@ from region_risk.functions.severity import LABELS
 from region_risk.jobs import modelling as jobs
 from region_risk.jobs.workspace import Workspace
 from region_risk.models.classifier import Classifier
-from region_risk.models.explanation import explain, typical_values
 from region_risk.models.training import (
     QUICK_BOOSTING,
     BoostingSettings,
     ForestSettings,
     fit_boosted,
 )
-from region_risk.operators.features import BASE_FEATURES, scoring_features
+from region_risk.operators.features import BASE_FEATURES
 from region_risk.operators.splits import training_side
 from region_risk.plans.inputs import Inputs
 from region_risk.schemas import REGION_WEEK, TARGET
@@ -107,10 +106,8 @@ def explain_forecasts(
     """How much each feature adds to or takes from the confidence of each newest forecast."""
     needed = [*REGION_WEEK, *BASE_FEATURES, TARGET]
     merged = materialize(Inputs(spark, data_dir).merged().select(needed))
-    examples = jobs.split_examples(merged)
-    model = _fit(examples, settings)
-    typical = typical_values(training_side(examples), model.features)
-    return explain(model, scoring_features(merged), typical)
+    model = _fit(jobs.split_examples(merged), settings)
+    return jobs.explain_forecasts(Workspace.temporary(spark), merged, model).rows
 
 
 def _fit(examples: DataFrame, settings: BoostingSettings) -> Classifier:

@@ -45,10 +45,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a step whose work is large for its bytes, and which Spark must not merge."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    # A cluster may yet grow beyond the cores that it has now.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from region_risk.session import is_local
 from region_risk.sources.files import Result, write_parquet
 from region_risk.sources.paths import make_temporary_folder
 
@@ -15,9 +16,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     Only a local session may leave that setting unset; it then uses the temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared and not context.master.startswith("local"):
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = make_temporary_folder(spark, shared or f"file://{tempfile.gettempdir()}")
     return f"{folder}/{label}"

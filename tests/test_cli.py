@@ -34,6 +34,8 @@ def test_stages_run_one_by_one_on_real_folders(run, tmp_path):
     assert run("merge", "--rename")["missing_by_week"] == []
     assert run("reports")["newest_with_lat"] == 1
     assert run("demo") == {"n_rows": 2}
+    screen = run("dashboard", "--week-index", "1", "--search", "^nor")
+    assert (screen["kpis"][0]["n_regions"], screen["top_regions"][0]["severity"]) == (1, "none")
     assert "a split needs 5" in run("train")
 
 
