@@ -39,12 +39,9 @@ def has_any_phrase(text_words: Column, phrases: list[str]) -> Column:
     """Whether the words of at least one phrase appear in a row among ``text_words``."""
     single_words = [words(F.lit(phrase))[0] for phrase in phrases if phrase.isalpha()]
     found = F.arrays_overlap(text_words, F.array(*single_words).cast("array<string>"))
-    for phrase in phrases:
-        if not phrase.isalpha():
-            wanted = words(F.lit(phrase))
-            found |= F.arrays_overlap(text_words, F.slice(wanted, 1, 1)) & _spaced(
-                text_words
-            ).contains(_spaced(wanted))
+    for wanted in (words(F.lit(phrase)) for phrase in phrases if not phrase.isalpha()):
+        has_first_word = F.arrays_overlap(text_words, F.slice(wanted, 1, 1))
+        found |= has_first_word & _spaced(text_words).contains(_spaced(wanted))
     return found
 
 

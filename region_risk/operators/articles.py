@@ -14,12 +14,14 @@ from region_risk.functions.text import collapsed, has_any_phrase, words
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import as_rows, with_computed_once
 from region_risk.schemas import COUNTRY_WEEK, TOPIC_TERMS, TOPICS
-from region_risk.session import task_count
+from region_risk.session import MAX_BROADCAST_ROWS, task_count
 
 TopicTerms = dict[str, list[str]]
 
 # First words are hashed into this many slots, which bounds the rows of the broadcast lookup.
 FIRST_WORD_SLOTS = 2**20
+# The number of tasks among which a stream shares a hot country or a flood of one article's copies.
+SALTS = 32
 
 
 def tag_topics(articles: DataFrame, terms: TopicTerms = TOPIC_TERMS) -> DataFrame:
@@ -136,11 +138,21 @@ def _name_countries(articles: DataFrame, phrases: DataFrame, carried: list[str])
         F.collect_set(F.size(phrase_words)).alias("lengths")
     )
     candidate = F.array_join(F.slice("words", F.col("position") + 1, F.col("length")), " ")
-    return (
+    candidates = (
         articles.select(*carried, "words", F.posexplode("words").alias("position", "word"))
         .join(F.broadcast(starts), slot(F.col("word")) == F.col("slot"))
         .withColumn("length", F.explode("lengths"))
         .select(*carried, candidate.alias("phrase"))
-        .join(phrases, "phrase")
-        .select(*carried, "country")
     )
+    return _join_phrases(candidates, phrases).select(*carried, "country")
+
+
+def _join_phrases(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """One country may dominate the news. Spark splits such a key by itself, except in a stream."""
+    if not candidates.isStreaming:
+        return candidates.join(phrases, "phrase")
+    if phrases.count() <= MAX_BROADCAST_ROWS:
+        return candidates.join(F.broadcast(phrases), "phrase")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    salted = candidates.withColumn("salt", F.spark_partition_id() % SALTS)
+    return salted.join(phrases.withColumn("salt", every_salt).hint("merge"), ["phrase", "salt"])

@@ -16,7 +16,7 @@ from region_risk.sources.tables import InputTables
 
 
 class Inputs(InputTables):
-    """A query that reads a stage once uses its plan, which Catalyst prunes to the query's needs."""
+    """Input tables and derived stages. Catalyst prunes a stage to the columns that a query uses."""
 
     def signals(self) -> DataFrame:
         """The usable rows of the signal log."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.operators import responses
-from region_risk.operators.articles import mentions
+from region_risk.operators.articles import SALTS, mentions
 from region_risk.operators.keys import latest_per_key
 from region_risk.operators.signal_log import usable_signals
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, SIGNAL_SCHEMA, WINDOW_DAYS, typed
@@ -64,7 +64,6 @@ class ArticleWindows(StreamingJob):
     """
 
     _SCHEMA = "country string, week date, topic string, n_articles bigint"
-    _COPY_SALTS = 32
 
     def __init__(self, spark: SparkSession, folder: str, phrases: DataFrame):
         super().__init__(spark, folder)
@@ -75,7 +74,7 @@ class ArticleWindows(StreamingJob):
         # Copies are thinned out under a salt first, so that a flood of one article is shared out.
         unique = (
             mentions(stream, self.phrases)
-            .withColumn("salt", F.spark_partition_id() % self._COPY_SALTS)
+            .withColumn("salt", F.spark_partition_id() % SALTS)
             .dropDuplicates(["article_id", "country", "salt"])
             .dropDuplicates(["article_id", "country"])
         )

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from region_risk.plans import streams_sql
+from region_risk.operators import articles
+from region_risk.plans import streams, streams_sql
 from region_risk.plans.inputs import Inputs
 from region_risk.streaming.incidents import RegionFeatures, WeeklyRollup
 from region_risk.streaming.signals import ArticleWindows, CurrentSignals, ReplySignals
@@ -56,6 +57,15 @@ def test_shuffled_batches_with_a_replay(spark, odd_tables, tmp_path, kind, name,
     assert_matches_sql(kind.catch_up(*restart_after_arrival(2)), connection.sql(sql))
 
 
+def test_articles_are_counted_alike_with_too_many_phrases_to_broadcast(
+    spark, odd_tables, monkeypatch
+):
+    monkeypatch.setattr(articles, "MAX_BROADCAST_ROWS", 0)
+    connection = duckdb_over(odd_tables)
+    expected = connection.sql(streams_sql.STREAM_ARTICLE_WINDOWS_SQL)
+    assert_matches_sql(streams.stream_article_windows(spark, odd_tables), expected)
+
+
 def test_only_a_newer_good_snapshot_replaces_a_region(spark, table, tmp_path):
     def file(region, week, n_rows):
         content = workbook([incident(saturday(week))] * n_rows)
