@@ -9,7 +9,6 @@ from region_risk.functions.values import date_literal
 from region_risk.jobs.workspace import log, reported
 from region_risk.operators import panel
 from region_risk.operators.cleaning import clean_incidents
-from region_risk.operators.panel import FROM_NEIGHBOURS
 from region_risk.schemas import REGION, REGION_WEEK, typed
 from region_risk.sources.batches import KeyedTable
 from region_risk.sources.files import Result
@@ -25,7 +24,7 @@ class PanelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{panel.TALLY_SCHEMA}, {typed(FROM_NEIGHBOURS, 'double')}"
+        schema = f"{panel.TALLY_SCHEMA}, {typed(panel.FROM_NEIGHBOURS, 'double')}"
         self.table = KeyedTable(spark, path, schema, REGION_WEEK)
 
     def applied_through(self) -> date | None:
@@ -36,30 +35,19 @@ class PanelStore:
     def apply(self, tallies: DataFrame, delivered_on: date) -> int:
         """Add a delivery's weekly tallies, unless that is done, and count the rows it changes.
 
-        Only the provinces in the delivery are read. Of their rows, only those are written that
-        gain incidents, or whose trailing sums or target change through a neighbour.
+        Only the provinces in the delivery are recomputed, and only their changed rows written.
         """
         batch = delivered_on.toordinal()
         if batch < self.table.next_batch():
             return 0
-        stored = self.table.current(among=tallies.select(*REGION))
-        state = F.struct("n_rows", *FROM_NEIGHBOURS)
-        stacked = stored.withColumn("stored_rows", F.col("n_rows")).unionByName(
-            tallies, allowMissingColumns=True
-        )
-        before = F.struct(
-            F.max("stored_rows").alias("n_rows"), *(F.max(c).alias(c) for c in FROM_NEIGHBOURS)
-        )
-        weekly = panel.combine_tallies(stacked.repartition(*REGION), before.alias("before"))
-        rebuilt = panel.with_target(panel.with_trailing_sums(weekly))
-        changed = rebuilt.where(state != F.col("before"))
+        changed = panel.changed_by(self.table.current(among=tallies.select(*REGION)), tallies)
         n_changed = self.table.write(changed, batch, n=F.count("*")).figures["n"]
         log.info("deliveries: %s inserted or updated %d rows", delivered_on, n_changed)
         return n_changed
 
-    def read(self, before: date | None = None) -> DataFrame:
+    def read(self, before: date = date.max) -> DataFrame:
         """The panel now, or as it was before the deliveries of a date."""
-        rows = self.table.current(before=before and before.toordinal())
+        rows = self.table.current(before=before.toordinal())
         return panel.with_severity(panel.with_centroids(rows)).select(panel.PANEL_COLUMNS)
 
 
@@ -81,5 +69,5 @@ def upsert_deliveries(store: PanelStore, incidents: DataFrame, n_newest: int = 3
         tallies = materialize(panel.weekly_tallies(clean, by=["step"]))
         for day in steps:
             n_changed += store.apply(tallies.where(F.col("step") == date_literal(day)), day)
-    rows = panel.with_change_kind(store.read(), store.read(before=min(newest, default=None)))
+    rows = panel.with_change_kind(store.read(), store.read(before=min(newest, default=date.max)))
     return reported("deliveries", rows, {"deliveries": newest, "n_rows_written": n_changed})

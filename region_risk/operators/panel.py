@@ -6,7 +6,7 @@ row per date, however many incidents its province has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from region_risk.functions.severity import band_of, label_of
@@ -47,15 +47,6 @@ def weekly_tallies(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def combine_tallies(tallies: DataFrame, *also: Column) -> DataFrame:
-    """Merge the tallies of the same province and week, along with any further aggregates."""
-    return tallies.groupBy(*REGION_WEEK).agg(
-        F.max("population_exposure").alias("population_exposure"),
-        *(F.sum(name).alias(name) for name in _ADDITIVE),
-        *also,
-    )
-
-
 def with_centroids(tallies: DataFrame) -> DataFrame:
     """Add each coordinate as the plain mean of the values that were given."""
     return tallies.withColumns(
@@ -128,6 +119,26 @@ def calendar_panel(weekly: DataFrame) -> DataFrame:
     return with_target(with_trailing_sums(filled)).drop(TARGET_LABEL)
 
 
+def changed_by(stored: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The rows to insert or replace when new tallies are added to a stored panel of tallies.
+
+    These are the weeks that gain incidents, and the neighbours whose sums or target change.
+    """
+    watched = ["n_rows", *FROM_NEIGHBOURS]
+    remembered = {f"stored_{name}": F.col(name) for name in watched}
+    weekly = (
+        stored.withColumns(remembered)
+        .unionByName(tallies, allowMissingColumns=True)
+        .repartition(*REGION)
+        .groupBy(*REGION_WEEK)
+        .agg(
+            *(F.sum(name).alias(name) for name in _ADDITIVE),
+            *(F.max(name).alias(name) for name in ["population_exposure", *remembered]),
+        )
+    )
+    return with_target(with_trailing_sums(weekly)).where(F.struct(watched) != F.struct(*remembered))
+
+
 def with_change_kind(panel: DataFrame, earlier: DataFrame) -> DataFrame:
     """Mark each row as 'inserted', 'updated' or 'unchanged' since an earlier panel.
 

@@ -5,6 +5,8 @@ a stopped write is invisible, and writing a batch again replaces it instead of d
 table expects one writer at a time.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from region_risk.operators.columns import cast_to, column_types, empty_table
 from region_risk.operators.keys import latest_per_key
 from region_risk.sources.files import Result, write_parquet
-from region_risk.sources.paths import escape_glob, finished_folders
+from region_risk.sources.paths import escape_glob, exists, names_in
 
 
 @dataclass(frozen=True)
@@ -23,31 +25,39 @@ class BatchTable:
     path: str
     schema: str
 
-    def batches(self) -> list[int]:
+    def batches(self, since: int = 0, before: float = math.inf) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return self._numbers("batch")
+        return sorted(self._finished("batch", since, before))
 
     def next_batch(self) -> int:
-        """The number that follows the last finished batch."""
-        return max(self.batches(), default=-1) + 1
+        """The number that follows the last finished batch; 0 for a table that has none."""
+        return next(self._finished("batch"), -1) + 1
 
     def write(self, rows: DataFrame, batch: int, **figures: Column) -> Result:
         """Store the rows, cast to the table's schema, as the given batch."""
         return write_parquet(cast_to(rows, self.schema), f"{self.path}/batch={batch}", **figures)
 
-    def append(self, rows: DataFrame, **figures: Column) -> Result:
+    def append(self, rows: DataFrame) -> Result:
         """Store the rows as a new batch after all others."""
-        return self.write(rows, self.next_batch(), **figures)
+        return self.write(rows, self.next_batch())
+
+    def rows_of(self, batches: Sequence[int]) -> DataFrame:
+        """The rows written in the given batches."""
+        return self._read("batch", batches).drop("batch")
 
     def history(self, since: int = 0) -> DataFrame:
         """Every row written in batch ``since`` or later."""
-        return self._read("batch", [n for n in self.batches() if n >= since]).drop("batch")
+        return self.rows_of(self.batches(since))
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = (name.partition("=") for name in finished_folders(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+    def _finished(self, kind: str, since: int = 0, before: float = math.inf) -> Iterator[int]:
+        """The finished folders in a range, newest first. Each is checked only when asked for."""
+        names = (name.partition("=") for name in names_in(self.spark, self.path))
+        for number in sorted((int(n) for prefix, _, n in names if prefix == kind), reverse=True):
+            marker = f"{self.path}/{kind}={number}/_SUCCESS"
+            if since <= number < before and exists(self.spark, marker):
+                yield number
 
-    def _read(self, kind: str, numbers: list[int]) -> DataFrame:
+    def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
             return empty_table(self.spark, f"{self.schema}, batch bigint")
         folders = [escape_glob(f"{self.path}/{kind}={number}") for number in numbers]
@@ -70,30 +80,28 @@ class KeyedTable(BatchTable):
 
     def write(self, rows: DataFrame, batch: int, **figures: Column) -> Result:
         """Insert or replace the rows, as the given batch."""
-        _, recent = self._parts(before=batch)
+        recent = self.batches(since=self._last_snapshot(batch) + 1, before=batch)
         if len(recent) >= self.snapshot_every:
             write_parquet(self.current(before=batch), f"{self.path}/snapshot={recent[-1]}")
         return super().write(rows, batch, **figures)
 
-    def current(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def current(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The newest row of every key.
 
         ``before`` gives the table as it was before that batch. ``among`` holds some of the key
         columns, and narrows the table to its values before versions are compared.
         """
-        snapshot, recent = self._parts(before)
+        snapshot = self._last_snapshot(before)
+        recent = self.batches(since=snapshot + 1, before=before)
         rows = self._read("batch", recent)
-        if snapshot:
-            rows = rows.unionByName(self._read("snapshot", snapshot))
+        if snapshot >= 0:
+            rows = rows.unionByName(self._read("snapshot", [snapshot]))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(snapshot) + len(recent) > 1:
+        if snapshot >= 0 or len(recent) > 1:
             rows = latest_per_key(rows, self.keys, "batch")
         return rows.select(*column_types(self.schema))
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest usable snapshot, if there is one, and the batches that follow it."""
-        end = float("inf") if before is None else before
-        snapshot = [number for number in self._numbers("snapshot") if number < end][-1:]
-        start = max(snapshot, default=-1)
-        return snapshot, [number for number in self.batches() if start < number < end]
+    def _last_snapshot(self, before: float) -> int:
+        """The last batch that the newest usable snapshot covers, or -1."""
+        return next(self._finished("snapshot", before=before), -1)

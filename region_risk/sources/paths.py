@@ -30,11 +30,18 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return any(True for _ in _data_files(spark, path))
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under ``parent`` that a Spark write has completed."""
-    file_system, pattern = _resolve(spark, f"{escape_glob(parent)}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that lies directly in a folder; none if it is missing."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

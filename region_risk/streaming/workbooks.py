@@ -20,7 +20,7 @@ class WorkbookSnapshots(StreamingJob):
     ``skipped`` lists the bad files with their reasons.
     """
 
-    _LEADERS = "region string, file_name string, snapshot_date date"
+    _LEADERS = "region string, file_name string, snapshot_date date, stored_in bigint"
     _ROWS = f"file_name string, sheet_row int, week date, {typed(INCIDENT_COLUMNS[1:], 'string')}"
     _SKIPPED = "file_name string, status string, missing_columns string"
 
@@ -42,13 +42,15 @@ class WorkbookSnapshots(StreamingJob):
             self.leaders.write(winners, batch)
 
     def read(self) -> DataFrame:
-        current = self.leaders.current().join(self.rows.history(), "file_name")
+        leaders = self.leaders.current()
+        live_batches = leaders.agg(F.collect_set("stored_in")).first()[0]
+        current = leaders.join(self.rows.rows_of(live_batches), "file_name")
         return current.select("region", *SHEET_ROW_COLUMNS)
 
     def _winners(self, opened: DataFrame, batch: int) -> DataFrame:
         """The batch's good files that rank above all others of their region, stored or new."""
         good = file_checks(opened).where(F.col("status") == "ok").select("file_name")
-        arrivals = snapshots.with_name_parts(good).withColumn("is_new", F.lit(True))
-        holders = self.leaders.current(before=batch).withColumn("is_new", F.lit(False))
-        order = [snapshots.precedence(), "is_new"]
-        return top_per_group(arrivals.unionByName(holders), ["region"], order, 1).where("is_new")
+        arrivals = snapshots.with_name_parts(good).withColumn("stored_in", F.lit(batch))
+        contenders = arrivals.unionByName(self.leaders.current(before=batch))
+        best = top_per_group(contenders, ["region"], [snapshots.precedence(), "stored_in"], 1)
+        return best.where(F.col("stored_in") == batch)
