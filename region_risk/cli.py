@@ -25,7 +25,7 @@ from region_risk.operators.dashboard import Selection
 from region_risk.plans.inputs import Inputs
 from region_risk.session import build_session
 from region_risk.sources.files import Figures, write_csv, write_jsonl, write_parquet
-from region_risk.sources.landing import FolderLanding, LandingArea, TableLanding
+from region_risk.sources.landing import FolderLanding, LandingArea
 from region_risk.streaming.incidents import RegionFeatures, WeeklyRollup
 from region_risk.streaming.signals import ArticleWindows, CurrentSignals, ReplySignals
 from region_risk.streaming.workbooks import WorkbookSnapshots
@@ -71,13 +71,17 @@ class Commands:
         )
         return {stage: result.figures for stage, result in results.items()}
 
+    def check(self) -> Figures:
+        """List each delivered or landed workbook as ok, unreadable or lacking columns."""
+        return self._deliver(incidents.check_workbooks(self._landing()))
+
     def sync(self) -> Figures:
         """Land newly delivered workbooks in the raw folder."""
         return incidents.sync_workbooks(self._landing()).figures
 
     def ingest(self) -> Figures:
         """Combine each region's newest workbook into the raw table."""
-        return incidents.ingest_workbooks(self._workspace(), self._landing().files()).figures
+        return incidents.ingest_workbooks(self._workspace(), self._landing()).figures
 
     def clean(self) -> Figures:
         """Clean the raw table, or the CSV files under --extracts."""
@@ -220,7 +224,7 @@ class Commands:
     def _landing(self) -> LandingArea:
         if self.options.raw or self.options.incoming:
             return FolderLanding(self.spark, self.options.incoming, self._needed("raw"))
-        return TableLanding(self._inputs().read("workbooks"), self._workspace().path("landed"))
+        return self._inputs().landing(self._workspace())
 
     def _boosting(self) -> BoostingSettings:
         return BoostingSettings(self.options.iterations, self.options.learning_rate)

@@ -17,29 +17,36 @@ from region_risk.sources.scratch import materialize, materialize_with_figures
 from region_risk.sources.workbooks import file_checks, open_workbooks, sheet_rows
 
 
+def check_workbooks(landing: LandingArea) -> DataFrame:
+    """Whether each delivered or landed workbook can be read and has the required columns."""
+    files = landing.fetch(snapshots.manifest(landing.listing()))
+    return file_checks(open_workbooks(files, with_rows=False))
+
+
 def sync_workbooks(landing: LandingArea) -> Result:
     """Land the incoming snapshots that are new or have changed in size."""
-    files = landing.files()
+    listing = landing.listing()
     actions, figures = materialize_with_figures(
-        snapshots.sync_actions(files, landing.incoming),
+        snapshots.sync_actions(listing, landing.incoming),
         n_copied=F.count_if(F.col("action") == "copied"),
         n_skipped=F.count_if(F.col("action") == "skipped"),
         n_seen=F.count("*"),
     )
     if figures["n_copied"]:
-        landing.land(snapshots.files_to_land(files, actions))
+        copies = actions.where("is_last_copy")
+        alike = snapshots.in_raw_folder(listing).join(copies, ["file_name", "size_bytes"], "semi")
+        landing.land(snapshots.not_yet_landed(landing.fetch(copies), landing.fetch(alike)))
     return reported("sync", actions.drop("is_last_copy"), figures)
 
 
-def ingest_workbooks(workspace: Workspace, files: DataFrame) -> Result:
+def ingest_workbooks(workspace: Workspace, landing: LandingArea) -> Result:
     """Combine the rows of each region's newest landed workbook into the raw table.
 
     A workbook that is unreadable or lacks a column is skipped and listed with its reason; no older
     one steps in. The job fails, leaving the earlier raw table, if that skips every workbook.
     """
-    landed = snapshots.in_raw_folder(files)
-    chosen = snapshots.latest_snapshots(snapshots.manifest(landed))
-    opened = _open_named(landed, chosen)
+    candidates = snapshots.manifest(snapshots.in_raw_folder(landing.listing()))
+    opened = _open_raw(landing, snapshots.latest_snapshots(candidates))
     checks = file_checks(opened)
     n_skipped = _list_skipped(workspace, checks.where(F.col("status") != "ok"))
     if n_skipped and checks.where(F.col("status") == "ok").isEmpty():
@@ -71,28 +78,26 @@ def build_panel(workspace: Workspace, clean: DataFrame | None = None) -> Result:
     return reported("panel", stored, as_records(profile(stored))[0])
 
 
-def snapshot_revisions(files: DataFrame) -> DataFrame:
+def snapshot_revisions(landing: LandingArea) -> DataFrame:
     """What each region's newest usable workbook changes, compared with the usable one before it.
 
     Only the two newest workbooks of a region are opened, unless one of them turns out to be bad.
     """
-    landed = snapshots.in_raw_folder(files)
-    candidates = snapshots.manifest(landed)
-    opened = _open_named(landed, snapshots.newest_pairs(candidates))
+    candidates = snapshots.manifest(snapshots.in_raw_folder(landing.listing()))
+    opened = _open_raw(landing, snapshots.newest_pairs(candidates))
 
     tried = snapshots.with_name_parts(file_checks(opened))
     let_down = tried.where(F.col("status") != "ok")
     untried = candidates.join(tried, "file_name", "left_anti")
-    opened = opened.union(_open_named(landed, untried.join(let_down, "region", "left_semi")))
+    opened = opened.union(_open_raw(landing, untried.join(let_down, "region", "left_semi")))
 
     usable = snapshots.with_name_parts(file_checks(opened).where(F.col("status") == "ok"))
     return snapshots.revisions(sheet_rows(opened).join(snapshots.newest_pairs(usable), "file_name"))
 
 
-def _open_named(landed: DataFrame, chosen: DataFrame) -> DataFrame:
-    # Stored, the names show their true size, so the other files' bytes need not be shuffled.
-    names = materialize(chosen.select("file_name"))
-    return materialize(open_workbooks(landed.join(names, "file_name", "left_semi")))
+def _open_raw(landing: LandingArea, named: DataFrame) -> DataFrame:
+    files = landing.fetch(named.withColumn("folder", F.lit(snapshots.RAW_FOLDER)))
+    return materialize(open_workbooks(files))
 
 
 def _list_skipped(workspace: Workspace, skipped: DataFrame) -> int:

@@ -35,10 +35,7 @@ def train_forest(
 ) -> Result:
     """Train the baseline forest on incident history alone, and test it on held-out places."""
     panel = workspace.panel() if panel is None else panel
-    history = features.with_numeric(features.labelled(panel), features.HISTORY_FEATURES)
-    examples = materialize(
-        splits.split_by_position(history.select(*REGION_WEEK, *features.HISTORY_FEATURES, TARGET))
-    )
+    examples = materialize(splits.split_by_position(features.history_examples(panel)))
     model = fit_forest(splits.training_side(examples), settings=settings)
     predictions = _predict_holdout(model, examples)
     measures = _band_measures(validation.as_cases(predictions))

@@ -38,7 +38,7 @@ def weekly_cycle(
         return results[stage].rows
 
     run("sync", lambda: incidents.sync_workbooks(landing))
-    raw = run("ingest", lambda: incidents.ingest_workbooks(workspace, landing.files()))
+    raw = run("ingest", lambda: incidents.ingest_workbooks(workspace, landing))
     clean = run("clean", lambda: incidents.clean_incidents(workspace, raw))
     panel = run("panel", lambda: incidents.build_panel(workspace, clean))
     run("signals", lambda: signals.ingest_signals(signals.SignalStore(workspace), panel, responses))

@@ -42,6 +42,13 @@ def with_numeric(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: feature_value(rows, name) for name in features})
 
 
+def history_examples(panel: DataFrame) -> DataFrame:
+    """The labelled panel rows with the features of incident history and the target."""
+    columns = [*REGION_WEEK, *HISTORY_FEATURES, TARGET]
+    require_columns(panel, columns, "the training data")
+    return with_numeric(labelled(panel), HISTORY_FEATURES).select(columns)
+
+
 def training_examples(merged: DataFrame) -> DataFrame:
     """The labelled merged rows with all features and the target."""
     require_columns(merged, [*REGION_WEEK, TARGET, *BASE_FEATURES], "the training data")

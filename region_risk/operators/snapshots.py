@@ -106,21 +106,15 @@ def sync_actions(files: DataFrame, incoming: Sequence[str] = INCOMING_FOLDERS) -
     )
 
 
-def files_to_land(files: DataFrame, actions: DataFrame) -> DataFrame:
-    """The files that a sync really has to write.
+def not_yet_landed(files: DataFrame, landed: DataFrame) -> DataFrame:
+    """The files whose name and content have not landed already.
 
-    Two incoming namesakes of different sizes replace each other on every sync. The last copy may
-    thus be the very file that has landed before, and is then left out.
+    Two incoming namesakes of different sizes replace each other on every sync, so the last copy
+    may be the very file that landed the time before.
     """
-    copies = actions.where("is_last_copy")
     digest = F.xxhash64("content").alias("digest")
-    lookalikes = in_raw_folder(files).join(copies, ["file_name", "size_bytes"], "left_semi")
-    return (
-        files.join(copies, FILE, "left_semi")
-        .select("*", digest)
-        .join(lookalikes.select("file_name", digest), ["file_name", "digest"], "left_anti")
-        .select(files.columns)
-    )
+    known = landed.select("file_name", digest)
+    return files.select("*", digest).join(known, known.columns, "left_anti").drop("digest")
 
 
 def revisions(rows: DataFrame) -> DataFrame:

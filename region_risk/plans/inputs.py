@@ -11,6 +11,7 @@ from region_risk.operators.panel import build_panel
 from region_risk.operators.reports import report_series
 from region_risk.operators.signal_log import usable_signals
 from region_risk.sources.files import write_parquet
+from region_risk.sources.landing import TableLanding
 from region_risk.sources.scratch import materialize
 from region_risk.sources.tables import InputTables
 
@@ -55,3 +56,8 @@ class Inputs(InputTables):
         names = ["signals", "done_units", "topic_cache"]
         earlier = (self.read(name) if self.has(name) else None for name in names)
         return SignalStore(workspace).adopt(*earlier)
+
+    def landing(self, workspace: Workspace | None = None) -> TableLanding:
+        """The workbooks table as a landing area, whose new files land in the workspace."""
+        workspace = workspace or Workspace.temporary(self.spark)
+        return TableLanding(self.read("workbooks"), workspace.path("landed"))

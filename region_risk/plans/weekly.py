@@ -8,7 +8,7 @@ from region_risk.models.training import QUICK_BOOSTING, BoostingSettings
 from region_risk.operators.panel import TOTALS
 from region_risk.plans.inputs import Inputs
 from region_risk.schemas import REGION_WEEK, SIGNAL_COLUMNS
-from region_risk.sources.landing import TableLanding
+from region_risk.sources.landing import LandingArea
 
 
 def weekly_run(
@@ -25,8 +25,7 @@ def workbooks_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_cycle(*_starting_state(Inputs(spark, data_dir)), retrain=False)["reports"].rows
 
 
-def _starting_state(inputs: Inputs) -> tuple[Workspace, TableLanding, DataFrame]:
+def _starting_state(inputs: Inputs) -> tuple[Workspace, LandingArea, DataFrame]:
     workspace = Workspace.temporary(inputs.spark)
     inputs.signal_store(workspace)
-    landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
-    return workspace, landing, inputs.read("responses")
+    return workspace, inputs.landing(workspace), inputs.read("responses")

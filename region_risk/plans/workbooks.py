@@ -6,8 +6,6 @@ from region_risk.jobs import incidents as jobs
 from region_risk.jobs.workspace import Workspace
 from region_risk.operators import snapshots
 from region_risk.plans.inputs import Inputs
-from region_risk.sources.landing import TableLanding
-from region_risk.sources.workbooks import file_checks, open_workbooks
 
 
 def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,23 +21,20 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook in the manifest can be read and has the required columns."""
-    files = Inputs(spark, data_dir).read("workbooks")
-    listed = files.join(snapshots.manifest(files), snapshots.FILE, "left_semi")
-    return file_checks(open_workbooks(listed, with_rows=False))
+    return jobs.check_workbooks(Inputs(spark, data_dir).landing())
 
 
 def sync_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the new incoming workbooks, and list each one as copied or skipped."""
-    files = Inputs(spark, data_dir).read("workbooks")
-    return jobs.sync_workbooks(TableLanding(files, Workspace.temporary(spark).path("landed"))).rows
+    return jobs.sync_workbooks(Inputs(spark, data_dir).landing()).rows
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each region's newest landed workbook, as one raw table."""
-    files = Inputs(spark, data_dir).read("workbooks")
-    return jobs.ingest_workbooks(Workspace.temporary(spark), files).rows
+    workspace = Workspace.temporary(spark)
+    return jobs.ingest_workbooks(workspace, Inputs(spark, data_dir).landing(workspace)).rows
 
 
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province-weeks that each region's newest workbook adds, withdraws or revises."""
-    return jobs.snapshot_revisions(Inputs(spark, data_dir).read("workbooks"))
+    return jobs.snapshot_revisions(Inputs(spark, data_dir).landing())

@@ -3,46 +3,43 @@
 It can be a set of real folders or, where files are too many for that, a table with a row per file.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from region_risk.operators.columns import empty_table
 from region_risk.operators.snapshots import FILE, INCOMING_FOLDERS, RAW_FOLDER
 from region_risk.schemas import INPUT_SCHEMAS
+from region_risk.session import task_count
 from region_risk.sources.batches import KeyedTable
-from region_risk.sources.paths import escape_glob, holds_data, to_uri
+from region_risk.sources.paths import to_uri
 from region_risk.sources.scratch import materialize
-from region_risk.sources.task_files import put_file
-
-_LISTING_SCHEMA = INPUT_SCHEMAS["workbooks"]
+from region_risk.sources.task_files import list_folders, read_files, write_files
 
 
 class LandingArea(Protocol):
-    """What the jobs need of a landing area."""
+    """What the jobs need of a landing area: to choose files by name, and only then to read them."""
 
     @property
     def incoming(self) -> Sequence[str]:
         """Names of the incoming folders, in the order in which they are synced."""
 
-    def files(self) -> DataFrame:
-        """All files of all folders. Their ``content`` is read only by plans that use it."""
+    def listing(self) -> DataFrame:
+        """The ``folder``, ``file_name`` and ``size_bytes`` of every file."""
+
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        """Listed files, chosen by ``folder`` and ``file_name``, with their ``content``."""
 
     def land(self, files: DataFrame) -> None:
-        """Put the files in the raw folder, byte for byte, in place of any namesakes."""
+        """Put fetched files in the raw folder, byte for byte, in place of any namesakes."""
 
 
 @dataclass(frozen=True)
 class FolderLanding:
-    """Real folders, any of which may be missing.
-
-    Spark's file listing leaves out empty files and names that begin with ``.`` or ``_``.
-    """
+    """Real folders, any of which may be missing. The executors list, read and copy the files."""
 
     spark: SparkSession
     incoming_paths: Sequence[str]
@@ -50,39 +47,27 @@ class FolderLanding:
 
     @property
     def incoming(self) -> list[str]:
-        return list(self._incoming_by_uri())
-
-    def files(self) -> DataFrame:
-        folders = self._incoming_by_uri() | {RAW_FOLDER: self.raw_path}
-        listings = [
-            self._list(name, path) for name, path in folders.items() if holds_data(self.spark, path)
-        ]
-        return reduce(DataFrame.unionByName, listings, empty_table(self.spark, _LISTING_SCHEMA))
-
-    def land(self, files: DataFrame) -> None:
-        raw_uri = to_uri(self.spark, self.raw_path)
+        return [to_uri(self.spark, path) for path in self.incoming_paths]
 
-        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for name, content in zip(batch["file_name"], batch["content"]):
-                    put_file(raw_uri, name.as_py(), content.as_py())
-                yield batch.select(["file_name"])
+    def listing(self) -> DataFrame:
+        uris = self._uris()
+        folders = self.spark.tvf.explode(F.lit(list(uris))).toDF("folder").repartition(len(uris))
+        schema = "folder string, file_name string, size_bytes bigint"
+        return materialize(folders.mapInArrow(partial(list_folders, uris), schema))
 
-        copied = files.select("file_name", "content").mapInArrow(copy, "file_name string")
-        copied.write.format("noop").mode("append").save()
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        names = chosen.select(FILE).repartition(task_count(self.spark), *FILE)
+        schema = "folder string, file_name string, content binary"
+        return names.mapInArrow(partial(read_files, self._uris()), schema)
 
-    def _incoming_by_uri(self) -> dict[str, str]:
-        return {to_uri(self.spark, path): path for path in self.incoming_paths}
+    def land(self, files: DataFrame) -> None:
+        write = partial(write_files, self._uris()[RAW_FOLDER])
+        written = files.select("file_name", "content").mapInArrow(write, "file_name string")
+        written.write.format("noop").mode("append").save()
 
-    def _list(self, name: str, path: str) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(escape_glob(path))
-        return files.select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.lit(name).alias("folder"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
+    def _uris(self) -> dict[str, str]:
+        """Each folder's URI under its name. An incoming folder is named by its URI."""
+        return {uri: uri for uri in self.incoming} | {RAW_FOLDER: to_uri(self.spark, self.raw_path)}
 
 
 @dataclass(frozen=True)
@@ -93,15 +78,22 @@ class TableLanding:
     landed_path: str
     incoming: Sequence[str] = INCOMING_FOLDERS
 
-    def files(self) -> DataFrame:
-        if not self._landed().batches():
-            return self.delivered
-        landed = self._landed().current()
-        replaced = materialize(landed.select(FILE))
-        return self.delivered.join(replaced, FILE, "left_anti").unionByName(landed)
+    def listing(self) -> DataFrame:
+        return _overlaid(self.delivered, self._landed().current()).select(*FILE, "size_bytes")
+
+    def fetch(self, chosen: DataFrame) -> DataFrame:
+        # Stored, the names show their true size, so the other files' bytes need not be shuffled.
+        names = materialize(chosen.select(FILE))
+        delivered = self.delivered.join(names, FILE, "left_semi")
+        return _overlaid(delivered, self._landed().current(among=names))
 
     def land(self, files: DataFrame) -> None:
         self._landed().append(files.withColumn("folder", F.lit(RAW_FOLDER)))
 
     def _landed(self) -> KeyedTable:
-        return KeyedTable(self.delivered.sparkSession, self.landed_path, _LISTING_SCHEMA, FILE)
+        spark = self.delivered.sparkSession
+        return KeyedTable(spark, self.landed_path, INPUT_SCHEMAS["workbooks"], FILE)
+
+
+def _overlaid(delivered: DataFrame, landed: DataFrame) -> DataFrame:
+    return delivered.join(landed, FILE, "left_anti").unionByName(landed)

@@ -1,4 +1,4 @@
-"""Reading and writing single files from inside Python tasks, where Hadoop is out of reach.
+"""Listing, reading and writing files from inside Python tasks, where Hadoop is out of reach.
 
 This is sent to the tasks by value, so it imports nothing from this package.
 """
@@ -9,13 +9,56 @@ import re
 import string
 import sys
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def list_folders(uris: dict[str, str], folders: Batches) -> Batches:
+    """The ``file_name`` and ``size_bytes`` of the files in each ``folder`` that exists."""
+    for row in _rows(folders):
+        file_system, path = _resolve(uris[row["folder"]])
+        entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+        files = [
+            row | {"file_name": entry.base_name, "size_bytes": entry.size}
+            for entry in entries
+            if entry.is_file
+        ]
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+
+def read_files(uris: dict[str, str], files: Batches) -> Batches:
+    """Each ``folder`` and ``file_name`` with its ``content``."""
+    for file in _rows(files):
+        file_system, path = _resolve(uris[file["folder"]])
+        with file_system.open_input_file(f"{path}/{file['file_name']}") as source:
+            yield pa.RecordBatch.from_pylist([file | {"content": source.read()}])
+
+
+def write_files(folder_uri: str, files: Batches) -> Batches:
+    """Write each ``content`` under its ``file_name``, and pass the name on.
+
+    A namesake is replaced in one step, so a lost task leaves no torn file behind.
+    """
+    file_system, folder = _resolve(folder_uri)
+    file_system.create_dir(folder)
+    for file in _rows(files):
+        if "/" in file["file_name"]:
+            raise ValueError(f"not a file name: {file['file_name']}")
+        unfinished = f"{folder}/.landing-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(unfinished) as target:
+            target.write(file.pop("content"))
+        file_system.move(unfinished, f"{folder}/{file['file_name']}")
+        yield pa.RecordBatch.from_pylist([file])
+
 
 def read_csv_header(uri: str) -> list[str]:
     """The trimmed, lower-cased names in a CSV file's header, without reading its other lines."""
@@ -29,16 +72,9 @@ def read_csv_header(uri: str) -> list[str]:
     return [name.strip().lower() for name in header]
 
 
-def put_file(folder_uri: str, name: str, content: bytes) -> None:
-    """Write a file, replacing a namesake in one step, so that a lost task leaves no torn file."""
-    if "/" in name:
-        raise ValueError(f"not a file name: {name}")
-    file_system, folder = _resolve(folder_uri)
-    file_system.create_dir(folder)
-    unfinished = f"{folder}/.landing-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
-    file_system.move(unfinished, f"{folder}/{name}")
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:

@@ -10,6 +10,7 @@ from region_risk.operators.merge import merge_signals
 from region_risk.operators.panel import build_panel
 from region_risk.plans.dashboard import dashboard_top_regions
 from region_risk.plans.inputs import Inputs
+from region_risk.sources.landing import FolderLanding
 
 
 @pytest.fixture
@@ -51,6 +52,14 @@ def test_snapshots_are_chosen_without_reading_content(read, steps):
         assert scans and not any("content" in scan for scan in scans)
 
 
+def test_files_in_folders_are_read_only_after_they_are_chosen(spark, table, tmp_path, steps):
+    (tmp_path / "any.xlsx").write_text("any")
+    chosen = table("folder string, file_name string", [("raw", "any.xlsx")])
+    fetched = FolderLanding(spark, [], str(tmp_path)).fetch(chosen)
+    *earlier, last = steps(fetched, r"(?!Adaptive)\w+")
+    assert "content#" in last and "content#" not in "".join(earlier)
+
+
 def test_reply_bodies_are_parsed_once_and_never_shuffled(read, steps):
     resolved = responses.resolve_topic_counts(read("responses"))
     assert "".join(steps(resolved, r"\w+")).count("parseJson") == 1

@@ -14,7 +14,6 @@ from region_risk.plans.reports_sql import BUILD_REPORTS_SQL
 from region_risk.plans.signals_sql import INGEST_SIGNALS_SQL
 from region_risk.plans.weekly import weekly_run, workbooks_to_reports
 from region_risk.schemas import INCIDENT_COLUMNS
-from region_risk.sources.landing import TableLanding
 from region_risk.sources.paths import holds_data
 from tests import plain_workbooks as plain
 from tests.building import incident
@@ -56,8 +55,7 @@ def test_a_failed_stage_is_named_and_a_restart_repeats_nothing(
 ):
     inputs = Inputs(spark, medium_tables)
     store = inputs.signal_store(workspace)
-    landing = TableLanding(inputs.read("workbooks"), workspace.path("landed"))
-    sources = workspace, landing, inputs.read("responses")
+    sources = workspace, inputs.landing(workspace), inputs.read("responses")
 
     def stop(*_):
         raise InterruptedError

@@ -60,11 +60,16 @@ def test_streamed_snapshots_agree_with_plain_python(spark, medium_tables, good_f
     assert_rows(stream_workbook_snapshots(spark, medium_tables), expected)
 
 
-def test_revisions_reach_past_bad_workbooks(table):
+@pytest.fixture
+def landing_of(table, workspace):
+    return lambda files: TableLanding(table("workbooks", files), workspace.path("landed"))
+
+
+def test_revisions_reach_past_bad_workbooks(landing_of):
     contents = [workbook([incident(saturday(0), n)]) for n in (1, 2, 3)] + [b"damaged", b""]
     files = [listed("raw", snapshot_name("North", saturday(n)), c) for n, c in enumerate(contents)]
     expected = [("North", "Norland", "Coast", saturday(0), "revised", 2, 0, 3, 0)]
-    assert_rows(jobs.snapshot_revisions(table("workbooks", files)), expected)
+    assert_rows(jobs.snapshot_revisions(landing_of(files)), expected)
 
 
 def test_cells_are_read_as_stored(table):
@@ -98,12 +103,12 @@ def test_a_sheet_that_breaks_late_gives_no_rows(table):
     assert sheet_rows(opened).isEmpty()
 
 
-def test_no_older_snapshot_steps_in_for_a_skipped_one(spark, workspace, table):
+def test_no_older_snapshot_steps_in_for_a_skipped_one(spark, workspace, landing_of):
     rows = [incident(saturday(0))]
     incomplete = workbook(rows, INCIDENT_COLUMNS[2:])
     files = [listed("raw", OLD, workbook(rows)), listed("raw", NEW, incomplete)]
     with pytest.raises(NotEnoughDataError):
-        jobs.ingest_workbooks(workspace, table("workbooks", files))
+        jobs.ingest_workbooks(workspace, landing_of(files))
     skipped = read_csv(spark, workspace.path("skipped"), "data_rows bigint")
     assert_rows(skipped, [("raw", NEW, "missing_columns", "week,country", 1)])
 
@@ -111,7 +116,7 @@ def test_no_older_snapshot_steps_in_for_a_skipped_one(spark, workspace, table):
 def test_finding_no_workbook_is_no_error(spark, workspace, tmp_path):
     landing = FolderLanding(spark, [str(tmp_path / "absent")], str(tmp_path / "raw"))
     assert jobs.sync_workbooks(landing).figures == {"n_copied": 0, "n_skipped": 0, "n_seen": 0}
-    assert jobs.ingest_workbooks(workspace, landing.files()).rows.isEmpty()
+    assert jobs.ingest_workbooks(workspace, landing).rows.isEmpty()
 
 
 def test_sync_lands_real_files_once(spark, workspace, tmp_path):
@@ -140,14 +145,21 @@ def test_sync_lands_real_files_once(spark, workspace, tmp_path):
     jobs.sync_workbooks(landing)
     assert landed(lambda path: path.stat().st_mtime_ns) == written
 
-    rows = jobs.ingest_workbooks(workspace, landing.files()).rows
+    rows = jobs.ingest_workbooks(workspace, landing).rows
     assert_rows(rows.select("file_name"), [(NEW,), (spaced,)])
 
 
-def test_sync_lands_table_rows_over_their_namesakes(table, tmp_path):
-    delivered = [listed("raw", NEW, b"old"), listed("downloads", NEW, b"newer")]
-    landing = TableLanding(table("workbooks", delivered), str(tmp_path))
-    assert jobs.sync_workbooks(landing).figures["n_copied"] == 1
+def test_an_empty_file_in_a_folder_still_supersedes_older_snapshots(spark, workspace, tmp_path):
+    (tmp_path / OLD).write_bytes(workbook([incident(saturday(0))]))
+    (tmp_path / NEW).touch()
+    with pytest.raises(NotEnoughDataError):
+        jobs.ingest_workbooks(workspace, FolderLanding(spark, [], str(tmp_path)))
+
+
+def test_sync_lands_table_rows_over_their_namesakes(landing_of):
+    for content in (b"newer", b"newest"):
+        landing = landing_of([listed("raw", NEW, b"old"), listed("downloads", NEW, content)])
+        assert jobs.sync_workbooks(landing).figures["n_copied"] == 1
     assert jobs.sync_workbooks(landing).figures["n_copied"] == 0
-    raw = landing.files().where("folder = 'raw'")
-    assert_rows(raw.select("file_name", "content"), [(NEW, b"newer")])
+    raw = landing.fetch(landing.listing().where("folder = 'raw'"))
+    assert_rows(raw.select("file_name", "content"), [(NEW, b"newest")])
