@@ -34,7 +34,8 @@ def sync_workbooks(landing: LandingArea) -> Result:
     )
     if figures["n_copied"]:
         copies = actions.where("is_last_copy")
-        alike = snapshots.in_raw_folder(listing).join(copies, ["file_name", "size_bytes"], "semi")
+        landed = snapshots.in_raw_folder(listing)
+        alike = landed.join(copies, ["file_name", "size_bytes"], "left_semi")
         landing.land(snapshots.not_yet_landed(landing.fetch(copies), landing.fetch(alike)))
     return reported("sync", actions.drop("is_last_copy"), figures)
 

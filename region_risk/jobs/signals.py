@@ -14,7 +14,7 @@ from region_risk.operators import units
 from region_risk.operators.columns import cast_to, require_columns
 from region_risk.operators.ordering import number_rows
 from region_risk.operators.responses import replies_about, resolve_topic_counts
-from region_risk.operators.signal_log import keep_last, usable_signals, zero_repairs
+from region_risk.operators.signal_log import keep_last, usable_signals, with_any_zero, zero_repairs
 from region_risk.schemas import (
     COUNTRY_WEEK,
     INPUT_SCHEMAS,
@@ -145,8 +145,10 @@ def update_topic_cache(store: SignalStore, panel: DataFrame, responses: DataFram
 def repair_zero_signals(store: SignalStore, responses: DataFrame) -> Result:
     """Append a correction for each signal row whose zero the replies have since disproved."""
     current = keep_last(usable_signals(store.log.history()))
+    suspects, figures = materialize_with_figures(with_any_zero(current), n=F.count("*"))
+    resolved = resolve_topic_counts(replies_about(responses, suspects, figures["n"]))
     repairs, figures = materialize_with_figures(
-        zero_repairs(current, resolve_topic_counts(responses)), n_corrections=F.count("*")
+        zero_repairs(suspects, resolved), n_corrections=F.count("*")
     )
     if figures["n_corrections"]:
         store.append_signals(repairs.withColumn("window_days", F.lit(WINDOW_DAYS)))

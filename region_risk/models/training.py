@@ -45,7 +45,7 @@ class BoostingSettings:
 class ForestSettings:
     """A random forest.
 
-    Its cost is rows times trees, yet a shallow tree gains nothing from more than some thousands
+    Its cost is rows times trees, yet a shallow tree gains little from more than some thousands
     of rows. So the rows are dealt into up to ``max_shards`` random shards, each of which grows its
     share of the trees (Basilico et al., 2011). Every row is used. One shard gives a classic forest.
     """

@@ -94,7 +94,8 @@ def replies_about(responses: DataFrame, units: DataFrame, n_units: int) -> DataF
         return in_weeks_of(responses, units)
     country = collapsed(F.col("country"))
     wanted = F.broadcast(units.select(country.alias("country"), "week"))
-    return with_computed_once(responses, {"country": country}).join(wanted, COUNTRY_WEEK, "semi")
+    respelled = with_computed_once(responses, {"country": country})
+    return respelled.join(wanted, COUNTRY_WEEK, "left_semi")
 
 
 def signals_from_requests(settled: DataFrame) -> DataFrame:

@@ -55,6 +55,11 @@ def most_repeated_keys(signals: DataFrame, n: int = 15) -> DataFrame:
     return top_list(repeated_keys(signals, COUNTRY_WEEK), [-F.col("n_rows"), *COUNTRY_WEEK], n)
 
 
+def with_any_zero(signals: DataFrame) -> DataFrame:
+    """The rows in which some count is 0, and so may stand for a failed fetch."""
+    return signals.where(F.array_contains(F.array(*SIGNAL_COLUMNS), 0))
+
+
 def zero_repairs(current: DataFrame, resolved: DataFrame) -> DataFrame:
     """Corrected rows for the current signals in which a 0 stands for a count that is now known.
 
