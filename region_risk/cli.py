@@ -9,6 +9,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,7 @@ class Commands:
             self._inputs().read("responses"),
             self._boosting(),
             retrain=not self.options.no_retrain,
+            renames=self._renames(),
         )
         return {stage: result.figures for stage, result in results.items()}
 
@@ -123,8 +125,8 @@ class Commands:
     def merge(self) -> Figures:
         """Attach the logged signals, or those in the table at --signals, to the panel."""
         given = self.spark.read.parquet(self.options.signals) if self.options.signals else None
-        renames = self._inputs().read("country_renames") if self.options.rename else None
-        return merge.merge_signals(self._workspace(), signals=given, renames=renames).figures
+        workspace = self._workspace()
+        return merge.merge_signals(workspace, signals=given, renames=self._renames()).figures
 
     def train(self) -> Figures:
         """Train, evaluate and save the boosted severity model."""
@@ -198,7 +200,7 @@ class Commands:
         writers.get(path.rpartition(".")[2], write_parquet)(rows, path)
         return {"output": path}
 
-    def _named(self, choices: dict):
+    def _named(self, choices: dict[str, Any]) -> Any:
         if self.options.name not in choices:
             raise RegionRiskError(f"NAME must be one of: {', '.join(sorted(choices))}")
         return choices[self.options.name]
@@ -226,6 +228,9 @@ class Commands:
             return FolderLanding(self.spark, self.options.incoming, self._needed("raw"))
         return self._inputs().landing(self._workspace())
 
+    def _renames(self) -> DataFrame | None:
+        return self._inputs().read("country_renames") if self.options.rename else None
+
     def _boosting(self) -> BoostingSettings:
         return BoostingSettings(self.options.iterations, self.options.learning_rate)
 

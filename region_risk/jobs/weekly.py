@@ -19,6 +19,7 @@ def weekly_cycle(
     responses: DataFrame,
     boosting: BoostingSettings = BoostingSettings(),
     retrain: bool = True,
+    renames: DataFrame | None = None,
 ) -> dict[str, Result]:
     """Run the stages in order and return their results by name.
 
@@ -42,7 +43,7 @@ def weekly_cycle(
     clean = run("clean", lambda: incidents.clean_incidents(workspace, raw))
     panel = run("panel", lambda: incidents.build_panel(workspace, clean))
     run("signals", lambda: signals.ingest_signals(signals.SignalStore(workspace), panel, responses))
-    run("merge", lambda: merge.merge_signals(workspace, panel))
+    run("merge", lambda: merge.merge_signals(workspace, panel, renames=renames))
     if retrain:
         run("train", lambda: modelling.train_boosted(workspace, settings=boosting))
         run("forecast", lambda: modelling.forecast_next_week(workspace))

@@ -51,7 +51,8 @@ def explain(
     typical value. The row's own values are then put in one by one, and each is credited with the
     change that it causes. The mean over several orders, each also reversed, estimates the Shapley
     value (Štrumbelj and Kononenko, 2014). A row's contributions always add up to its confidence
-    less the typical probability. ``list_rank`` is 1 for the feature that mattered most.
+    less the typical probability. ``list_rank`` is 1 for the feature that mattered most. No two
+    rows may share a province and week.
     """
     features = model.features
     credits = _credits(len(features), n_orders, seed)

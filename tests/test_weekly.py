@@ -57,12 +57,13 @@ def test_a_failed_stage_is_named_and_a_restart_repeats_nothing(
     store = inputs.signal_store(workspace)
     sources = workspace, inputs.landing(workspace), inputs.read("responses")
 
-    def stop(*_):
+    def stop(*arguments, **options):
         raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(StageError, match="'merge'"):
+    with monkeypatch.context() as patched, pytest.raises(StageError, match="'merge'") as failure:
         patched.setattr(merge, "merge_signals", stop)
         weekly_cycle(*sources, retrain=False)
+    assert isinstance(failure.value.__cause__, InterruptedError)
     assert not holds_data(spark, workspace.path("series"))
     n_landed = spark.read.parquet(workspace.path("landed")).count()
 
