@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,5 +63,6 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once and return their results in the order given."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

@@ -4,6 +4,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from py4j.java_gateway import JavaObject
@@ -76,6 +77,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder that is removed again when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _data_files(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     """The non-empty, unhidden files at a path, listed only as far as they are asked for."""
     file_system, location = _resolve(spark, path)

@@ -1,26 +1,47 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from region_risk.session import is_local
 from region_risk.sources.files import Result, write_parquet
-from region_risk.sources.paths import make_temporary_folder
+from region_risk.sources.paths import make_temporary_folder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir`` that lasts until the application ends.
+    """A new path under ``spark.checkpoint.dir``.
 
+    It lasts until the enclosing `own_scratch` block ends, or else until the application does.
     Only a local session may leave that setting unset; it then uses the temporary folder.
     """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not is_local(spark):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = make_temporary_folder(spark, shared or f"file://{tempfile.gettempdir()}")
-    return f"{folder}/{label}"
+    return f"{make_temporary_folder(spark, _current_folder(spark))}/{label}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all scratch tables that are made inside the block when it ends.
+
+    The block gets a function like `materialize`, for the rows that must outlast it.
+    """
+    outer = _current_folder(spark)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return write_parquet(rows, f"{make_temporary_folder(spark, outer)}/table").rows
+
+    with temporary_folder(spark, outer) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield keep
+        finally:
+            _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,7 +63,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
     This leaves the context with a checkpoint folder, in which long fits also cut their lineage.
     """
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(make_temporary_folder(spark, _shared_folder(spark)))
     return rows.checkpoint()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _shared_folder(spark)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return shared or f"file://{tempfile.gettempdir()}"

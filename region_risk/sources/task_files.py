@@ -24,7 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 def list_folders(uris: dict[str, str], folders: Batches) -> Batches:
     """The ``file_name`` and ``size_bytes`` of the files in each ``folder`` that exists."""
     for row in _rows(folders):
-        file_system, path = _resolve(uris[row["folder"]])
+        file_system, path = resolve_uri(uris[row["folder"]])
         entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
         files = [
             row | {"file_name": entry.base_name, "size_bytes": entry.size}
@@ -38,7 +38,7 @@ def list_folders(uris: dict[str, str], folders: Batches) -> Batches:
 def read_files(uris: dict[str, str], files: Batches) -> Batches:
     """Each ``folder`` and ``file_name`` with its ``content``."""
     for file in _rows(files):
-        file_system, path = _resolve(uris[file["folder"]])
+        file_system, path = resolve_uri(uris[file["folder"]])
         with file_system.open_input_file(f"{path}/{file['file_name']}") as source:
             yield pa.RecordBatch.from_pylist([file | {"content": source.read()}])
 
@@ -48,7 +48,7 @@ def write_files(folder_uri: str, files: Batches) -> Batches:
 
     A namesake is replaced in one step, so a lost task leaves no torn file behind.
     """
-    file_system, folder = _resolve(folder_uri)
+    file_system, folder = resolve_uri(folder_uri)
     file_system.create_dir(folder)
     for file in _rows(files):
         if "/" in file["file_name"]:
@@ -62,7 +62,7 @@ def write_files(folder_uri: str, files: Batches) -> Batches:
 
 def read_csv_header(uri: str) -> list[str]:
     """The trimmed, lower-cased names in a CSV file's header, without reading its other lines."""
-    file_system, path = _resolve(uri)
+    file_system, path = resolve_uri(uri)
     with file_system.open_input_stream(path) as stream:
         lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
         try:
@@ -72,11 +72,14 @@ def read_csv_header(uri: str) -> list[str]:
     return [name.strip().lower() for name in header]
 
 
+def resolve_uri(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system that serves a Hadoop URI, and the path within it.
+
+    Arrow knows S3 by another scheme than Hadoop does, and wants non-ASCII letters escaped.
+    """
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow knows S3 by another scheme than Hadoop does, and wants non-ASCII letters escaped."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", uri), safe=string.punctuation))
