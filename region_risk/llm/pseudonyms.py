@@ -209,7 +209,8 @@ KINDS = [
     Kind("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_END}", _iban),
     Kind(
         "card",
-        rf"[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{5}}){_END}",
+        rf"\d{{16}}{_END}|\d{{4}}(?:[ -]\d{{4}}){{3}}{_END}"
+        rf"|[2-6]\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{5}}){_END}",
         _card,
     ),
     Kind("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
