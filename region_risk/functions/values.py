@@ -1,5 +1,6 @@
 """Numbers and dates read from untrusted text. A bad value becomes null and never fails a job."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -68,6 +69,15 @@ def parse_date(text: Column) -> Column:
     return day.try_cast("date")
 
 
+def parse_date_in(text: Column, formats: Sequence[str]) -> Column:
+    """The real date that the whole text spells in the first fitting pattern, such as ``M/d/yyyy``.
+
+    Month names are English, in any case.
+    """
+    day = F.coalesce(*(F.try_to_date(text, each) for each in formats), F.lit(None).cast("date"))
+    return F.when(F.year(day).between(1, 9999), day)
+
+
 def parse_day_serial(text: Column) -> Column:
     """A spreadsheet's day number as a date, without its fraction."""
     days = parse_number(text).try_cast("int")

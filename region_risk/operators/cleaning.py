@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.functions.text import trimmed
-from region_risk.functions.values import or_zero
+from region_risk.functions.values import or_zero, parse_date_in
 from region_risk.operators.columns import (
     coerced,
     normalize_headers,
@@ -19,9 +19,8 @@ from region_risk.schemas import CENTROID, COUNT_COLUMNS, INCIDENT_COLUMNS, REGIO
 def with_week_formats(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
     """Raw rows from a source that also writes weeks in other patterns, such as ``dd-MMMM-yyyy``."""
     raw = normalize_headers(raw)
-    text = trimmed(coerced(raw, "week", "string"))
-    other = (F.try_to_date(text, pattern) for pattern in formats)
-    return raw.withColumn("week", F.coalesce(coerced(raw, "week", "date"), *other))
+    other = parse_date_in(trimmed(coerced(raw, "week", "string")), formats)
+    return raw.withColumn("week", F.coalesce(coerced(raw, "week", "date"), other))
 
 
 def parse_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,7 +29,7 @@ def parse_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Headers may come in any case and padding. The ``keep`` columns are passed through.
     """
     raw = normalize_headers(raw)
-    require_columns(raw, INCIDENT_COLUMNS, "the incident rows")
+    require_columns(raw, [*INCIDENT_COLUMNS, *keep], "the incident rows")
     keys = {name: trimmed(coerced(raw, name, "string")) for name in REGION}
     keys["week"] = coerced(raw, "week", "date")
     values = {name: coerced(raw, name) for name in COUNT_COLUMNS + CENTROID}

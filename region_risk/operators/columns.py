@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 from region_risk.errors import MissingColumnsError
 from region_risk.functions.values import finite, parse_date, parse_number
+from region_risk.schemas import SIGNAL_PREFIX
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -38,6 +39,19 @@ def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> Non
         raise MissingColumnsError(f"missing from {table}: {', '.join(missing)}")
 
 
+def count_columns(signals: DataFrame) -> list[str]:
+    """The columns that hold news counts, known by their prefix. There must be at least one."""
+    names = [name for name in signals.columns if name.startswith(SIGNAL_PREFIX)]
+    if not names:
+        raise MissingColumnsError(f"the signals have no column that starts with {SIGNAL_PREFIX}")
+    return names
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it if it may hold dots or spaces."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def coerced(rows: DataFrame, name: str, data_type: str = "double") -> Column:
     """A column as text, a date or a numeric type, whatever type it was stored in.
 
@@ -77,19 +91,20 @@ def column_types(schema: str) -> dict[str, str]:
 
 def cast_to(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    return rows.selectExpr([f"{n}::{kind} AS {n}" for n, kind in column_types(schema).items()])
+    types = column_types(schema).items()
+    return rows.selectExpr([f"{quoted(name)}::{kind} AS {quoted(name)}" for name, kind in types])
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    nulls = (f"NULL::{kind} AS {name}" for name, kind in column_types(schema).items())
+    nulls = (f"NULL::{kind} AS {quoted(name)}" for name, kind in column_types(schema).items())
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 @cache
 def _converted(name: str, stored: DataType, data_type: str) -> Column:
     """Remembered, because building a parser's expression takes hundreds of calls into the JVM."""
-    column = F.col(name)
+    column = F.col(quoted(name))
     text = column.cast("string")
     if data_type == "string":
         return text

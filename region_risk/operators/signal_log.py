@@ -3,38 +3,37 @@
 Corrections are appended too, so keys repeat; ``seq`` says which row came later.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.errors import MissingColumnsError
 from region_risk.functions.text import collapsed, trimmed
 from region_risk.functions.values import or_zero
-from region_risk.operators.columns import coerced, require_columns, with_computed_once
+from region_risk.operators.columns import (
+    coerced,
+    count_columns,
+    require_columns,
+    with_computed_once,
+)
 from region_risk.operators.keys import checked_unique, latest_per_key, repeated_keys
 from region_risk.operators.ordering import top_list
-from region_risk.operators.units import pivot_topics
-from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, SIGNAL_PREFIX
-
-
-def count_columns(signals: DataFrame) -> list[str]:
-    """The columns that hold news counts, known by their prefix. There must be at least one."""
-    names = [name for name in signals.columns if name.startswith(SIGNAL_PREFIX)]
-    if not names:
-        raise MissingColumnsError(f"the signals have no column that starts with {SIGNAL_PREFIX}")
-    return names
+from region_risk.operators.units import logged_topics, pivot_topics
+from region_risk.schemas import COUNTRY_WEEK, WINDOW_DAYS, signal_column
 
 
-def usable_signals(log: DataFrame) -> DataFrame:
+def usable_signals(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The log's rows that have a country and a valid week, with bad counts as 0.
 
-    A table without ``seq`` is taken to hold each key once, which `keep_last` verifies.
+    A table without ``seq`` is taken to hold each key once, which `keep_last` verifies. The ``keep``
+    columns are passed through.
     """
     require_columns(log, COUNTRY_WEEK, "the signals")
     counts = [or_zero(coerced(log, name)).alias(name) for name in count_columns(log)]
     order = [F.col("seq").cast("bigint")] if "seq" in log.columns else []
     keys = {"country": trimmed(F.col("country")), "week": coerced(log, "week", "date")}
     keyed = with_computed_once(log, keys).dropna(subset=COUNTRY_WEEK)
-    return keyed.select(*COUNTRY_WEEK, *order, *counts)
+    return keyed.select(*COUNTRY_WEEK, *order, *counts, *keep)
 
 
 def keep_last(signals: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def most_repeated_keys(signals: DataFrame, n: int = 15) -> DataFrame:
 
 def with_any_zero(signals: DataFrame) -> DataFrame:
     """The rows in which some count is 0, and so may stand for a failed fetch."""
-    return signals.where(F.array_contains(F.array(*SIGNAL_COLUMNS), 0))
+    return signals.where(F.array_contains(F.array(*count_columns(signals)), 0))
 
 
 def zero_repairs(current: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -65,18 +64,44 @@ def zero_repairs(current: DataFrame, resolved: DataFrame) -> DataFrame:
 
     A failed fetch is logged as 0. Only such zeros are replaced, and ``n_repaired`` counts them.
     """
-    known = pivot_topics(resolved.where((F.col("status") == "ok") & (F.col("n_articles") > 0)))
-    known = known.select(
-        F.col("country").alias("_unit"), "week", F.struct(*SIGNAL_COLUMNS).alias("_known")
+    topics = logged_topics(current.columns)
+    repairable = [signal_column(topic) for topic in topics]
+    real = resolved.where((F.col("status") == "ok") & (F.col("n_articles") > 0))
+    known = pivot_topics(real, topics=topics).select(
+        F.col("country").alias("_unit"), "week", F.struct(*repairable).alias("_known")
     )
-    fixes = {name: F.when(F.col(name) == 0, F.col("_known")[name]) for name in SIGNAL_COLUMNS}
+    fixes = {name: F.when(F.col(name) == 0, F.col("_known")[name]) for name in repairable}
+    repaired = {name: F.coalesce(fix, name) for name, fix in fixes.items()}
     return (
         current.withColumn("_unit", collapsed(F.col("country")))
         .join(known, ["_unit", "week"])
-        .select(
-            *COUNTRY_WEEK,
-            *(F.coalesce(fix, name).alias(name) for name, fix in fixes.items()),
-            F.size(F.array_compact(F.array(*fixes.values()))).alias("n_repaired"),
-        )
+        .withColumns(repaired | {"n_repaired": F.size(F.array_compact(F.array(*fixes.values())))})
+        .select(*COUNTRY_WEEK, *count_columns(current), "n_repaired")
         .where(F.col("n_repaired") > 0)
     )
+
+
+def with_topic_count(
+    current: DataFrame, topic: str, cache: DataFrame, resolved: DataFrame
+) -> DataFrame:
+    """The current signals with a topic's count in its column, and the ``origin`` of that count.
+
+    A cached count is 'stored' and wins even if it is 0. Else a resolved one is 'added', whatever
+    its status. Without either the count is null and 'missing'.
+    """
+
+    def of_topic(counts: DataFrame, name: str) -> DataFrame:
+        named = F.col("country").alias("_unit"), "week", F.col("n_articles").alias(name)
+        return counts.where(F.col("topic") == topic).select(*named)
+
+    stored, added = F.col("_stored"), F.col("_added")
+    origin = F.when(stored.isNotNull(), "stored").when(added.isNotNull(), "added")
+    found = {signal_column(topic): F.coalesce(stored, added), "origin": origin.otherwise("missing")}
+    cached = cache.where(F.col("window_days") == WINDOW_DAYS)
+    return (
+        current.withColumn("_unit", collapsed(F.col("country")))
+        .join(of_topic(cached, "_stored"), ["_unit", "week"], "left")
+        .join(of_topic(resolved, "_added"), ["_unit", "week"], "left")
+        .withColumns(found)
+        .drop("_unit", "_stored", "_added")
+    )

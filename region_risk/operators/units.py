@@ -1,11 +1,14 @@
 """Units of signal work: a country, a week and a look-back window, with one count per topic."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.functions.text import collapsed
 from region_risk.functions.values import or_zero
-from region_risk.operators.columns import coerced
+from region_risk.operators.columns import coerced, require_columns
 from region_risk.operators.weeks import in_last_weeks, in_weeks_of
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_WEEKS, TOPICS, WINDOW_DAYS, signal_column
 
@@ -24,6 +27,12 @@ def own_unit_key() -> Column:
     return unit_key(*(F.col(name) for name in UNIT)).alias("unit_key")
 
 
+def logged_topics(columns: Sequence[str]) -> list[str]:
+    """The topics whose counts over the usual window some of these columns hold."""
+    matches = (re.fullmatch(signal_column(r"(\w+)"), name) for name in columns)
+    return [match[1] for match in matches if match]
+
+
 def country_weeks(panel: DataFrame) -> DataFrame:
     """The pairs of collapsed country and week that occur in the panel."""
     return panel.select(COUNTRY_WEEK).withColumn("country", collapsed(F.col("country"))).distinct()
@@ -55,12 +64,14 @@ def pending_units(units: DataFrame, done: DataFrame) -> DataFrame:
     return units.join(finished, "unit_key", "left_anti").select(units.columns)
 
 
-def uncached_counts(units: DataFrame, cache: DataFrame, resolved: DataFrame) -> DataFrame:
+def uncached_counts(
+    units: DataFrame, cache: DataFrame, resolved: DataFrame, topics: Sequence[str] = TOPICS
+) -> DataFrame:
     """The cache rows that the units still lack, with the resolved count or else 0.
 
     A cached count is never replaced, even if it is 0.
     """
-    wanted = units.select(*UNIT, F.explode(F.lit(TOPICS)).alias("topic"))
+    wanted = units.select(*UNIT, F.explode(F.lit(list(topics))).alias("topic"))
     return (
         wanted.join(in_weeks_of(cache, units), CACHE_KEY, "left_anti")
         .join(resolved, [*COUNTRY_WEEK, "topic"], "left")
@@ -68,23 +79,25 @@ def uncached_counts(units: DataFrame, cache: DataFrame, resolved: DataFrame) ->
     )
 
 
-def topic_columns(window_days: int = WINDOW_DAYS) -> list[Column]:
+def topic_columns(window_days: int = WINDOW_DAYS, topics: Sequence[str] = TOPICS) -> list[Column]:
     """Aggregates that spread a unit's per-topic rows over one column per topic."""
     return [
         F.max(F.when(F.col("topic") == topic, F.col("n_articles"))).alias(
             signal_column(topic, window_days)
         )
-        for topic in TOPICS
+        for topic in topics
     ]
 
 
-def pivot_topics(counts: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+def pivot_topics(
+    counts: DataFrame, window_days: int = WINDOW_DAYS, topics: Sequence[str] = TOPICS
+) -> DataFrame:
     """Per-topic counts as signal rows, with null for a topic that a country-week lacks."""
     return (
-        counts.where(F.col("topic").isin(TOPICS))
+        counts.where(F.col("topic").isin(list(topics)))
         .withColumn("window_days", F.lit(window_days))
         .groupBy(*UNIT)
-        .agg(*topic_columns(window_days))
+        .agg(*topic_columns(window_days, topics))
     )
 
 
@@ -102,6 +115,7 @@ def inconsistent_units(
 
     The three tables are stacked and grouped once, in place of two outer joins.
     """
+    require_columns(log, UNIT, "the signals")
     in_window = F.col("window_days") == window_days
     logged_key = unit_key(
         collapsed(F.col("country")), coerced(log, "week", "date"), F.col("window_days")

@@ -22,6 +22,7 @@ TOPICS = list(TOPIC_TERMS)
 
 SIGNAL_PREFIX = "gdelt_"
 WINDOW_DAYS = 30
+HISTORY_WINDOWS = (7, 30, 90)
 SIGNAL_WEEKS = 8
 
 
@@ -35,7 +36,7 @@ SIGNAL_COLUMNS = [signal_column(topic) for topic in TOPICS]
 
 def typed(names: list[str], data_type: str) -> str:
     """A schema fragment giving all the named columns one type."""
-    return ", ".join(f"{name} {data_type}" for name in names)
+    return ", ".join(f"`{name}` {data_type}" for name in names)
 
 
 RAW_SCHEMA = typed(INCIDENT_COLUMNS, "string")
@@ -78,3 +79,11 @@ INPUT_SCHEMAS = {
     "country_aliases": "country string, alias string",
     "country_renames": "old_name string, new_name string",
 }
+
+# The columns that an input table may lack. A job that needs one of them fails without it.
+OPTIONAL_COLUMNS = {
+    "incidents": ["source_region", "delivered_on", "notes"],
+    "signals": ["seq", "window_days", *SIGNAL_COLUMNS],
+    "responses": ["attempt"],
+    "holdout_scores": ["case_id"],
+}

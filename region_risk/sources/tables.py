@@ -3,9 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from region_risk.errors import MissingInputError
-from region_risk.schemas import INPUT_SCHEMAS
+from region_risk.operators.columns import (
+    column_types,
+    count_columns,
+    normalize_headers,
+    quoted,
+    require_columns,
+)
+from region_risk.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS
 from region_risk.sources.paths import escape_glob, holds_data, splits_into, stored_bytes
 
 # Spark's default for spark.sql.files.maxPartitionBytes.
@@ -14,7 +22,10 @@ _FULL_SPLIT = 128 * 2**20
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder of input tables, always read with their declared schemas."""
+    """A folder of input tables, whose stored columns are checked and then given declared types.
+
+    The files of one table must share their columns.
+    """
 
     spark: SparkSession
     folder: str
@@ -25,21 +36,28 @@ class InputTables:
 
     def scan(self, name: str) -> DataFrame:
         """The whole table, partitioned as it is stored."""
-        if not self.has(name):
-            raise MissingInputError(f"no data at {self._path(name)}")
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(escape_glob(self._path(name)))
+        return conform(self._as_stored(name), name)
 
     def read(self, name: str) -> DataFrame:
         """The whole table, partitioned so that all cores can parse it."""
         return self._spread(name, self.scan(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, which picks up each file that is added to its folder."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        """The table as a stream, which picks up each file that is added to its folder.
+
+        The first file must have arrived, so that the columns can be checked.
+        """
+        reader = self.spark.readStream.schema(self._as_stored(name).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches one.
-        return self._spread(name, reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}"))
+        arrivals = reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")
+        return self._spread(name, conform(arrivals, name))
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise MissingInputError(f"no data at {self._path(name)}")
+        return self.spark.read.parquet(escape_glob(self._path(name)))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share out a table that is costly to parse, if it is too small for its scan to do so.
@@ -57,3 +75,26 @@ class InputTables:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def conform(stored: DataFrame, name: str) -> DataFrame:
+    """The declared columns of an input table, matched in any case and padding, in declared types.
+
+    A missing column is an error unless it is optional, and is never made up. The signals keep
+    every count column that they have, and need at least one.
+    """
+    stored, types = normalize_headers(stored), column_types(INPUT_SCHEMAS[name])
+    optional = OPTIONAL_COLUMNS.get(name, ())
+    require_columns(stored, [column for column in types if column not in optional], f"the {name}")
+    if name == "signals":
+        types = types | dict.fromkeys(count_columns(stored), "string")
+    stored_types = dict(stored.dtypes)
+    return stored.select(
+        [
+            quoted(column)
+            if stored_types[column] == declared
+            else F.col(quoted(column)).try_cast(declared).alias(column)
+            for column, declared in types.items()
+            if column in stored_types
+        ]
+    )

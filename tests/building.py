@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,8 +21,22 @@ def saturday(n):
 def make_table(spark, schema, rows):
     """A DataFrame of tuples or dicts, given a schema string or the name of an input table."""
     struct = StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))
+    return spark.createDataFrame(arrow_table(schema, rows), struct)
+
+
+def arrow_table(schema, rows):
+    """As `make_table`, in Arrow."""
+    struct = StructType.fromDDL(INPUT_SCHEMAS.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def write_tables(folder, **tables):
+    """Store input tables, each given as rows or as an Arrow table, and return their folder."""
+    for name, rows in tables.items():
+        stored = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
+        pq.write_table(stored, f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 def incident(week, events=1, fatalities=0, **cells):
@@ -42,6 +57,11 @@ def incident(week, events=1, fatalities=0, **cells):
     return ordinary | cells
 
 
+def signal(seq, week, violence=1, country="Norland", window_days=30):
+    """A row of the signal log."""
+    return seq, country, str(week), window_days, str(violence), "2", "3"
+
+
 def reply(response_id, body, **fields):
     """A logged reply; a whole number as ``body`` stands for a timeline with that total."""
     ordinary = {

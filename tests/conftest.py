@@ -7,7 +7,7 @@ import pytest
 
 from region_risk.jobs.workspace import Workspace
 from region_risk.session import build_session
-from tests.building import make_table
+from tests.building import make_table, write_tables
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -49,6 +49,16 @@ def table(spark):
     return partial(make_table, spark)
 
 
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a ready-made query on a new folder that holds just the given tables."""
+
+    def run(query, **tables):
+        return query(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+
+    return run
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
