@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.functions.values import or_zero, parse_integer
@@ -11,6 +11,14 @@ from region_risk.functions.values import or_zero, parse_integer
 _TIMELINE = "array<struct<value: variant, data: array<struct<value: variant>>>>"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let `parse_reply` take the last value of a repeated key. By default Spark refuses such JSON.
+
+    The setting has to stay, because it is read whenever a plan is analysed again.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_reply(body: Column) -> Column:
     """The body parsed for `timeline_total`, or null unless it is exactly one complete JSON text.
 

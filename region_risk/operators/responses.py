@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.functions.text import collapsed
-from region_risk.functions.timelines import parse_reply, timeline_total
+from region_risk.functions.timelines import allow_repeated_keys, parse_reply, timeline_total
 from region_risk.functions.values import or_zero
 from region_risk.operators.columns import with_computed_once
 from region_risk.operators.keys import latest_per_key
@@ -42,7 +42,7 @@ RETRYABLE_OUTCOMES = ["no_reply", "throttled", "bad_json", "not_json"]
 
 def timeline_totals(responses: DataFrame) -> DataFrame:
     """The article volume in each reply, whatever its status; null if its body is not JSON."""
-    parsed = with_computed_once(responses, {"payload": parse_reply(F.col("body"))})
+    parsed = _with_payload(responses, F.lit(True))
     return parsed.select("response_id", timeline_total(F.col("payload")).alias("total")).distinct()
 
 
@@ -113,7 +113,6 @@ def _with_outcome(responses: DataFrame) -> DataFrame:
     """Add ``outcome``, and the parsed ``payload`` of the replies whose outcome is 'ok'."""
     status = F.col("http_status")
     claims_json = F.lower("content_type").contains("json")
-    payload = F.when((status < 400) & claims_json, parse_reply(F.col("body")))
     outcome = (
         F.when(status.isNull(), "no_reply")
         .when(status == 429, "throttled")
@@ -123,7 +122,12 @@ def _with_outcome(responses: DataFrame) -> DataFrame:
         .when(_is_refusal(F.col("body")), "rejected")
         .otherwise("not_json")
     )
-    return with_computed_once(responses, {"payload": payload}).withColumn("outcome", outcome)
+    return _with_payload(responses, (status < 400) & claims_json).withColumn("outcome", outcome)
+
+
+def _with_payload(responses: DataFrame, is_wanted: Column) -> DataFrame:
+    allow_repeated_keys(responses.sparkSession)
+    return with_computed_once(responses, {"payload": F.when(is_wanted, parse_reply(F.col("body")))})
 
 
 def _is_refusal(body: Column) -> Column:

@@ -29,8 +29,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # JSON allows a key to repeat; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The checkpoints of a finished fit are not needed again.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The stages of one run share most of their generated code; by default only 100 classes stay.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
