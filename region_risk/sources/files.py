@@ -1,10 +1,10 @@
-"""Parquet, CSV and JSON Lines. Every writer replaces earlier output at its path.
+"""Parquet, CSV and JSON Lines. A writer replaces earlier output only once its own is complete.
 
 Writers take aggregate columns as keyword arguments and return their values. These figures are
 gathered while the rows are written, so reporting on a table costs no second pass over it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from region_risk.errors import MissingInputError
 from region_risk.functions.values import finite
 from region_risk.operators.columns import coerced, column_types, normalize_headers
-from region_risk.sources.paths import escape_glob, holds_data
+from region_risk.sources.paths import escape_glob, holds_data, is_unfinished, replacing
 
 Figures = dict[str, Any]
 
@@ -35,24 +35,29 @@ class Result(NamedTuple):
     figures: Figures
 
 
-def write_parquet(rows: DataFrame, path: str, **figures: Column) -> Result:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **figures: Column
+) -> Result:
     """Store the rows, with a timestamp ``week`` as a date, and return them as read from there."""
     if dict(rows.dtypes).get("week", "").startswith("timestamp"):
         rows = rows.withColumn("week", F.col("week").cast("date"))
-    values = _write(rows, figures, lambda writer: writer.parquet(path))
-    return Result(rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)), values)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    values = _write(rows, path, figures, lambda w: w.format("parquet").partitionBy(*partition_by))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return Result(stored.select(rows.columns) if partition_by else stored, values)
 
 
 def write_csv(rows: DataFrame, path: str, **figures: Column) -> Figures:
     """Store the rows as CSV files, each with a header."""
-    return _write(rows, figures, lambda writer: writer.options(**CSV_OPTIONS).csv(path))
+    return _write(rows, path, figures, lambda w: w.format("csv").options(**CSV_OPTIONS))
 
 
 def write_jsonl(rows: DataFrame, path: str, **figures: Column) -> Figures:
     """Store one JSON object per line, with ISO dates and an explicit null for what is missing."""
     floats = [name for name, kind in rows.dtypes if kind in ("double", "float")]
     rows = rows.withColumns({name: finite(F.col(name)) for name in floats})
-    return _write(rows, figures, lambda writer: writer.json(path, ignoreNullFields=False))
+    return _write(rows, path, figures, lambda w: w.format("json").option("ignoreNullFields", False))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -60,7 +65,7 @@ def read_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).json(escape_glob(path), mode="FAILFAST")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read CSV files that share one header, binding columns by trimmed, lower-cased name.
 
     Columns named in ``schema`` take its types, with null for bad values; others stay text.
@@ -69,17 +74,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     all_text = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=False).schema
     reader = spark.read.schema(all_text).options(**CSV_OPTIONS, enforceSchema=False)
     text = normalize_headers(reader.csv(path))
-    types = column_types(schema)
+    types = column_types(schema) if schema else {}
     return text.withColumns({n: coerced(text, n, types[n]) for n in text.columns if n in types})
 
 
 def read_if_available(spark: SparkSession, *paths: str, schema: str) -> DataFrame | None:
-    """Read the first path that holds data, passing over missing and zero-byte ones.
+    """Read the first path that holds data, passing over missing, zero-byte and unfinished ones.
 
     A path ending in ``.csv`` is read as CSV with the types of ``schema``, any other as Parquet.
     """
     for path in paths:
-        if not holds_data(spark, path):
+        if not holds_data(spark, path) or is_unfinished(spark, path):
             continue
         if path.endswith(".csv"):
             return read_csv(spark, path, schema)
@@ -96,12 +101,16 @@ def read_first_available(spark: SparkSession, *paths: str, schema: str) -> DataF
 
 
 def _write(
-    rows: DataFrame, figures: dict[str, Column], save: Callable[[DataFrameWriter], None]
+    rows: DataFrame,
+    path: str,
+    figures: dict[str, Column],
+    in_format: Callable[[DataFrameWriter], DataFrameWriter],
 ) -> Figures:
     observation = Observation()
     if figures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in figures.items()))
     # Readers tell a finished folder by its success marker, so it is written on every cluster.
     marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    save(marked.mode("overwrite"))
+    with replacing(rows.sparkSession, path) as place:
+        in_format(marked).save(place)
     return observation.get if figures else {}

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from itertools import islice
 
 from py4j.java_gateway import JavaObject
@@ -89,6 +90,37 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(location)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the block a place to write output that is to lie at the path.
+
+    Earlier output stays in place until the block has succeeded. It then moves to a ``_superseded``
+    folder beside the path, from which it can be restored or expired.
+    """
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        yield path
+        return
+    parent = file_system.makeQualified(target).getParent()
+    shelf = f"{parent.toString().rstrip('/')}/_superseded"
+    with temporary_folder(spark, shelf) as folder:
+        yield f"{folder}/output"
+        _, written = _resolve(spark, f"{folder}/output")
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        _, retired = _resolve(spark, f"{shelf}/{stamp}/{target.getName()}")
+        file_system.mkdirs(retired.getParent())
+        if not file_system.rename(target, retired):
+            raise OSError(f"the earlier output at {path} could not be moved aside")
+        if not file_system.rename(written, target):
+            file_system.rename(retired, target)
+            raise OSError(f"the new output could not be moved to {path}")
+
+
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark began to write the folder and has not completed it."""
+    return exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS")
+
+
 def _data_files(spark: SparkSession, path: str) -> Iterator[JavaObject]:
     """The non-empty, unhidden files at a path, listed only as far as they are asked for."""
     file_system, location = _resolve(spark, path)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -44,6 +45,20 @@ def own_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
             _block_folder.reset(token)
 
 
+def releasing_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job in `own_scratch`. Its rows must be read from where it stored them for good.
+
+    The job's first argument, such as its workspace, gives the session as ``spark``.
+    """
+
+    @wraps(job)
+    def run(owner, *arguments, **options) -> Result:
+        with own_scratch(owner.spark):
+            return job(owner, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several readers, by storing them as a scratch table.
 

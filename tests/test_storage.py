@@ -6,12 +6,15 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from region_risk.errors import MissingInputError, NotEnoughDataError
+from region_risk.session import side_by_side
 from region_risk.sources import files
 from region_risk.sources.batches import BatchTable, KeyedTable
 from region_risk.sources.extracts import read_extracts
-from region_risk.sources.scratch import materialize, scratch_path
+from region_risk.sources.paths import exists
+from region_risk.sources.scratch import materialize, own_scratch, scratch_path
 from tests.comparing import assert_rows
 
 
@@ -46,10 +49,27 @@ def test_parquet_stores_the_week_as_a_date_and_replaces_earlier_output(spark, ta
     assert_rows(spark.read.parquet(str(tmp_path)), [(date(2026, 1, 3),)])
 
 
+@pytest.mark.parametrize("name", ["series.parquet", "forecast.csv"])
+def test_a_write_that_fails_midway_leaves_the_last_good_output(spark, tmp_path, name):
+    write = files.write_csv if name.endswith(".csv") else files.write_parquet
+    path, rows = str(tmp_path / name), spark.range(100, numPartitions=4)
+    write(rows.limit(1), path)
+    with pytest.raises(Exception, match="is not true"):
+        write(rows.where(F.assert_true(F.col("id") < 90).isNull()), path)
+    assert_rows(files.read_first_available(spark, path, schema="id bigint"), [(0,)])
+    assert not any((tmp_path / "_superseded").iterdir())
+
+    write(rows, path)
+    (earlier,) = (tmp_path / "_superseded").glob(f"*/{name}")
+    for place, n_rows in ((path, 100), (str(earlier), 1)):
+        assert files.read_first_available(spark, place, schema="id bigint").count() == n_rows
+
+
 def test_missing_and_empty_sources_are_passed_over(spark, tmp_path):
     (tmp_path / "empty.parquet").touch()
     (tmp_path / "begun.parquet" / "_temporary").mkdir(parents=True)
     (tmp_path / "begun.parquet" / "_temporary" / "part").write_text("unfinished")
+    (tmp_path / "begun.parquet" / "part-0.parquet").write_text("one task of many")
     (tmp_path / "last.csv").write_text("n\n7\n")
     names = ["absent.parquet", "empty.parquet", "begun.parquet", "last.csv"]
     paths = [str(tmp_path / name) for name in names]
@@ -102,6 +122,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_scratch_tables_but_for_those_it_keeps(spark):
+    with own_scratch(spark) as keep:
+        (step,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        result, step_files = keep(step), step.inputFiles()
+    assert step_files and not any(exists(spark, path) for path in step_files)
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
