@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from region_risk.operators.metrics import is_severe
 from region_risk.session import MAX_BROADCAST_ROWS
-from region_risk.sources.scratch import materialize, materialize_with_figures
+from region_risk.sources.scratch import materialize, materialize_with_figures, own_scratch
 
 _STEPS_PER_CHECK = 4
-_MAX_CHECKS = 50
+_MAX_STEPS = 200
 # A fit's curve is level + steepness * (score - centre) / spread, in log-odds.
 _STATE = ["centre", "spread", "level", "steepness", "level_step", "steepness_step", "best_loss"]
 
@@ -26,30 +26,40 @@ def calibrate_scores(cases: DataFrame, by: Sequence[str], tolerance: float = 1e-
     of positives and negatives overlap, a steeper curve always fits better.
     """
     by = list(by)
-    points = materialize(cases.select(*by, "score", is_severe().alias("is_positive")))
-    groups, sizes = materialize_with_figures(_describe_groups(points, by), n_groups=F.count("*"))
-    is_small = sizes["n_groups"] <= MAX_BROADCAST_ROWS
+    with own_scratch(cases.sparkSession) as keep:
+        points = materialize(cases.select(*by, "score", is_severe().alias("is_positive")))
+        groups, sizes = materialize_with_figures(_describe_groups(points, by), n=F.count("*"))
+        fits = _fit_curves(points, groups, by, tolerance, sizes["n"] <= MAX_BROADCAST_ROWS)
+        slope = F.col("steepness") / F.col("spread")
+        intercept = F.col("level") - slope * F.col("centre")
+        curves = fits.select(*by, intercept.alias("intercept"), slope.alias("slope"))
+        return keep(groups.select(*by, "n_cases", "n_positive").join(curves, by, "left"))
+
+
+def _fit_curves(
+    points: DataFrame, groups: DataFrame, by: list[str], tolerance: float, can_broadcast: bool
+) -> DataFrame:
+    """Take Newton steps until every group has settled.
+
+    Fits that are too many to broadcast are stored after every step. Against a stored table, and
+    before an aggregate that has a shuffle of its own, Spark can split the points of a huge group.
+    """
     n_negative = F.col("n_cases") - F.col("n_positive")
     flat_curve = {"level": F.log(F.col("n_positive") / n_negative), "steepness": F.lit(0.0)}
     no_step_yet = {"level_step": F.lit(0.0), "steepness_step": F.lit(0.0)}
     fits = groups.where("has_maximum").withColumns(
         flat_curve | no_step_yet | {"best_loss": F.lit(float("inf"))}
     )
-    sums, stepped = _likelihood_sums(), _newton_step(tolerance)
-    for _ in range(_MAX_CHECKS):
-        for _ in range(_STEPS_PER_CHECK):
-            fitted = points.join(F.broadcast(fits) if is_small else fits, by)
-            fits = fitted.groupBy(*by).agg(*sums).select(*by, *stepped)
+    group, sums, stepped = F.struct(*by).alias("group"), _likelihood_sums(), _newton_step(tolerance)
+    steps_per_check = _STEPS_PER_CHECK if can_broadcast else 1
+    for _ in range(_MAX_STEPS // steps_per_check):
+        for _ in range(steps_per_check):
+            fitted = points.join(F.broadcast(fits) if can_broadcast else fits, by)
+            fits = fitted.groupBy(group).agg(*sums).select("group.*", *stepped)
         fits, figures = materialize_with_figures(fits, n_moving=F.count_if(~F.col("is_settled")))
         if not figures["n_moving"]:
-            break
-    else:
-        raise ArithmeticError(f"the calibration of {figures['n_moving']} groups did not converge")
-
-    slope = F.col("steepness") / F.col("spread")
-    intercept = F.col("level") - slope * F.col("centre")
-    curves = fits.select(*by, intercept.alias("intercept"), slope.alias("slope"))
-    return groups.select(*by, "n_cases", "n_positive").join(curves, by, "left")
+            return fits
+    raise ArithmeticError(f"the calibration of {figures['n_moving']} groups did not converge")
 
 
 def _describe_groups(points: DataFrame, by: list[str]) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.functions.text import words
-from region_risk.operators.columns import require_columns
+from region_risk.operators.columns import count_columns, require_columns
 from region_risk.operators.ordering import top_list
-from region_risk.operators.signal_log import count_columns, keep_last
+from region_risk.operators.signal_log import keep_last
 from region_risk.operators.weeks import in_weeks_of
 from region_risk.schemas import COUNTRY_WEEK
+from region_risk.sources.scratch import materialize
 
 
 def rename_countries(rows: DataFrame, renames: DataFrame) -> DataFrame:
@@ -42,14 +43,17 @@ def merge_signals(
 
     Of repeated signal rows the latest counts, and a country without one gets nulls, not zeros.
     With ``renames`` both sides are respelled first, and ``source_country`` keeps the panel's name.
+
+    The current signals are stored first. Spark then broadcasts them if they prove small, and else
+    can split a country-week with very many provinces, which it cannot do against an aggregate.
     """
     require_columns(panel, COUNTRY_WEEK, "the panel")
-    covered = in_weeks_of(panel, signals)
     if renames is not None:
-        covered = covered.select(F.col("country").alias("source_country"), "*")
-        covered, signals = rename_countries(covered, renames), rename_countries(signals, renames)
-    merged = covered.join(keep_last(signals), COUNTRY_WEEK, "left")
-    return merged.select(*covered.columns, *count_columns(signals))
+        panel = panel.select(F.col("country").alias("source_country"), "*")
+        panel, signals = rename_countries(panel, renames), rename_countries(signals, renames)
+    current = materialize(keep_last(signals))
+    merged = in_weeks_of(panel, current).join(current, COUNTRY_WEEK, "left")
+    return merged.select(*panel.columns, *current.drop(*COUNTRY_WEEK).columns)
 
 
 def missing_by_country(merged: DataFrame, n: int = 25) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.operators.snapshots import FILE, INCOMING_FOLDERS, RAW_FOLDER
@@ -19,6 +19,8 @@ from region_risk.sources.paths import to_uri
 from region_risk.sources.scratch import materialize
 from region_risk.sources.task_files import list_folders, read_files, write_files
 
+_MAX_LITERALS = 1000
+
 
 class LandingArea(Protocol):
     """What the jobs need of a landing area: to choose files by name, and only then to read them."""
@@ -84,8 +86,9 @@ class TableLanding:
     def fetch(self, chosen: DataFrame) -> DataFrame:
         # Stored, the names show their true size, so the other files' bytes need not be shuffled.
         names = materialize(chosen.select(FILE))
-        delivered = self.delivered.join(names, FILE, "left_semi")
-        return _overlaid(delivered, self._landed().current(among=names))
+        is_near = _literal_filter(names)
+        delivered = self.delivered.where(is_near).join(names, FILE, "left_semi")
+        return _overlaid(delivered, self._landed().current(among=names).where(is_near))
 
     def land(self, files: DataFrame) -> None:
         self._landed().append(files.withColumn("folder", F.lit(RAW_FOLDER)))
@@ -95,5 +98,18 @@ class TableLanding:
         return KeyedTable(spark, self.landed_path, INPUT_SCHEMAS["workbooks"], FILE)
 
 
+def _literal_filter(names: DataFrame) -> Column:
+    """A test that all the named files pass, and that a Parquet scan can use to skip row groups.
+
+    It lists their folders and their names, as far as those are few.
+    """
+    files = names.take(_MAX_LITERALS + 1)
+    if len(files) <= _MAX_LITERALS:
+        folders, file_names = (sorted({file[part] for file in files}) for part in FILE)
+        return F.col("folder").isin(folders) & F.col("file_name").isin(file_names)
+    folders = [row.folder for row in names.select("folder").distinct().take(_MAX_LITERALS + 1)]
+    return F.col("folder").isin(folders) if len(folders) <= _MAX_LITERALS else F.lit(True)
+
+
 def _overlaid(delivered: DataFrame, landed: DataFrame) -> DataFrame:
     return delivered.join(landed, FILE, "left_anti").unionByName(landed)
