@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from region_risk.operators.columns import count_columns
 from region_risk.plans.inputs import Inputs
 from region_risk.sources.scratch import scratch_path
 from region_risk.streaming.incidents import RegionFeatures, WeeklyRollup
@@ -23,8 +24,8 @@ def stream_region_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest signal row per country and week, kept current as corrections arrive."""
-    job = CurrentSignals(spark, scratch_path(spark, "signals"))
-    return job.catch_up(Inputs(spark, data_dir).stream("signals"))
+    log = Inputs(spark, data_dir).stream("signals")
+    return CurrentSignals(spark, scratch_path(spark, "signals"), count_columns(log)).catch_up(log)
 
 
 def stream_responses_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:

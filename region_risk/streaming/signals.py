@@ -1,26 +1,32 @@
 """Signal tables that follow a stream of log rows, of service replies or of articles."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from region_risk.operators import responses
-from region_risk.operators.articles import SALTS, mentions
+from region_risk.operators.articles import mentions
+from region_risk.operators.columns import require_columns
 from region_risk.operators.keys import latest_per_key
 from region_risk.operators.signal_log import usable_signals
 from region_risk.schemas import COUNTRY_WEEK, SIGNAL_COLUMNS, SIGNAL_SCHEMA, WINDOW_DAYS, typed
 from region_risk.streaming.base import StreamingJob
 
+_MENTION = ["article_id", "country"]
+
 
 class CurrentSignals(StreamingJob):
     """The row with the highest ``seq`` per country and week, in whatever order rows arrive."""
 
-    _SCHEMA = f"country string, week date, seq bigint, {typed(SIGNAL_COLUMNS, 'double')}"
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, counts: Sequence[str] = SIGNAL_COLUMNS):
         super().__init__(spark, folder)
-        self.signals = self._table("signals", self._SCHEMA, COUNTRY_WEEK)
+        schema = f"country string, week date, seq bigint, {typed(counts, 'double')}"
+        self.signals = self._table("signals", schema, COUNTRY_WEEK)
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        require_columns(stream, ["seq"], "the signals")
         return latest_per_key(usable_signals(stream), COUNTRY_WEEK, "seq")
 
     def store(self, changes: DataFrame, batch: int) -> None:
@@ -71,13 +77,7 @@ class ArticleWindows(StreamingJob):
         self.counts = self._table("counts", self._SCHEMA, [*COUNTRY_WEEK, "topic"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Copies are thinned out under a salt first, so that a flood of one article is shared out.
-        unique = (
-            mentions(stream, self.phrases)
-            .withColumn("salt", F.spark_partition_id() % SALTS)
-            .dropDuplicates(["article_id", "country", "salt"])
-            .dropDuplicates(["article_id", "country"])
-        )
+        unique = _thinned(mentions(stream, self.phrases), _MENTION).dropDuplicates(_MENTION)
         # Windows are aligned to 1970-01-01, a Thursday; this offset makes them end on Saturdays.
         offset = f"{(2 - WINDOW_DAYS) % 7} days"
         midnight = F.col("published_on").cast("timestamp_ntz")
@@ -94,3 +94,18 @@ class ArticleWindows(StreamingJob):
 
     def read(self) -> DataFrame:
         return self.counts.current()
+
+
+def _thinned(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop repeats of a key within each task's batches, so that no flood of them reaches one task.
+
+    A stream's own ``dropDuplicates`` has no step before its shuffle, and this one keeps no state.
+    """
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

@@ -1,6 +1,7 @@
 """Streams give the batch result, however rows are divided, and through restarts and replays."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from region_risk.plans.inputs import Inputs
 from region_risk.streaming.incidents import RegionFeatures, WeeklyRollup
 from region_risk.streaming.signals import ArticleWindows, CurrentSignals, ReplySignals
 from region_risk.streaming.workbooks import WorkbookSnapshots
-from tests.building import incident, listed, saturday, snapshot_name, workbook
+from tests.building import incident, listed, saturday, snapshot_name, workbook, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, duckdb_over
 
 
@@ -66,6 +67,16 @@ def test_articles_are_counted_alike_with_too_many_phrases_to_broadcast(
     assert_matches_sql(streams.stream_article_windows(spark, odd_tables), expected)
 
 
+def test_the_state_holds_a_flooding_article_once(spark, table, tmp_path):
+    flood = [(1, datetime(2025, 11, 3), "A riot in Norland")] * 500
+    arrivals = Inputs(spark, write_tables(tmp_path, articles=flood)).stream("articles")
+    phrases = table("country string, phrase string", [("Norland", "norland")])
+    query = ArticleWindows(spark, str(tmp_path / "job"), phrases).start(arrivals)
+    query.awaitTermination()
+    states = {each.operatorName: each.numRowsTotal for each in query.lastProgress.stateOperators}
+    assert len(query.lastProgress.stateOperators) == 2 and states["dedupe"] == 1
+
+
 def test_only_a_newer_good_snapshot_replaces_a_region(spark, table, tmp_path):
     def file(region, week, n_rows):
         content = workbook([incident(saturday(week))] * n_rows)
