@@ -18,15 +18,18 @@ from region_risk.errors import RegionRiskError
 from region_risk.jobs import incidents, merge, modelling, reports, signals
 from region_risk.jobs.deliveries import PanelStore, upsert_deliveries
 from region_risk.jobs.signals import SignalStore
-from region_risk.jobs.weekly import weekly_cycle
+from region_risk.jobs.weekly import corpus_cycle, weekly_cycle
 from region_risk.jobs.workspace import Workspace, log
 from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.cleaning import with_week_formats
+from region_risk.operators.columns import count_columns
 from region_risk.operators.dashboard import Selection
 from region_risk.plans.inputs import Inputs
 from region_risk.session import build_session
+from region_risk.sources.csv_log import read_csv_log
 from region_risk.sources.files import Figures, write_csv, write_jsonl, write_parquet
 from region_risk.sources.landing import FolderLanding, LandingArea
+from region_risk.sources.scratch import own_scratch
 from region_risk.streaming.incidents import RegionFeatures, WeeklyRollup
 from region_risk.streaming.signals import ArticleWindows, CurrentSignals, ReplySignals
 from region_risk.streaming.workbooks import WorkbookSnapshots
@@ -70,9 +73,17 @@ class Commands:
             self._boosting(),
             retrain=not self.options.no_retrain,
             renames=self._renames(),
+            week_formats=self.options.week_format,
+            as_trained=self.options.as_trained,
         )
         return {stage: result.figures for stage, result in results.items()}
 
+    def from_articles(self) -> Figures:
+        """Go from the incidents and articles tables to a model of all history and its forecast."""
+        sources = map(self._inputs().read, ("incidents", "articles", "country_aliases"))
+        results = corpus_cycle(self._workspace(), *sources, self._boosting())
+        return {stage: result.figures for stage, result in results.items()}
+
     def check(self) -> Figures:
         """List each delivered or landed workbook as ok, unreadable or lacking columns."""
         return self._deliver(incidents.check_workbooks(self._landing()))
@@ -83,7 +94,13 @@ class Commands:
 
     def ingest(self) -> Figures:
         """Combine each region's newest workbook into the raw table."""
-        return incidents.ingest_workbooks(self._workspace(), self._landing()).figures
+        formats = self.options.week_format
+        return incidents.ingest_workbooks(self._workspace(), self._landing(), formats).figures
+
+    def quarantine(self) -> Figures:
+        """Ingest, recovering weeks in other formats and setting unusable rows aside."""
+        formats = self.options.week_format or incidents.WEEK_FORMATS
+        return incidents.quarantine_rows(self._workspace(), self._landing(), formats).figures
 
     def clean(self) -> Figures:
         """Clean the raw table, or the CSV files under --extracts."""
@@ -114,6 +131,13 @@ class Commands:
         responses = self._inputs().read("responses")
         return signals.repair_zero_signals(self._signal_store(), responses).figures
 
+    def add_topic(self) -> Figures:
+        """Widen the signal log by the topic NAME, with the counts that are known already."""
+        if not self.options.name:
+            raise RegionRiskError("'add-topic' needs the topic's NAME")
+        responses = self._inputs().read("responses")
+        return signals.add_topic(self._signal_store(), responses, self.options.name).figures
+
     def article_signals(self) -> Figures:
         """Count the newest weeks' signals from the articles table."""
         return signals.signals_from_articles(*self._article_sources()).figures
@@ -124,18 +148,33 @@ class Commands:
 
     def merge(self) -> Figures:
         """Attach the logged signals, or those in the table at --signals, to the panel."""
-        given = self.spark.read.parquet(self.options.signals) if self.options.signals else None
-        workspace = self._workspace()
+        workspace, path, given = self._workspace(), self.options.signals, None
+        if path:
+            is_csv = path.rstrip("/").endswith(".csv")
+            given = read_csv_log(self.spark, path) if is_csv else self.spark.read.parquet(path)
         return merge.merge_signals(workspace, signals=given, renames=self._renames()).figures
 
+    def export_csv(self) -> Figures:
+        """Write the panel and the signal log as CSV."""
+        return merge.export_csv_files(self._workspace())
+
+    def merge_csv(self) -> Figures:
+        """Merge the CSV files at --panel and --signals, or the exported ones, into CSV."""
+        paths = self.options.panel, self.options.signals
+        return merge.merge_csv_files(self._workspace(), *paths, self._renames()).figures
+
     def train(self) -> Figures:
         """Train, evaluate and save the boosted severity model."""
         return modelling.train_boosted(self._workspace(), settings=self._boosting()).figures
 
+    def tune(self) -> Figures:
+        """Choose the boosted model's depth and learning rate on validation weeks, and save it."""
+        workspace, candidates = self._workspace(), self.options.candidate or modelling.CANDIDATES
+        return modelling.tune_boosted(workspace, None, self._boosting(), candidates).figures
+
     def train_forest(self) -> Figures:
         """Train, evaluate and save the baseline random forest."""
-        settings = ForestSettings(trees=self.options.trees)
-        return modelling.train_forest(self._workspace(), settings=settings).figures
+        return modelling.train_forest(self._workspace(), settings=self._forest()).figures
 
     def train_flag(self) -> Figures:
         """Train, evaluate and save the two-class early warning."""
@@ -143,15 +182,20 @@ class Commands:
 
     def forecast(self) -> Figures:
         """Forecast next week with the saved model."""
-        return modelling.forecast_next_week(self._workspace()).figures
+        return modelling.forecast_next_week(self._workspace(), self.options.as_trained).figures
+
+    def formulas(self) -> Figures:
+        """Forecast as trained, and count the forecasts that the scoring formula would change."""
+        return modelling.compare_formulas(self._workspace()).figures
 
     def explain(self) -> Figures:
         """Store which features drove each newest forecast of the saved model."""
-        return modelling.explain_forecasts(self._workspace()).figures
+        max_error = self.options.max_error
+        return modelling.explain_forecasts(self._workspace(), max_error=max_error).figures
 
     def compare(self) -> Figures:
         """Score the models and two naive rules on the same test weeks."""
-        merged, forest = self._workspace().merged(), ForestSettings(trees=self.options.trees)
+        merged, forest = self._workspace().merged(), self._forest()
         return modelling.compare_models(merged, self._boosting(), forest).figures
 
     def walk_forward(self) -> Figures:
@@ -181,15 +225,22 @@ class Commands:
         """Follow a table as the stream NAME, until caught up or --every so often."""
         kind, table = self._named(STREAMS)
         folder = f"{self._workspace().path('streams')}/{self.options.name}"
-        lookups = [self._inputs().country_phrases()] if kind is ArticleWindows else []
-        job = kind(self.spark, folder, *lookups)
         arrivals = self._inputs().stream(table, self.options.files_per_batch)
+        if kind is ArticleWindows:
+            job = kind(self.spark, folder, self._inputs().country_phrases())
+        elif kind is CurrentSignals:
+            job = kind(self.spark, folder, count_columns(arrivals))
+        else:
+            job = kind(self.spark, folder)
         job.start(arrivals, self.options.every).awaitTermination()
         return self._deliver(job.read())
 
     def query(self) -> Figures:
         """Run the ready-made query NAME on the tables."""
-        return self._deliver(self._named(ready_made_queries())(self.spark, self._needed("tables")))
+        query = self._named(ready_made_queries())
+        settings = {"boosting": self._boosting(), "forest": self._forest()}
+        taken = {n: settings[n] for n in inspect.signature(query).parameters if n in settings}
+        return self._deliver(query(self.spark, self._needed("tables"), **taken))
 
     def _deliver(self, rows: DataFrame) -> Figures:
         path = self.options.output
@@ -232,7 +283,17 @@ class Commands:
         return self._inputs().read("country_renames") if self.options.rename else None
 
     def _boosting(self) -> BoostingSettings:
-        return BoostingSettings(self.options.iterations, self.options.learning_rate)
+        options = self.options
+        return BoostingSettings(options.iterations, options.learning_rate, options.depth)
+
+    def _forest(self) -> ForestSettings:
+        return ForestSettings(self.options.trees, self.options.forest_depth)
+
+
+def depth_and_rate(text: str) -> tuple[int, float]:
+    """A tuning candidate written as ``DEPTH,RATE``."""
+    depth, rate = text.split(",")
+    return int(depth), float(rate)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -249,21 +310,27 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("command", choices=commands, metavar="COMMAND")
-    add("name", nargs="?", metavar="NAME", help="which stream or query")
+    add("name", nargs="?", metavar="NAME", help="which stream, query or topic")
     add("--workspace", help="folder in which the jobs keep their tables, models and reports")
     add("--tables", help="folder of input tables, each named <table>.parquet")
     add("--master", help="Spark master; by default the one that spark-submit was given")
     add("--incoming", action="append", default=[], help="folder of delivered workbooks; repeatable")
     add("--raw", help="folder of landed workbooks; without it the workbooks table is used")
     add("--extracts", help="folder of regional CSV extracts")
-    add("--week-format", action="append", default=[], help="other date pattern in the extracts")
-    add("--signals", help="Parquet table of signals to merge in place of the log")
+    add("--week-format", action="append", default=[], help="further date pattern; repeatable")
+    add("--panel", help="panel to merge, as .csv")
+    add("--signals", help="signals to merge in place of the log, as .csv or else as Parquet")
     add("--rename", action="store_true", help="respell countries by the country_renames table")
     add("--chunk-size", type=int, default=signals.CHUNK_SIZE, help="signal units per chunk")
     add("--max-chunks", type=int, help="stop the signal run after this many chunks")
     add("--iterations", type=int, default=BoostingSettings.iterations, help="boosting iterations")
     add("--learning-rate", type=float, default=BoostingSettings.learning_rate)
+    add("--depth", type=int, default=BoostingSettings.max_depth, help="depth of boosted trees")
+    add("--candidate", type=depth_and_rate, action="append", help="DEPTH,RATE to try; repeatable")
     add("--trees", type=int, default=ForestSettings.trees, help="trees in the forest")
+    add("--forest-depth", type=int, default=ForestSettings.max_depth, help="their depth, up to 30")
+    add("--as-trained", action="store_true", help="use the model's own per-capita formula")
+    add("--max-error", type=float, default=0.0, help="error allowed in explanations; 0 is exact")
     add("--no-retrain", action="store_true", help="leave the model and the forecast as they are")
     add("--week-index", type=int, help="the dashboard's week, from 1; by default the newest")
     add("--search", default="", help="regular expression for the dashboard's places")
@@ -281,7 +348,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     commands = Commands(build_session(options.master), options)
     try:
-        figures = getattr(commands, options.command.replace("-", "_"))()
+        with own_scratch(commands.spark):
+            figures = getattr(commands, options.command.replace("-", "_"))()
     except RegionRiskError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -1,7 +1,12 @@
 """A stored panel that follows weekly deliveries, without being rebuilt from all incidents."""
 
-from datetime import date, timedelta
+import math
+import operator
+from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,65 +14,94 @@ from region_risk.functions.values import date_literal
 from region_risk.jobs.workspace import log, reported
 from region_risk.operators import panel
 from region_risk.operators.cleaning import clean_incidents
+from region_risk.operators.columns import require_columns
 from region_risk.schemas import REGION, REGION_WEEK, typed
-from region_risk.sources.batches import KeyedTable
+from region_risk.sources.batches import BatchTable, KeyedTable
 from region_risk.sources.files import Result
-from region_risk.sources.scratch import materialize
+from region_risk.sources.scratch import materialize, releasing_scratch
+
+
+class Receipt(NamedTuple):
+    """The batch in which a delivery was applied, and how many raw rows it had then."""
+
+    batch: int
+    n_rows: int
 
 
 class PanelStore:
-    """A panel to which deliveries are applied in the order of their dates.
+    """A panel to which each delivery is applied once, in whatever order deliveries turn up.
 
-    Each delivery is one batch of upserts, numbered by its date. The table itself thus records how
-    far it has come, and no delivery can be half applied or applied twice. A delivery must be
-    complete by then: rows that are added later under the same date are not picked up.
+    Batches of upserts are numbered in the order of application. The receipts of a batch are
+    written just before it and count only once it is complete, so no delivery can be lost, half
+    applied or applied twice.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{panel.TALLY_SCHEMA}, {typed(panel.FROM_NEIGHBOURS, 'double')}"
-        self.table = KeyedTable(spark, path, schema, REGION_WEEK)
+        receipt_schema = "delivered_on date, applied_in bigint, n_rows bigint"
+        self.spark = spark
+        self.table = KeyedTable(spark, f"{path}/rows", schema, REGION_WEEK)
+        self._receipts = BatchTable(spark, f"{path}/receipts", receipt_schema)
 
-    def applied_through(self) -> date | None:
-        """The date of the last delivery that was applied."""
-        batches = self.table.batches()
-        return date.fromordinal(batches[-1]) if batches else None
+    def applied(self) -> dict[date, Receipt]:
+        """The deliveries that the panel holds. The calendar bounds their number."""
+        receipts = self._receipts.rows_of(self._receipts.batches(before=self.table.next_batch()))
+        return {day: Receipt(*receipt) for day, *receipt in receipts.collect()}
 
-    def apply(self, tallies: DataFrame, delivered_on: date) -> int:
-        """Add a delivery's weekly tallies, unless that is done, and count the rows it changes.
+    def apply(self, tallies: DataFrame, sizes: dict[date, int]) -> int:
+        """Add the weekly tallies of new deliveries of these sizes, and count the rows that change.
 
-        Only the provinces in the delivery are recomputed, and only their changed rows written.
+        Only the provinces in the deliveries are recomputed, and only their changed rows written.
         """
-        batch = delivered_on.toordinal()
-        if batch < self.table.next_batch():
-            return 0
+        batch = self.table.next_batch()
+        receipts = pa.table({"delivered_on": list(sizes), "n_rows": list(sizes.values())})
+        stamped = self.spark.createDataFrame(receipts).withColumn("applied_in", F.lit(batch))
+        self._receipts.write(stamped.coalesce(1), batch)
         changed = panel.changed_by(self.table.current(among=tallies.select(*REGION)), tallies)
         n_changed = self.table.write(changed, batch, n=F.count("*")).figures["n"]
-        log.info("deliveries: %s inserted or updated %d rows", delivered_on, n_changed)
+        log.info("deliveries: up to %s inserted or updated %d rows", max(sizes), n_changed)
         return n_changed
 
-    def read(self, before: date = date.max) -> DataFrame:
-        """The panel now, or as it was before the deliveries of a date."""
-        rows = self.table.current(before=before.toordinal())
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The panel now, or as it was before a batch."""
+        rows = self.table.current(before=before)
         return panel.with_severity(panel.with_centroids(rows)).select(panel.PANEL_COLUMNS)
 
 
+@releasing_scratch
 def upsert_deliveries(store: PanelStore, incidents: DataFrame, n_newest: int = 3) -> Result:
-    """Bring the store up to date with raw incident rows that carry their ``delivered_on``.
+    """Apply the deliveries that the store lacks, from raw rows that carry their ``delivered_on``.
 
     The ``n_newest`` deliveries are applied one by one, after all older ones together. The result
-    is the panel, with a ``change_kind`` that says what the newest deliveries did to each row.
+    is the panel, with a ``change_kind`` that compares each row with the panel before those newest.
+
+    A delivery must be complete when it is first applied. One whose size has changed since is
+    reported with a warning, as are rows without a date, for neither can be applied exactly once.
     """
-    delivered_on = F.col("delivered_on")
-    newest_first = incidents.select(delivered_on).distinct().orderBy(delivered_on.desc())
-    newest = sorted(row.delivered_on for row in newest_first.take(n_newest))
-    n_changed = 0
-    if newest:
-        steps = [newest[0] - timedelta(days=1), *newest]
-        unseen = incidents.where(delivered_on > date_literal(store.applied_through() or date.min))
-        step = F.greatest(delivered_on, date_literal(steps[0]))
-        clean = clean_incidents(unseen.withColumn("step", step), keep=["step"])
-        tallies = materialize(panel.weekly_tallies(clean, by=["step"]))
-        for day in steps:
-            n_changed += store.apply(tallies.where(F.col("step") == date_literal(day)), day)
-    rows = panel.with_change_kind(store.read(), store.read(before=min(newest, default=date.max)))
-    return reported("deliveries", rows, {"deliveries": newest, "n_rows_written": n_changed})
+    require_columns(incidents, ["delivered_on"], "the incident rows")
+    sizes = dict(incidents.groupBy("delivered_on").count().collect())
+    n_undated = sizes.pop(None, 0)
+    applied, newest = store.applied(), sorted(sizes)[-n_newest:]
+    resized = sorted(day for day in sizes.keys() & applied if sizes[day] != applied[day].n_rows)
+    if resized or n_undated:
+        log.warning("deliveries: left out %d undated rows and changes to %s", n_undated, resized)
+
+    older = [day for day in sizes if day not in applied and day not in newest]
+    steps = ([older] if older else []) + [[day] for day in newest if day not in applied]
+    n_changed = _apply_steps(store, incidents, [{d: sizes[d] for d in step} for step in steps])
+
+    applied = store.applied()
+    start = min((applied[day].batch for day in newest), default=math.inf)
+    figures = {"deliveries": newest, "n_rows_written": n_changed, "resized_deliveries": resized}
+    return reported("deliveries", panel.with_change_kind(store.read(), store.read(start)), figures)
+
+
+def _apply_steps(store: PanelStore, incidents: DataFrame, steps: list[dict[date, int]]) -> int:
+    """Tally the deliveries of all steps in one pass, and apply each step as one batch."""
+    if not steps:
+        return 0
+    in_step = [F.col("delivered_on").isin([*map(date_literal, days)]) for days in steps]
+    step = F.coalesce(*(F.when(is_in, number) for number, is_in in enumerate(in_step)))
+    unseen = incidents.where(reduce(operator.or_, in_step)).withColumn("step", step)
+    tallies = materialize(panel.weekly_tallies(clean_incidents(unseen, ["step"]), by=["step"]))
+    return sum(store.apply(tallies.where(F.col("step") == n), days) for n, days in enumerate(steps))

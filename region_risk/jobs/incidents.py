@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.errors import NotEnoughDataError
+from region_risk.functions.values import or_zero
 from region_risk.jobs.workspace import Workspace, as_records, log, reported
 from region_risk.operators import cleaning, panel, snapshots
 from region_risk.operators.quality import profile
@@ -13,8 +14,17 @@ from region_risk.schemas import CLEAN_SCHEMA, RAW_SCHEMA
 from region_risk.sources.extracts import read_extracts
 from region_risk.sources.files import Result, read_first_available, write_csv, write_parquet
 from region_risk.sources.landing import LandingArea
-from region_risk.sources.scratch import materialize, materialize_with_figures
-from region_risk.sources.workbooks import file_checks, open_workbooks, sheet_rows
+from region_risk.sources.scratch import materialize, materialize_with_figures, own_scratch
+from region_risk.sources.workbooks import (
+    SHEET_ROW_COLUMNS,
+    file_checks,
+    judged_rows,
+    open_workbooks,
+    sheet_rows,
+)
+
+# Other ways in which sources have been seen to write a week.
+WEEK_FORMATS = ("yyyy/M/d", "M/d/yyyy", "d-MMMM-yyyy", "d MMM yyyy")
 
 
 def check_workbooks(landing: LandingArea) -> DataFrame:
@@ -36,25 +46,52 @@ def sync_workbooks(landing: LandingArea) -> Result:
         copies = actions.where("is_last_copy")
         landed = snapshots.in_raw_folder(listing)
         alike = landed.join(copies, ["file_name", "size_bytes"], "left_semi")
-        landing.land(snapshots.not_yet_landed(landing.fetch(copies), landing.fetch(alike)))
+        with own_scratch(actions.sparkSession):
+            landing.land(snapshots.not_yet_landed(landing.fetch(copies), landing.fetch(alike)))
     return reported("sync", actions.drop("is_last_copy"), figures)
 
 
-def ingest_workbooks(workspace: Workspace, landing: LandingArea) -> Result:
+def ingest_workbooks(
+    workspace: Workspace, landing: LandingArea, week_formats: Sequence[str] = ()
+) -> Result:
     """Combine the rows of each region's newest landed workbook into the raw table.
 
     A workbook that is unreadable or lacks a column is skipped and listed with its reason; no older
     one steps in. The job fails, leaving the earlier raw table, if that skips every workbook.
+    Weeks are day serials or ISO dates, or are written in one of the further ``week_formats``.
     """
-    candidates = snapshots.manifest(snapshots.in_raw_folder(landing.listing()))
-    opened = _open_raw(landing, snapshots.latest_snapshots(candidates))
-    checks = file_checks(opened)
-    n_skipped = _list_skipped(workspace, checks.where(F.col("status") != "ok"))
-    if n_skipped and checks.where(F.col("status") == "ok").isEmpty():
-        raise NotEnoughDataError(f"all {n_skipped} chosen workbooks had to be skipped")
-    rows = sheet_rows(opened)
-    figures = write_csv(rows, workspace.path("raw"), n_rows=F.count("*"), last_week=F.max("week"))
-    return reported("ingest", rows, figures | {"n_skipped_files": n_skipped})
+    opened, figures = _open_newest(workspace, landing)
+    rows = sheet_rows(opened, week_formats)
+    figures |= write_csv(rows, workspace.path("raw"), n_rows=F.count("*"), last_week=F.max("week"))
+    return reported("ingest", rows, figures)
+
+
+def quarantine_rows(
+    workspace: Workspace, landing: LandingArea, week_formats: Sequence[str] = WEEK_FORMATS
+) -> Result:
+    """As `ingest_workbooks`, but accounting for every row instead of dropping bad ones silently.
+
+    Sound and recovered rows make the raw table. The others go to the quarantine table with their
+    file, row number and reason, and each file's counts are stored. The result holds all rows that
+    were not sound.
+    """
+    opened, figures = _open_newest(workspace, landing)
+    rows, outcome = judged_rows(opened, week_formats), F.col("outcome")
+    is_usable = outcome.isin("sound", "recovered")
+    write_csv(rows.where(is_usable).select(SHEET_ROW_COLUMNS), workspace.path("raw"))
+    write_parquet(rows.where(~is_usable), workspace.path("quarantine"))
+
+    counts = {
+        "n_sound": F.count_if(outcome == "sound"),
+        "n_recovered": F.count_if(outcome == "recovered"),
+        "n_quarantined": F.count_if(~is_usable),
+    }
+    counted = rows.groupBy("file_name").agg(*(count.alias(name) for name, count in counts.items()))
+    files = file_checks(opened).where(F.col("status") == "ok").select("file_name", "data_rows")
+    per_file = files.join(counted, "file_name", "left").fillna(0)
+    totals = {name: or_zero(F.sum(name)) for name in counts}
+    figures |= write_csv(per_file, workspace.path("row_outcomes"), **totals)
+    return reported("quarantine", rows.where(outcome != "sound"), figures)
 
 
 def ingest_extracts(workspace: Workspace, folder: str, keep: Sequence[str] = ()) -> Result:
@@ -64,10 +101,13 @@ def ingest_extracts(workspace: Workspace, folder: str, keep: Sequence[str] = ())
 
 
 def clean_incidents(workspace: Workspace, raw: DataFrame | None = None) -> Result:
-    """Clean the given raw rows, or else the stored raw table, and store the outcome as CSV."""
+    """Clean the given raw rows, or else the stored raw table, and store the outcome as CSV.
+
+    The result's rows are stored too, in their types, so the next stage parses no text again.
+    """
     if raw is None:
         raw = read_first_available(workspace.spark, workspace.path("raw"), schema=RAW_SCHEMA)
-    clean = cleaning.clean_incidents(raw)
+    clean = materialize(cleaning.clean_incidents(raw))
     return reported("clean", clean, write_csv(clean, workspace.path("clean"), n_rows=F.count("*")))
 
 
@@ -96,9 +136,21 @@ def snapshot_revisions(landing: LandingArea) -> DataFrame:
     return snapshots.revisions(sheet_rows(opened).join(snapshots.newest_pairs(usable), "file_name"))
 
 
+def _open_newest(workspace: Workspace, landing: LandingArea) -> Result:
+    """Each region's newest landed workbook, opened, with the number that had to be skipped."""
+    candidates = snapshots.manifest(snapshots.in_raw_folder(landing.listing()))
+    opened = _open_raw(landing, snapshots.latest_snapshots(candidates))
+    checks = file_checks(opened)
+    n_skipped = _list_skipped(workspace, checks.where(F.col("status") != "ok"))
+    if n_skipped and checks.where(F.col("status") == "ok").isEmpty():
+        raise NotEnoughDataError(f"all {n_skipped} chosen workbooks had to be skipped")
+    return Result(opened, {"n_skipped_files": n_skipped})
+
+
 def _open_raw(landing: LandingArea, named: DataFrame) -> DataFrame:
-    files = landing.fetch(named.withColumn("folder", F.lit(snapshots.RAW_FOLDER)))
-    return materialize(open_workbooks(files))
+    with own_scratch(named.sparkSession) as keep:
+        files = landing.fetch(named.withColumn("folder", F.lit(snapshots.RAW_FOLDER)))
+        return keep(open_workbooks(files))
 
 
 def _list_skipped(workspace: Workspace, skipped: DataFrame) -> int:

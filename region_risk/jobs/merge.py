@@ -9,10 +9,16 @@ from region_risk.errors import MissingInputError
 from region_risk.jobs.signals import SignalStore
 from region_risk.jobs.workspace import Workspace, reported, summarize
 from region_risk.operators import merge
+from region_risk.operators.columns import count_columns
 from region_risk.operators.signal_log import most_repeated_keys, usable_signals
-from region_risk.sources.files import Result, write_parquet
+from region_risk.schemas import PANEL_SCHEMA
+from region_risk.sources.csv_log import read_csv_log, write_csv_log
+from region_risk.sources.files import Figures, Result, read_csv, read_first_available, write_csv
+from region_risk.sources.paths import holds_data
+from region_risk.sources.scratch import releasing_scratch
 
 
+@releasing_scratch
 def merge_signals(
     workspace: Workspace,
     panel: DataFrame | None = None,
@@ -26,9 +32,8 @@ def merge_signals(
     """
     panel = workspace.panel() if panel is None else panel
     usable = usable_signals(_stored_log(workspace) if signals is None else signals)
-    merged, figures = write_parquet(
-        merge.merge_signals(panel, usable, renames), workspace.path("merged"), n_rows=F.count("*")
-    )
+    joined = merge.merge_signals(panel, usable, renames)
+    merged, figures = workspace.store_merged(joined, n_rows=F.count("*"))
     figures |= summarize(
         repeated_signal_keys=most_repeated_keys(usable),
         missing_by_country=merge.missing_by_country(merged),
@@ -38,6 +43,44 @@ def merge_signals(
     return reported("merge", merged, figures)
 
 
+def export_csv_files(
+    workspace: Workspace, panel: DataFrame | None = None, log: DataFrame | None = None
+) -> Figures:
+    """Write the given panel and signal log, or else the stored ones, as CSV for other tools."""
+    panel = workspace.panel() if panel is None else panel
+    log = _stored_log(workspace) if log is None else log
+    keys = [name for name in ("seq", "country", "week", "window_days") if name in log.columns]
+    figures = write_csv(panel, workspace.path("panel_csv"), n_panel_rows=F.count("*"))
+    write_csv_log(log.select(*keys, *count_columns(log)), workspace.path("signal_log_csv"))
+    return figures
+
+
+@releasing_scratch
+def merge_csv_files(
+    workspace: Workspace,
+    panel_path: str | None = None,
+    log_path: str | None = None,
+    renames: DataFrame | None = None,
+) -> Result:
+    """Merge a panel and a signal log that are kept as CSV, and publish the merged table as CSV.
+
+    The paths default to those of `export_csv_files`. A row that stands later in the log is the
+    later correction, and ``signal_position`` numbers the row that supplied the counts. A merged
+    table in Parquet is refreshed too, because readers would prefer it to the new one.
+    """
+    spark, path = workspace.spark, workspace.path("merged_csv")
+    panel_path = panel_path or workspace.path("panel_csv")
+    panel = read_first_available(spark, panel_path, schema=PANEL_SCHEMA)
+    log = read_csv_log(spark, log_path or workspace.path("signal_log_csv"))
+    usable = usable_signals(log.withColumn("signal_position", F.col("seq")), ["signal_position"])
+    joined = merge.merge_signals(panel, usable, renames)
+    figures = write_csv(joined, path, n_rows=F.count("*"), n_matched=F.count("signal_position"))
+    merged = read_csv(spark, path, joined.schema.toDDL())
+    if holds_data(spark, workspace.path("merged")):
+        workspace.store_merged(merged)
+    return reported("merge-csv", merged, figures)
+
+
 def _stored_log(workspace: Workspace) -> DataFrame:
     stored = SignalStore(workspace).log
     if not stored.batches():

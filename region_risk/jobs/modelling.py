@@ -1,11 +1,15 @@
 """Training, evaluating and saving the models, and forecasting with the saved one."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.functions.severity import HIGH
+from region_risk.functions.severity import HIGH, most_probable
+from region_risk.functions.values import looked_up
 from region_risk.jobs.workspace import Workspace, as_records, log, reported, summarize
 from region_risk.models import validation
 from region_risk.models.classifier import Classifier
@@ -15,12 +19,15 @@ from region_risk.operators import features, metrics, splits
 from region_risk.operators.forecasts import to_forecast
 from region_risk.operators.quality import freshness
 from region_risk.operators.ranking import ranking_areas
+from region_risk.operators.weeks import in_newest_week
 from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.session import side_by_side, task_count
 from region_risk.sources.files import Figures, Result, write_csv, write_parquet
-from region_risk.sources.scratch import materialize
+from region_risk.sources.scratch import materialize, own_scratch, releasing_scratch
 
 FLAG_THRESHOLD = 0.5
+# The depths and learning rates among which tuning chooses by default.
+CANDIDATES = ((6, 0.03), (6, 0.1), (3, 0.03), (3, 0.1))
 
 
 def split_examples(merged: DataFrame) -> DataFrame:
@@ -35,9 +42,10 @@ def train_forest(
 ) -> Result:
     """Train the baseline forest on incident history alone, and test it on held-out places."""
     panel = workspace.panel() if panel is None else panel
-    examples = materialize(splits.split_by_position(features.history_examples(panel)))
-    model = fit_forest(splits.training_side(examples), settings=settings)
-    predictions = _predict_holdout(model, examples)
+    with own_scratch(workspace.spark) as keep:
+        examples = splits.split_by_position(features.history_examples(panel))
+        model = fit_forest(splits.training_side(examples), settings=settings)
+        predictions = keep(_predict_holdout(model, examples))
     measures = _band_measures(validation.as_cases(predictions))
     figures = _save_and_summarize(workspace, "forest_model", model, measures)
     bands = predictions.select(*REGION_WEEK, TARGET, "predicted_severity")
@@ -53,55 +61,121 @@ def train_boosted(
 
     Stores the model, its test predictions and its feature importances.
     """
-    examples = split_examples(workspace.merged() if merged is None else merged)
-    model = fit_boosted(splits.training_side(examples), settings=settings)
-    predictions = _predict_holdout(model, examples)
-    write_csv(predictions, workspace.path("test_predictions"))
-    cases = validation.as_cases(predictions)
-    measures = {
-        "test_labels": splits.label_distribution(splits.holdout_side(examples)),
-        **_band_measures(cases),
-        "high_risk_thresholds": metrics.threshold_sweep(cases),
-        "high_risk_ranking": ranking_areas(cases),
-        "top_features": rank_features(workspace, model).where("is_top_10"),
-    }
-    figures = _save_and_summarize(workspace, "boosted_model", model, measures)
+    with own_scratch(workspace.spark) as keep:
+        examples = split_examples(workspace.merged() if merged is None else merged)
+        model = fit_boosted(splits.training_side(examples), settings=settings)
+        predictions = keep(_predict_holdout(model, examples))
+        write_csv(predictions, workspace.path("test_predictions"))
+        cases = validation.as_cases(predictions)
+        measures = {
+            "test_labels": splits.label_distribution(splits.holdout_side(examples)),
+            **_band_measures(cases),
+            "high_risk_thresholds": metrics.threshold_sweep(cases),
+            "high_risk_ranking": ranking_areas(cases),
+            "top_features": rank_features(workspace, model).where("is_top_10"),
+        }
+        figures = _save_and_summarize(workspace, "boosted_model", model, measures)
     return reported("train", predictions, figures)
 
 
+def tune_boosted(
+    workspace: Workspace,
+    merged: DataFrame | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    candidates: Sequence[tuple[int, float]] = CANDIDATES,
+) -> Result:
+    """Choose a depth and a learning rate on validation weeks, then refit and save the winner.
+
+    The validation weeks are the newest fifth of the training weeks. The test weeks are read only
+    after the choice, to report on it. The rows are every candidate's validation predictions.
+    """
+    tried = [replace(settings, max_depth=depth, learning_rate=rate) for depth, rate in candidates]
+    with own_scratch(workspace.spark) as keep:
+        examples = split_examples(workspace.merged() if merged is None else merged)
+        trials = keep(validation.try_candidates(splits.training_side(examples), tried))
+        described = ["candidate", "max_depth", "learning_rate"]
+        scores = materialize(metrics.headline_scores(validation.as_cases(trials), described))
+        write_csv(scores, workspace.path("tuning"))
+        lines = sorted(as_records(scores), key=itemgetter("candidate"))
+        chosen = max(lines, key=itemgetter("mean_f1"))["candidate"]
+
+        model = fit_boosted(splits.training_side(examples), settings=tried[chosen - 1])
+        test = metrics.headline_scores(validation.as_cases(_predict_holdout(model, examples)))
+        figures = _save_and_summarize(workspace, "boosted_model", model, {"test_scores": test})
+    mean_f1 = {line["candidate"]: line["mean_f1"] for line in lines}
+    candidate = F.col("candidate")
+    verdicts = {"mean_f1": looked_up(candidate, mean_f1, 0.0), "is_chosen": candidate == chosen}
+    figures = {"candidates": lines, "chosen": chosen} | figures
+    return reported("tune", trials.withColumns(verdicts), figures)
+
+
 def train_high_risk_flag(
     workspace: Workspace,
     merged: DataFrame | None = None,
     settings: BoostingSettings = BoostingSettings(),
 ) -> Result:
     """Train the two-class early warning. Rare severe weeks weigh as much as all the others."""
-    examples = split_examples(workspace.merged() if merged is None else merged)
-    examples = examples.withColumn("is_high", (F.col(TARGET) == HIGH).cast("int"))
-    model = fit_boosted(
-        splits.training_side(examples),
-        settings=settings,
-        target="is_high",
-        class_names=["other", "high"],
-    )
-    probability = F.col("probabilities")[1]
-    flags = materialize(
-        model.score(splits.holdout_side(examples)).select(
-            *REGION_WEEK,
-            TARGET,
-            F.col("is_high").cast("boolean"),
-            probability.alias("high_risk_probability"),
-            (probability >= FLAG_THRESHOLD).alias("is_flagged"),
+    with own_scratch(workspace.spark) as keep:
+        examples = split_examples(workspace.merged() if merged is None else merged)
+        examples = examples.withColumn("is_high", (F.col(TARGET) == HIGH).cast("int"))
+        model = fit_boosted(
+            splits.training_side(examples),
+            settings=settings,
+            target="is_high",
+            class_names=["other", "high"],
         )
-    )
-    cases = validation.as_cases(flags)
-    measures = {
-        "alerts": metrics.threshold_sweep(cases, thresholds=[FLAG_THRESHOLD]),
-        "high_risk_ranking": ranking_areas(cases),
-    }
-    figures = _save_and_summarize(workspace, "flag_model", model, measures)
+        probability = F.col("probabilities")[1]
+        flags = keep(
+            model.score(splits.holdout_side(examples)).select(
+                *REGION_WEEK,
+                TARGET,
+                F.col("is_high").cast("boolean"),
+                probability.alias("high_risk_probability"),
+                (probability >= FLAG_THRESHOLD).alias("is_flagged"),
+            )
+        )
+        cases = validation.as_cases(flags)
+        measures = {
+            "alerts": metrics.threshold_sweep(cases, thresholds=[FLAG_THRESHOLD]),
+            "high_risk_ranking": ranking_areas(cases),
+        }
+        figures = _save_and_summarize(workspace, "flag_model", model, measures)
     return reported("train-flag", flags.drop(TARGET), figures)
 
 
+@releasing_scratch
+def store_look_back_features(workspace: Workspace, panel: DataFrame, history: DataFrame) -> Result:
+    """Store every panel row with its features over 7, 30 and 90 days of news."""
+    rows, path = features.look_back_features(panel, history), workspace.path("look_back_features")
+    return reported("features", *write_parquet(rows, path, n_rows=F.count("*")))
+
+
+def train_on_look_backs(
+    workspace: Workspace, rows: DataFrame, settings: BoostingSettings = BoostingSettings()
+) -> Result:
+    """Train and save a boosted model on the look-back features, testing it on the newest weeks."""
+    examples = splits.split_by_week(features.labelled(rows))
+    model = fit_boosted(splits.training_side(examples), features.LOOK_BACK_FEATURES, settings)
+    with own_scratch(workspace.spark) as keep:
+        predictions = keep(_predict_holdout(model, examples))
+        cases = validation.as_cases(predictions)
+        measures = {
+            "test_scores": metrics.headline_scores(cases),
+            "high_risk_ranking": ranking_areas(cases),
+        }
+        figures = _save_and_summarize(workspace, "look_back_model", model, measures)
+    return reported("train", predictions, figures)
+
+
+def forecast_from_look_backs(workspace: Workspace, rows: DataFrame) -> Result:
+    """Store the saved look-back model's forecast for the newest week of those features."""
+    model = Classifier.load(workspace.spark, workspace.path("look_back_model"))
+    scored = materialize(model.score(in_newest_week(rows)))
+    path = workspace.path("look_back_forecast")
+    figures = write_csv(to_forecast(scored), path, n_rows=F.count("*"), input_week=F.max("week"))
+    return reported("forecast", validation.as_predictions(scored), figures)
+
+
 def rank_features(workspace: Workspace, model: Classifier) -> DataFrame:
     """Store how often the model splits on each feature."""
     importance = split_counts(workspace.spark, model)
@@ -109,31 +183,61 @@ def rank_features(workspace: Workspace, model: Classifier) -> DataFrame:
     return importance
 
 
-def forecast_next_week(workspace: Workspace) -> Result:
-    """Store the saved model's forecast for the newest week of the stored merged table."""
+def forecast_next_week(workspace: Workspace, as_trained: bool = False) -> Result:
+    """Store the saved model's forecast for the newest week of the stored merged table.
+
+    With ``as_trained``, violence per capita follows the formula that the model has recorded.
+    """
     merged = workspace.merged()
     figures = _check_freshness(workspace.panel_if_any(), merged)
     model = Classifier.load(workspace.spark, workspace.path("boosted_model"))
-    forecast = materialize(to_forecast(model.score(features.scoring_features(merged))))
-    figures |= write_csv(
-        forecast, workspace.path("forecast"), n_rows=F.count("*"), input_week=F.max("week")
+    offset = model.exposure_offset if as_trained else features.SCORING_EXPOSURE_OFFSET
+    forecast = materialize(to_forecast(model.score(features.scoring_features(merged, offset))))
+    return reported("forecast", forecast, figures | _publish_forecast(workspace, forecast))
+
+
+def compare_formulas(workspace: Workspace) -> Result:
+    """Store the forecast as trained, and show where the scoring formula would give another one."""
+    model = Classifier.load(workspace.spark, workspace.path("boosted_model"))
+    rate = "violence_per_capita"
+    as_scored = model.score(features.scoring_features(workspace.merged()), "scoring")
+    rates = {"scoring_per_capita": F.col(rate), rate: features.per_capita(model.exposure_offset)}
+    both = materialize(model.score(as_scored.withColumns(rates), "training"))
+    as_trained = to_forecast(both.withColumnRenamed("training", "probabilities"))
+
+    bands = {side: most_probable(F.col(side)) for side in ("scoring", "training")}
+    compared = both.select(
+        *REGION_WEEK,
+        "scoring_per_capita",
+        F.col(rate).alias("training_per_capita"),
+        bands["scoring"].alias("scoring_band"),
+        F.array_max("scoring").alias("scoring_confidence"),
+        bands["training"].alias("training_band"),
+        F.array_max("training").alias("training_confidence"),
+        (bands["scoring"] != bands["training"]).alias("band_differs"),
     )
-    return reported("forecast", forecast, figures)
+    figures = _publish_forecast(workspace, as_trained)
+    figures["n_changed_bands"] = compared.where("band_differs").count()
+    return reported("formulas", compared, figures)
 
 
 def explain_forecasts(
-    workspace: Workspace, merged: DataFrame | None = None, model: Classifier | None = None
+    workspace: Workspace,
+    merged: DataFrame | None = None,
+    model: Classifier | None = None,
+    max_error: float = 0.0,
 ) -> Result:
     """Store what each feature contributes to each newest forecast, against a typical week.
 
-    The merged table and the model default to the stored ones.
+    The merged table and the model default to the stored ones. Contributions are exact unless a
+    ``max_error`` allows sampling.
     """
     merged = workspace.merged() if merged is None else merged
     model = model or Classifier.load(workspace.spark, workspace.path("boosted_model"))
     typical = typical_values(features.training_examples(merged), model.features)
-    lines = explain(model, features.scoring_features(merged), typical)
-    stored = write_parquet(lines, workspace.path("explanations"), n_rows=F.count("*"))
-    return reported("explain", *stored)
+    lines = explain(model, features.scoring_features(merged), typical, max_error)
+    stored, figures = write_parquet(lines, workspace.path("explanations"), n_rows=F.count("*"))
+    return reported("explain", stored, figures | {"max_error": max_error})
 
 
 def compare_models(
@@ -142,7 +246,8 @@ def compare_models(
     forest: ForestSettings = ForestSettings(),
 ) -> Result:
     """Show, on the same test weeks, what the models and the news features gain over naive rules."""
-    bands = materialize(validation.compare_predictors(split_examples(merged), boosting, forest))
+    with own_scratch(merged.sparkSession) as keep:
+        bands = keep(validation.compare_predictors(split_examples(merged), boosting, forest))
     names = {f"{predictor}_band": predictor for predictor in validation.PREDICTORS}
     cases = (
         validation.as_cases(bands)
@@ -157,8 +262,9 @@ def walk_forward_validation(
     merged: DataFrame, settings: BoostingSettings = BoostingSettings()
 ) -> Result:
     """Replay the weekly retraining of the last weeks, and score each week's predictions."""
-    examples = materialize(features.training_examples(merged))
-    predictions = materialize(validation.walk_forward(examples, settings))
+    with own_scratch(merged.sparkSession) as keep:
+        examples = materialize(features.training_examples(merged))
+        predictions = keep(validation.walk_forward(examples, settings))
     scores = metrics.headline_scores(validation.as_cases(predictions), ["fold"])
     return reported("walk-forward", predictions, summarize(scores=scores))
 
@@ -167,7 +273,12 @@ def _predict_holdout(model: Classifier, examples: DataFrame) -> DataFrame:
     # Held-out rows lie together at the end of the order, so they are shared out before scoring.
     held_out = splits.holdout_side(examples)
     spread = held_out.repartition(task_count(examples.sparkSession), *REGION_WEEK)
-    return materialize(validation.holdout_predictions(model, spread))
+    return validation.holdout_predictions(model, spread)
+
+
+def _publish_forecast(workspace: Workspace, forecast: DataFrame) -> Figures:
+    path = workspace.path("forecast")
+    return write_csv(forecast, path, n_rows=F.count("*"), input_week=F.max("week"))
 
 
 def _band_measures(cases: DataFrame) -> dict[str, DataFrame]:

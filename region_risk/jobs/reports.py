@@ -15,9 +15,10 @@ from region_risk.sources import files
 from region_risk.sources.files import Result
 
 
-def build_reports(workspace: Workspace) -> Result:
-    """Publish the merged table as the map-ready series, with snapshots of its newest week."""
-    series = reports.report_series(workspace.merged(), workspace.panel_if_any())
+def build_reports(workspace: Workspace, merged: DataFrame | None = None) -> Result:
+    """Publish the given or stored merged table as the map-ready series, and its newest week."""
+    merged = workspace.merged() if merged is None else merged
+    series = reports.report_series(merged, workspace.panel_if_any())
     stored = files.write_parquet(series.orderBy(*REGION_WEEK), workspace.path("series")).rows
     (figures,), _ = side_by_side(
         workspace.spark,

@@ -1,76 +1,101 @@
 """Keeping the news signals: the log, the done flags and the per-topic cache."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.errors import NotEnoughDataError
-from region_risk.functions.values import or_zero
 from region_risk.jobs.workspace import Workspace, reported
 from region_risk.operators import articles as corpus
 from region_risk.operators import units
-from region_risk.operators.columns import cast_to, require_columns
+from region_risk.operators.columns import coerced, column_types, require_columns
 from region_risk.operators.ordering import number_rows
 from region_risk.operators.responses import replies_about, resolve_topic_counts
-from region_risk.operators.signal_log import keep_last, usable_signals, with_any_zero, zero_repairs
+from region_risk.operators.signal_log import (
+    keep_last,
+    usable_signals,
+    with_any_zero,
+    with_topic_count,
+    zero_repairs,
+)
 from region_risk.schemas import (
     COUNTRY_WEEK,
+    HISTORY_WINDOWS,
     INPUT_SCHEMAS,
-    SIGNAL_SCHEMA,
+    SIGNAL_PREFIX,
     SIGNAL_WEEKS,
     TOPICS,
     WINDOW_DAYS,
     signal_column,
+    typed,
 )
 from region_risk.session import side_by_side
 from region_risk.sources.batches import BatchTable
 from region_risk.sources.files import Result, write_parquet
-from region_risk.sources.scratch import materialize, materialize_with_figures
+from region_risk.sources.scratch import (
+    materialize,
+    materialize_with_figures,
+    own_scratch,
+    releasing_scratch,
+)
 
 # A chunk is the work that a stop can lose. It is processed in parallel, so it can be large.
 CHUNK_SIZE = 1_000_000
-HISTORY_WINDOWS = (7, 30, 90)
+
+# The columns of the log besides its counts.
+_LOG_SCHEMA = (
+    "seq bigint, country string, week string, window_days int, "
+    "completes_unit boolean, adopted_seq bigint"
+)
 
 
 class SignalStore:
     """The three append-only tables that signal runs keep in a workspace.
 
-    Batch 0 of the log and of the flags is reserved for what is adopted from elsewhere.
+    The log widens when rows bring a new count column. Every batch has all columns known by then,
+    and older rows read as null in the new one.
     """
 
     def __init__(self, workspace: Workspace):
         spark, path = workspace.spark, workspace.path
-        log_schema = f"{INPUT_SCHEMAS['signals']}, completes_unit boolean"
-        self.log = BatchTable(spark, path("signal_log"), log_schema)
+        self.spark = spark
+        self.log = BatchTable(spark, path("signal_log"), _LOG_SCHEMA).with_stored_schema()
         self.done = BatchTable(spark, path("done_units"), INPUT_SCHEMAS["done_units"])
         self.cache = BatchTable(spark, path("topic_cache"), INPUT_SCHEMAS["topic_cache"])
 
+    def topics(self) -> list[str]:
+        """The usual topics, and all that have been added to the log."""
+        return list(dict.fromkeys([*TOPICS, *units.logged_topics(column_types(self.log.schema))]))
+
     def adopt(
         self,
         log: DataFrame | None = None,
         done: DataFrame | None = None,
         cache: DataFrame | None = None,
     ) -> "SignalStore":
-        """Begin with what earlier runs left elsewhere. A table that has begun stays as it is."""
-        if log is not None:
-            log = log.withColumn("completes_unit", F.lit(False))
-        given = [(self.log, log), (self.done, done), (self.cache, cache)]
-        copies = [
-            partial(table.append, rows)
-            for table, rows in given
-            if rows is not None and not table.batches()
-        ]
-        side_by_side(self.log.spark, *copies)
+        """Take in what runs elsewhere have left, as far as the store does not hold it already.
+
+        New log rows are known by their ``seq``, and count as later than all rows of the store.
+        A cached count is never replaced.
+        """
+        given = [(self._adopt_log, log), (self._adopt_counts, cache)]
+        if not self.done.batches():
+            given, done = [*given, (self.done.append, done)], None
+        side_by_side(self.spark, *(partial(take, rows) for take, rows in given if rows is not None))
+        if done is not None:
+            self._adopt_later_flags(done)
         return self
 
     def append_signals(self, rows: DataFrame, completes_unit: bool = False) -> None:
         """Add rows to the log, each with a ``seq`` of its own above all that are there."""
-        last_seq = or_zero(self.log.history().agg(F.max("seq")).scalar())
-        seq = last_seq + 1 + F.monotonically_increasing_id()
+        seq = self._last_seq() + 1 + F.monotonically_increasing_id()
         stamped = rows.withColumns({"seq": seq, "completes_unit": F.lit(completes_unit)})
-        self.log.write(stamped, max(self.log.next_batch(), 1))
+        # Batch 0 of the log and of the flags is reserved for what is adopted first.
+        self._write_log(stamped, max(self.log.next_batch(), 1))
 
     def flag_logged_units(self) -> None:
         """Mark as done the units that the log has completed since flags were last written.
@@ -83,7 +108,47 @@ class SignalStore:
             completed = self.log.history(since=first).where("completes_unit")
             self.done.write(completed.select(units.own_unit_key(), F.lit(True).alias("done")), last)
 
+    def _write_log(self, rows: DataFrame, batch: int) -> None:
+        known = column_types(self.log.schema)
+        if new := [n for n in rows.columns if n.startswith(SIGNAL_PREFIX) and n not in known]:
+            self.log = replace(self.log, schema=f"{self.log.schema}, {typed(new, 'string')}")
+        lacking = {name: F.lit(None) for name in known if name not in rows.columns}
+        self.log.write(rows.withColumns(lacking), batch)
+
+    def _last_seq(self) -> int:
+        """The highest ``seq``, for which only the newest batch with any rows is read."""
+        for batch in reversed(self.log.batches()):
+            if (last := self.log.rows_of([batch]).agg(F.max("seq")).first()[0]) is not None:
+                return last
+        return 0
+
+    def _adopt_log(self, log: DataFrame) -> None:
+        require_columns(log, ["seq"], "the signals")
+        rows = log.withColumns({"adopted_seq": F.col("seq"), "completes_unit": F.lit(False)})
+        if not self.log.batches():
+            return self._write_log(rows, 0)
+        unknown = rows.join(self.log.history(), "adopted_seq", "left_anti")
+        with own_scratch(self.spark):
+            new, figures = materialize_with_figures(unknown, first=F.min("seq"))
+            if figures["first"] is not None:
+                seq = F.col("seq") - figures["first"] + self._last_seq() + 1
+                self._write_log(new.withColumn("seq", seq), self.log.next_batch())
 
+    def _adopt_counts(self, cache: DataFrame) -> None:
+        new = cache.join(self.cache.history(), units.CACHE_KEY, "left_anti")
+        if not self.cache.batches() or not new.isEmpty():
+            self.cache.append(new)
+
+    def _adopt_later_flags(self, done: DataFrame) -> None:
+        self.flag_logged_units()
+        new = done.where("done").join(self.done.history().where("done"), "unit_key", "left_anti")
+        if not new.isEmpty():
+            # Flags are numbered in step with the log, so these get an empty batch there.
+            self.append_signals(self.log.rows_of([]))
+            self.done.write(new, self.log.next_batch() - 1)
+
+
+@releasing_scratch
 def ingest_signals(
     store: SignalStore,
     panel: DataFrame,
@@ -107,21 +172,24 @@ def ingest_signals(
     n_pending = figures["n_pending"]
     n_appended = n_pending if max_chunks is None else min(n_pending, max_chunks * chunk_size)
     resolved = resolve_topic_counts(replies_about(responses, pending, n_pending))
+    cached = store.cache.history().join(pending, units.UNIT, "left_semi")
     if n_pending > chunk_size:
         pending = materialize(number_rows(pending, ["week", "country"], "position"))
-        resolved = materialize(resolved)
+        resolved, cached = materialize(resolved), materialize(cached)
     else:
         pending = pending.withColumn("position", F.lit(1))
 
-    first_batch = store.log.next_batch()
+    first_batch, topics = store.log.next_batch(), store.topics()
     for start in range(0, n_appended, chunk_size):
         chunk = pending.where(F.col("position").between(start + 1, start + chunk_size))
-        store.cache.append(units.uncached_counts(chunk, store.cache.history(), resolved))
-        counts = store.cache.history().join(chunk, units.UNIT, "left_semi")
-        store.append_signals(units.pivot_topics(counts), completes_unit=True)
+        added = store.cache.append(units.uncached_counts(chunk, cached, resolved, topics)).rows
+        counts = cached.join(chunk, units.UNIT, "left_semi").unionByName(added)
+        store.append_signals(units.pivot_topics(counts, topics=topics), completes_unit=True)
         store.flag_logged_units()
 
-    appended = cast_to(store.log.history(since=first_batch), SIGNAL_SCHEMA)
+    logged = store.log.history(since=first_batch)
+    counts = [coerced(logged, name, "bigint").alias(name) for name in map(signal_column, topics)]
+    appended = logged.select("country", F.col("week").cast("date"), "window_days", *counts)
     figures = {"n_appended": n_appended, "n_left": n_pending - n_appended}
     return reported("signals", appended, figures)
 
@@ -142,6 +210,32 @@ def update_topic_cache(store: SignalStore, panel: DataFrame, responses: DataFram
     return reported("cache", cache, figures)
 
 
+def add_topic(store: SignalStore, responses: DataFrame, topic: str) -> Result:
+    """Widen the log by a topic, with the counts that the cache and the replies already have.
+
+    Each current signal row that finds a count is appended with it, unless it has it already, so a
+    rerun appends nothing. Later signal runs fill the topic like any other. The result says for each
+    country and week where its count has its ``origin``.
+    """
+    if not re.fullmatch(r"\w+", topic):
+        raise ValueError(f"a topic's name must be a single word: {topic!r}")
+    column, history = signal_column(topic), store.log.history()
+    marked = history.withColumn("logged", coerced(history, column, "bigint"))
+    current = keep_last(usable_signals(marked, keep=["logged"]))
+    resolved = resolve_topic_counts(responses.where(F.col("topic") == topic))
+    is_news = F.col(column).isNotNull() & ~F.col(column).eqNullSafe(F.col("logged"))
+    found, figures = materialize_with_figures(
+        with_topic_count(current, topic, store.cache.history(), resolved),
+        n_stored=F.count_if(F.col("origin") == "stored"),
+        n_added=F.count_if(F.col("origin") == "added"),
+        n_missing=F.count_if(F.col("origin") == "missing"),
+        n_appended=F.count_if(is_news),
+    )
+    if figures["n_appended"] or column not in history.columns:
+        store.append_signals(found.where(is_news).withColumn("window_days", F.lit(WINDOW_DAYS)))
+    return reported("add-topic", found.select(*COUNTRY_WEEK, "origin"), figures)
+
+
 def repair_zero_signals(store: SignalStore, responses: DataFrame) -> Result:
     """Append a correction for each signal row whose zero the replies have since disproved."""
     current = keep_last(usable_signals(store.log.history()))
@@ -155,6 +249,7 @@ def repair_zero_signals(store: SignalStore, responses: DataFrame) -> Result:
     return reported("repair", repairs, figures)
 
 
+@releasing_scratch
 def signals_from_articles(
     workspace: Workspace, panel: DataFrame, articles: DataFrame, aliases: DataFrame
 ) -> Result:
@@ -170,6 +265,7 @@ def signals_from_articles(
     return reported("article-signals", *stored)
 
 
+@releasing_scratch
 def backfill_signal_history(
     workspace: Workspace,
     panel: DataFrame,

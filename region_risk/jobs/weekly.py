@@ -1,14 +1,13 @@
-"""The weekly cycle, from delivered workbooks to a forecast and published reports."""
+"""Runs of many stages, from delivered data to a forecast."""
 
-import time
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from region_risk.errors import StageError
 from region_risk.jobs import incidents, merge, modelling, reports, signals
-from region_risk.jobs.workspace import Workspace, log
+from region_risk.jobs.workspace import Stages, Workspace
 from region_risk.models.training import BoostingSettings
+from region_risk.operators.cleaning import clean_incidents
 from region_risk.sources.files import Result
 from region_risk.sources.landing import LandingArea
 
@@ -20,6 +19,8 @@ def weekly_cycle(
     boosting: BoostingSettings = BoostingSettings(),
     retrain: bool = True,
     renames: DataFrame | None = None,
+    week_formats: Sequence[str] = (),
+    as_trained: bool = False,
 ) -> dict[str, Result]:
     """Run the stages in order and return their results by name.
 
@@ -27,25 +28,38 @@ def weekly_cycle(
     fails ends the run with a `StageError` that names it. Every stage either replaces its output or
     skips what it has done before, so the cure is simply to run the cycle again.
     """
-    results: dict[str, Result] = {}
-
-    def run(stage: str, job: Callable[[], Result]) -> DataFrame:
-        started = time.monotonic()
-        try:
-            results[stage] = job()
-        except Exception as error:
-            raise StageError(stage, error) from error
-        log.info("%s: finished in %.1f s", stage, time.monotonic() - started)
-        return results[stage].rows
-
+    results = Stages()
+    run = results.run
     run("sync", lambda: incidents.sync_workbooks(landing))
-    raw = run("ingest", lambda: incidents.ingest_workbooks(workspace, landing))
+    raw = run("ingest", lambda: incidents.ingest_workbooks(workspace, landing, week_formats))
     clean = run("clean", lambda: incidents.clean_incidents(workspace, raw))
     panel = run("panel", lambda: incidents.build_panel(workspace, clean))
     run("signals", lambda: signals.ingest_signals(signals.SignalStore(workspace), panel, responses))
     run("merge", lambda: merge.merge_signals(workspace, panel, renames=renames))
     if retrain:
         run("train", lambda: modelling.train_boosted(workspace, settings=boosting))
-        run("forecast", lambda: modelling.forecast_next_week(workspace))
+        run("forecast", lambda: modelling.forecast_next_week(workspace, as_trained))
     run("reports", lambda: reports.build_reports(workspace))
     return results
+
+
+def corpus_cycle(
+    workspace: Workspace,
+    raw: DataFrame,
+    articles: DataFrame,
+    aliases: DataFrame,
+    boosting: BoostingSettings = BoostingSettings(),
+) -> dict[str, Result]:
+    """From raw incidents and a news corpus to a forecast, by a model of the whole history.
+
+    Counting articles needs no news service, so every week has counts, over three look-backs. The
+    first stage that fails ends the run with a `StageError` that names it.
+    """
+    results = Stages()
+    run = results.run
+    panel = run("panel", lambda: incidents.build_panel(workspace, clean_incidents(raw)))
+    news = run("news", lambda: signals.backfill_signal_history(workspace, panel, articles, aliases))
+    rows = run("features", lambda: modelling.store_look_back_features(workspace, panel, news))
+    run("train", lambda: modelling.train_on_look_backs(workspace, rows, boosting))
+    run("forecast", lambda: modelling.forecast_from_look_backs(workspace, rows))
+    return results

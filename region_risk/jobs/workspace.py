@@ -1,14 +1,23 @@
 """The folder in which the jobs keep their tables, models and reports."""
 
 import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from region_risk.schemas import MERGED_SCHEMA, PANEL_SCHEMA
+from region_risk.errors import StageError
+from region_risk.schemas import MERGED_SCHEMA, PANEL_SCHEMA, REGION_WEEK
 from region_risk.session import side_by_side
-from region_risk.sources.files import Figures, Result, read_first_available, read_if_available
+from region_risk.sources.files import (
+    Figures,
+    Result,
+    read_first_available,
+    read_if_available,
+    write_parquet,
+)
 from region_risk.sources.scratch import scratch_path
 
 log = logging.getLogger("region_risk")
@@ -17,10 +26,14 @@ LAYOUT = {
     "landed": "incidents/landed_workbooks",
     "skipped": "incidents/skipped_files.csv",
     "raw": "incidents/raw.csv",
+    "quarantine": "incidents/quarantine.parquet",
+    "row_outcomes": "incidents/row_outcomes.csv",
     "clean": "incidents/clean.csv",
     "panel": "incidents/panel.parquet",
+    "panel_csv": "incidents/panel.csv",
     "incremental_panel": "incidents/incremental_panel",
     "signal_log": "signals/log",
+    "signal_log_csv": "signals/log.csv",
     "done_units": "signals/done_units",
     "topic_cache": "signals/topic_cache",
     "article_signals": "signals/from_articles.parquet",
@@ -30,9 +43,13 @@ LAYOUT = {
     "forest_model": "models/forest",
     "boosted_model": "models/boosted",
     "flag_model": "models/high_risk_flag",
+    "tuning": "models/tuning.csv",
+    "look_back_features": "models/look_back_features.parquet",
+    "look_back_model": "models/look_back",
     "test_predictions": "models/test_predictions.csv",
     "feature_importance": "models/feature_importance.csv",
     "forecast": "reports/forecast.csv",
+    "look_back_forecast": "reports/look_back_forecast.csv",
     "explanations": "reports/explanations.parquet",
     "map_layers": "reports/map_layers.parquet",
     "series": "reports/series.parquet",
@@ -70,7 +87,27 @@ class Workspace:
     def merged(self) -> DataFrame:
         """The merged table, from Parquet or else from CSV; one of the two must exist."""
         paths = self.path("merged"), self.path("merged_csv")
-        return read_first_available(self.spark, *paths, schema=MERGED_SCHEMA)
+        stored = read_first_available(self.spark, *paths, schema=MERGED_SCHEMA)
+        keys = [name for name in REGION_WEEK if name in stored.columns]
+        return stored.select(*keys, *stored.drop(*keys).columns)
+
+    def store_merged(self, merged: DataFrame, **figures: Column) -> Result:
+        """Replace the merged table. It has a folder per week, so a forecast reads only one."""
+        return write_parquet(merged, self.path("merged"), partition_by=["week"], **figures)
+
+
+class Stages(dict[str, Result]):
+    """The results of a run's stages so far, by name."""
+
+    def run(self, stage: str, job: Callable[[], Result]) -> DataFrame:
+        """Run the next stage and return its rows, or raise a `StageError` that names it."""
+        started = time.monotonic()
+        try:
+            self[stage] = job()
+        except Exception as error:
+            raise StageError(stage, error) from error
+        log.info("%s: finished in %.1f s", stage, time.monotonic() - started)
+        return self[stage].rows
 
 
 def reported(job: str, rows: DataFrame, figures: Figures) -> Result:

@@ -2,7 +2,7 @@
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from region_risk.errors import InvalidModelError
 from region_risk.operators.columns import with_computed_once
-from region_risk.operators.features import feature_value
+from region_risk.operators.features import TRAINING_EXPOSURE_OFFSET, feature_value
 from region_risk.session import side_by_side
-from region_risk.sources.paths import escape_glob, holds_data
+from region_risk.sources.paths import escape_glob, holds_data, replacing
 
 Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 BOOSTED, FOREST = "boosted", "forest"
 _ENSEMBLE_TYPES = {BOOSTED: GBTClassificationModel, FOREST: RandomForestClassificationModel}
 _DESCRIPTION = ["kind", "features", "target", "class_names", "seen_classes"]
+_PROVENANCE = ["settings", "exposure_offset"]
 
 
 def feature_vector(rows: DataFrame, features: list[str]) -> Column:
@@ -43,9 +44,12 @@ def halvings(classes: list[int]) -> list[tuple[list[int], list[int]]]:
 class Classifier:
     """Tree ensembles with their feature order and classes. A class's id is its position.
 
-    In a forest all trees of all ensembles vote alike. A boosted model has an ensemble for each of
-    the `halvings` of its classes, and multiplies the probabilities on the way to a class (Frank
-    and Kramer, 2004). A model that saw only one class needs no ensemble.
+    A forest is one ensemble. A boosted model has one for each of the `halvings` of its classes, and
+    multiplies the probabilities on the way to a class (Frank and Kramer, 2004). A model that saw
+    only one class needs no ensemble.
+
+    ``settings`` are those of the fit. ``exposure_offset`` records the formula that the model
+    learned for violence per capita: fatalities / (exposed population + offset).
     """
 
     kind: str
@@ -54,6 +58,8 @@ class Classifier:
     class_names: list[str]
     seen_classes: list[int]
     ensembles: list[Ensemble]
+    settings: dict[str, float] = field(default_factory=dict)
+    exposure_offset: int = TRAINING_EXPOSURE_OFFSET
 
     @property
     def class_ids(self) -> list[int]:
@@ -72,20 +78,17 @@ class Classifier:
         return with_computed_once(scored, {output: probabilities}).drop("_features", *votes)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one.
+        """Write the model to a folder. An earlier one stays until the new one is complete.
 
-        The description is emptied first and written last, so a save that stops halfway leaves a
-        model that `load` rejects, not a mixture of two.
+        The description is written last, so `load` rejects a first save that stopped halfway.
         """
-        description = {name: getattr(self, name) for name in _DESCRIPTION}
+        description = {name: getattr(self, name) for name in _DESCRIPTION + _PROVENANCE}
         description |= {"class_ids": self.class_ids, "n_ensembles": len(self.ensembles)}
-        if holds_data(spark, f"{path}/description"):
-            _write_description(spark, path, {})
-        writers = (ensemble.write().overwrite() for ensemble in self.ensembles)
-        side_by_side(
-            spark, *(partial(each.save, f"{path}/ensemble-{n}") for n, each in enumerate(writers))
-        )
-        _write_description(spark, path, description)
+        line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
+        with replacing(spark, path) as folder:
+            numbered = enumerate(self.ensembles)
+            side_by_side(spark, *(partial(e.save, f"{folder}/ensemble-{n}") for n, e in numbered))
+            line.write.text(f"{folder}/description")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
@@ -100,23 +103,18 @@ class Classifier:
             raise InvalidModelError(f"the model at {path} lacks: {', '.join(lacking)}")
         load_ensemble = _ENSEMBLE_TYPES[description["kind"]].load
         ensembles = side_by_side(spark, *(partial(load_ensemble, folder) for folder in folders))
-        return cls(*(description[name] for name in _DESCRIPTION), ensembles)
+        provenance = {name: description[name] for name in _PROVENANCE if name in description}
+        return cls(*(description[name] for name in _DESCRIPTION), ensembles, **provenance)
 
     def _probability(self, class_id: int, votes: list[Column]) -> Column:
         """A class's probability, from the arrays of probabilities that the ensembles give."""
         if class_id not in self.seen_classes:
             return F.lit(0.0)
         if self.kind == FOREST and votes:
-            n_trees = [ensemble.getNumTrees for ensemble in self.ensembles]
-            return sum(vote[class_id] * n for vote, n in zip(votes, n_trees)) / sum(n_trees)
+            return votes[0][class_id]
         choices = (
             vote[int(class_id in upper)]
             for vote, (lower, upper) in zip(votes, halvings(self.seen_classes))
             if class_id in lower + upper
         )
         return math.prod(choices, start=F.lit(1.0))
-
-
-def _write_description(spark: SparkSession, path: str, description: dict) -> None:
-    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
-    line.write.mode("overwrite").text(f"{path}/description")

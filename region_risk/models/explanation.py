@@ -1,6 +1,6 @@
 """What a model relies on: over all, and for each single forecast."""
 
-import random
+import math
 import re
 from collections import Counter
 
@@ -14,6 +14,11 @@ from region_risk.operators.columns import as_rows
 from region_risk.operators.features import with_numeric
 from region_risk.operators.forecasts import BAND, CONFIDENCE, LABEL, to_forecast
 from region_risk.schemas import REGION_WEEK
+from region_risk.session import task_count
+
+_MAX_BLENDS = 2**17
+_ERROR_RISK = 0.01
+_SEED = 42
 
 
 def split_counts(spark: SparkSession, model: Classifier) -> DataFrame:
@@ -43,65 +48,87 @@ def typical_values(rows: DataFrame, features: list[str]) -> dict[str, float]:
 
 
 def explain(
-    model: Classifier, rows: DataFrame, typical: dict[str, float], n_orders: int = 4, seed: int = 42
+    model: Classifier, rows: DataFrame, typical: dict[str, float], max_error: float = 0.0
 ) -> DataFrame:
     """For each row and feature, the feature's ``contribution`` to the forecast's confidence.
 
     The model gives the forecast band its ``typical_probability`` when every feature has its
     typical value. The row's own values are then put in one by one, and each is credited with the
-    change that it causes. The mean over several orders, each also reversed, estimates the Shapley
-    value (Štrumbelj and Kononenko, 2014). A row's contributions always add up to its confidence
-    less the typical probability. ``list_rank`` is 1 for the feature that mattered most. No two
-    rows may share a province and week.
+    change that it causes. The mean over all orders is the feature's Shapley value.
+
+    By default it is exact, for which every blend of own and typical values is scored. With many
+    features a ``max_error`` is cheaper: enough orders are then sampled for each value to be that
+    close with a probability of 99% (Štrumbelj and Kononenko, 2014). Either way a row's
+    contributions add up to its confidence less the typical probability. ``list_rank`` is 1 for the
+    feature that mattered most. No two rows may share a province and week.
     """
-    features = model.features
-    credits = _credits(len(features), n_orders, seed)
-    forecasts = to_forecast(model.score(with_numeric(rows, features)), *features)
-    blends = forecasts.withColumns(
-        {"values": F.array(*features), "blend": F.explode(F.lit(np.unique(credits["blend"])))}
-    ).withColumns(
-        {
-            name: F.when(F.getbit("blend", F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
-            for bit, name in enumerate(features)
-        }
+    spark, features = rows.sparkSession, model.features
+    shares = _blend_shares(len(features), max_error)
+    spread = with_numeric(rows, features).repartition(task_count(spark), *REGION_WEEK)
+    blends = (
+        to_forecast(model.score(spread), *features)
+        .withColumn("values", F.array(*features))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(len(shares) - 1))))
+        .join(F.broadcast(spark.createDataFrame(shares)), "number")
     )
-    position, probability = F.col("position"), F.col("probabilities")[F.col(BAND)]
+    own_or_typical = {
+        name: F.when(F.getbit("blend", F.lit(bit)) == 1, F.col(name)).otherwise(typical[name])
+        for bit, name in enumerate(features)
+    }
+    probability = F.col("probabilities")[F.col(BAND)]
     forecast = [*REGION_WEEK, BAND, LABEL, CONFIDENCE]
     effects = (
-        model.score(blends)
-        .join(F.broadcast(rows.sparkSession.createDataFrame(credits)), "blend")
-        .groupBy(*forecast, position, F.col("values")[position].alias("feature_value"))
+        model.score(blends.withColumns(own_or_typical))
+        .groupBy(*forecast, "values")
         .agg(
-            F.sum(probability * F.col("share")).alias("contribution"),
             F.max(F.when(F.col("blend") == 0, probability)).alias("typical_probability"),
+            *(F.sum(probability * F.col("shares")[n]).alias(f) for n, f in enumerate(features)),
         )
     )
-    same_forecast = Window.partitionBy(*REGION_WEEK)
-    by_weight = same_forecast.orderBy(F.abs("contribution").desc(), position)
-    return effects.select(
-        *forecast,
-        F.max("typical_probability").over(same_forecast).alias("typical_probability"),
-        F.lit(features)[position].alias("feature"),
-        "feature_value",
-        F.lit([float(typical[name]) for name in features])[position].alias("typical_value"),
-        "contribution",
-        F.row_number().over(by_weight).alias("list_rank"),
+    per_feature = as_rows(
+        {
+            "feature": name,
+            "feature_value": F.col("values")[position],
+            "typical_value": float(typical[name]),
+            "contribution": F.col(name),
+        }
+        for position, name in enumerate(features)
     )
+    weight = F.round(F.abs("contribution"), 12)
+    by_weight = Window.partitionBy(*REGION_WEEK).orderBy(weight.desc(), "feature")
+    lines = effects.select(*forecast, "typical_probability", per_feature)
+    return lines.withColumn("list_rank", F.row_number().over(by_weight))
 
 
-def _credits(n_features: int, n_orders: int, seed: int) -> pa.Table:
-    """The ``share`` of each blend's probability that goes to the feature at each ``position``.
+def _blend_shares(n_features: int, max_error: float) -> pa.Table:
+    """The numbered blends to score, with the ``shares`` of their probability that features get.
 
     A ``blend`` is the bit mask of the features that have the row's own value.
     """
-    shuffler = random.Random(seed)
-    orders = [shuffler.sample(range(n_features), n_features) for _ in range(n_orders)]
-    orders += [order[::-1] for order in orders]
-    credits = []
-    for order in orders:
-        blend = 0
-        for position in order:
-            credits.append({"blend": blend, "position": position, "share": -1 / len(orders)})
-            blend |= 1 << position
-            credits.append({"blend": blend, "position": position, "share": 1 / len(orders)})
-    return pa.Table.from_pylist(credits)
+    # By Hoeffding's inequality, for the mean of changes that lie between -1 and 1.
+    n_orders = 2 * math.log(2 / _ERROR_RISK) / max_error**2 if max_error else math.inf
+    if min(2**n_features, n_orders * n_features) > _MAX_BLENDS:
+        raise ValueError(f"explaining {n_features} features needs a larger max_error")
+    if 2**n_features <= n_orders * n_features:
+        blends, shares = _exact_shares(n_features)
+    else:
+        blends, shares = _sampled_shares(n_features, math.ceil(n_orders))
+    return pa.table({"number": range(len(blends)), "blend": blends, "shares": shares.tolist()})
+
+
+def _exact_shares(n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    blends = np.arange(2**n_features)
+    is_own = blends[:, None] >> np.arange(n_features) & 1
+    n_others = is_own.sum(axis=1, keepdims=True) - is_own
+    weights = np.array([1 / n_features / math.comb(n_features - 1, k) for k in range(n_features)])
+    return blends, (2 * is_own - 1) * weights[n_others]
+
+
+def _sampled_shares(n_features: int, n_orders: int) -> tuple[np.ndarray, np.ndarray]:
+    orders = np.random.default_rng(_SEED).random((n_orders, n_features)).argsort(axis=1)
+    after = (1 << orders).cumsum(axis=1)
+    blends, (with_it, without_it) = np.unique([after, after - (1 << orders)], return_inverse=True)
+    shares = np.zeros((len(blends), n_features))
+    np.add.at(shares, (with_it, orders), 1 / n_orders)
+    np.add.at(shares, (without_it, orders), -1 / n_orders)
+    return blends, shares

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -25,8 +25,9 @@ from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.session import side_by_side
 from region_risk.sources.scratch import checkpointed
 
-# A fit makes hundreds of passes, so a task should have enough rows to be worth scheduling.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
+# A fit makes thousands of passes, so a task should have enough rows to be worth scheduling.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 1_000_000
+_MOST_SMALL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -43,26 +44,18 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest.
+    """A random forest, every tree of which draws from all training rows.
 
-    Its cost is rows times trees, yet a shallow tree gains little from more than some thousands
-    of rows. So the rows are dealt into up to ``max_shards`` random shards, each of which grows its
-    share of the trees (Basilico et al., 2011). Every row is used. One shard gives a classic forest.
+    MLlib allows a depth of 30, but holds all nodes of all trees in the application's main process,
+    and each level can double them.
     """
 
     trees: int = 300
-    max_depth: int = 6
+    max_depth: int = 10
     max_bins: int = 32
-    max_shards: int = 8
-    min_rows_per_shard: int = 4000
     seed: int = 42
 
 
-# Few, large steps. Each iteration is several passes over the data, so this takes a hundredth of
-# the time of the defaults.
-QUICK_BOOSTING = BoostingSettings(iterations=10, learning_rate=0.2)
-
-
 def fit_boosted(
     rows: DataFrame,
     features: Sequence[str] = ALL_FEATURES,
@@ -72,7 +65,7 @@ def fit_boosted(
 ) -> Classifier:
     """Fit boosted trees. MLlib boosts only two classes, so more are told apart by halving."""
     sizes = _class_sizes(rows, target, class_names)
-    examples = _weighted_examples(rows, features, target, sizes, sum(sizes.values()))
+    examples = _weighted_examples(rows, features, target, sizes)
 
     def fit_choice(lower: list[int], upper: list[int]) -> Ensemble:
         learner = GBTClassifier(
@@ -90,7 +83,8 @@ def fit_boosted(
 
     fits = (partial(fit_choice, *choice) for choice in halvings(sorted(sizes)))
     ensembles = side_by_side(rows.sparkSession, *fits)
-    return Classifier(BOOSTED, list(features), target, list(class_names), sorted(sizes), ensembles)
+    classes = target, list(class_names), sorted(sizes)
+    return Classifier(BOOSTED, list(features), *classes, ensembles, asdict(settings))
 
 
 def fit_forest(
@@ -100,27 +94,18 @@ def fit_forest(
 ) -> Classifier:
     """Fit a random forest that predicts next week's band."""
     sizes = _class_sizes(rows, TARGET, LABELS)
-    n_rows = sum(sizes.values())
-    n_shards = min(settings.max_shards, settings.trees, n_rows // settings.min_rows_per_shard or 1)
-    shard_of_row = F.pmod(F.xxhash64(*REGION_WEEK, F.lit(settings.seed)), n_shards)
-
-    def fit_shard(shard: int) -> Ensemble:
-        learner = RandomForestClassifier(
-            numTrees=len(range(shard, settings.trees, n_shards)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed + shard,
-            weightCol="weight",
-        )
-        dealt = rows.where(shard_of_row == shard)
-        examples = _weighted_examples(dealt, features, TARGET, sizes, n_rows // n_shards)
-        # Declared, because a shard may lack a rare band and would then count fewer classes.
-        all_bands = {"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}
-        return learner.fit(examples.withMetadata("label", all_bands))
-
-    shards = range(n_shards) if len(sizes) > 1 else []
-    ensembles = side_by_side(rows.sparkSession, *(partial(fit_shard, shard) for shard in shards))
-    return Classifier(FOREST, list(features), TARGET, LABELS, sorted(sizes), ensembles)
+    learner = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        weightCol="weight",
+    )
+    forests = []
+    if len(sizes) > 1:
+        forests.append(learner.fit(_weighted_examples(rows, features, TARGET, sizes)))
+    classes = TARGET, LABELS, sorted(sizes)
+    return Classifier(FOREST, list(features), *classes, forests, asdict(settings))
 
 
 def _class_sizes(rows: DataFrame, target: str, class_names: Sequence[str]) -> dict[int, int]:
@@ -131,16 +116,16 @@ def _class_sizes(rows: DataFrame, target: str, class_names: Sequence[str]) -> di
 
 
 def _weighted_examples(
-    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[int, int], n_rows: int
+    rows: DataFrame, features: Sequence[str], target: str, sizes: dict[int, int]
 ) -> DataFrame:
     """The rows as MLlib takes them, checkpointed so that a lost executor costs only a reread.
 
-    Their partitioning and order depend on nothing but the rows and the number of cores, so a
-    seeded fit can be repeated.
+    MLlib samples per partition. Here the partitions and their order depend on nothing but the rows,
+    so a seed gives the same model on any cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fewest_tasks = max(2, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    n_tasks = max(fewest_tasks, min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
+    n_rows = sum(sizes.values())
+    n_small_tasks = min(_MOST_SMALL_TASKS, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    n_tasks = max(2, n_small_tasks, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     return checkpointed(
         rows.where(F.col(target).isin(list(sizes)))
         .repartition(n_tasks, *REGION_WEEK)

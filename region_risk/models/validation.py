@@ -1,5 +1,6 @@
 """Judging models on rows that they have not learned from."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -12,7 +13,7 @@ from region_risk.functions.values import date_literal
 from region_risk.models.classifier import Classifier
 from region_risk.models.training import BoostingSettings, ForestSettings, fit_boosted, fit_forest
 from region_risk.operators.features import ALL_FEATURES, NEWS_FEATURES
-from region_risk.operators.splits import class_sizes, holdout_side, training_side
+from region_risk.operators.splits import class_sizes, holdout_side, split_by_week, training_side
 from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.session import side_by_side
 
@@ -21,8 +22,13 @@ PREDICTORS = ["majority", "persistence", "forest", "boosted", "boosted_no_news"]
 
 def holdout_predictions(model: Classifier, rows: DataFrame) -> DataFrame:
     """Each row's observed band beside the predicted one and the probability of a severe week."""
+    return as_predictions(model.score(rows))
+
+
+def as_predictions(scored: DataFrame) -> DataFrame:
+    """As `holdout_predictions`, for rows that have their ``probabilities`` already."""
     band = most_probable(F.col("probabilities"))
-    return model.score(rows).select(
+    return scored.select(
         *REGION_WEEK,
         TARGET,
         band.alias("predicted_severity"),
@@ -73,6 +79,25 @@ def compare_predictors(
     )
 
 
+def try_candidates(train: DataFrame, candidates: Sequence[BoostingSettings]) -> DataFrame:
+    """Each candidate's predictions for the newest training weeks, after learning the older ones."""
+    inner = split_by_week(train, min_weeks=2)
+
+    def trial(number: int, settings: BoostingSettings) -> DataFrame:
+        model = fit_boosted(training_side(inner), settings=settings)
+        return holdout_predictions(model, holdout_side(inner)).select(
+            F.lit(number).alias("candidate"),
+            F.lit(settings.max_depth).alias("max_depth"),
+            F.lit(float(settings.learning_rate)).alias("learning_rate"),
+            *REGION_WEEK,
+            TARGET,
+            "predicted_severity",
+        )
+
+    trials = (partial(trial, *numbered) for numbered in enumerate(candidates, start=1))
+    return reduce(DataFrame.unionByName, side_by_side(train.sparkSession, *trials))
+
+
 def walk_forward(
     examples: DataFrame, settings: BoostingSettings = BoostingSettings(), n_folds: int = 4
 ) -> DataFrame:

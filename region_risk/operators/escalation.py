@@ -1,13 +1,15 @@
-"""What the history says about escalation before any model is trained."""
+"""What the history says about escalation."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from region_risk.functions.severity import band_of
+from region_risk.functions.severity import HIGH, band_of
 from region_risk.functions.values import or_zero, ratio
 from region_risk.operators.columns import as_rows
+from region_risk.operators.forecasts import BAND
 from region_risk.operators.metrics import confusion_matrix
-from region_risk.schemas import COUNTRY_WEEK, TARGET, TOPICS, signal_column
+from region_risk.operators.panel import on_weekly_grid
+from region_risk.schemas import COUNTRY_WEEK, REGION, TARGET, TOPICS, signal_column
 
 
 def severity_transitions(panel: DataFrame) -> DataFrame:
@@ -21,6 +23,39 @@ def severity_transitions(panel: DataFrame) -> DataFrame:
     return counts.withColumn("share", ratio(F.col("n_rows"), leaving))
 
 
+def high_severity_episodes(weekly: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each unbroken run of a province's high calendar weeks, and whether its onset was forecast.
+
+    A week without reports ends a run. The peak is the earliest of its worst weeks. The forecast is
+    the one made the week before the run began; without one, both its columns are null.
+    """
+    toll, timeline = F.col("total_fatalities"), Window.partitionBy(*REGION).orderBy("week")
+    # Within a run, each week is as many weeks later as it is rows later.
+    run = F.date_sub("week", 7 * F.row_number().over(timeline))
+    episodes = (
+        on_weekly_grid(weekly)
+        .where(band_of(toll) == HIGH)
+        .withColumns({"run": run, "is_newest": F.col("week") == F.col("last_week")})
+        .groupBy(*REGION, "run")
+        .agg(
+            F.min("week").alias("first_week"),
+            F.max("week").alias("last_week"),
+            F.count("*").cast("int").alias("n_weeks"),
+            F.sum(toll).alias("total_fatalities"),
+            F.min_by("week", F.struct(-toll, "week")).alias("peak_week"),
+            F.max(toll).alias("peak_fatalities"),
+            F.bool_or("is_newest").alias("is_ongoing"),
+        )
+        .drop("run")
+    )
+    onsets = forecasts.select(
+        *REGION, F.date_add("week", 7).alias("first_week"), F.col(BAND).alias("forecast_band")
+    )
+    was_warned = (F.col("forecast_band") == HIGH).alias("was_warned")
+    foreseen = episodes.join(onsets, [*REGION, "first_week"], "left")
+    return foreseen.select(*episodes.columns, "forecast_band", was_warned)
+
+
 def lead_correlation(panel: DataFrame, signals: DataFrame, max_lead: int = 4) -> DataFrame:
     """Pearson's correlation of each topic's count with the country's fatalities 0 to n weeks later.
 

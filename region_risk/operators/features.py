@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from region_risk.functions.text import collapsed
 from region_risk.functions.values import or_zero, ratio
 from region_risk.operators.columns import coerced, require_columns
 from region_risk.operators.weeks import in_newest_week, with_valid_week
-from region_risk.schemas import REGION_WEEK, SIGNAL_COLUMNS, TARGET, signal_column
+from region_risk.schemas import (
+    COUNTRY_WEEK,
+    HISTORY_WINDOWS,
+    REGION_WEEK,
+    SIGNAL_COLUMNS,
+    TARGET,
+    TOPICS,
+    WINDOW_DAYS,
+    signal_column,
+)
+from region_risk.sources.scratch import materialize
 
 # The features in model order: incident history, news counts, then those derived from both.
 HISTORY_FEATURES = [
@@ -21,6 +32,9 @@ HISTORY_FEATURES = [
 BASE_FEATURES = HISTORY_FEATURES + SIGNAL_COLUMNS
 ALL_FEATURES = BASE_FEATURES + ["fatalities_per_event", "violence_per_capita", "events_x_gdelt"]
 NEWS_FEATURES = SIGNAL_COLUMNS + ["events_x_gdelt"]
+LOOK_BACK_FEATURES = ALL_FEATURES + [
+    signal_column(topic, n) for n in HISTORY_WINDOWS for topic in TOPICS if n != WINDOW_DAYS
+]
 
 # What is added to the exposed population before fatalities are divided by it.
 TRAINING_EXPOSURE_OFFSET, SCORING_EXPOSURE_OFFSET = 0, 1
@@ -57,6 +71,28 @@ def training_examples(merged: DataFrame) -> DataFrame:
     return derived.select(*REGION_WEEK, *ALL_FEATURES, TARGET)
 
 
+def look_back_features(panel: DataFrame, history: DataFrame) -> DataFrame:
+    """Every panel row with its target and `LOOK_BACK_FEATURES`, computed as in training.
+
+    ``history`` has the topics' counts for each collapsed country, week and look-back length.
+    """
+    counts = [
+        F.max(F.when(F.col("window_days") == days, F.col(f"{topic}_count"))).alias(
+            signal_column(topic, days)
+        )
+        for days in HISTORY_WINDOWS
+        for topic in TOPICS
+    ]
+    wide = history.groupBy(COUNTRY_WEEK).agg(*counts).withColumnRenamed("country", "_unit")
+    # Stored, so that Spark can split a country-week with very many provinces.
+    joined = panel.withColumn("_unit", collapsed(F.col("country"))).join(
+        materialize(wide), ["_unit", "week"], "left"
+    )
+    derived = with_numeric(joined, BASE_FEATURES).withColumns(_derived(TRAINING_EXPOSURE_OFFSET))
+    complete = with_numeric(derived, LOOK_BACK_FEATURES)
+    return complete.select(*REGION_WEEK, *LOOK_BACK_FEATURES, TARGET)
+
+
 def scoring_features(
     merged: DataFrame, exposure_offset: int = SCORING_EXPOSURE_OFFSET
 ) -> DataFrame:
@@ -73,10 +109,15 @@ def scoring_features(
     return with_numeric(base.withColumns(lacking), ALL_FEATURES).select(*REGION_WEEK, *ALL_FEATURES)
 
 
+def per_capita(exposure_offset: int) -> Column:
+    """Fatalities over the exposed population plus the offset; 0 where that divisor is."""
+    return ratio(F.col("total_fatalities"), F.col("population_exposure") + exposure_offset)
+
+
 def _derived(exposure_offset: int) -> dict[str, Column]:
     events, fatalities = F.col("total_events"), F.col("total_fatalities")
     return {
         "fatalities_per_event": ratio(fatalities, events + 1),
-        "violence_per_capita": ratio(fatalities, F.col("population_exposure") + exposure_offset),
+        "violence_per_capita": per_capita(exposure_offset),
         "events_x_gdelt": events * F.col(signal_column("violence")),
     }

@@ -94,19 +94,26 @@ def build_panel(incidents: DataFrame) -> DataFrame:
     return with_target(with_trailing_sums(weekly_rollup(incidents)))
 
 
-def calendar_panel(weekly: DataFrame) -> DataFrame:
-    """A gap-free series per province, from its first week to the newest week of any province.
+def on_weekly_grid(weekly: DataFrame) -> DataFrame:
+    """The totals on a seven-day grid that ends at the newest week, which is added as ``last_week``.
 
-    Weeks lie on a seven-day grid that ends at the newest week, and an off-grid date moves forward
-    onto it. A week without incidents has totals of 0 and ``is_observed`` false.
+    An off-grid date moves forward onto the grid.
     """
     days_to_grid = F.datediff("last_week", "week") % 7
-    observed = (
+    return (
         weekly.withColumn("last_week", newest_week(weekly))
         .repartition(*REGION)
         .groupBy(*REGION, "last_week", F.date_add("week", days_to_grid).alias("week"))
         .agg(*(F.sum(name).alias(name) for name in TOTALS))
     )
+
+
+def calendar_panel(weekly: DataFrame) -> DataFrame:
+    """A gap-free series per province, from its first week to the newest week of any province.
+
+    Weeks lie `on_weekly_grid`. One without incidents has totals of 0 and ``is_observed`` false.
+    """
+    observed = on_weekly_grid(weekly)
     gap_end = F.coalesce(F.date_sub(F.lead("week").over(_timeline()), 7), F.col("last_week"))
     stretched = observed.withColumn("n_quiet", (F.datediff(gap_end, "week") / 7).cast("int"))
     is_observed = F.col("step") == 0

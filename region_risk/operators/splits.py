@@ -18,14 +18,16 @@ TRAIN_SHARE = Fraction(4, 5)
 MIN_WEEKS = 5
 
 
-def split_by_week(rows: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
+def split_by_week(
+    rows: DataFrame, train_share: Fraction = TRAIN_SHARE, min_weeks: int = MIN_WEEKS
+) -> DataFrame:
     """Add ``split``: 'train' for the oldest share of the distinct weeks, 'test' for the rest.
 
     Runs a job to list the weeks, and fails if there are too few.
     """
     weeks = list_weeks(rows)
-    if len(weeks) < MIN_WEEKS:
-        raise NotEnoughDataError(f"{len(weeks)} weeks have labels; a split needs {MIN_WEEKS}")
+    if len(weeks) < min_weeks:
+        raise NotEnoughDataError(f"{len(weeks)} weeks have labels; a split needs {min_weeks}")
     training_weeks = weeks[: int(len(weeks) * train_share)] or weeks[:1]
     return rows.withColumn("split", _side(F.col("week") <= date_literal(training_weeks[-1])))
 

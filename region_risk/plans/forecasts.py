@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.operators import forecasts
+from region_risk.operators.escalation import high_severity_episodes
+from region_risk.operators.panel import TOTALS
 from region_risk.plans.inputs import Inputs
+from region_risk.schemas import REGION_WEEK
+from region_risk.sources.scratch import materialize
 
 
 def forecast_from_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,5 +31,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.backtest(*_forecasts_and_panel(spark, data_dir))
 
 
+def escalation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of high weeks in a province, and whether its onset was forecast."""
+    stored, panel = _forecasts_and_panel(spark, data_dir)
+    return high_severity_episodes(materialize(panel.select(*REGION_WEEK, *TOTALS)), stored)
+
+
 def _forecasts_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return forecast_from_probabilities(spark, data_dir), Inputs(spark, data_dir).panel()

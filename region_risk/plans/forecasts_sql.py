@@ -1,7 +1,11 @@
 """The results of the forecast queries, stated in DuckDB SQL."""
 
 from region_risk.plans.evaluation_sql import HAS_ALL_PROBABILITIES, MOST_PROBABLE_BAND
-from region_risk.plans.incidents_sql import BUILD_PANEL_SQL, REGION_CENTROIDS_SQL
+from region_risk.plans.incidents_sql import (
+    BUILD_PANEL_SQL,
+    CALENDAR_PANEL_SQL,
+    REGION_CENTROIDS_SQL,
+)
 from region_risk.plans.values_sql import band, label, trimmed
 
 FORECAST_FROM_PROBABILITIES_SQL = f"""
@@ -68,3 +72,27 @@ SELECT week, count(*) AS n_forecasts, count(observed) AS n_judged,
 FROM paired
 GROUP BY week
 """
+
+ESCALATION_EPISODES_SQL = f"""
+WITH calendar AS (
+    SELECT *, {band("total_fatalities")} = 3 AS is_high, max(week) OVER () AS newest_week
+    FROM ({CALENDAR_PANEL_SQL})
+),
+runs AS (
+    SELECT *, sum((NOT is_high)::INT) OVER (PARTITION BY country, admin1 ORDER BY week) AS run
+    FROM calendar
+),
+episodes AS (
+    SELECT country, admin1, min(week) AS first_week, max(week) AS last_week,
+           count(*)::INT AS n_weeks, sum(runs.total_fatalities) AS total_fatalities,
+           first(week ORDER BY runs.total_fatalities DESC, week) AS peak_week,
+           max(runs.total_fatalities) AS peak_fatalities, bool_or(week = newest_week) AS is_ongoing
+    FROM runs
+    WHERE is_high
+    GROUP BY country, admin1, run
+)
+SELECT e.*, predicted_severity_band_next_week AS forecast_band, forecast_band = 3 AS was_warned
+FROM episodes e
+LEFT JOIN ({FORECAST_FROM_PROBABILITIES_SQL}) f
+       ON f.country = e.country AND f.admin1 = e.admin1 AND f.week = e.first_week - 7
+"""

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from region_risk.jobs import incidents as jobs
 from region_risk.jobs.deliveries import PanelStore, upsert_deliveries
 from region_risk.jobs.workspace import Workspace
-from region_risk.operators import escalation, locations, panel
+from region_risk.operators import cleaning, escalation, locations, panel
+from region_risk.operators.point_in_time import features_as_first_known
 from region_risk.plans.inputs import Inputs
 from region_risk.schemas import REGION_WEEK
 from region_risk.sources.scratch import materialize, scratch_path
@@ -42,3 +43,9 @@ def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often provinces move from each severity band to each other."""
     return escalation.severity_transitions(Inputs(spark, data_dir).panel())
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province-week's features as they stood on the day when it was first delivered."""
+    raw = Inputs(spark, data_dir).read("incidents")
+    return features_as_first_known(cleaning.clean_incidents(raw, keep=["delivered_on"]))

@@ -142,3 +142,36 @@ counts AS (
 )
 SELECT *, {ratio("n_rows", "sum(n_rows) OVER (PARTITION BY from_band)")} AS share FROM counts
 """
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH deliveries AS (
+    SELECT country, admin1, week, delivered_on,
+           sum(coalesce(events, 0)) AS events, sum(coalesce(fatalities, 0)) AS fatalities,
+           max(coalesce(population_exposure, 0)) AS exposure
+    FROM ({PARSED_INCIDENTS_SQL})
+    WHERE week IS NOT NULL AND country IS NOT NULL AND admin1 IS NOT NULL
+    GROUP BY ALL
+),
+firsts AS (
+    SELECT country, admin1, week, min(delivered_on) AS known_on FROM deliveries GROUP BY ALL
+),
+known_then AS (
+    SELECT f.country, f.admin1, f.week, f.known_on,
+           sum(events) AS events, sum(fatalities) AS fatalities, max(exposure) AS exposure,
+           row_number() OVER (PARTITION BY f.country, f.admin1, f.week ORDER BY d.week DESC) AS age
+    FROM firsts f
+    JOIN deliveries d ON d.country = f.country AND d.admin1 = f.admin1
+                     AND d.week <= f.week AND d.delivered_on <= f.known_on
+    GROUP BY f.country, f.admin1, f.week, f.known_on, d.week
+)
+SELECT country, admin1, week, known_on,
+       sum(events) FILTER (age = 1) AS total_events,
+       sum(fatalities) FILTER (age = 1) AS total_fatalities,
+       sum(exposure) FILTER (age = 1) AS population_exposure,
+       coalesce(sum(events) FILTER (age BETWEEN 2 AND 5), 0) AS events_4w_sum,
+       coalesce(sum(fatalities) FILTER (age BETWEEN 2 AND 5), 0) AS fatalities_4w_sum,
+       any_value(panel.total_fatalities) AS final_fatalities,
+       any_value(severity_band_next_week) AS severity_band_next_week
+FROM known_then JOIN ({BUILD_PANEL_SQL}) AS panel USING (country, admin1, week)
+GROUP BY country, admin1, week, known_on
+"""

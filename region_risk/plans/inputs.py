@@ -1,4 +1,4 @@
-"""The input tables, and the stages that many queries derive from them, as lazy plans."""
+"""The input tables, and the stages that many queries derive from them."""
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +48,11 @@ class Inputs(InputTables):
         """A fresh workspace that holds the panel and the merged table, for jobs that load them."""
         workspace = Workspace.temporary(self.spark)
         panel = write_parquet(self.panel(), workspace.path("panel")).rows
-        write_parquet(merge_signals(panel, self.signals()), workspace.path("merged"))
+        workspace.store_merged(merge_signals(panel, self.signals()))
         return workspace
 
     def signal_store(self, workspace: Workspace) -> SignalStore:
-        """The workspace's signal tables, begun with any log, flags and cache of earlier runs."""
+        """The workspace's signal tables, with any log, flags and cache of earlier runs."""
         names = ["signals", "done_units", "topic_cache"]
         earlier = (self.read(name) if self.has(name) else None for name in names)
         return SignalStore(workspace).adopt(*earlier)

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.jobs import merge as jobs
+from region_risk.jobs.signals import SignalStore, add_topic
 from region_risk.jobs.workspace import Workspace
 from region_risk.operators import merge
 from region_risk.operators.escalation import lead_correlation
 from region_risk.operators.signal_log import keep_last
 from region_risk.plans.inputs import Inputs
+from region_risk.schemas import COUNTRY_WEEK
 
 
 def merge_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,15 @@ def merge_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_signals(workspace, inputs.panel(), inputs.read("signals")).rows
 
 
+def add_signal_topic(spark: SparkSession, data_dir: str, topic: str = "displacement") -> DataFrame:
+    """The merge after the log was widened by a new topic, with the origin of each new count."""
+    inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
+    store = SignalStore(workspace).adopt(inputs.read("signals"), cache=inputs.read("topic_cache"))
+    origins = add_topic(store, inputs.read("responses"), topic).rows
+    merged = jobs.merge_signals(workspace, inputs.panel()).rows
+    return merged.join(origins, COUNTRY_WEEK, "left").select(*merged.columns, "origin")
+
+
 def merge_with_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge after the rename list has brought both sides' spellings into line."""
     inputs = Inputs(spark, data_dir)

@@ -4,9 +4,10 @@ from region_risk.plans.incidents_sql import BUILD_PANEL_SQL
 from region_risk.plans.signals_sql import (
     DEDUPE_SIGNALS_KEEP_LAST_SQL,
     IS_LAST_SIGNAL,
+    RESOLVE_TOPIC_COUNTS_SQL,
     USABLE_SIGNALS_SQL,
 )
-from region_risk.plans.values_sql import TOPIC_LIST, per_topic, spaced_words
+from region_risk.plans.values_sql import TOPIC_LIST, collapsed, per_topic, spaced_words
 
 MERGE_SIGNALS_SQL = f"""
 WITH current_signals AS ({DEDUPE_SIGNALS_KEEP_LAST_SQL})
@@ -15,6 +16,22 @@ FROM ({BUILD_PANEL_SQL}) LEFT JOIN current_signals USING (country, week)
 WHERE week IN (SELECT week FROM current_signals)
 """
 
+ADD_SIGNAL_TOPIC_SQL = f"""
+SELECT m.*,
+       CASE WHEN gdelt_violence_count_30d IS NOT NULL
+            THEN coalesce(c.n_articles, r.n_articles, 0)::DOUBLE
+            END AS gdelt_displacement_count_30d,
+       CASE WHEN gdelt_violence_count_30d IS NULL THEN NULL
+            WHEN c.n_articles IS NOT NULL THEN 'stored'
+            WHEN r.n_articles IS NOT NULL THEN 'added'
+            ELSE 'missing' END AS origin
+FROM ({MERGE_SIGNALS_SQL}) m
+LEFT JOIN (FROM topic_cache WHERE topic = 'displacement' AND window_days = 30) c
+       ON c.country = {collapsed("m.country")} AND c.week = m.week
+LEFT JOIN (FROM ({RESOLVE_TOPIC_COUNTS_SQL}) WHERE topic = 'displacement') r
+       ON r.country = {collapsed("m.country")} AND r.week = m.week
+"""
+
 
 def _renamed_sql(rows: str) -> str:
     return f"""

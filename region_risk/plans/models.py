@@ -1,8 +1,7 @@
-"""Queries that train a model and show what it predicts.
+"""Queries that train a model and show what it predicts."""
 
-They boost with `QUICK_BOOSTING` unless given other settings, so that they answer in seconds. The
-jobs behind them default to the full 1,000 iterations.
-"""
+import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,69 +10,86 @@ from region_risk.functions.severity import LABELS
 from region_risk.jobs import modelling as jobs
 from region_risk.jobs.workspace import Workspace
 from region_risk.models.classifier import Classifier
-from region_risk.models.training import (
-    QUICK_BOOSTING,
-    BoostingSettings,
-    ForestSettings,
-    fit_boosted,
-)
+from region_risk.models.training import BoostingSettings, ForestSettings, fit_boosted
 from region_risk.operators.features import BASE_FEATURES
 from region_risk.operators.splits import training_side
 from region_risk.plans.inputs import Inputs
 from region_risk.schemas import REGION_WEEK, TARGET
 from region_risk.sources.scratch import materialize, scratch_path
 
+ITERATIONS_VARIABLE = "REGION_RISK_ITERATIONS"
 _RELOAD_TOLERANCE = 1e-9
 
 
+def or_default(boosting: BoostingSettings | None) -> BoostingSettings:
+    """The given settings, or else the defaults, of which the environment may set the iterations."""
+    iterations = int(os.environ.get(ITERATIONS_VARIABLE, BoostingSettings.iterations))
+    return boosting or BoostingSettings(iterations)
+
+
 def train_forest(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Train and save the baseline forest, and return its predictions for the held-out rows."""
     panel = Inputs(spark, data_dir).panel()
-    return jobs.train_forest(Workspace.temporary(spark), panel, settings).rows
+    return jobs.train_forest(Workspace.temporary(spark), panel, forest).rows
 
 
 def train_boosted(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """Train and save the boosted severity model, and return its predictions for the test weeks."""
     merged = Inputs(spark, data_dir).merged()
-    return jobs.train_boosted(Workspace.temporary(spark), merged, settings).rows
+    return jobs.train_boosted(Workspace.temporary(spark), merged, or_default(boosting)).rows
 
 
 def train_high_risk_flag(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """Train and save the two-class early warning, and return its flags for the test weeks."""
     merged = Inputs(spark, data_dir).merged()
-    return jobs.train_high_risk_flag(Workspace.temporary(spark), merged, settings).rows
+    return jobs.train_high_risk_flag(Workspace.temporary(spark), merged, or_default(boosting)).rows
 
 
 def forecast_next_week(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """Next week's severity for every province of the newest merged week, from a saved model."""
-    workspace = Inputs(spark, data_dir).merged_workspace()
-    model = _fit(jobs.split_examples(workspace.merged()), settings)
-    model.save(spark, workspace.path("boosted_model"))
-    return jobs.forecast_next_week(workspace).rows
+    return jobs.forecast_next_week(_with_saved_model(Inputs(spark, data_dir), boosting)).rows
+
+
+def training_scoring_skew(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
+) -> DataFrame:
+    """Each newest forecast under the per-capita formula of scoring and under that of training."""
+    return jobs.compare_formulas(_with_saved_model(Inputs(spark, data_dir), boosting)).rows
+
+
+def tune_boosted(
+    spark: SparkSession,
+    data_dir: str,
+    boosting: BoostingSettings | None = None,
+    candidates: Sequence[tuple[int, float]] = jobs.CANDIDATES,
+) -> DataFrame:
+    """The validation weeks as predicted under each depth and learning rate, and which one won."""
+    workspace, merged = Workspace.temporary(spark), Inputs(spark, data_dir).merged()
+    return jobs.tune_boosted(workspace, merged, or_default(boosting), candidates).rows
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """The eleven features, ranked by how often the boosted model splits on them."""
-    model = _fit(jobs.split_examples(Inputs(spark, data_dir).merged()), settings)
+    model = _fit(jobs.split_examples(Inputs(spark, data_dir).merged()), boosting)
     return jobs.rank_features(Workspace.temporary(spark), model)
 
 
 def model_bundle_reload(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """All labelled rows scored by a reloaded model, and whether it agrees with the one saved."""
     examples = jobs.split_examples(Inputs(spark, data_dir).merged())
-    model, path = _fit(examples, settings), scratch_path(spark, "model")
+    model, path = _fit(examples, boosting), scratch_path(spark, "model")
     model.save(spark, path)
     scored = Classifier.load(spark, path).score(model.score(examples, "saved"), "loaded")
     gaps = F.zip_with("saved", "loaded", lambda saved, loaded: F.abs(saved - loaded))
@@ -87,28 +103,38 @@ def model_bundle_reload(
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    boosting: BoostingSettings | None = None,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The test rows as predicted by the forest, two boosted models and two naive rules."""
-    return jobs.compare_models(Inputs(spark, data_dir).merged(), settings).rows
+    return jobs.compare_models(Inputs(spark, data_dir).merged(), or_default(boosting), forest).rows
 
 
 def walk_forward_validation(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """Each of the four newest labelled weeks, predicted by a model trained on the weeks before."""
-    return jobs.walk_forward_validation(Inputs(spark, data_dir).merged(), settings).rows
+    return jobs.walk_forward_validation(Inputs(spark, data_dir).merged(), or_default(boosting)).rows
 
 
 def explain_forecasts(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """How much each feature adds to or takes from the confidence of each newest forecast."""
     needed = [*REGION_WEEK, *BASE_FEATURES, TARGET]
     merged = materialize(Inputs(spark, data_dir).merged().select(needed))
-    model = _fit(jobs.split_examples(merged), settings)
+    model = _fit(jobs.split_examples(merged), boosting)
     return jobs.explain_forecasts(Workspace.temporary(spark), merged, model).rows
 
 
-def _fit(examples: DataFrame, settings: BoostingSettings) -> Classifier:
-    return fit_boosted(training_side(examples), settings=settings)
+def _fit(examples: DataFrame, boosting: BoostingSettings | None) -> Classifier:
+    return fit_boosted(training_side(examples), settings=or_default(boosting))
+
+
+def _with_saved_model(inputs: Inputs, boosting: BoostingSettings | None) -> Workspace:
+    workspace = inputs.merged_workspace()
+    model = _fit(jobs.split_examples(workspace.merged()), boosting)
+    model.save(inputs.spark, workspace.path("boosted_model"))
+    return workspace

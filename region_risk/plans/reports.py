@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.jobs import reports as jobs
 from region_risk.jobs.workspace import Workspace
+from region_risk.operators.merge import merge_signals
 from region_risk.plans.inputs import Inputs
+from region_risk.sources.files import write_parquet
 
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map-ready time series, with one location per province."""
-    return jobs.build_reports(Inputs(spark, data_dir).merged_workspace()).rows
+    inputs, workspace = Inputs(spark, data_dir), Workspace.temporary(spark)
+    panel = write_parquet(inputs.panel(), workspace.path("panel")).rows
+    return jobs.build_reports(workspace, merge_signals(panel, inputs.signals())).rows
 
 
 def latest_week_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Queries that run the weekly cycle, starting from the delivered workbooks."""
+"""Queries that run many stages, from delivered data to forecasts and reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from region_risk.jobs.weekly import weekly_cycle
+from region_risk.jobs.weekly import corpus_cycle, weekly_cycle
 from region_risk.jobs.workspace import Workspace
-from region_risk.models.training import QUICK_BOOSTING, BoostingSettings
+from region_risk.models.training import BoostingSettings
 from region_risk.operators.panel import TOTALS
 from region_risk.plans.inputs import Inputs
-from region_risk.schemas import REGION_WEEK, SIGNAL_COLUMNS
+from region_risk.plans.models import or_default
+from region_risk.schemas import HISTORY_WINDOWS, REGION_WEEK, SIGNAL_COLUMNS, TARGET, signal_column
 from region_risk.sources.landing import LandingArea
 
 
 def weekly_run(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_BOOSTING
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
 ) -> DataFrame:
     """Run the whole cycle, and return the new forecasts beside the figures that they rest on."""
-    results = weekly_cycle(*_starting_state(Inputs(spark, data_dir)), boosting=settings)
+    results = weekly_cycle(*_starting_state(Inputs(spark, data_dir)), or_default(boosting))
     basis = [*REGION_WEEK, *TOTALS, "fatalities_4w_sum", *SIGNAL_COLUMNS]
     return results["merge"].rows.select(basis).join(results["forecast"].rows, REGION_WEEK)
 
@@ -25,6 +27,23 @@ def workbooks_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_cycle(*_starting_state(Inputs(spark, data_dir)), retrain=False)["reports"].rows
 
 
+def articles_to_forecast(
+    spark: SparkSession, data_dir: str, boosting: BoostingSettings | None = None
+) -> DataFrame:
+    """The test weeks and the newest week, as predicted from incidents and the article corpus."""
+    sources = map(Inputs(spark, data_dir).read, ("incidents", "articles", "country_aliases"))
+    results = corpus_cycle(Workspace.temporary(spark), *sources, or_default(boosting))
+    tested = results["train"].rows.withColumn("split", F.lit("test"))
+    predicted = tested.union(results["forecast"].rows.withColumn("split", F.lit("forecast")))
+    violence = (
+        F.col(signal_column("violence", days)).cast("bigint").alias(f"violence_count_{days}d")
+        for days in HISTORY_WINDOWS
+    )
+    return predicted.join(results["features"].rows.drop(TARGET), REGION_WEEK).select(
+        *REGION_WEEK, "split", *violence, TARGET, "predicted_severity", "high_risk_probability"
+    )
+
+
 def _starting_state(inputs: Inputs) -> tuple[Workspace, LandingArea, DataFrame]:
     workspace = Workspace.temporary(inputs.spark)
     inputs.signal_store(workspace)

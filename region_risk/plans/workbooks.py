@@ -1,5 +1,7 @@
 """Queries on the delivered and landed workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from region_risk.jobs import incidents as jobs
@@ -35,6 +37,17 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_workbooks(workspace, Inputs(spark, data_dir).landing(workspace)).rows
 
 
+def quarantine_workbook_rows(
+    spark: SparkSession, data_dir: str, week_formats: Sequence[str] = jobs.WEEK_FORMATS
+) -> DataFrame:
+    """The workbook rows that plain ingest would lose, each recovered or with the reason why not."""
+    workspace = Workspace.temporary(spark)
+    landing = Inputs(spark, data_dir).landing(workspace)
+    rows = jobs.quarantine_rows(workspace, landing, week_formats).rows
+    cells = ["week_text", "week", "country", "admin1", "events", "fatalities"]
+    return rows.select("file_name", "sheet_row", *cells, "outcome")
+
+
 def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province-weeks that each region's newest workbook adds, withdraws or revises."""
     return jobs.snapshot_revisions(Inputs(spark, data_dir).landing())

@@ -7,11 +7,11 @@ table expects one writer at a time.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from region_risk.operators.columns import cast_to, column_types, empty_table
+from region_risk.operators.columns import cast_to, column_types, empty_table, quoted
 from region_risk.operators.keys import latest_per_key
 from region_risk.sources.files import Result, write_parquet
 from region_risk.sources.paths import escape_glob, exists, names_in
@@ -25,6 +25,14 @@ class BatchTable:
     path: str
     schema: str
 
+    def with_stored_schema(self) -> "BatchTable":
+        """The table with any further columns that its newest batch has."""
+        if (newest := self.next_batch() - 1) < 0:
+            return self
+        stored = self.spark.read.parquet(escape_glob(f"{self.path}/batch={newest}"))
+        types = column_types(self.schema) | dict(stored.dtypes)
+        return replace(self, schema=", ".join(f"{quoted(n)} {kind}" for n, kind in types.items()))
+
     def batches(self, since: int = 0, before: float = math.inf) -> list[int]:
         """The numbers of the finished batches, ascending."""
         return sorted(self._finished("batch", since, before))

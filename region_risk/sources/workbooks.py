@@ -5,7 +5,7 @@ file is bounded. Tasks only unpack cells; statuses and dates are worked out by S
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from region_risk.functions.values import parse_date, parse_day_serial
+from region_risk.functions.text import trimmed
+from region_risk.functions.values import parse_date, parse_date_in, parse_day_serial
 from region_risk.operators.snapshots import FILE
 from region_risk.schemas import INCIDENT_COLUMNS
 from region_risk.session import task_count
@@ -64,11 +65,31 @@ def file_checks(opened: DataFrame) -> DataFrame:
     )
 
 
-def sheet_rows(opened: DataFrame) -> DataFrame:
+def sheet_rows(opened: DataFrame, week_formats: Sequence[str] = ()) -> DataFrame:
     """The rows with a valid week in the files that are 'ok'; other cells are text as stored."""
-    cell = F.col("week")
-    week = F.when(F.col("week_is_serial"), parse_day_serial(cell)).otherwise(parse_date(cell))
-    return opened.withColumn("week", week).dropna(subset="week").select(SHEET_ROW_COLUMNS)
+    return judged_rows(opened, week_formats).dropna(subset="week").select(SHEET_ROW_COLUMNS)
+
+
+def judged_rows(opened: DataFrame, week_formats: Sequence[str] = ()) -> DataFrame:
+    """All rows of the files that are 'ok', with the ``week_text`` of their cell and an ``outcome``.
+
+    A row is 'sound' if it has a week and both names, and 'recovered' if it took one of the further
+    ``week_formats`` to read that week. Otherwise it has a 'bad_week' or else a 'blank_key'.
+    """
+    cell = F.col("week_text")
+    usual = F.when(F.col("week_is_serial"), parse_day_serial(cell)).otherwise(parse_date(cell))
+    outcome = (
+        F.when(F.isnull("week"), "bad_week")
+        .when(trimmed(F.col("country")).isNull() | trimmed(F.col("admin1")).isNull(), "blank_key")
+        .when(usual.isNull(), "recovered")
+        .otherwise("sound")
+    )
+    return (
+        opened.where(F.col("sheet_row").isNotNull())
+        .withColumnRenamed("week", "week_text")
+        .withColumn("week", F.coalesce(usual, parse_date_in(trimmed(cell), week_formats)))
+        .select(*SHEET_ROW_COLUMNS, "week_text", outcome.alias("outcome"))
+    )
 
 
 def _open_all(batches: Iterator[pa.RecordBatch], with_rows: bool) -> Iterator[pa.RecordBatch]:

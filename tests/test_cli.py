@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -28,10 +29,14 @@ def test_stages_run_one_by_one_on_real_folders(run, tmp_path):
     folders = "--incoming", str(tmp_path / "inbox"), "--raw", str(tmp_path / "raw")
     assert run("sync", *folders)["n_copied"] == 1
     assert run("ingest", *folders)["last_week"] == "2025-11-08"
+    assert run("quarantine", *folders)["n_sound"] == 3
     assert run("clean") == {"n_rows": 3}
     assert run("panel")["n_rows"] == 2
     assert run("signals") == {"n_appended": 2, "n_left": 0}
     assert run("merge", "--rename")["missing_by_week"] == []
+    assert run("add-topic", "floods")["n_added"] == 0
+    assert run("export-csv") == {"n_panel_rows": 2}
+    assert run("merge-csv") == {"n_rows": 2, "n_matched": 2}
     assert run("reports")["newest_with_lat"] == 1
     assert run("demo") == {"n_rows": 2}
     screen = run("dashboard", "--week-index", "1", "--search", "^nor")
@@ -54,6 +59,14 @@ def test_queries_and_streams_write_their_result(spark, run, tmp_path):
     assert spark.read.text(batch).count() == spark.read.parquet(streamed).count() > 0
 
 
+def test_a_query_gets_the_model_settings_and_leaves_no_scratch(spark, run, tmp_path):
+    shared, output = Path(spark.conf.get("spark.checkpoint.dir")), str(tmp_path / "importance")
+    before = set(shared.rglob("*.parquet"))
+    run("query", "feature_importance", "--iterations", "2", "--depth", "1", "--output", output)
+    assert sum(row.importance for row in spark.read.parquet(output).collect()) == 3 * 2
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_mistakes_are_explained(run):
     assert "build_panel" in run("query", "no_such_query")
     assert "no data at" in run("forecast")

@@ -4,6 +4,8 @@ import json
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from region_risk.errors import InvalidModelError, MissingColumnsError, NotEnoughDataError
 from region_risk.functions.severity import BANDS, LABELS
 from region_risk.jobs import modelling
+from region_risk.models import explanation
 from region_risk.models.classifier import Classifier
 from region_risk.models.explanation import explain, split_counts
 from region_risk.models.training import BoostingSettings, ForestSettings, fit_boosted, fit_forest
@@ -19,17 +22,22 @@ from region_risk.models.validation import walk_forward
 from region_risk.operators import features, splits
 from region_risk.operators.features import ALL_FEATURES
 from region_risk.plans import models as plans
+from region_risk.plans.articles_sql import BACKFILL_SIGNAL_HISTORY_SQL
 from region_risk.plans.features_sql import (
     SCORING_FEATURES_SQL,
     SPLIT_BY_POSITION_SQL,
     TRAINING_FEATURES_SQL,
 )
+from region_risk.plans.incidents_sql import BUILD_PANEL_SQL
+from region_risk.plans.values_sql import collapsed
+from region_risk.plans.weekly import articles_to_forecast
 from region_risk.schemas import MERGED_SCHEMA, REGION_WEEK, TARGET
 from region_risk.sources.files import read_csv, write_csv, write_parquet
 from tests.building import make_table, saturday
 from tests.comparing import assert_rows, duckdb_over
 
 TINY = BoostingSettings(iterations=2, max_depth=2, min_rows_per_leaf=1)
+SHORT = BoostingSettings(iterations=10)
 TOLLS = {0: 0.0, 1: 3.0, 2: 10.0, 3: 50.0}
 
 
@@ -94,13 +102,24 @@ def test_one_or_two_bands_are_enough(table, bands):
             assert sum(probabilities[seen] for seen in bands) == pytest.approx(1)
 
 
-def test_a_sharded_forest_has_all_its_trees_even_if_a_shard_lacks_a_band(table):
-    rows = merged_rows([0] * 8) + [merged_rows([3])[0] | {"admin1": "Alone"}]
-    examples = features.training_examples(table(MERGED_SCHEMA, rows))
-    forest = fit_forest(examples, settings=ForestSettings(7, max_shards=3, min_rows_per_shard=50))
-    assert [ensemble.getNumTrees for ensemble in forest.ensembles] == [3, 2, 2]
-    for (probabilities,) in forest.score(examples).select("probabilities").collect():
-        assert sum(probabilities) == pytest.approx(1)
+def test_the_defaults_are_the_full_models(monkeypatch):
+    monkeypatch.delenv(plans.ITERATIONS_VARIABLE, raising=False)
+    boosting, forest = plans.or_default(None), ForestSettings()
+    assert (boosting.iterations, boosting.learning_rate, boosting.seed) == (1000, 0.03, 42)
+    assert boosting == BoostingSettings() and (forest.trees, forest.seed) == (300, 42)
+    monkeypatch.setenv(plans.ITERATIONS_VARIABLE, "7")
+    assert plans.or_default(None) == BoostingSettings(7) and plans.or_default(TINY) == TINY
+
+
+def test_a_forest_is_one_model_of_all_rows_on_any_number_of_cores(spark, table, monkeypatch):
+    rows = features.training_examples(table(MERGED_SCHEMA, merged_rows([0, 1, 3] * 700)))
+    trees = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        (forest,) = fit_forest(rows.repartition(cores % 5), settings=ForestSettings(7)).ensembles
+        assert forest.getNumTrees == 7
+        trees.append(forest.toDebugString.partition("\n")[2])
+    assert trees[0] == trees[1]
 
 
 def test_a_reloaded_model_finds_its_features_by_name(spark, examples, model, tmp_path):
@@ -141,6 +160,70 @@ def test_an_explanation_credits_the_feature_that_decides(examples, model):
     assert [line.contribution for line in lines[1:]] == pytest.approx([0] * 10)
 
 
+def test_contributions_of_interacting_features_are_the_mean_over_all_orders(table):
+    names, draw = ALL_FEATURES[:4], random.Random(5)
+    rows = [row | {name: draw.random() for name in names} for row in merged_rows([0] * 20)]
+    for row in rows:
+        a, b, c, d = (row[name] > 0.5 for name in names)
+        row[TARGET] = 3 if a and (b or c and d) else 0
+    settings = BoostingSettings(iterations=2, max_depth=4, min_rows_per_leaf=1)
+    model = fit_boosted(table(MERGED_SCHEMA, rows), names, settings)
+
+    blends = table(MERGED_SCHEMA, [dict(zip(names, each)) for each in product([0, 1], repeat=4)])
+    high = {
+        frozenset(name for name in names if row[name]): row.probabilities[3]
+        for row in model.score(blends).collect()
+    }
+    expected = Counter()
+    for order in permutations(names):
+        for n, name in enumerate(order):
+            expected[name] += (high[frozenset(order[: n + 1])] - high[frozenset(order[:n])]) / 24
+    assert min(expected.values()) > 0.01
+    severe = table(MERGED_SCHEMA, [rows[0] | dict.fromkeys(names, 1)])
+    lines = explain(model, severe, dict.fromkeys(names, 0.0))
+    assert_rows(lines.select("feature", "contribution"), expected.items())
+
+
+def test_sampled_contributions_stay_within_their_error():
+    sampled = explanation._blend_shares(n_features=20, max_error=0.05).to_pydict()
+    # Only the first three features together have any effect, so each has a third of it.
+    has_all_three = np.array(sampled["blend"]) & 0b111 == 0b111
+    contributions = has_all_three @ np.array(sampled["shares"])
+    assert contributions == pytest.approx([1 / 3] * 3 + [0] * 17, abs=0.05)
+    with pytest.raises(ValueError, match="larger max_error"):
+        explanation._blend_shares(n_features=20, max_error=0)
+
+
+def test_tuning_never_sees_the_test_weeks_and_saves_the_winner(spark, workspace, table):
+    # A stump cannot tell the middle toll from the other two; only the test week would excuse that.
+    rows = [row | {TARGET: 3 * (row[TARGET] == 1)} for row in merged_rows([0, 1, 2], n_weeks=4)]
+    rows += [row | {"week": saturday(4), TARGET: 2} for row in merged_rows([0, 1, 2], n_weeks=1)]
+    merged, candidates = table(MERGED_SCHEMA, rows), [(1, 0.1), (2, 0.1), (2, 0.2)]
+    trials, figures = modelling.tune_boosted(workspace, merged, TINY, candidates)
+    assert {row.week for row in trials.collect()} == {saturday(3)}
+    assert figures["chosen"] == 2 and figures["test_scores"][0]["mean_f1"] == 0
+    assert read_csv(spark, workspace.path("tuning")).count() == 3
+    saved = Classifier.load(spark, workspace.path("boosted_model"))
+    assert BoostingSettings(**saved.settings) == replace(TINY, learning_rate=0.1)
+    assert saved.seen_classes == [0, 3]
+
+
+def test_a_forecast_can_use_the_formula_that_the_model_learned(spark, workspace, table):
+    # One death among one person is a rate of 1 in training, but of 0.5 in scoring.
+    rows = [
+        row | {"total_fatalities": 1, "population_exposure": 1 if row[TARGET] else 2}
+        for row in merged_rows([0, 3])
+    ]
+    merged = workspace.store_merged(table(MERGED_SCHEMA, rows)).rows
+    model = fit_boosted(features.training_examples(merged), ["violence_per_capita"], TINY)
+    model.save(spark, workspace.path("boosted_model"))
+    for as_trained, labels in (False, {"none"}), (True, {"none", "high"}):
+        forecast = modelling.forecast_next_week(workspace, as_trained).rows
+        assert {row[4] for row in forecast.collect()} == labels
+    assert modelling.compare_formulas(workspace).figures["n_changed_bands"] == 5
+    assert_rows(read_csv(spark, workspace.path("forecast"), forecast.schema.toDDL()), forecast)
+
+
 def test_held_out_labels_never_reach_the_model(table):
     rows, draw = merged_rows([0, 0, 1, 3]), random.Random(2)
     rows = [row | {"fatalities_4w_sum": draw.random(), TARGET: draw.choice([0, 3])} for row in rows]
@@ -182,6 +265,10 @@ def roc_area(is_high, score):
     return (score.rank()[is_high].mean() - (is_high.sum() + 1) / 2) / (~is_high).sum()
 
 
+def short(query):
+    return partial(query, boosting=SHORT)
+
+
 @pytest.fixture
 def run(spark, medium_tables):
     """A query's rows, joined one to one to the rows that some SQL says it must cover."""
@@ -202,14 +289,14 @@ def test_the_forest_predicts_held_out_places(run):
 
 
 def test_the_boosted_model_predicts_held_out_weeks(run):
-    rows = run(plans.train_boosted)
+    rows = run(short(plans.train_boosted))
     assert mean_f1(rows[TARGET], rows.predicted_severity) >= 0.45
     assert roc_area(rows[TARGET] == 3, rows.high_risk_probability) >= 0.8
     assert list(rows.predicted_label) == [LABELS[band] for band in rows.predicted_severity]
 
 
 def test_the_flag_catches_most_severe_weeks(run):
-    rows = run(plans.train_high_risk_flag)
+    rows = run(short(plans.train_high_risk_flag))
     assert (rows.is_high == (rows[TARGET] == 3)).all()
     assert (rows.is_flagged == (rows.high_risk_probability >= 0.5)).all()
     assert roc_area(rows.is_high, rows.high_risk_probability) >= 0.8
@@ -218,14 +305,14 @@ def test_the_flag_catches_most_severe_weeks(run):
 
 
 def test_forecasts_rise_with_recent_violence(run):
-    rows = run(plans.forecast_next_week, SCORING_FEATURES_SQL)
+    rows = run(short(plans.forecast_next_week), SCORING_FEATURES_SQL)
     band = rows.predicted_severity_band_next_week
     assert band[rows.fatalities_4w_sum > 40].mean() >= band[rows.fatalities_4w_sum == 0].mean() + 1
     assert rows.predicted_confidence.between(0.25, 1).all()
 
 
 def test_the_reloaded_model_scores_the_history_as_before(run):
-    rows = run(plans.model_bundle_reload, TRAINING_FEATURES_SQL)
+    rows = run(short(plans.model_bundle_reload), TRAINING_FEATURES_SQL)
     assert rows.same_as_saved.all()
     assert np.allclose(rows.p_none + rows.p_low + rows.p_medium + rows.p_high, 1)
     held_out = rows[rows.split == "test"]
@@ -233,7 +320,7 @@ def test_the_reloaded_model_scores_the_history_as_before(run):
 
 
 def test_every_model_beats_the_majority_rule(run):
-    rows = run(plans.compare_models)
+    rows = run(short(plans.compare_models))
     assert rows.majority_band.nunique() == 1
     assert ((rows.persistence_band == 0) == (rows.total_fatalities == 0)).all()
     for learned in ("forest_band", "boosted_band", "boosted_no_news_band"):
@@ -247,10 +334,59 @@ def test_weekly_retraining_predicts_each_next_week(run):
                rank() OVER (ORDER BY week) - 1 AS n_train
         FROM ({TRAINING_FEATURES_SQL}) QUALIFY fold >= 1
     """
-    rows = run(plans.walk_forward_validation, folds)
+    rows = run(short(plans.walk_forward_validation), folds)
     assert mean_f1(rows[TARGET], rows.predicted_severity) >= 0.42
 
 
+def test_the_tuned_model_predicts_the_validation_weeks(spark, medium_tables):
+    rows = plans.tune_boosted(spark, medium_tables, BoostingSettings(iterations=3)).toPandas()
+    weeks = f"""
+        SELECT country, admin1, week, {TARGET} FROM ({TRAINING_FEATURES_SQL}) WHERE split = 'train'
+        QUALIFY dense_rank() OVER (ORDER BY week) > 4 * count(DISTINCT week) OVER () // 5
+    """
+    connection = duckdb_over(medium_tables)
+    validation, scores = connection.sql(weeks).df(date_as_object=True), {}
+    for candidate, own in rows.groupby("candidate"):
+        assert len(own.merge(validation, validate="1:1")) == len(own) == len(validation)
+        scores[candidate] = mean_f1(own[TARGET], own.predicted_severity)
+        assert own.mean_f1.unique() == pytest.approx([scores[candidate]])
+    assert set(rows.candidate[rows.is_chosen]) == {max(scores, key=scores.get)}
+    assert len(scores) == 4 and max(scores.values()) >= 0.45
+
+
+def test_equal_rates_give_equal_forecasts_under_both_formulas(run):
+    rows = run(partial(plans.training_scoring_skew, boosting=TINY), SCORING_FEATURES_SQL)
+    exposed = rows[rows.population_exposure != 0]
+    assert np.allclose(rows.scoring_per_capita, rows.violence_per_capita, atol=0)
+    trained_rate = exposed.total_fatalities / exposed.population_exposure
+    assert (exposed.training_per_capita == trained_rate).all()
+    same = rows[rows.scoring_per_capita == rows.training_per_capita]
+    assert len(same) and (same.scoring_confidence == same.training_confidence).all()
+    assert (rows.band_differs == (rows.scoring_band != rows.training_band)).all()
+
+
+def test_the_corpus_model_predicts_held_out_weeks_and_the_newest_one(spark, medium_tables):
+    rows = articles_to_forecast(spark, medium_tables, SHORT)
+    counts = ", ".join(f"max(violence_count) FILTER (window_days = {n})" for n in (7, 30, 90))
+    connection = duckdb_over(medium_tables)
+    expected = connection.sql(f"""
+        WITH panel AS ({BUILD_PANEL_SQL}),
+        shown AS (
+            SELECT *, 'test' AS split FROM panel WHERE {TARGET} IS NOT NULL
+            QUALIFY dense_rank() OVER (ORDER BY week) > 4 * count(DISTINCT week) OVER () // 5
+            UNION ALL SELECT *, 'forecast' FROM panel QUALIFY week = max(week) OVER ()
+        )
+        SELECT s.country, admin1, s.week, split, {counts}, {TARGET}
+        FROM shown s JOIN ({BACKFILL_SIGNAL_HISTORY_SQL}) h
+          ON h.country = {collapsed("s.country")} AND h.week = s.week
+        GROUP BY ALL
+    """)
+    assert_rows(rows.select(rows.columns[:-2]), expected.fetchall())
+    tested = rows.where("split = 'test'").toPandas()
+    assert mean_f1(tested[TARGET], tested.predicted_severity) >= 0.45
+    assert roc_area(tested[TARGET] == 3, tested.high_risk_probability) >= 0.8
+
+
 def test_all_features_are_ranked(spark, odd_tables):
     ranked = plans.feature_importance(spark, odd_tables, TINY).orderBy("list_rank").collect()
     assert sorted(row.feature for row in ranked) == sorted(ALL_FEATURES)

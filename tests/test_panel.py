@@ -148,13 +148,25 @@ def test_deliveries_resume_after_a_stop(spark, table, panel_of, tmp_path, monkey
     write = KeyedTable.write
 
     def write_until_stopped(self, rows, batch, **figures):
-        if batch == date(2026, 3, 17).toordinal():
+        if batch == 2:
             raise InterruptedError
         return write(self, rows, batch, **figures)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(KeyedTable, "write", write_until_stopped)
         upsert_deliveries(store, incidents, n_newest=2)
-    assert store.applied_through() == date(2026, 3, 10)
+    assert sorted(store.applied()) == [date(2026, 3, 3), date(2026, 3, 10)]
     upsert_deliveries(store, incidents, n_newest=1)
     assert_rows(store.read(), panel_of(DELIVERED))
+
+
+def test_a_delivery_that_was_held_back_is_applied_later(spark, table, panel_of, tmp_path, caplog):
+    store = PanelStore(spark, str(tmp_path))
+    on_time = [row for row in DELIVERED if row["delivered_on"] != date(2026, 3, 10)]
+    upsert_deliveries(store, table("incidents", on_time))
+    panel, figures = upsert_deliveries(store, table("incidents", DELIVERED))
+    assert_rows(panel.drop("change_kind"), panel_of(DELIVERED))
+    assert (figures["n_rows_written"], figures["resized_deliveries"]) == (6, [])
+
+    _, figures = upsert_deliveries(store, table("incidents", [*DELIVERED, DELIVERED[0]]))
+    assert figures["resized_deliveries"] == [date(2026, 3, 3)] and "left out" in caplog.text

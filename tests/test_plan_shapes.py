@@ -1,23 +1,47 @@
 """Properties of physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
-from region_risk.operators import articles, responses, snapshots
+from region_risk.jobs import incidents
+from region_risk.operators import articles, calibration, responses, snapshots
 from region_risk.operators.cleaning import clean_incidents
+from region_risk.operators.features import scoring_features
 from region_risk.operators.merge import merge_signals
 from region_risk.operators.panel import build_panel
 from region_risk.plans.dashboard import dashboard_top_regions
 from region_risk.plans.inputs import Inputs
-from region_risk.sources.landing import FolderLanding
+from region_risk.sources import tables
+from region_risk.sources.landing import FolderLanding, TableLanding
+from tests.building import saturday
+from tests.comparing import assert_rows
 
 
 @pytest.fixture
-def read(spark, small_tables, setting):
+def read(spark, small_tables, setting, monkeypatch):
     """Reads tables as if each were too large to broadcast or to spread."""
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return Inputs(spark, small_tables).scan
+    monkeypatch.setattr(tables, "stored_bytes", lambda *_: 2**50)
+    monkeypatch.setattr(tables, "splits_into", lambda *_: True)
+    return Inputs(spark, small_tables).read
+
+
+@pytest.fixture
+def skew_is_visible(setting):
+    """Nothing is broadcast, and a few kilobytes count as a hot key. No split is forced."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+def splits_a_hot_key(rows):
+    """Whether the plan, once it has run, has shared one key of a join among several tasks."""
+    rows.collect()
+    return "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture
@@ -46,6 +70,68 @@ def test_the_merge_broadcasts_nothing_but_weeks(spark, small_tables, read, steps
     assert re.search(r"Input \[1\]: \[week#\d+\]", broadcast)
 
 
+def test_the_merge_splits_a_country_week_that_holds_most_rows(spark, table, skew_is_visible):
+    country = F.when(F.col("id") % 10 > 0, "Hot").otherwise((F.col("id") % 100).cast("string"))
+    panel = spark.range(20_000).withColumns({"country": country, "week": F.lit(saturday(0))})
+    log = [("Hot", saturday(0), 2, 7), ("Hot", saturday(0), 1, 5), ("10", saturday(0), 3, 1)]
+    merged = merge_signals(panel, table("country string, week date, seq int, gdelt_n int", log))
+    assert splits_a_hot_key(merged)
+    assert_rows(merged.groupBy("gdelt_n").count(), [(7, 18_000), (1, 200), (None, 1800)])
+
+
+def test_calibration_splits_a_run_that_holds_most_cases(spark, skew_is_visible, monkeypatch):
+    score = F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000
+    cases = spark.range(20_000).select(
+        F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id") % 30).alias("run"),
+        score.alias("score"),
+        F.when(F.abs(F.hash("id") % 1000) / 1000 < score, 3).otherwise(0).alias("actual_band"),
+    )
+    by_broadcast = sorted(calibration.calibrate_scores(cases, ["run"]).collect())
+    was_split, store = [], calibration.materialize_with_figures
+
+    def store_and_watch(rows, **figures):
+        if "n_moving" in figures:
+            was_split.append(splits_a_hot_key(rows))
+        return store(rows, **figures)
+
+    monkeypatch.setattr(calibration, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(calibration, "materialize_with_figures", store_and_watch)
+    by_shuffle = sorted(calibration.calibrate_scores(cases, ["run"]).collect())
+    assert len(was_split) > 2 and all(was_split)
+    assert [tuple(row) for row in by_shuffle] == [pytest.approx(tuple(row)) for row in by_broadcast]
+
+
+def test_a_forecast_reads_the_features_of_one_week_only(workspace, table, steps):
+    rows = [("Norland", "Coast", saturday(n), 1.0) for n in range(3)]
+    schema = "country string, admin1 string, week date, total_events double"
+    workspace.store_merged(table(schema, rows))
+    scans = steps(scoring_features(workspace.merged()), "Scan")
+    (scan,) = [scan for scan in scans if "total_events" in scan]
+    assert re.search(r"PartitionFilters: .*week#\d+ = Subquery", scan)
+
+
+def test_workbook_content_is_scanned_only_for_the_chosen_folders_and_names(
+    spark, medium_tables, workspace, steps, monkeypatch
+):
+    fetch, scans = TableLanding.fetch, []
+
+    def fetch_and_watch(self, chosen):
+        files = fetch(self, chosen)
+        scans.extend(scan for scan in steps(files, "Scan") if "content#" in scan)
+        return files
+
+    monkeypatch.setattr(TableLanding, "fetch", fetch_and_watch)
+    landing = Inputs(spark, medium_tables).landing(workspace)
+    ingest = partial(incidents.ingest_workbooks, workspace)
+    for job in incidents.sync_workbooks, ingest, incidents.snapshot_revisions:
+        scans.clear()
+        job(landing)
+        pushed = [re.search("PushedFilters: .*", scan)[0] for scan in scans]
+        assert pushed
+        for column in "folder", "file_name":
+            assert all(re.search(rf"(In|EqualTo)\({column},", filters) for filters in pushed)
+
+
 def test_snapshots_are_chosen_without_reading_content(read, steps):
     for rows in snapshots.sync_actions(read("workbooks")), snapshots.manifest(read("workbooks")):
         scans = steps(rows, "Scan")

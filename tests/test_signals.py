@@ -5,12 +5,13 @@ from pyspark.errors import SparkRuntimeException
 
 from region_risk.errors import MissingColumnsError, MissingInputError, NotEnoughDataError
 from region_risk.jobs import signals as jobs
-from region_risk.jobs.merge import merge_signals
+from region_risk.jobs.merge import export_csv_files, merge_csv_files, merge_signals
 from region_risk.operators import responses, signal_log, units
 from region_risk.operators.escalation import lead_correlation
 from region_risk.schemas import SIGNAL_SCHEMA
 from region_risk.sources.batches import BatchTable
-from tests.building import reply, saturday
+from region_risk.sources.csv_log import read_csv_log, write_csv_log
+from tests.building import reply, saturday, signal
 from tests.comparing import assert_rows
 
 PANEL = "country string, week date"
@@ -131,6 +132,64 @@ def test_only_zeros_are_repaired_and_only_once(store, sources):
     assert_rows(signal_log.keep_last(signal_log.usable_signals(store.log.history())), [repaired])
 
 
+def current_rows(store):
+    return signal_log.keep_last(signal_log.usable_signals(store.log.history()))
+
+
+def test_rows_that_turn_up_elsewhere_later_are_adopted_once(workspace, table, store, sources):
+    jobs.ingest_signals(store, *sources, chunk_size=1, max_chunks=1)
+    log = table("signals", [signal(40, saturday(0), 0), signal(41, saturday(0), 99)])
+    done = table("done_units", [(f"Norland|{saturday(n)}|30d", True) for n in (1, 2)])
+    cache = table("topic_cache", [("Norland", saturday(n), 30, "protest", 6) for n in (0, 5)])
+    for _ in range(2):
+        store = jobs.SignalStore(workspace).adopt(log, done, cache)
+    assert_rows(current_rows(store), [("Norland", saturday(0), 99, 2, 3)])
+    assert [each.history().count() for each in (store.log, store.done, store.cache)] == [3, 3, 4]
+    assert jobs.ingest_signals(store, *sources).rows.isEmpty()
+
+
+def test_a_new_topic_is_filled_once_and_then_kept_up(workspace, table, store, sources):
+    panel, replies = sources
+    floods = [reply(10 + n, 4 + n, topic="floods", week=saturday(n)) for n in (0, 1)]
+    replies = replies.union(table("responses", floods))
+    figures = jobs.add_topic(store, replies, "floods").figures
+    assert figures == {"n_stored": 0, "n_added": 1, "n_missing": 0, "n_appended": 1}
+
+    store = jobs.SignalStore(workspace)
+    assert jobs.add_topic(store, replies, "floods").figures["n_appended"] == 0
+    assert store.log.history().count() == 2
+    jobs.repair_zero_signals(store, replies)
+    assert_rows(current_rows(store), [("Norland", saturday(0), 7, 2, 0, 4)])
+    assert_rows(jobs.ingest_signals(store, panel, replies).rows, [(*FIRST, 4), (*SECOND, 5)])
+
+
+def test_the_position_in_csv_files_tells_which_row_is_later(workspace, table, tmp_path):
+    (tmp_path / "log.csv").mkdir()
+    header, name = " Country ,week,gdelt_n\n", '"A,\n""b"""'
+    (tmp_path / "log.csv" / "b.csv").write_text(f"{header}NA,2025-11-01,4\n" + "x,soon,0\n" * 50)
+    first_rows = f"NA,2025-11-01,1\n,,\n{name},2025-11-01,3\n"
+    (tmp_path / "log.csv" / "a.csv").write_text(header + first_rows)
+    panel = table(PANEL, [(country, saturday(0)) for country in ("NA", 'A,\n"b"', "Other")])
+    stale = table("signals", [signal(1, saturday(0))])
+    merge_signals(workspace, panel, stale)
+    export_csv_files(workspace, panel, stale)
+
+    merged, _ = merge_csv_files(workspace, log_path=str(tmp_path / "log.csv"))
+    assert_rows(merged.drop("week"), [("NA", 4, 4), ('A,\n"b"', 3, 3), ("Other", None, None)])
+    assert_rows(workspace.merged(), merged)
+    with pytest.raises(MissingInputError, match="absent"):
+        merge_csv_files(workspace, log_path=str(tmp_path / "absent.csv"))
+
+
+def test_a_log_keeps_its_order_through_many_csv_files(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    log = spark.range(1, 500).selectExpr("-7 * id AS seq", "500 - id AS place")
+    write_csv_log(log, str(tmp_path / "log.csv"))
+    assert len(list((tmp_path / "log.csv").glob("*.csv"))) > 1
+    expected = [(n, str(n)) for n in range(1, 500)]
+    assert_rows(read_csv_log(spark, str(tmp_path / "log.csv")), expected)
+
+
 def test_count_columns_are_found_by_prefix(table):
     rows = [(2, "A", "2025-11-01", "4"), (1, "A ", "2025-11-01", "10")]
     log = table("seq int, country string, week string, gdelt_floods string", rows)

@@ -40,6 +40,7 @@ STATED = {
     incidents.calendar_panel: incidents_sql.CALENDAR_PANEL_SQL,
     incidents.region_centroids: incidents_sql.REGION_CENTROIDS_SQL,
     incidents.severity_transitions: incidents_sql.SEVERITY_TRANSITIONS_SQL,
+    incidents.point_in_time_features: incidents_sql.POINT_IN_TIME_FEATURES_SQL,
     signals.timeline_totals: signals_sql.TIMELINE_TOTALS_SQL,
     signals.classify_responses: signals_sql.CLASSIFY_RESPONSES_SQL,
     signals.resolve_topic_counts: signals_sql.RESOLVE_TOPIC_COUNTS_SQL,
@@ -58,6 +59,7 @@ STATED = {
     articles.signals_from_articles: articles_sql.SIGNALS_FROM_ARTICLES_SQL,
     articles.backfill_signal_history: articles_sql.BACKFILL_SIGNAL_HISTORY_SQL,
     merge.merge_signals: merge_sql.MERGE_SIGNALS_SQL,
+    merge.add_signal_topic: merge_sql.ADD_SIGNAL_TOPIC_SQL,
     merge.merge_with_renames: merge_sql.MERGE_WITH_RENAMES_SQL,
     merge.missing_signals_by_country: merge_sql.MISSING_SIGNALS_BY_COUNTRY_SQL,
     merge.suggest_country_renames: merge_sql.SUGGEST_COUNTRY_RENAMES_SQL,
@@ -79,6 +81,7 @@ STATED = {
     forecasts.forecast_map_layers: forecasts_sql.FORECAST_MAP_LAYERS_SQL,
     forecasts.forecast_watchlist: forecasts_sql.FORECAST_WATCHLIST_SQL,
     forecasts.forecast_backtest: forecasts_sql.FORECAST_BACKTEST_SQL,
+    forecasts.escalation_episodes: forecasts_sql.ESCALATION_EPISODES_SQL,
     reports.build_reports: reports_sql.BUILD_REPORTS_SQL,
     reports.latest_week_snapshot: reports_sql.LATEST_WEEK_SNAPSHOT_SQL,
     reports.build_demo_subset: reports_sql.BUILD_DEMO_SUBSET_SQL,

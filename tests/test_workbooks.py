@@ -95,6 +95,37 @@ def test_cells_are_read_as_stored(table):
     )
 
 
+def test_every_row_is_sound_recovered_or_quarantined(spark, workspace, landing_of):
+    weeks = ["2025-11-01", "11/01/2025", " 2025/11/1 ", "1-NOVEMBER-2025", "01 nov 2025"]
+    bad_weeks = ["31/10/2025", "2/30/2025", "11/1/25", "1 Nov 2025 or so", "0000/1/1", None]
+    rows = [incident(week) for week in weeks + bad_weeks]
+    rows += [incident("11/8/2025", admin1=" "), incident("soon", country=None)]
+    landing = landing_of([listed("raw", NEW, workbook(rows))])
+    for _ in range(2):
+        unsound, figures = jobs.quarantine_rows(workspace, landing)
+
+    recovered = [(n, text, saturday(0), "recovered") for n, text in enumerate(weeks[1:], start=3)]
+    set_aside = [(n, text, None, "bad_week") for n, text in enumerate(bad_weeks, start=7)]
+    set_aside += [(13, "11/8/2025", saturday(1), "blank_key"), (14, "soon", None, "bad_week")]
+    shown = ["sheet_row", "week_text", "week", "outcome"]
+    assert_rows(unsound.select(shown), recovered + set_aside)
+    assert_rows(spark.read.parquet(workspace.path("quarantine")).select(shown), set_aside)
+    assert_rows(read_csv(spark, workspace.path("row_outcomes")), [(NEW, "13", "1", "4", "8")])
+    assert figures == {"n_skipped_files": 0, "n_sound": 1, "n_recovered": 4, "n_quarantined": 8}
+    assert jobs.clean_incidents(workspace).figures == {"n_rows": 5}
+    assert jobs.ingest_workbooks(workspace, landing, ["M/d/yyyy"]).figures["n_rows"] == 3
+
+
+def test_quarantine_lists_exactly_the_rows_that_ingest_would_lose(spark, medium_tables):
+    files = plain.contents(medium_tables, "raw")
+    ingested = plain.ingested(files)
+    sound = {row[:2] for row in ingested if (row[3] or "").strip() and (row[4] or "").strip()}
+    n_rows = sum(plain.check(files[name])[2] for name in {row[0] for row in ingested})
+    unsound = plans.quarantine_workbook_rows(spark, medium_tables).collect()
+    assert sound.isdisjoint(row[:2] for row in unsound) and len(sound) + len(unsound) == n_rows
+    assert {row.outcome for row in unsound} == {"recovered", "bad_week", "blank_key"}
+
+
 def test_a_sheet_that_breaks_late_gives_no_rows(table):
     good = workbook([incident(saturday(0))] * 400)
     damaged = good.replace(b"</sheetData>", b"</sheetDatX>")
