@@ -123,7 +123,8 @@ def test_quarantine_lists_exactly_the_rows_that_ingest_would_lose(spark, medium_
     n_rows = sum(plain.check(files[name])[2] for name in {row[0] for row in ingested})
     unsound = plans.quarantine_workbook_rows(spark, medium_tables).collect()
     assert sound.isdisjoint(row[:2] for row in unsound) and len(sound) + len(unsound) == n_rows
-    assert {row.outcome for row in unsound} == {"recovered", "bad_week", "blank_key"}
+    blank_keys = {row[:2] for row in ingested} - sound
+    assert {row[:2] for row in unsound if row.outcome == "blank_key"} == blank_keys != set()
 
 
 def test_a_sheet_that_breaks_late_gives_no_rows(table):
