@@ -169,7 +169,7 @@ def _furniture(page: Page) -> set[Element]:
         parent = element.parent
         if parent in in_article or _is_marked(element):
             in_article.add(element)
-        marks = _name_words(element.names) & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
+        marks = _furniture_marks(element)
         if parent in in_own_header and not marks:
             if element.tag not in HEADINGS:
                 furniture.add(element)
@@ -186,6 +186,13 @@ def _furniture(page: Page) -> set[Element]:
     return furniture
 
 
+def _furniture_marks(element: Element) -> set[str]:
+    """What marks the element as furniture. In a listing, a class such as "comment" is syntax."""
+    if element.block.tag == "pre":
+        return set()
+    return (_name_words(element.names) & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+
+
 def _paragraphs(page: Page, furniture: set[Element]) -> Iterator[_Paragraph]:
     for block in page.blocks:
         pieces = [(element, text) for element, text in block.pieces if element not in furniture]

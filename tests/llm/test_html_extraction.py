@@ -63,9 +63,13 @@ CASES = {
         "a&bé€<p>&amp; unbroken line\nnext",
     ),
     "code and comments": (
-        f"<title>T</title><script>x='</p><p>{C}'</script><style>p{{}}</style><!-- <p>{C} -->{STORY}",
+        f"<title>T</title><script>x='</p><p>{C}'</script><style>p{{}}</style><!--<p>{C}-->{STORY}",
         TOLD,
     ),
+    "a highlighted listing": (
+        f"{STORY}<pre>x = 1\n<span class=comment># one</span></pre>",
+        f"{TOLD}\nx = 1 # one",
+    ),
     "broken markup": (f"</div><![odd]><div><p><b>{A}<p>{B}</i></span><a href='cut", TOLD),
     "an endless reference": (f"<p>&#{'9' * 5000};", "\ufffd"),
     "a tie": (f"<main><p>{A}</p></main><div><article><p>{A[::-1]}</p></article></div>", A),
