@@ -8,10 +8,13 @@ two texts are known to be connected, a link between them changes nothing.
    with it and with the others sent there. That settles a group of copies in linear time.
 3. Buckets whose texts are still not all connected are compared exhaustively, block against block,
    leaving out the pairs within their central group. So no colliding pair that matters is skipped.
+   A common passage crowds buckets with unlike texts. Those are ruled out first, in linear time, by
+   how many of their shingles no other group in the crowd has.
 
 Aggregates are stored before they are joined back, because only then can Spark split a hot key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,10 +27,12 @@ from pyspark.sql import functions as F
 from region_risk.llm.arrays import Batches, even_slices, small_batches, whole_groups
 from region_risk.llm.components import LINK_SCHEMA, connected_components
 from region_risk.llm.minmax_hash import Similarity
-from region_risk.sources.scratch import materialize
+from region_risk.sources.scratch import materialize, materialize_with_figures
 
 # Besides its shingles a text counts as this many, which bounds the number of texts in a block.
 _TEXT_LOAD = 250
+# Up to this many outer blocks, sending each to all others is cheaper than counting shingles.
+_FEW_BLOCKS = 4
 _TILE = ["centre", "block", "other_block"]
 
 
@@ -61,25 +66,24 @@ class Verifier:
         block meets each inner block and, if ``exhaustive``, also each other outer block.
         """
         crowds = materialize(crowds)
-        is_inner = F.col("known") == F.col("centre")
-
-        def n_blocks(condition: Column) -> Column:
-            load = F.sum(F.when(condition, F.col("n_shingles") + _TEXT_LOAD))
-            return F.least(F.ceil(load / self.block_shingles), F.count_if(condition))
+        sizes, most_blocks = self._count_blocks(crowds)
+        if exhaustive and most_blocks > _FEW_BLOCKS:
+            large = crowds.join(sizes.where(F.col("n_outer") > _FEW_BLOCKS), "centre", "left_semi")
+            loners = _loners(large.join(texts, "item"), self.similarity)
+            crowds = materialize(crowds.join(loners, ["centre", "item"], "left_anti"))
+            sizes, _ = self._count_blocks(crowds)
 
         def block_among(count: str) -> Column:
             return F.pmod(F.xxhash64("item"), F.col(count))
 
-        sizes = crowds.groupBy("centre").agg(
-            n_blocks(is_inner).alias("n_inner"), n_blocks(~is_inner).alias("n_outer")
-        )
+        is_inner = _is_inner()
         n_inner, last = F.col("n_inner"), F.col("n_inner") + F.col("n_outer") - 1
         own = F.when(is_inner, block_among("n_inner")).otherwise(n_inner + block_among("n_outer"))
         partners = F.when(is_inner, F.sequence(n_inner, last)).otherwise(
             F.array_remove(F.sequence(F.lit(0), last if exhaustive else n_inner - 1), own)
         )
         tiles = (
-            crowds.join(materialize(sizes.where(F.col("n_outer") > 0)), "centre")
+            crowds.join(sizes, "centre")
             .join(texts, "item")
             .select("centre", "known", "text", own.alias("own"), F.explode(partners).alias("met"))
             .withColumns({"block": F.least("own", "met"), "other_block": F.greatest("own", "met")})
@@ -87,6 +91,23 @@ class Verifier:
         ordered = tiles.drop("own", "met").repartition(*_TILE).sortWithinPartitions(*_TILE)
         return materialize(ordered.mapInArrow(partial(_tile_links, self.similarity), LINK_SCHEMA))
 
+    def _count_blocks(self, crowds: DataFrame) -> tuple[DataFrame, int]:
+        """Each crowd's numbers of inner and outer blocks, and the most outer ones that any has."""
+
+        def n_blocks(condition: Column) -> Column:
+            load = F.sum(F.when(condition, F.col("n_shingles") + _TEXT_LOAD))
+            return F.least(F.ceil(load / self.block_shingles), F.count_if(condition))
+
+        sizes = crowds.groupBy("centre").agg(
+            n_blocks(_is_inner()).alias("n_inner"), n_blocks(~_is_inner()).alias("n_outer")
+        )
+        stored = materialize_with_figures(sizes.where(F.col("n_outer") > 0), most=F.max("n_outer"))
+        return stored.rows, stored.figures["most"] or 0
+
+
+def _is_inner() -> Column:
+    return F.col("known") == F.col("centre")
+
 
 def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first sketch of each distinct shingle set, and links to it from all the others."""
@@ -148,6 +169,31 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     return entries.join(split, "bucket").select("centre", "item", "n_shingles", "known").distinct()
 
 
+def _loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The outer items that share too few shingles with all other groups together to link to any."""
+
+    def shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for run in even_slices(texts):
+                hashes, bounds = similarity.shingle_sets(texts[run])
+                yield pa.ListArray.from_arrays(bounds, hashes.astype(np.int64))
+
+    hashed = F.arrow_udf(shingle_sets, "array<bigint>")("text").alias("set")
+    sets = materialize(crowds.select("centre", "item", "known", hashed))
+    size, shingle = F.size("set").alias("size"), F.explode("set").alias("shingle")
+    shingles = sets.select("centre", "item", "known", size, shingle)
+    holders = shingles.groupBy("centre", "shingle").agg(
+        (F.min("known") < F.max("known")).alias("is_shared")
+    )
+    return (
+        shingles.where(~_is_inner())
+        .join(materialize(holders.where("is_shared")), ["centre", "shingle"], "left")
+        .groupBy("centre", "item")
+        .agg(F.count("is_shared").alias("n_shared"), F.min("size").alias("size"))
+        .where(F.col("n_shared") < F.floor(similarity.threshold * F.col("size")))
+    )
+
+
 def _bucket_entries(members: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
