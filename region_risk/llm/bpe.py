@@ -203,7 +203,7 @@ def token_count(token_ids: Column) -> Column:
 
 
 def read_tokenizer_file(path: str) -> tuple[dict[str, int], list[tuple], dict[bytes, int]]:
-    """The token ids, ranked merges and special tokens in a local file of the ``tokenizers`` library.
+    """The token ids, ranked merges and special tokens in a local ``tokenizers`` file.
 
     Any tokenizer but plain byte-level BPE is refused.
     """

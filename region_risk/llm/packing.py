@@ -84,11 +84,11 @@ class Packing:
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
     """Tokenize every ``text``, end it with ``end_id``, and lay the tokens out in sequences.
 
-    There is a row per piece: its ``doc_id``, its ``start`` among the ``doc_tokens`` of the document,
-    its ``length`` and packed ``token_ids``, and its ``offset`` in sequence ``sequence_id``. Every
-    token lies in exactly one piece, and the pieces of a sequence adjoin from offset 0. Sequence ids
-    are unique but not consecutive. Nothing is shuffled: each partition packs its own documents, so
-    a retried task redoes only whole sequences.
+    There is a row per piece: its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its
+    ``length`` and packed ``token_ids``, and its ``offset`` in sequence ``sequence_id``. Every token
+    lies in exactly one piece, and the pieces of a sequence adjoin from offset 0. Sequence ids are
+    unique but not consecutive. Nothing is shuffled: each partition packs its own documents, so a
+    retried task redoes only whole sequences.
 
     A null or empty text is the end token alone, and a long one spans as many sequences as it needs.
     Equally long documents keep their order. Each row is packed, even if its id is null or repeated.
