@@ -6,6 +6,9 @@ alone. Only those that meet a near code there are joined with their vectors and
 Pairs are never listed. A crowded bucket is cut into blocks, and each tile of two blocks reports
 just a count and one link for each of its vectors. A pair belongs to the first table in which its
 keys agree, so it is counted once.
+
+Vectors within half the linking angle of one centre are all linked to each other. Such a clique
+around each dense spot is counted instead of compared, so a huge group of near copies stays cheap.
 """
 
 import math
@@ -21,13 +24,16 @@ from region_risk.llm.arrays import Batches, list_array, matrix_of, whole_groups
 from region_risk.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from region_risk.llm.quantisation import MAX_KEY_BITS, Quantiser
 from region_risk.llm.steps import materialize_counted, stored_steps
-from region_risk.llm.vectors import Vectors, unit_vectors
+from region_risk.llm.vectors import Vectors, normalized, unit_vectors
 from region_risk.sources.scratch import materialize
 
 _BUCKET = ["label", "table", "key"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
 _MIN_KEY_BITS = 8
 _ROWS_AT_ONCE = 64
+# Dense spots are looked for around this many vectors of the sample, and must hold this many.
+_CLIQUE_SEEDS, _MIN_CLIQUE = 512, 16
+_NO_CLIQUE = -1
 
 
 @dataclass(frozen=True)
@@ -83,18 +89,19 @@ def _link(vectors: Vectors, linking: Linking) -> DataFrame:
     distinct, n_distinct = materialize_counted(
         equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
     )
-    quantiser = _fit(Vectors(distinct, n_distinct, vectors.dimension), linking)
-
-    def code_of(embeddings: pa.Array) -> pa.Array:
-        return list_array(quantiser.codes(unit_vectors(embeddings)))
+    sample = Vectors(distinct, n_distinct, vectors.dimension).sample(linking.fit_rows)
+    sample = unit_vectors(sample["embedding"])
+    key_bits = _key_bits(distinct, linking.bucket_rows)
+    quantiser = Quantiser.fit(sample, linking.min_cosine, linking.recall, key_bits, linking.seed)
+    centres = _dense_spots(sample, linking.min_cosine)
+    coded = materialize(_encoded(distinct, quantiser, centres, linking.min_cosine))
 
-    code = F.arrow_udf(code_of, "array<int>")("embedding")
-    coded = materialize(distinct.withColumnRenamed("vec_id", "item").withColumn("code", code))
     entries = _in_tiles(_table_entries(coded, linking.block_rows))
     retrieved = entries.mapInArrow(partial(_retrieve, quantiser.radius), entries.schema)
     with_vectors = retrieved.join(coded.select("item", "embedding", "n_copies"), "item")
     rerank = partial(_rerank, quantiser.radius, linking.min_cosine)
-    found = materialize(_in_tiles(with_vectors).mapInArrow(rerank, f"{LINK_SCHEMA}, n bigint"))
+    compared = _in_tiles(with_vectors).mapInArrow(rerank, f"{LINK_SCHEMA}, n bigint")
+    found = materialize(compared.unionByName(_clique_links(coded)))
 
     results = (
         coded.join(found.groupBy("item").agg(F.sum("n").alias("n")), "item", "left")
@@ -111,27 +118,82 @@ def _link(vectors: Vectors, linking: Linking) -> DataFrame:
     return vectors.rows.join(linked, ["label", "embedding"])
 
 
-def _fit(distinct: Vectors, linking: Linking) -> Quantiser:
-    (largest,) = distinct.rows.groupBy("label").count().agg(F.max("count")).first()
-    key_bits = math.ceil(math.log2(largest / linking.bucket_rows))
-    key_bits = min(max(key_bits, _MIN_KEY_BITS), MAX_KEY_BITS)
-    sample = unit_vectors(distinct.sample(linking.fit_rows)["embedding"])
-    return Quantiser.fit(sample, linking.min_cosine, linking.recall, key_bits, linking.seed)
+def _key_bits(vectors: DataFrame, bucket_rows: int) -> int:
+    (largest,) = vectors.groupBy("label").count().agg(F.max("count")).first()
+    return min(max(math.ceil(math.log2(largest / bucket_rows)), _MIN_KEY_BITS), MAX_KEY_BITS)
+
+
+def _dense_spots(sample: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The unit centres of those groups of near duplicates that show in the sample."""
+    centres, is_free = [sample[:0]], np.ones(len(sample), bool)
+    for seed in range(0, len(sample), math.ceil(len(sample) / _CLIQUE_SEEDS)):
+        is_near = is_free & (sample @ sample[seed] >= min_cosine)
+        if is_near.sum() >= _MIN_CLIQUE:
+            centres.append(normalized(sample[is_near].mean(axis=0, keepdims=True)))
+            is_free &= ~is_near
+    return np.concatenate(centres)
+
+
+def _encoded(
+    vectors: DataFrame, quantiser: Quantiser, centres: np.ndarray, min_cosine: float
+) -> DataFrame:
+    """Each vector as an ``item`` with its ``code``, and the ``clique`` that it lies in, if any."""
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def encode(embeddings: pa.Array) -> pa.Array:
+        units = unit_vectors(embeddings)
+        # Column 0 stands for no clique, and wins unless some centre is near enough.
+        cosines = np.insert(units @ centres.T, 0, half_angle_cosine, axis=1)
+        cliques = cosines.argmax(axis=1) + _NO_CLIQUE
+        columns = {"code": list_array(quantiser.codes(units)), "clique": cliques}
+        return pa.record_batch(columns).to_struct_array()
+
+    encoded = F.arrow_udf(encode, "code array<int>, clique bigint")("embedding")
+    items = vectors.withColumnRenamed("vec_id", "item")
+    return items.withColumn("encoded", encoded).select(*items.columns, "encoded.*")
+
+
+def _clique_links(coded: DataFrame) -> DataFrame:
+    """For each member of a clique: the clique's first item, and the number of its other vectors."""
+    members = coded.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("label", "clique").agg(
+        F.min("item").alias("component"), F.sum("n_copies").alias("size")
+    )
+    n_others = (F.col("size") - F.col("n_copies")).alias("n")
+    sized = members.join(materialize(cliques), ["label", "clique"])
+    return sized.select("item", "component", n_others)
 
 
 def _table_entries(coded: DataFrame, block_rows: int) -> DataFrame:
-    """Each item's code in its bucket of every table, once for each tile that holds its block."""
-    entries = coded.select("label", F.posexplode("code").alias("table", "key"), "item", "code")
-    sizes = entries.groupBy(_BUCKET).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    crowded = materialize(sizes.where(F.col("n_blocks") > 1))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    """Each item's code in its bucket of every table, once for each tile that holds its block.
+
+    The largest clique of a crowded bucket fills its inner blocks, which meet only the outer ones.
+    """
+    keys = F.posexplode("code").alias("table", "key")
+    entries = coded.select("label", keys, "item", "code", "clique")
+    clique_size = F.when(F.col("clique") != _NO_CLIQUE, F.col("count"))
+    inner_rows = F.coalesce(F.max(clique_size), F.lit(0))
+    counted = entries.groupBy(*_BUCKET, "clique").count()
+    sizes = counted.groupBy(_BUCKET).agg(
+        F.max_by("clique", clique_size).alias("inner_clique"),
+        F.ceil(inner_rows / block_rows).alias("n_inner"),
+        F.ceil((F.sum("count") - inner_rows) / block_rows).alias("n_outer"),
+        F.sum("count").alias("n_rows"),
+    )
+    crowded = materialize(sizes.where(F.col("n_rows") > block_rows))
+
+    is_inner, mixed = F.col("clique") == F.col("inner_clique"), F.xxhash64("item")
+    n_inner, n_outer = F.coalesce("n_inner", F.lit(0)), F.coalesce("n_outer", F.lit(1))
+    block = F.when(is_inner, n_outer + F.pmod(mixed, n_inner)).otherwise(F.pmod(mixed, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     return (
         entries.join(crowded, _BUCKET, "left")
-        .withColumn("block", F.pmod(F.xxhash64("item"), n_blocks))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .where(n_met > 0)
+        .withColumn("block", block)
+        .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumn("low_block", F.least("block", "met"))
         .withColumn("high_block", F.greatest("block", "met"))
-        .select(*_TILE, "block", "item", "code")
+        .select(*_TILE, "block", "item", "code", "clique")
     )
 
 
@@ -145,13 +207,16 @@ class _Tiles:
     def __init__(self, batch: pa.RecordBatch, radius: int):
         self._codes, self._radius = matrix_of(batch["code"]), radius
         self._tables, self._blocks = batch["table"].to_numpy(), batch["block"].to_numpy()
+        self._cliques = batch["clique"].to_numpy()
         self._has_two_blocks = batch["low_block"].to_numpy() != batch["high_block"].to_numpy()
 
     def candidates(self, tile: slice) -> np.ndarray:
         """Which pairs of a tile's rows have near codes, and are this tile's to compare."""
         codes, blocks, table = self._codes[tile], self._blocks[tile], self._tables[tile.start]
         sides = blocks if self._has_two_blocks[tile.start] else np.arange(len(codes))
+        cliques = self._cliques[tile]
         is_candidate = sides[:, None] != sides
+        is_candidate &= (cliques[:, None] != cliques) | (cliques == _NO_CLIQUE)
         keys = np.ascontiguousarray(codes.T)
         for start in range(0, len(codes), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)

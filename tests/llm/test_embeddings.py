@@ -3,9 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from region_risk.llm.arrays import list_array
 from region_risk.llm.embedding_dedup import Linking, near_duplicate_embeddings
 from region_risk.llm.kmeans_tree import KMeansTree
 from region_risk.llm.neighbours import Search, nearest_neighbours
@@ -106,7 +109,8 @@ def test_links_and_components_match_all_pairs_in_crowded_buckets(table):
     vectors = np.concatenate([crowd, pairs, crowd[:40], 2 * crowd[:5], [pairs[0]] * 100])
     labels = np.arange(len(vectors)) % 7 // 5
     rows = [(n, vector.tolist(), int(labels[n])) for n, vector in enumerate(vectors)]
-    found = sorted(near_duplicate_embeddings(table(VECTORS, rows), Linking(block_rows=60)).collect())
+    found = near_duplicate_embeddings(table(VECTORS, rows), Linking(block_rows=60))
+    found = sorted(found.collect())
 
     cosines = normalized(vectors) @ normalized(vectors).T
     is_link = (cosines >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(labels), dtype=bool)
@@ -118,6 +122,14 @@ def test_links_and_components_match_all_pairs_in_crowded_buckets(table):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def test_a_huge_group_of_near_copies_is_counted_instead_of_compared(spark):
+    vectors = np.concatenate([clustered(30_000, 1, 0.1, seed=7), clustered(300, 300, 9, seed=8)])
+    columns = {"vec_id": range(len(vectors)), "embedding": list_array(vectors)}
+    embeddings = spark.createDataFrame(pa.table(columns)).withColumn("label", F.lit("any"))
+    groups = near_duplicate_embeddings(embeddings).groupBy("n_links", "component_id").count()
+    assert_rows(groups, [(29_999, 0, 30_000), *((0, n, 1) for n in range(30_000, 30_300))])
+
+
 def test_duplicates_among_few_and_odd_rows(table):
     def at(degrees):
         return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
