@@ -93,7 +93,7 @@ def _replace(docs: DataFrame, cipher: Feistel) -> DataFrame:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """The mailbox is permuted; the domain stays."""
+    """The ASCII letters and digits of the mailbox are permuted; the domain stays."""
     mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return F.concat_ws("@", cipher.characters(mailbox, F.lower(domain)), domain)
 
@@ -204,7 +204,7 @@ def _laid_out_like(model: Column, characters: Column) -> Column:
 
 
 KINDS = [
-    Kind("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Kind("email", r"[\w.%+\p{L}-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("secret", rf"(?:{_SECRET_LEAD})[\w+/!#$%*-]{{8,}}+", _secret),
     Kind("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_END}", _iban),
     Kind(

@@ -1,5 +1,6 @@
 """The inputs of the ready-made corpus queries and stages."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,5 +32,8 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms, or the demonstration key if it has none."""
-    return spark.conf.get(KEY_SETTING, DEMONSTRATION_KEY)
+    """The session's key for pseudonyms or, with a warning, the demonstration key."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    logging.getLogger(__name__).warning("anyone can undo these pseudonyms: set %s", KEY_SETTING)
+    return DEMONSTRATION_KEY
