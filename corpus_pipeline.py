@@ -6,6 +6,8 @@ names, and change none but ``text`` and ``n_chars``. No documents give no rows.
 what becomes of null ids and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from region_risk.llm.pseudonyms import pseudonymize
 from region_risk.llm.steps import stored_steps
 from region_risk.llm.substring_dedup import remove_repeats
 from region_risk.llm.tables import pseudonym_key, read_table, tokenizer_path
+from region_risk.operators.columns import quoted
+from region_risk.session import build_session
+from region_risk.sources.files import write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +83,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return output_of(len(STAGES))
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="where to write the pieces of the sequences, as Parquet")
+    options = parser.parse_args()
+    write_parquet(run(build_session(), options.tables), options.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and the text, with all but the text in ``others``, where no result can replace it."""
     return docs.select("doc_id", "text", F.struct(_names(docs.drop("text"))).alias("others"))
 
 
 def _names(docs: DataFrame) -> list[str]:
-    return ["`{}`".format(name.replace("`", "``")) for name in docs.columns]
+    return [quoted(name) for name in docs.columns]
+
+
+if __name__ == "__main__":
+    main()
