@@ -8,6 +8,7 @@ The best container is kept, with those of its siblings that look like more of th
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,12 @@ _FURNITURE_WORDS = set(
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Titles that mark the box which they open as no part of the article.
+_FURNITURE_TITLE = re.compile(
+    r"\W*(?:\d+ |readers?'? )?(?:comments?|responses|replies|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
 # Tags and words that mark the article itself.
 _ARTICLE_TAGS = {"article", "main"}
 _ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
@@ -39,8 +46,7 @@ _PARTS = HEADINGS | set(
 )
 
 _ANCESTOR_SHARES = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12]
-_MARKED_BONUS = 2
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _MAX_LINK_DENSITY = 0.5
 _PROSE_LINK_DENSITY = 0.25
 _PROSE_CHARS = 80
@@ -83,15 +89,20 @@ class _ScoredPage:
         page = Page(html)
         self.elements = page.elements
         self.paragraphs = list(_paragraphs(page, _furniture(page)))
-        self.n_chars, self.n_linked, self.points = Counter(), Counter(), Counter()
+        self.n_paragraphs, self.n_chars, self.n_linked = Counter(), Counter(), Counter()
+        self.points, self.own_points, self.headed = Counter(), Counter(), set()
         for paragraph in self.paragraphs:
+            self.n_paragraphs[paragraph.element] += 1
             self.n_chars[paragraph.element] += len(paragraph.text)
             self.n_linked[paragraph.element] += paragraph.n_linked
-            points = paragraph.points
+            points, parent = paragraph.points, next(_containers(paragraph.element))
+            self.own_points[parent] += points
+            if paragraph.element.tag == "h1":
+                self.headed.add(parent)
             for container, share in zip(_containers(paragraph.element), _ANCESTOR_SHARES):
                 self.points[container] += share * points
-        _add_to_ancestors(self.n_chars, self.elements)
-        _add_to_ancestors(self.n_linked, self.elements)
+        for amounts in self.n_paragraphs, self.n_chars, self.n_linked:
+            _add_to_ancestors(amounts, self.elements)
 
     def article(self) -> str:
         if not self.paragraphs:
@@ -99,7 +110,7 @@ class _ScoredPage:
         best = max(self.points, key=self._score)
         if not _is_marked(best) and self._link_density(best) > _MAX_LINK_DENSITY:
             return ""
-        kept = self._with_siblings(self._whole_article(best), self._score(best))
+        kept = self._with_siblings(best)
         for element in self.elements:
             if element.parent in kept and not self._is_link_list(element):
                 kept.add(element)
@@ -109,8 +120,9 @@ class _ScoredPage:
         return self.n_linked[element] / max(self.n_chars[element], 1)
 
     def _score(self, element: Element) -> float:
-        bonus = _MARKED_BONUS if _is_marked(element) else 1
-        return self.points[element] * (1 - self._link_density(element)) * bonus
+        """Paragraphs beside a headline count twice, as does all in a container named as content."""
+        points = self.points[element] + (self.own_points[element] if element in self.headed else 0)
+        return points * (1 - self._link_density(element)) * (2 if _is_marked(element) else 1)
 
     def _is_link_list(self, element: Element) -> bool:
         is_list = element.tag in ("div", "ol", "section", "table", "ul")
@@ -125,28 +137,38 @@ class _ScoredPage:
             whole = whole.parent
         return whole
 
-    def _with_siblings(self, whole: Element, best_score: float) -> set[Element]:
-        """The container, and those siblings that score well, look alike or read like prose."""
-        best_within = Counter({element: self._score(element) for element in self.points})
-        for element in reversed(self.elements[1:]):
-            best_within[element.parent] = max(best_within[element.parent], best_within[element])
+    def _with_siblings(self, best: Element) -> set[Element]:
+        """The whole article, and those of its siblings that continue it.
+
+        Such a sibling reads like prose, is named alike, or has good paragraphs at the same depth.
+        Reader comments lie deeper, each in a box of its own.
+        """
+        whole = self._whole_article(best)
+        depth = list(_lineage(best)).index(whole)
+        level_points = Counter()
+        for container, points in self.own_points.items():
+            level_points[next(islice(_lineage(container), depth, None), None)] += points
         last_text = {paragraph.element: paragraph.text for paragraph in self.paragraphs}
 
-        def belongs(sibling: Element) -> bool:
+        def continues(sibling: Element) -> bool:
             if self._link_density(sibling) > _PROSE_LINK_DENSITY:
                 return False
             is_alike = (sibling.tag, sibling.names) == (whole.tag, whole.names)
-            scores_well = best_within[sibling] >= _SIBLING_SHARE * best_score
+            points = level_points[sibling]
+            scores_well = points >= _SIBLING_SHARE * self.points[best]
             if whole.tag in _ARTICLE_TAGS:
                 return sibling.tag == "h1" or scores_well and (is_alike or _is_marked(sibling))
             if sibling.tag in _PARTS:
                 ends_sentence = last_text.get(sibling, "").endswith((".", "!", "?"))
                 is_long = self.n_chars[sibling] >= _PROSE_CHARS
                 return sibling.tag in HEADINGS or ends_sentence or is_long
-            return scores_well or is_alike and (whole.tag == "section" or bool(whole.names))
+            are_paragraphs = self.n_paragraphs[whole] == self.n_paragraphs[sibling] == 1
+            if is_alike and (whole.names or whole.tag == "section" or are_paragraphs):
+                return True
+            return scores_well and (is_alike or _is_marked(sibling) or points >= _SIBLING_POINTS)
 
         siblings = (each for each in self.elements[1:] if each.parent is whole.parent)
-        return {whole, *filter(belongs, siblings)}
+        return {whole, *filter(continues, siblings)}
 
 
 def _furniture(page: Page) -> set[Element]:
@@ -165,6 +187,7 @@ def _furniture(page: Page) -> set[Element]:
     most_text = (n_chars[page.elements[0]] + headline_chars) / 2
 
     furniture, in_article, in_own_header = set(), set(), set()
+    titled = _titled_as_furniture(page)
     for element in page.elements[1:]:
         parent = element.parent
         if parent in in_article or _is_marked(element):
@@ -174,7 +197,7 @@ def _furniture(page: Page) -> set[Element]:
             if element.tag not in HEADINGS:
                 furniture.add(element)
                 in_own_header.add(element)
-        elif parent in furniture:
+        elif parent in furniture or element in titled and not n_headlines[element]:
             furniture.add(element)
         elif marks and element.tag not in ("body", "html", "main"):
             is_own_header = marks == {"header"} and element in in_article
@@ -186,6 +209,18 @@ def _furniture(page: Page) -> set[Element]:
     return furniture
 
 
+def _titled_as_furniture(page: Page) -> set[Element]:
+    """The boxes whose very first text is a heading such as "3 comments"."""
+    begun, titled = set(), set()
+    for block in page.blocks:
+        opened = list(takewhile(lambda each: each not in begun, _containers(block.element)))
+        begun.update(opened)
+        if opened and opened[0].tag in ("div", "section") and block.element.tag in HEADINGS:
+            if _FURNITURE_TITLE.fullmatch("".join(text for _, text in block.pieces)):
+                titled.add(opened[0])
+    return titled
+
+
 def _furniture_marks(element: Element) -> set[str]:
     """What marks the element as furniture. In a listing, a class such as "comment" is syntax."""
     if element.block.tag == "pre":
@@ -201,15 +236,17 @@ def _paragraphs(page: Page, furniture: set[Element]) -> Iterator[_Paragraph]:
             yield _Paragraph(block.element, text, len(linked))
 
 
-def _containers(element: Element | None) -> Iterator[Element]:
-    """The block elements at and around an element that could be the article, innermost first."""
+def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
-        element = element.block
-        if element.tag not in _PARTS:
-            yield element
+        yield element
         element = element.parent
 
 
+def _containers(element: Element | None) -> Iterator[Element]:
+    """The block elements at and around an element that could be the article, innermost first."""
+    return (each for each in _lineage(element) if not each.holder and each.tag not in _PARTS)
+
+
 def _add_to_ancestors(amounts: Counter, elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         if element in amounts:

@@ -29,6 +29,8 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# As in browsers, deeper elements become siblings. That bounds every walk up the tree.
+_MAX_DEPTH = 256
 # Far beyond any code point, and possibly more digits than Python will convert.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,7 +90,7 @@ class Page(HTMLParser):
         if tag in _BLOCKS:
             self._block = None
             for unclosed in ("p", *(HEADINGS if tag == "p" or tag in HEADINGS else ())):
-                if self._n_open[unclosed] and self._open[-1].tag not in _UNREAD:
+                if self._n_open[unclosed] and not any(map(self._n_open.get, _UNREAD)):
                     self.handle_endtag(unclosed)
         if tag in _IMPLIED_ENDS:
             self._end_implied(*_IMPLIED_ENDS[tag])
@@ -97,7 +99,7 @@ class Page(HTMLParser):
         parent, values = self._open[-1], {name: value or "" for name, value in attrs}
         element = Element(
             tag,
-            parent,
+            self._open[min(len(self._open), _MAX_DEPTH) - 1],
             names=" ".join(values[name] for name in ("class", "id", "role") if name in values),
             is_hidden=parent.is_hidden or tag in _UNREAD or bool(values) and _hides(values),
             in_link=parent.in_link or tag == "a" and "href" in values,
@@ -138,7 +140,8 @@ class Page(HTMLParser):
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
         if not any(self._n_open[tag] for tag in ended):
             return
-        nearest = next(each for each in reversed(self._open) if each.tag in ended | shields)
+        deciding = ended | shields
+        nearest = next(each for each in reversed(self._open) if each.tag in deciding)
         if nearest.tag in ended:
             self.handle_endtag(nearest.tag)
 

@@ -34,6 +34,21 @@ CASES = {
         f"<div><p>{A}</div><section id='readerComments'>{f'<article><p>{CHATTER}</article>' * 9}",
         A,
     ),
+    "comments known only by their title": (
+        f"<div><p>{A}</div><div><h3>Comments (9)</h3>{f'<div><p>{CHATTER}</div>' * 9}</div>",
+        A,
+    ),
+    "comments known only by their boxes": (
+        f"<div><h1>Title</h1>{STORY}</div><div>{f'<div><b>Jo</b><p>{CHATTER}</div>' * 6}</div>",
+        f"Title\n{TOLD}",
+    ),
+    "meaningless class names": (
+        f"<div class=x1><p>We use cookies, and more, as our policy says.</p></div>"
+        f"<div class=q7>{STORY}</div><div class=z3><p>{C}</div>",
+        TOLD,
+    ),
+    "paragraphs as plain boxes": (f"<div><div>{A}</div><div>Short.</div></div>", f"{A}\nShort."),
+    "a fallback inside a paragraph": (f"<p>{A}<noscript><b><div>{C}</div></b></noscript>", A),
     "furniture inside the article": (
         f"<article><p>{A}<aside>{C}</aside><div class='ad-slot'>{C}</div><form>Name</form>"
         f"<p hidden>{C}<p style='display: none'>{C}<p>{B}<span class=share>Share</span>"
