@@ -69,8 +69,8 @@ def main_text(html: Column) -> Column:
 
     Character references are decoded. Each block becomes one line with single spaces, in page order.
     One ``<br>`` is a space, and two end a block. A null or empty page gives an empty text, as does
-    one that holds only furniture. Markup may be broken, and pages of any length are read in full.
-    Of containers with equal scores the first in the page wins.
+    one that holds only furniture. Markup and encoding may be broken, and pages of any length are
+    read in full. Of containers with equal scores the first in the page wins.
     """
 
     def extract_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,7 +79,7 @@ def main_text(html: Column) -> Column:
                 texts = [_ScoredPage(page or "").article() for page in pages[run].to_pylist()]
                 yield pa.array(texts, pa.string())
 
-    return F.arrow_udf(extract_all, "string")(html.cast("string"))
+    return F.arrow_udf(extract_all, "string")(F.make_valid_utf8(html.cast("string")))
 
 
 class _ScoredPage:

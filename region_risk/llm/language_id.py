@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.llm.arrays import Batches, even_slices, ranges, small_batches
@@ -57,7 +57,7 @@ def learn_profiles(docs: DataFrame, length: int = 1000, max_languages: int = 100
     frequent n-grams rank by length and then by code points. More than ``max_languages`` distinct
     labels are an error, which bounds what is collected here and later sent to every task.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), _valid_text()).dropna()
     counted = labelled.mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = [F.desc("n"), "gram"]
@@ -107,7 +107,11 @@ def identify_languages(
     # Marked non-deterministic, or a filter on one field would have each text scored again.
     guessed = F.arrow_udf(guess_all, _GUESS_SCHEMA).asNondeterministic()
     fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "rejected")}
-    return docs.withColumn("lang_pred", guessed(F.col("text").cast("string"))).withColumns(fields)
+    return docs.withColumn("lang_pred", guessed(_valid_text())).withColumns(fields)
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
 class _Letters(dict):

@@ -9,8 +9,8 @@ small ones share a cell. The visitors of a cell are cut into blocks too, which b
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from region_risk.llm.vectors import Vectors, unit_vectors
 from region_risk.operators.ordering import top_per_group
 from region_risk.sources.scratch import materialize
 
+_VISIT_SCHEMA = "vec_id bigint, cell bigint, leaves array<int>"
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, leaf int, score double"
 _HITS = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()}
@@ -142,12 +143,7 @@ def _search_cells(
     position = F.col("begin") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
     cells = placed.select(*filed.columns, F.floor(position / block_rows).alias("cell"))
 
-    def plan_visits(embeddings: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int32())}))
-        return pa.array([[*_visits(layout, n_visits, q)] for q in unit_vectors(embeddings)], kind)
-
-    planned = F.arrow_udf(plan_visits, "array<struct<cell: bigint, leaves: array<int>>>")
-    visits = materialize(queries.select("vec_id", F.inline(planned("embedding"))))
+    visits = materialize(queries.mapInArrow(partial(_visits, layout, n_visits), _VISIT_SCHEMA))
     n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
     crowding = materialize(visits.groupBy("cell").agg(n_blocks))
 
@@ -160,13 +156,18 @@ def _search_cells(
     return tiles.applyInArrow(lambda left, right: _search_tile(left, right, k), _HIT_SCHEMA)
 
 
-def _visits(layout: _Layout, n_visits: int, query: np.ndarray) -> Iterator[tuple]:
-    """Each cell that holds part of a leaf that the query visits, with those leaves."""
-    leaves = np.sort(layout.visited(query, n_visits))
-    first = layout.leaf_bounds[leaves] // layout.search.block_rows
-    n_cells = (layout.leaf_bounds[leaves + 1] - 1) // layout.search.block_rows - first + 1
-    cells, starts = np.unique(ranges(first, n_cells), return_index=True)
-    return zip(cells.tolist(), np.split(np.repeat(leaves, n_cells), starts[1:]))
+def _visits(layout: _Layout, n_visits: int, batches: Batches) -> Batches:
+    """For each query, every cell that holds part of a leaf that it visits, with those leaves."""
+    bounds, block_rows = layout.leaf_bounds, layout.search.block_rows
+    for batch in filter(len, batches):
+        for query_id, query in zip(batch["vec_id"], unit_vectors(batch["embedding"])):
+            leaves = np.sort(layout.visited(query, n_visits))
+            first = bounds[leaves] // block_rows
+            n_cells = (bounds[leaves + 1] - 1) // block_rows - first + 1
+            cells, n_leaves = np.unique(ranges(first, n_cells), return_counts=True)
+            per_cell = pa.ListArray.from_arrays(bounds_of(n_leaves), np.repeat(leaves, n_cells))
+            ids = pa.repeat(query_id, len(cells))
+            yield pa.record_batch({"vec_id": ids, "cell": cells, "leaves": per_cell})
 
 
 def _search_tile(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:

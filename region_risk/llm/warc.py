@@ -166,14 +166,14 @@ def _to_record(capture: dict, date: str) -> Record:
     head = _HTTP_HEAD % len(capture["payload"])
     if not is_revisit:
         return Record(fields, head + capture["payload"])
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(first_id, digest, date),
         "WARC-Refers-To-Target-URI": _escaped(capture["first_url"]),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": str(first_id),
     }
-    return Record(fields | reference, head)
+    return Record(fields | pointer, head)
 
 
 def _record_id(page_id: int | None, digest: bytes, date: str) -> str:

@@ -72,3 +72,15 @@ def test_empty_tables_give_no_rows(spark, small_tables, tmp_path, query):
         empty = pq.read_schema(os.path.join(small_tables, name)).empty_table()
         pq.write_table(empty, tmp_path / name)
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_no_valid_utf8_fail_nothing(spark, table, tmp_path):
+    # The broken encoding is made up for the test.
+    rows = table("doc_id bigint, raw binary", [(n, b"caf\xe9 au lait") for n in (1, 2, 3)])
+    texts = rows.selectExpr("*", "doc_id AS page_id", "'xx' AS lang", "string(raw) AS text")
+    for name in ("documents.parquet", "pages.parquet"):
+        texts.selectExpr("*", "text AS html", "'' AS url").write.parquet(str(tmp_path / name))
+    assert queries.document_languages(spark, str(tmp_path)).first().lang_pred == "xx"
+    assert queries.page_articles(spark, str(tmp_path)).first().text == "caf\ufffd au lait"
+    assert queries.archived_pages(spark, str(tmp_path)).first().payload_bytes == 12
+    assert queries.tokenized_documents(spark, str(tmp_path)).first().n_tokens > 0
