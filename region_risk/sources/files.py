@@ -44,6 +44,9 @@ def write_parquet(
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     values = _write(rows, path, figures, lambda w: w.format("parquet").partitionBy(*partition_by))
+    if partition_by and not holds_data(rows.sparkSession, path):
+        # Without rows there is no partition, and so no file that would tell readers the columns.
+        rows.limit(0).write.mode("append").parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
     return Result(stored.select(rows.columns) if partition_by else stored, values)
 

@@ -49,6 +49,11 @@ def test_parquet_stores_the_week_as_a_date_and_replaces_earlier_output(spark, ta
     assert_rows(spark.read.parquet(str(tmp_path)), [(date(2026, 1, 3),)])
 
 
+def test_an_empty_table_keeps_its_columns_though_it_has_no_partition(workspace, table):
+    workspace.store_merged(table("country string, week date, n int", []))
+    assert workspace.merged().columns == ["country", "week", "n"] and workspace.merged().isEmpty()
+
+
 @pytest.mark.parametrize("name", ["series.parquet", "forecast.csv"])
 def test_a_write_that_fails_midway_leaves_the_last_good_output(spark, tmp_path, name):
     write = files.write_csv if name.endswith(".csv") else files.write_parquet
