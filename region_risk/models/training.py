@@ -76,7 +76,7 @@ def fit_boosted(
             maxBins=settings.max_bins,
             seed=settings.seed,
             weightCol="weight",
-            checkpointInterval=25,
+            checkpointInterval=10,
         )
         concerned = examples.where(F.col("label").isin(lower + upper))
         return learner.fit(concerned.withColumn("label", F.col("label").isin(upper).cast("int")))
