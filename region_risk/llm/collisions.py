@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from region_risk.llm.arrays import Batches, even_slices, small_batches, whole_groups
 from region_risk.llm.components import LINK_SCHEMA, connected_components
 from region_risk.llm.minmax_hash import Similarity
+from region_risk.llm.sieve import sieve
 from region_risk.sources.scratch import materialize, materialize_with_figures
 
 # Besides its shingles a text counts as this many, which bounds the number of texts in a block.
@@ -53,7 +54,8 @@ class Verifier:
         members = materialize(_colliding(distinct))
         keys = sketches.select(sorted({"item", *text_key}))
         wanted = keys.join(members, "item", "left_semi").distinct()
-        texts = materialize(texts.join(wanted, text_key).select("item", "text"))
+        fetched = sieve(texts, wanted, *text_key).likely.join(wanted, text_key)
+        texts = materialize(fetched.select("item", "text"))
 
         star_links = self._compare(_around_centres(members), texts, exhaustive=False)
         other_links = self._compare(_unsettled(members, star_links), texts, exhaustive=True)
@@ -115,18 +117,21 @@ def _set_copies_aside(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("item").alias("component"), F.max("item").alias("last")
     )
     copied = materialize(sets.where(F.col("component") < F.col("last")).drop("last"))
-    marked = sketches.join(copied, "fingerprint", "left")
+    likely, unique = sieve(sketches, copied, "fingerprint")
+    marked = likely.join(copied, "fingerprint", "left")
     is_first = F.coalesce("component", "item") == F.col("item")
-    return marked.where(is_first), materialize(marked.where(~is_first).select("item", "component"))
+    distinct = unique.unionByName(marked.where(is_first).drop("component"))
+    return distinct, materialize(marked.where(~is_first).select("item", "component"))
 
 
 def _colliding(sketches: DataFrame) -> DataFrame:
     """The items that share a bucket, with those ``buckets`` and a ``centrality`` to rank them."""
     entries = sketches.select("item", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    likely, _ = sieve(entries, shared, "bucket")
     tie_break = F.xxhash64("item") / 2.0**64
     return (
-        entries.join(shared, "bucket")
+        likely.join(shared, "bucket")
         .groupBy("item")
         .agg(
             F.max("n_shingles").alias("n_shingles"),
@@ -148,6 +153,7 @@ def _around_centres(members: DataFrame) -> DataFrame:
         .agg(F.max_by("head", "head_centrality").alias("centre"))
         .where(F.col("centre") != F.col("item"))
     )
+    # A centre is the only one in its inner block, so its size does not matter.
     item_and_centre = F.array(
         F.struct("item", "n_shingles"),
         F.struct(F.col("centre").alias("item"), F.lit(0).cast("bigint").alias("n_shingles")),

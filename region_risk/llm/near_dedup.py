@@ -3,13 +3,15 @@
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from region_risk.llm.arrays import Batches, small_batches
 from region_risk.llm.collisions import Verifier
 from region_risk.llm.minmax_hash import SKETCH_SCHEMA, Banding, Similarity, sketch_columns
+from region_risk.llm.sieve import sieve
 from region_risk.llm.steps import stored_steps
+from region_risk.operators.ordering import top_per_group
 from region_risk.sources.scratch import materialize
 
 
@@ -54,12 +56,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that share an id the one whose text sorts first stays. Rows without an id all stay.
     """
-    copies = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    verdicts = near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
+    concerned = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     packed = docs.select("doc_id", F.struct("*").alias("row"))
-    originals = packed.where(F.col("doc_id").isNotNull()).join(copies, "doc_id", "left_anti")
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"))
-    firsts = originals.withColumn("place", F.row_number().over(by_text)).where(F.col("place") == 1)
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    likely, untouched = sieve(packed, concerned, "doc_id")
+    originals = likely.join(concerned.where(~F.col("kept")), "doc_id", "left_anti")
+    firsts = top_per_group(originals, ["doc_id"], [F.asc_nulls_last("row.text")], 1)
+    return firsts.select("row.*").union(untouched.select("row.*"))
 
 
 def _sketch(similarity: Similarity, banding: Banding, batches: Batches) -> Batches:

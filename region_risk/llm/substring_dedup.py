@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from region_risk.llm.arrays import Batches, bounds_of, even_slices, ranges, small_batches
 from region_risk.llm.collisions import Verifier
 from region_risk.llm.minmax_hash import SKETCH_SCHEMA, Banding, Similarity, sketch_columns
+from region_risk.llm.sieve import sieve
 from region_risk.llm.steps import stored_steps
 from region_risk.llm.words import Words, distinct_per_text
 from region_risk.sources.scratch import materialize
@@ -74,7 +75,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
     cut_out = F.arrow_udf(_cut_out, _CLEANED_SCHEMA)
     cleaned = cut_out(F.when(F.col("cuts").isNotNull(), F.col("row.text")), "cuts")
-    rows = docs.select("doc_id", version, F.struct("*").alias("row")).join(cuts, _ROW, "left")
+    likely, uncut = sieve(docs.select("doc_id", version, F.struct("*").alias("row")), cuts, *_ROW)
+    rows = likely.join(cuts, _ROW, "left").unionByName(uncut, allowMissingColumns=True)
     changes = {
         "text": F.coalesce("cleaned.text", "row.text"),
         "n_removed_words": F.col("cleaned.n_removed_words"),
@@ -120,14 +122,17 @@ def _passage_cuts(
 ) -> DataFrame:
     """The windows of ``min_words`` words that an earlier document holds and does not lose whole."""
     anchors = sketches.select(*_ROW, F.explode("anchors").alias("hash"))
-    suspects = (
-        anchors.join(_in_several_documents(anchors), "hash", "left_semi")
+    shared = _in_several_documents(anchors)
+    likely, _ = sieve(anchors, shared, "hash")
+    suspects = materialize(
+        likely.join(shared, "hash", "left_semi")
         .groupBy(_ROW)
         .agg(F.collect_set("hash").alias("anchors"))
         .join(_gathered(paragraph_cuts), _ROW, "left")
     )
     schema = f"{_ROW_SCHEMA}, first bigint, hash bigint"
-    windows = materialize(texts.join(suspects, _ROW).mapInArrow(partial(_windows, repeats), schema))
+    fetched = sieve(texts, suspects, *_ROW).likely.join(suspects, _ROW)
+    windows = materialize(fetched.mapInArrow(partial(_windows, repeats), schema))
     # Windows that start less than their length apart overlap, so each such bunch is one cut.
     return (
         windows.join(_in_several_documents(windows), "hash")

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from region_risk.llm import sieve
 from region_risk.llm.components import LINK_SCHEMA, connected_components
 from region_risk.llm.minmax_hash import Banding, Similarity, signatures
 from region_risk.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -72,6 +73,18 @@ def test_components_are_found_across_many_small_blocks(table):
     assert_rows(found, [(item, root) for item, root in expected.items() if item != root])
 
 
+@pytest.mark.parametrize("bitmap_words, most_likely", [(2**20, 1001), (1, 3000)])
+def test_a_sieve_passes_every_partner_even_when_it_is_full(
+    spark, table, monkeypatch, bitmap_words, most_likely
+):
+    monkeypatch.setattr(sieve, "_BITMAP_WORDS", bitmap_words)
+    rows = table("id int", [(None,), *((n,) for n in range(3000))])
+    sides = sieve.sieve(rows, spark.range(0, 3000, 3), "id")
+    likely, rest = ({row.id for row in side.collect()} for side in sides)
+    assert likely >= set(range(0, 3000, 3)) and len(likely) <= most_likely
+    assert likely.isdisjoint(rest) and len(likely | rest) == 3001 and None in rest
+
+
 def test_the_sample_documents_group_as_all_pairs_say(spark, small_tables):
     docs = pq.read_table(f"{small_tables}/documents.parquet").to_pydict()
     expected = by_all_pairs(dict(zip(docs["doc_id"], docs["text"])))
