@@ -13,10 +13,21 @@ DEMONSTRATION_KEY = "demonstration"
 
 _ID_COLUMNS = {"documents": "doc_id", "embeddings": "vec_id", "pages": "page_id"}
 _MIN_TASK_BYTES = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session names its own size.
+
+    Each task holds its batch several times over, outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table, dealt out over the cores if it is stored in too few pieces to occupy them."""
+    use_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.parquet(escape_glob(path))
     cores = spark.sparkContext.defaultParallelism
