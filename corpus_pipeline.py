@@ -17,7 +17,7 @@ from region_risk.llm.packing import pack_documents
 from region_risk.llm.pseudonyms import pseudonymize
 from region_risk.llm.steps import stored_steps
 from region_risk.llm.substring_dedup import remove_repeats
-from region_risk.llm.tables import pseudonym_key, read_table, tokenizer_path
+from region_risk.llm.tables import pseudonym_key, read_table, tokenizer_path, use_small_batches
 from region_risk.operators.columns import quoted
 from region_risk.session import build_session
 from region_risk.sources.files import write_parquet
@@ -25,17 +25,20 @@ from region_risk.sources.files import write_parquet
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
+    use_small_batches(spark)
     guessed = identify_languages(_set_aside(docs), learn_profiles(docs))
     return guessed.where(~F.col("rejected")).select("others.*", "text").select(_names(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Blank texts are in no group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents hold, and drop the documents that lose all their words."""
+    use_small_batches(spark)
     cleaned = remove_repeats(_set_aside(docs))
     was_cut = F.col("n_removed_words") > 0
     left = cleaned.where(~was_cut | (F.col("text") != ""))
@@ -54,6 +57,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of every piece of the documents, with their checksum and place in a sequence."""
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
