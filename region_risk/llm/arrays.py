@@ -1,6 +1,9 @@
 """Helpers for tasks that work on Arrow batches with NumPy."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +16,23 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2**20
 
 
+def releasing_memory(task: Callable[..., Batches]) -> Callable[..., Batches]:
+    """Have a task hand the memory that it has freed back to the system when it ends.
+
+    Spark reuses Python workers, whose allocators would otherwise hold on to the peak of their
+    hungriest task throughout all later stages.
+    """
+
+    @wraps(task)
+    def run(*arguments) -> Batches:
+        yield from task(*arguments)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The whole numbers of several ranges, one range after the other."""
     bounds = bounds_of(lengths)

@@ -24,7 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.llm.arrays import Batches, even_slices, small_batches, whole_groups
+from region_risk.llm.arrays import (
+    Batches,
+    even_slices,
+    releasing_memory,
+    small_batches,
+    whole_groups,
+)
 from region_risk.llm.components import LINK_SCHEMA, connected_components
 from region_risk.llm.minmax_hash import Similarity
 from region_risk.llm.sieve import sieve
@@ -204,6 +210,7 @@ def _bucket_entries(members: DataFrame) -> DataFrame:
     return members.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
+@releasing_memory
 def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
     """Link each known group to the centre if it proves connected to it, else to its smallest."""
     unshared_share = similarity.unshared_share()

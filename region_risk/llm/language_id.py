@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.llm.arrays import Batches, even_slices, ranges, small_batches
+from region_risk.llm.arrays import Batches, even_slices, ranges, releasing_memory, small_batches
 from region_risk.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -133,6 +133,7 @@ def _count_grams(text: str, letters: _Letters) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(grams), return_counts=True)
 
 
+@releasing_memory
 def _count_by_language(batches: Batches) -> Batches:
     letters = _Letters()
     for batch in small_batches(batches, "text"):

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.llm.arrays import Batches, small_batches
+from region_risk.llm.arrays import Batches, releasing_memory, small_batches
 from region_risk.llm.collisions import Verifier
 from region_risk.llm.minmax_hash import SKETCH_SCHEMA, Banding, Similarity, sketch_columns
 from region_risk.llm.sieve import sieve
@@ -65,6 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.select("row.*").union(untouched.select("row.*"))
 
 
+@releasing_memory
 def _sketch(similarity: Similarity, banding: Banding, batches: Batches) -> Batches:
     for batch in small_batches(batches, "text"):
         columns = sketch_columns(batch["text"], similarity, banding)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.models import BPE
 
-from region_risk.llm.arrays import Batches, small_batches
+from region_risk.llm.arrays import Batches, releasing_memory, small_batches
 from region_risk.llm.bpe import BYTE_OF, ID_BYTES, Encoder, read_tokenizer_file
 
 # A sequence's id is the number of its partition above this many bits of its number in there.
@@ -127,6 +127,7 @@ class _CompiledMerger(NamedTuple):
         return [token.id for token in self.model.tokenize(characters)]
 
 
+@releasing_memory
 def _pack_partition(merger: _CompiledMerger, packing: Packing, batches: Batches) -> Batches:
     kinds = {name: pa.int64() for name in _NUMBERS} | {"token_ids": pa.binary()}
     n_sequences = 0

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from region_risk.llm.arrays import Batches, bounds_of, even_slices, ranges, small_batches
+from region_risk.llm.arrays import (
+    Batches,
+    bounds_of,
+    even_slices,
+    ranges,
+    releasing_memory,
+    small_batches,
+)
 from region_risk.llm.collisions import Verifier
 from region_risk.llm.minmax_hash import SKETCH_SCHEMA, Banding, Similarity, sketch_columns
 from region_risk.llm.sieve import sieve
@@ -158,6 +165,7 @@ def _gathered(cuts: DataFrame) -> DataFrame:
     return cuts.groupBy(_ROW).agg(F.collect_list(F.struct("first", "stop")).alias("cuts"))
 
 
+@releasing_memory
 def _sketch(repeats: Repeats, batches: Batches) -> Batches:
     banding = Banding.tuned(
         repeats.similarity.threshold, repeats.miss_rate, repeats.signature_values
@@ -213,6 +221,7 @@ def _distinct_anchors(words: Words, repeats: Repeats) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, anchors)
 
 
+@releasing_memory
 def _windows(repeats: Repeats, batches: Batches) -> Batches:
     """The windows that have a shared anchor, but for those whose words are all cut already."""
     for batch in small_batches(batches, "text"):
