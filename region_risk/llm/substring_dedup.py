@@ -80,7 +80,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     with stored_steps(docs.sparkSession) as keep:
         cuts = keep(_find_cuts(texts.dropna(), repeats))
 
-    cut_out = F.arrow_udf(_cut_out, _CLEANED_SCHEMA)
+    # Marked non-deterministic, or a filter on the result would have each text cut a second time.
+    cut_out = F.arrow_udf(_cut_out, _CLEANED_SCHEMA).asNondeterministic()
     cleaned = cut_out(F.when(F.col("cuts").isNotNull(), F.col("row.text")), "cuts")
     likely, uncut = sieve(docs.select("doc_id", version, F.struct("*").alias("row")), cuts, *_ROW)
     rows = likely.join(cuts, _ROW, "left").unionByName(uncut, allowMissingColumns=True)
