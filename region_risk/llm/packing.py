@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from region_risk.llm.bpe import BYTE_OF, ID_BYTES, Encoder, read_tokenizer_file
 
 # A sequence's id is the number of its partition above this many bits of its number in there.
 _SEQUENCE_BITS = 33
+_PIECES_PER_BATCH = 256
 _CHARACTER_OF = "".join(sorted(BYTE_OF, key=BYTE_OF.get))
 _NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECE_SCHEMA = ", ".join([*(f"`{name}` bigint" for name in _NUMBERS), "token_ids binary"])
@@ -129,21 +131,23 @@ class _CompiledMerger(NamedTuple):
 
 @releasing_memory
 def _pack_partition(merger: _CompiledMerger, packing: Packing, batches: Batches) -> Batches:
-    kinds = {name: pa.int64() for name in _NUMBERS} | {"token_ids": pa.binary()}
+    kind = pa.struct({name: pa.int64() for name in _NUMBERS} | {"token_ids": pa.binary()})
+    for rows in batched(_piece_rows(Encoder(merger), packing, batches), _PIECES_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
+
+
+def _piece_rows(encoder: Encoder, packing: Packing, batches: Batches) -> Iterator[tuple]:
     n_sequences = 0
-    for partition, doc_ids, tokens in _windows(Encoder(merger), packing, batches):
+    for partition, doc_ids, tokens in _windows(encoder, packing, batches):
         lengths = [len(ids) // ID_BYTES for ids in tokens]
-        rows = []
         for pieces in packing.assign(lengths):
             sequence_id, offset = partition << _SEQUENCE_BITS | n_sequences, 0
             for document, start, length in pieces:
                 ids = tokens[document][ID_BYTES * start : ID_BYTES * (start + length)]
-                rows.append(
-                    (doc_ids[document], start, length, lengths[document], sequence_id, offset, ids)
-                )
+                yield doc_ids[document], start, length, lengths[document], sequence_id, offset, ids
                 offset += length
             n_sequences += 1
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(kinds)))
+        tokens.clear()
 
 
 def _windows(encoder: Encoder, packing: Packing, batches: Batches) -> Iterator[tuple]:
