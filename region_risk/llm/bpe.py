@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from region_risk.llm.arrays import binary_array, even_slices, flat_bytes
+from region_risk.llm.slot_cache import SlotCache
 
 ID_BYTES = 4
 
@@ -107,7 +108,7 @@ class Encoder:
 
     def __init__(self, vocabulary: WordMerger):
         self._vocabulary = vocabulary
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = SlotCache(_CACHED_CHUNKS)
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
         # What is a letter or a digit depends on the Unicode version, so the library's own applies.
@@ -118,12 +119,8 @@ class Encoder:
         data, text_bounds = flat_bytes(texts)
         cuts = self._chunk_bounds(data, text_bounds)
         chunks = binary_array(data, cuts).dictionary_encode()
-        if len(self._cache) > _CACHED_CHUNKS:
-            self._cache.clear()
-        cached = self._cache.get
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = [cached(chunk) or self._encode_chunk(chunk) for chunk in distinct]
-        ids, chunk_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        encoded = self._cache.values_of(chunks.dictionary, self._encode_chunk)
+        ids, chunk_bounds = flat_bytes(encoded.cast(pa.large_binary()).take(chunks.indices))
         return binary_array(ids, chunk_bounds[np.searchsorted(cuts, text_bounds)])
 
     def _chunk_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -148,10 +145,7 @@ class Encoder:
             ids = self._vocabulary.merged(chunk)
         else:
             ids = [*self._mixed_ids(chunk)]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= 64:
-            self._cache[chunk] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _mixed_ids(self, chunk: bytes) -> Iterator[int]:
         for part in self._special.split(chunk):
