@@ -44,6 +44,8 @@ _PARTS = HEADINGS | set(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary tbody tfoot "
     "th thead tr ul".split()
 )
+# Elements of an article that may be named as a header without being the page's.
+_OWN_HEADS = HEADINGS | {"th", "thead", "tr"}
 
 _ANCESTOR_SHARES = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12]
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
@@ -175,7 +177,8 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that are, or lie in, a menu, header, footer, advert, form, notice or comment.
 
     A tag or name is not believed of a wrapper that holds the headline and most of the page's text.
-    The headings in an article's own header belong to the article.
+    Within an article, the headings in its own header and the header rows of its tables belong to
+    it, and a name that merely repeats a heading, such as "related-work", is an anchor.
     """
     n_chars, n_headlines = Counter(), Counter()
     for block in page.blocks:
@@ -187,12 +190,12 @@ def _furniture(page: Page) -> set[Element]:
     most_text = (n_chars[page.elements[0]] + headline_chars) / 2
 
     furniture, in_article, in_own_header = set(), set(), set()
-    titled = _titled_as_furniture(page)
+    titled, anchors = _told_by_headings(page)
     for element in page.elements[1:]:
         parent = element.parent
         if parent in in_article or _is_marked(element):
             in_article.add(element)
-        marks = _furniture_marks(element)
+        marks = set() if element in anchors and parent in in_article else _furniture_marks(element)
         if parent in in_own_header and not marks:
             if element.tag not in HEADINGS:
                 furniture.add(element)
@@ -202,23 +205,32 @@ def _furniture(page: Page) -> set[Element]:
         elif marks and element.tag not in ("body", "html", "main"):
             is_own_header = marks == {"header"} and element in in_article
             is_wrapper = n_headlines[element] and n_chars[element] > most_text
-            if not is_wrapper and not (is_own_header and element.tag in HEADINGS):
+            if not is_wrapper and not (is_own_header and element.tag in _OWN_HEADS):
                 furniture.add(element)
                 if is_own_header:
                     in_own_header.add(element)
     return furniture
 
 
-def _titled_as_furniture(page: Page) -> set[Element]:
-    """The boxes whose very first text is a heading such as "3 comments"."""
-    begun, titled = set(), set()
+def _told_by_headings(page: Page) -> tuple[set[Element], set[Element]]:
+    """The boxes whose very first text is a heading such as "3 comments", and the anchors.
+
+    An anchor is a heading, a part of it or the section that it opens, named by just its words.
+    """
+    begun, titled, anchors = set(), set(), set()
     for block in page.blocks:
         opened = list(takewhile(lambda each: each not in begun, _containers(block.element)))
         begun.update(opened)
-        if opened and opened[0].tag in ("div", "section") and block.element.tag in HEADINGS:
-            if _FURNITURE_TITLE.fullmatch("".join(text for _, text in block.pieces)):
-                titled.add(opened[0])
-    return titled
+        if block.element.tag not in HEADINGS:
+            continue
+        title = "".join(text for _, text in block.pieces)
+        if _FURNITURE_TITLE.fullmatch(title):
+            titled.update(box for box in opened[:1] if box.tag in ("div", "section"))
+        elif (words := _name_words(title)) - _FURNITURE_WORDS:
+            sections = [box for box in opened[:1] if box.tag == "section"]
+            named = {block.element, *sections, *(element for element, _ in block.pieces)}
+            anchors.update(each for each in named if _name_words(each.names) == words)
+    return titled, anchors
 
 
 def _furniture_marks(element: Element) -> set[str]:

@@ -12,6 +12,8 @@ _BLOCKS = HEADINGS | set(
     "figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that only style their text, and whose end tag therefore ends no block.
+_INLINE = set("b big code em font i s small span strike strong tt u".split())
 # Elements that have no end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and never running text.
@@ -111,6 +113,13 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if not self._n_open[tag]:
+            # As in browsers, these two stray end tags stand for an empty element.
+            if tag == "br":
+                self._line_break()
+            elif tag == "p" and not self._open[-1].is_hidden:
+                self._block = None
+            return
+        if tag in _INLINE and self._end_around_block(tag):
             return
         while True:
             ended = self._open.pop().tag
@@ -137,6 +146,17 @@ class Page(HTMLParser):
             self._block = None
         self._after_break = True
 
+    def _end_around_block(self, tag: str) -> bool:
+        """End only the inline element if a block inside it is still open, and say if one was."""
+        for back in range(1, min(len(self._open), _MAX_DEPTH)):
+            if self._open[-back].tag == tag:
+                if self._open[-back].block is self._open[-1].block:
+                    return False
+                del self._open[-back]
+                self._n_open[tag] -= 1
+                return True
+        return False
+
     def _end_implied(self, ended: set[str], shields: set[str]) -> None:
         if not any(self._n_open[tag] for tag in ended):
             return

@@ -47,6 +47,22 @@ CASES = {
         f"<div class=q7>{STORY}</div><div class=z3><p>{C}</div>",
         TOLD,
     ),
+    "an inline tag that ends inside a later block": (f"<b><p>{A}</b> {B}</p>", f"{A} {B}"),
+    "an inline tag that ends inside furniture": (
+        f"<article>{STORY}<span><div class=ad>Buy</span> {C}</div></article>",
+        TOLD,
+    ),
+    "stray end tags that break the text": (f"<div>{A}</p>{B}</br>{C}</div>", f"{A}\n{B} {C}"),
+    "anchors that repeat a heading": (
+        f"<article><h2 id=related-work>Related work</h2><p>{A}</p><section id=social-impact>"
+        f"<h2><span id=Social_impact>Social impact</span></h2><p>{B}</section>"
+        f"<section id=related-posts><h2>Related posts</h2><p>{C}</section></article>",
+        f"Related work\n{A}\nSocial impact\n{B}",
+    ),
+    "the header row of a table": (
+        f"<article><p>{A}<table><tr class=header><th>Year<tr><td>1999</table></article>",
+        f"{A}\nYear\n1999",
+    ),
     "paragraphs as plain boxes": (f"<div><div>{A}</div><div>Short.</div></div>", f"{A}\nShort."),
     "a fallback inside a paragraph": (f"<p>{A}<noscript><b><div>{C}</div></b></noscript>", A),
     "furniture inside the article": (
