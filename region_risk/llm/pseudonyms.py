@@ -18,11 +18,35 @@ from region_risk.llm.feistel import Feistel, let
 # Dates from 1900 to 2099 are permuted among themselves: 17 * 4,297 days.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADIXES = (17, 4297)
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 # The shapes of a date, each with its pattern.
 _DATE_FORMATS = {
     r"(?:19|20)\d\d-\d\d-\d\d": "yyyy-MM-dd",
     r"\d\d\.\d\d\.(?:19|20)\d\d": "dd.MM.yyyy",
     r"\d\d/\d\d/(?:19|20)\d\d": "MM/dd/yyyy",
+    r"(?:19|20)\d\d/\d\d/\d\d": "yyyy/MM/dd",
+    rf"\d\d {_MONTH} (?:19|20)\d\d": "dd MMM yyyy",
+    rf"{_MONTH} \d\d, (?:19|20)\d\d": "MMM dd, yyyy",
+}
+# The lengths of an IBAN, each with its countries. They tell an IBAN from a number that follows it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
 }
 # What stands before a secret: an assignment to a telling name, or the prefix of a kind of key.
 _SECRET_LEAD = (
@@ -102,6 +126,16 @@ def _secret(value: Column, cipher: Feistel) -> Column:
     return _after_lead(value, _SECRET_LEAD, lambda rest: cipher.characters(rest, F.lit("secret")))
 
 
+def _iban_pattern() -> str:
+    """An IBAN of its country's length or, failing that, of any length."""
+    known = "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{known}|{other}){_END}"
+
+
 def _iban(value: Column, cipher: Feistel) -> Column:
     """The country stays, and the two check digits are worked out anew."""
     compact = F.replace(value, F.lit(" "))
@@ -206,7 +240,7 @@ def _laid_out_like(model: Column, characters: Column) -> Column:
 KINDS = [
     Kind("email", r"[\w.%+\p{L}-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Kind("secret", rf"(?:{_SECRET_LEAD})[\w+/!#$%*-]{{8,}}+", _secret),
-    Kind("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_END}", _iban),
+    Kind("iban", _iban_pattern(), _iban),
     Kind(
         "card",
         rf"\d{{16}}{_END}|\d{{4}}(?:[ -]\d{{4}}){{3}}{_END}"
