@@ -10,29 +10,25 @@ from region_risk.llm.arrays import binary_array, bounds_of, flat_bytes, scramble
 
 # The bytes of a slot's key and of its value. Each begins with its length.
 _KEY_WIDTH, _VALUE_WIDTH = 24, 33
+# No key is given this length, so nothing is found in a slot that has it.
+_UNUSED = _KEY_WIDTH + 1
 
 
 class SlotCache:
-    """A table in which every key has one slot, which it takes over from any other key.
+    """A table in which every key has two slots. If both are in use, it takes over the first.
 
     It needs less than half the memory of a dictionary, and never has to be emptied. Keys are
     compared in full, so a shared slot costs time but never gives a wrong value.
     """
 
     def __init__(self, n_slots: int):
-        # No stored key has this length, so nothing is found in an unused slot.
-        self._keys = np.full((n_slots, _KEY_WIDTH), _KEY_WIDTH + 1, np.uint8).view(np.uint64)
+        self._keys = np.full((n_slots, _KEY_WIDTH), _UNUSED, np.uint8).view(np.uint64)
         self._values = np.zeros((n_slots, _VALUE_WIDTH), np.uint8)
 
     def values_of(self, keys: pa.Array, compute: Callable[[bytes], bytes]) -> pa.Array:
         """``compute`` of each key. What is too long for a slot is computed every time."""
         words = _padded(keys, _KEY_WIDTH).view(np.uint64)
-        hashes = np.zeros(len(keys), np.uint64)
-        for column in words.T:
-            hashes = scrambled(hashes ^ column)
-        slots = (hashes % len(self._keys)).astype(np.intp)
-        is_known = (self._keys.take(slots, axis=0) == words).all(axis=1)
-
+        slots, is_known = self._find(words)
         known = _unpadded(self._values.take(slots[is_known], axis=0))
         missing = keys.filter(~is_known).to_numpy(zero_copy_only=False)
         computed = pa.array([*map(compute, missing)], pa.binary())
@@ -40,6 +36,18 @@ class SlotCache:
         places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
         return pa.concat_arrays([known, computed]).take(places)
 
+    def _find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot that each padded key has or would take, and whether it is there already."""
+        hashes = np.zeros(len(words), np.uint64)
+        for column in words.T:
+            hashes = scrambled(hashes ^ column)
+        first, second = (np.stack([hashes, hashes >> 32]) % len(self._keys)).astype(np.intp)
+        held = self._keys.take([first, second], axis=0)
+        in_first, in_second = (held == words).all(axis=2)
+        is_second_unused = held[1].view(np.uint8)[:, 0] == _UNUSED
+        takes_second = ~in_first & (in_second | is_second_unused)
+        return np.where(takes_second, second, first), in_first | in_second
+
     def _store(self, slots: np.ndarray, words: np.ndarray, values: np.ndarray) -> None:
         fits = (words.view(np.uint8)[:, 0] < _KEY_WIDTH) & (values[:, 0] < _VALUE_WIDTH)
         taken, winners = np.unique(slots[fits], return_index=True)
