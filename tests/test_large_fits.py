@@ -1,13 +1,18 @@
 """How fits share out their work once the training rows are many."""
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from region_risk.models import training
+from region_risk.models import training, validation
+from region_risk.models.training import BoostingSettings
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES, with_numeric
 from region_risk.operators.splits import class_sizes
 from region_risk.schemas import TARGET
 from tests.building import saturday
+from tests.comparing import assert_rows
+
+TINY = BoostingSettings(iterations=2, max_depth=2, min_rows_per_leaf=1)
 
 
 @pytest.fixture
@@ -29,8 +34,32 @@ def examples(spark):
     return of
 
 
+@pytest.fixture
+def overlaps(monkeypatch):
+    """For each ensemble that is fitted, the number of fits under way once it has begun."""
+    fit, running, counts = Estimator.fit, set(), []
+
+    def fit_and_watch(learner, rows):
+        running.add(learner.uid)
+        counts.append(len(running))
+        fitted = fit(learner, rows)
+        running.remove(learner.uid)
+        return fitted
+
+    monkeypatch.setattr(Estimator, "fit", fit_and_watch)
+    return counts
+
+
 def test_a_fit_keeps_all_rows_in_few_tasks_of_bounded_size(examples):
     rows = examples(400_000)
     prepared = training._weighted_examples(rows, HISTORY_FEATURES, TARGET, class_sizes(rows))
     assert (prepared.rdd.getNumPartitions(), prepared.count()) == (12, 400_000)
     assert [training._task_count(10**n) for n in (1, 5, 7, 8)] == [2, 4, 12, 108]
+
+
+def test_large_folds_take_turns_and_predict_the_same(examples, overlaps, monkeypatch):
+    together = validation.walk_forward(examples(300), TINY, n_folds=2)
+    overlaps.clear()
+    monkeypatch.setattr(training, "_MAX_ROWS_AT_ONCE", 100)
+    assert_rows(validation.walk_forward(examples(300), TINY, n_folds=2), together)
+    assert overlaps == [1] * 4
