@@ -4,8 +4,9 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from region_risk.models import training, validation
-from region_risk.models.training import BoostingSettings
+from region_risk.models import binning, training, validation
+from region_risk.models.classifier import Classifier
+from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES, with_numeric
 from region_risk.operators.splits import class_sizes
 from region_risk.schemas import TARGET
@@ -63,3 +64,37 @@ def test_large_folds_take_turns_and_predict_the_same(examples, overlaps, monkeyp
     monkeypatch.setattr(training, "_MAX_ROWS_AT_ONCE", 100)
     assert_rows(validation.walk_forward(examples(300), TINY, n_folds=2), together)
     assert overlaps == [1] * 4
+
+
+def test_bins_are_even_and_keep_few_values_apart(spark):
+    rows = spark.range(1000).withColumns({"few": F.col("id") % 3 - 1, "many": F.col("id") - 500})
+    edges = binning.bin_edges(rows, ["few", "many", "absent"], max_bins=4)
+    assert edges == {"few": [-0.5, 0.5], "many": pytest.approx([-250, 0, 250], abs=1), "absent": []}
+
+
+def test_pools_hold_every_row_and_do_not_grow_with_the_rows(examples, monkeypatch):
+    monkeypatch.setattr(training, "_FOREST_POOLS", 200)
+    for n_rows in (3_000, 30_000):
+        rows = examples(n_rows)
+        edges = binning.bin_edges(rows, HISTORY_FEATURES, max_bins=8)
+        pools = training._pooled_examples(rows, edges, class_sizes(rows))
+        assert 200 <= pools.count() <= 200 + 8 * 3 * 3
+        weights = dict(pools.groupBy("label").sum("weight").collect())
+        assert weights == pytest.approx(dict.fromkeys([0, 1, 3], n_rows / 3))
+
+
+def test_a_forest_of_pools_scores_raw_rows_after_a_reload(spark, examples, monkeypatch, tmp_path):
+    monkeypatch.setattr(training, "_FOREST_POOLS", 500)
+    monkeypatch.setattr(training, "_TREES_PER_BATCH", 4)
+    rows, names, settings = examples(3000), HISTORY_FEATURES[:2], ForestSettings(trees=9)
+    model = training.fit_forest(rows, names, settings)
+    training.fit_forest(rows.repartition(7), names, settings).save(spark, str(tmp_path))
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert len(loaded.bin_edges["total_fatalities"]) == settings.max_bins - 1
+    assert [len(batch.trees) for batch in loaded.ensembles] == [4, 4, 1]
+    assert len({batch.getSeed() for batch in model.ensembles}) == 3
+    for (shares,) in loaded.score(rows).select("probabilities").collect():
+        assert sum(shares) == pytest.approx(1) and shares[2] == 0
+    predictions = validation.holdout_predictions(loaded, rows)
+    assert_rows(predictions, validation.holdout_predictions(model, rows))
+    assert predictions.where(F.col("predicted_severity") == F.col(TARGET)).count() >= 0.97 * 3000
