@@ -8,7 +8,7 @@ from region_risk.models import binning, training, validation
 from region_risk.models.classifier import Classifier
 from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES, with_numeric
-from region_risk.operators.splits import class_sizes
+from region_risk.operators.splits import class_sizes, split_by_week
 from region_risk.schemas import TARGET
 from tests.building import saturday
 from tests.comparing import assert_rows
@@ -98,3 +98,10 @@ def test_a_forest_of_pools_scores_raw_rows_after_a_reload(spark, examples, monke
     predictions = validation.holdout_predictions(loaded, rows)
     assert_rows(predictions, validation.holdout_predictions(model, rows))
     assert predictions.where(F.col("predicted_severity") == F.col(TARGET)).count() >= 0.97 * 3000
+
+
+def test_large_compared_models_take_turns(examples, overlaps, monkeypatch):
+    monkeypatch.setattr(training, "_MAX_ROWS_AT_ONCE", 100)
+    monkeypatch.setattr(training, "_FOREST_POOLS", 100)
+    bands = validation.compare_predictors(split_by_week(examples(300)), TINY, ForestSettings(3))
+    assert overlaps == [1] * 5 and bands.dropna().count() == 60
