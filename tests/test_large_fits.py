@@ -1,5 +1,8 @@
 """How fits share out their work once the training rows are many."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
@@ -105,3 +108,12 @@ def test_large_compared_models_take_turns(examples, overlaps, monkeypatch):
     monkeypatch.setattr(training, "_FOREST_POOLS", 100)
     bands = validation.compare_predictors(split_by_week(examples(300)), TINY, ForestSettings(3))
     assert overlaps == [1] * 5 and bands.dropna().count() == 60
+
+
+def test_large_candidates_share_their_examples_and_take_turns(examples, overlaps, monkeypatch):
+    store = Mock(wraps=training.checkpointed)
+    monkeypatch.setattr(training, "checkpointed", store)
+    monkeypatch.setattr(training, "_MAX_ROWS_AT_ONCE", 100)
+    trials = validation.try_candidates(examples(300), [TINY, replace(TINY, max_depth=1)])
+    assert_rows(trials.groupBy("candidate", "max_depth").count(), [(1, 2, 60), (2, 1, 60)])
+    assert store.call_count == 1 and overlaps == [1] * 4
