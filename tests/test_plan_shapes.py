@@ -6,12 +6,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from region_risk import session
 from region_risk.jobs import incidents
 from region_risk.operators import articles, calibration, responses, snapshots
 from region_risk.operators.cleaning import clean_incidents
 from region_risk.operators.features import scoring_features
 from region_risk.operators.merge import merge_signals
-from region_risk.operators.panel import build_panel
+from region_risk.operators.panel import build_panel, calendar_panel
 from region_risk.plans.dashboard import dashboard_top_regions
 from region_risk.plans.inputs import Inputs
 from region_risk.sources import tables
@@ -64,6 +65,14 @@ def test_the_panel_shuffles_only_aggregated_rows_and_sorts_once(read, steps):
     assert len(steps(panel, "Window")) == len(steps(panel, "Sort")) == 1
 
 
+def test_the_calendar_sorts_only_observed_weeks_in_tasks_of_bounded_size(table, steps, monkeypatch):
+    schema = "country string, admin1 string, week date, total_events int, total_fatalities int"
+    weekly = table(schema, [("Norland", f"P{n}", saturday(n), 1, 1) for n in range(30)])
+    assert len(steps(calendar_panel(weekly), "Sort")) == 1
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    assert calendar_panel(weekly).rdd.getNumPartitions() == 10
+
+
 def test_the_merge_broadcasts_nothing_but_weeks(spark, small_tables, read, steps):
     inputs = Inputs(spark, small_tables)
     (broadcast,) = steps(merge_signals(inputs.panel(), inputs.signals()), "BroadcastExchange")
