@@ -184,6 +184,22 @@ def test_contributions_of_interacting_features_are_the_mean_over_all_orders(tabl
     assert_rows(lines.select("feature", "contribution"), expected.items())
 
 
+def test_one_walk_of_the_trees_explains_as_scoring_each_blend_does(table, monkeypatch, capsys):
+    names, draw = ALL_FEATURES[:6], random.Random(7)
+    noisy = [
+        row | {name: draw.gauss(row[TARGET], 1) / 10**n for n, name in enumerate(names)}
+        for row in merged_rows([0, 1, 2, 3] * 3)
+    ]
+    rows, typical = table(MERGED_SCHEMA, noisy), {name: noisy[1][name] for name in names}
+    model = fit_boosted(rows, names, replace(TINY, iterations=3, max_depth=4))
+    walked = explain(model, rows, typical).drop("list_rank")
+    walked.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert {line[3] for line in walked.collect()} == set(BANDS)
+    monkeypatch.setattr(explanation, "_effects_from_trees", explanation._effects_from_scores)
+    assert_rows(walked, explain(model, rows, typical).drop("list_rank"))
+
+
 def test_sampled_contributions_stay_within_their_error():
     sampled = explanation._blend_shares(n_features=20, max_error=0.05).to_pydict()
     # Only the first three features together have any effect, so each has a third of it.
