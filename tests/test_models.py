@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
 from itertools import permutations, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -33,7 +34,7 @@ from region_risk.plans.values_sql import collapsed
 from region_risk.plans.weekly import articles_to_forecast
 from region_risk.schemas import MERGED_SCHEMA, REGION_WEEK, TARGET
 from region_risk.sources.files import read_csv, write_csv, write_parquet
-from tests.building import make_table, saturday
+from tests.building import incident, make_table, saturday, signal
 from tests.comparing import assert_rows, duckdb_over
 
 TINY = BoostingSettings(iterations=2, max_depth=2, min_rows_per_leaf=1)
@@ -268,6 +269,19 @@ def test_training_stores_its_outputs_and_forecasting_warns_of_stale_signals(
     assert figures["is_behind"] and "signals only 2025-11-29" in caplog.text
 
 
+@pytest.mark.parametrize("query", [plans.forecast_next_week, plans.training_scoring_skew])
+def test_a_stored_merged_table_is_learned_from_without_a_copy(answer, monkeypatch, query):
+    store = Mock(wraps=modelling.materialize)
+    monkeypatch.setattr(modelling, "materialize", store)
+    forecast = answer(
+        partial(query, boosting=TINY),
+        incidents=[incident(saturday(n), fatalities=50 * (n % 2)) for n in range(7)],
+        signals=[signal(n, saturday(n)) for n in range(7)],
+    )
+    assert [row.week for row in forecast.collect()] == [saturday(6)]
+    assert not any(TARGET in call.args[0].columns for call in store.call_args_list)
+
+
 def mean_f1(actual, predicted):
     def f1(band):
         return 2 * ((actual == band) & (predicted == band)).sum() / (
