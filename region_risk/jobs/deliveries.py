@@ -16,6 +16,7 @@ from region_risk.operators import panel
 from region_risk.operators.cleaning import clean_incidents
 from region_risk.operators.columns import require_columns
 from region_risk.schemas import REGION, REGION_WEEK, typed
+from region_risk.session import task_count_for
 from region_risk.sources.batches import BatchTable, KeyedTable
 from region_risk.sources.files import Result
 from region_risk.sources.scratch import materialize, releasing_scratch
@@ -53,20 +54,26 @@ class PanelStore:
 
         Only the provinces in the deliveries are recomputed, and only their changed rows written.
         """
-        batch = self.table.next_batch()
+        batch, n_tasks = self.table.next_batch(), self._task_count(sum(sizes.values()))
         receipts = pa.table({"delivered_on": list(sizes), "n_rows": list(sizes.values())})
         stamped = self.spark.createDataFrame(receipts).withColumn("applied_in", F.lit(batch))
         self._receipts.write(stamped.coalesce(1), batch)
-        changed = panel.changed_by(self.table.current(among=tallies.select(*REGION)), tallies)
+        touched = self.table.current(among=tallies.select(*REGION), n_tasks=n_tasks)
+        changed = panel.changed_by(touched, tallies, n_tasks)
         n_changed = self.table.write(changed, batch, n=F.count("*")).figures["n"]
         log.info("deliveries: up to %s inserted or updated %d rows", max(sizes), n_changed)
         return n_changed
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The panel now, or as it was before a batch."""
-        rows = self.table.current(before=before)
+        rows = self.table.current(before=before, n_tasks=self._task_count())
         return panel.with_severity(panel.with_centroids(rows)).select(panel.PANEL_COLUMNS)
 
+    def _task_count(self, n_arriving: int = 0) -> int:
+        """Enough tasks for the whole panel, which has no more rows than were delivered."""
+        n_applied = sum(receipt.n_rows for receipt in self.applied().values())
+        return task_count_for(self.spark, n_applied + n_arriving)
+
 
 @releasing_scratch
 def upsert_deliveries(store: PanelStore, incidents: DataFrame, n_newest: int = 3) -> Result:

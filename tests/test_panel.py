@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from region_risk import session
 from region_risk.errors import MissingColumnsError, MissingInputError
 from region_risk.jobs import incidents as jobs
 from region_risk.jobs.deliveries import PanelStore, upsert_deliveries
@@ -143,6 +144,17 @@ def test_deliveries_write_only_what_changes_and_only_once(spark, table, panel_of
     assert_rows(again, panel)
 
 
+def test_more_delivered_rows_get_more_tasks(spark, table, panel_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    days = [date(2026, 3, 3), date(2026, 3, 10)]
+    rows = [incident(saturday(0), admin1=f"P{n}", delivered_on=d) for n in range(90) for d in days]
+    store = PanelStore(spark, str(tmp_path))
+    panel = upsert_deliveries(store, table("incidents", rows), n_newest=1).rows
+    assert_rows(panel.drop("change_kind"), panel_of(rows))
+    assert [len(store.table.rows_of([batch]).inputFiles()) for batch in (0, 1)] == [5, 9]
+    assert store.read().rdd.getNumPartitions() == 9
+
+
 def test_deliveries_resume_after_a_stop(spark, table, panel_of, tmp_path, monkeypatch):
     store, incidents = PanelStore(spark, str(tmp_path)), table("incidents", DELIVERED)
     write = KeyedTable.write
