@@ -3,12 +3,14 @@
 from dataclasses import replace
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from region_risk.models import binning, training, validation
+from region_risk.models import binning, boosting, training, validation
 from region_risk.models.classifier import Classifier
+from region_risk.models.explanation import split_counts
 from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES, with_numeric
 from region_risk.operators.splits import class_sizes, split_by_week
@@ -117,3 +119,63 @@ def test_large_candidates_share_their_examples_and_take_turns(examples, overlaps
     trials = validation.try_candidates(examples(300), [TINY, replace(TINY, max_depth=1)])
     assert_rows(trials.groupBy("candidate", "max_depth").count(), [(1, 2, 60), (2, 1, 60)])
     assert store.call_count == 1 and overlaps == [1] * 4
+
+
+def noisy_rows(spark, n_rows):
+    """Made-up rows whose four bands follow three features, but only loosely."""
+
+    def draw(salt, most):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(most))
+
+    toll, events, exposure = draw(1, 900) / 7 - 20, draw(2, 6), F.greatest(draw(3, 900), F.lit(500))
+    risk = toll + 9 * events + exposure / 8 + draw(4, 120)
+    rows = spark.range(n_rows).select(
+        F.lit("Norland").alias("country"),
+        F.col("id").cast("string").alias("admin1"),
+        F.lit(saturday(0)).alias("week"),
+        F.when(draw(5, 50) > 0, toll).alias("total_fatalities"),
+        events.alias("total_events"),
+        (exposure - 500).alias("population_exposure"),
+        sum((risk > cut).cast("int") for cut in (190, 240, 270)).alias(TARGET),
+    )
+    return with_numeric(rows, HISTORY_FEATURES[3:])
+
+
+def probabilities(model, rows):
+    return np.array(model.score(rows).orderBy("admin1").select("probabilities").collect())
+
+
+@pytest.mark.parametrize(
+    "n_rows, settings",
+    [
+        (60_000, BoostingSettings(iterations=5, learning_rate=0.3, max_depth=4)),
+        (900, BoostingSettings(iterations=2, max_depth=3, min_rows_per_leaf=40, max_bins=400)),
+        (25_000, BoostingSettings(iterations=1, max_depth=2, max_bins=8, seed=7)),
+    ],
+)
+def test_packed_rows_give_the_trees_of_mllib(
+    spark, overlaps, monkeypatch, tmp_path, n_rows, settings
+):
+    rows = noisy_rows(spark, n_rows)
+    expected = training.fit_boosted(rows, HISTORY_FEATURES, settings)
+    overlaps.clear()
+    monkeypatch.setattr(training, "_MAX_UNPACKED_ROWS", 100)
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 3)
+    training.fit_boosted(rows.repartition(7), HISTORY_FEATURES, settings).save(spark, str(tmp_path))
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert not overlaps
+    assert np.abs(probabilities(loaded, rows) - probabilities(expected, rows)).max() < 1e-9
+    assert_rows(split_counts(spark, loaded), split_counts(spark, expected))
+
+
+def test_a_large_fit_packs_every_row_and_leaves_nothing_cached(spark, examples, overlaps):
+    rows, cached = examples(310_000), spark.sparkContext._jsc.getPersistentRDDs
+    before, sizes = set(cached()), class_sizes(rows)
+    model = training.fit_boosted(rows, HISTORY_FEATURES, TINY)
+    assert not overlaps and set(cached()) <= before
+    for ensemble, n_rows in zip(model.ensembles, [310_000, sizes[1] + sizes[3]], strict=True):
+        roots = [tree._java_obj.rootNode() for tree in ensemble.trees]
+        assert [root.impurityStats().rawCount() for root in roots] == [n_rows] * TINY.iterations
+        assert [tree.numNodes for tree in ensemble.trees] == [3] * TINY.iterations
+    predictions = validation.holdout_predictions(model, rows)
+    assert predictions.where(F.col("predicted_severity") == F.col(TARGET)).count() == 310_000
