@@ -1,6 +1,8 @@
 """How fits share out their work once the training rows are many."""
 
 from dataclasses import replace
+from functools import partial
+from random import Random
 from unittest.mock import Mock
 
 import numpy as np
@@ -14,8 +16,9 @@ from region_risk.models.explanation import split_counts
 from region_risk.models.training import BoostingSettings, ForestSettings
 from region_risk.operators.features import ALL_FEATURES, HISTORY_FEATURES, with_numeric
 from region_risk.operators.splits import class_sizes, split_by_week
+from region_risk.plans.models import training_scoring_skew
 from region_risk.schemas import TARGET
-from tests.building import saturday
+from tests.building import incident, saturday, signal
 from tests.comparing import assert_rows
 
 TINY = BoostingSettings(iterations=2, max_depth=2, min_rows_per_leaf=1)
@@ -179,3 +182,22 @@ def test_a_large_fit_packs_every_row_and_leaves_nothing_cached(spark, examples,
         assert [tree.numNodes for tree in ensemble.trees] == [3] * TINY.iterations
     predictions = validation.holdout_predictions(model, rows)
     assert predictions.where(F.col("predicted_severity") == F.col(TARGET)).count() == 310_000
+
+
+def test_packed_rows_give_the_same_forecasts_under_both_formulas(answer, overlaps, monkeypatch):
+    draw = Random(1).randrange
+    tables = {
+        "incidents": [
+            incident(saturday(week), draw(1, 90), draw(1 + n // 4), admin1=f"P{n}")
+            | {"population_exposure": str(draw(50))}
+            for n in range(300)
+            for week in range(7)
+        ],
+        "signals": [signal(week, saturday(week)) for week in range(7)],
+    }
+    query = partial(training_scoring_skew, boosting=BoostingSettings(iterations=2, max_depth=1))
+    expected = answer(query, **tables).collect()
+    overlaps.clear()
+    monkeypatch.setattr(training, "_MAX_UNPACKED_ROWS", 100)
+    assert_rows(answer(query, **tables), expected)
+    assert len(expected) == 300 and not overlaps
