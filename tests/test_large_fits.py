@@ -201,3 +201,29 @@ def test_packed_rows_give_the_same_forecasts_under_both_formulas(answer, overlap
     monkeypatch.setattr(training, "_MAX_UNPACKED_ROWS", 100)
     assert_rows(answer(query, **tables), expected)
     assert len(expected) == 300 and not overlaps
+
+
+def test_the_ensembles_of_a_packed_fit_divide_the_cores_among_them(spark, monkeypatch):
+    grow = Mock(wraps=boosting._grow)
+    monkeypatch.setattr(boosting, "_grow", grow)
+    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(training, "_MAX_UNPACKED_ROWS", 100)
+    rows = noisy_rows(spark, 400).withColumn(TARGET, F.col("admin1").cast("int") % 4)
+    training.fit_boosted(rows, HISTORY_FEATURES, BoostingSettings(iterations=1, max_depth=1))
+    assert sorted(call.args[0].getNumPartitions() for call in grow.call_args_list) == [1, 1, 2]
+
+
+def test_one_sweep_counts_and_advances_the_rows_of_more_leaves_than_fit_in_a_byte():
+    draw = np.random.default_rng(1)
+    bins, margins = draw.integers(0, 4, (9, 5000), np.uint8), draw.normal(size=5000)
+    block, leaves = boosting._Block(1, 0.5, bins, margins), list(range(1023, 700, -1))
+    tree = boosting._Tree(
+        {node: boosting._Split(node.bit_length() - 1, 1, 1.0) for node in range(1, 512)},
+        {node: [1, 1.0, node] for node in range(1, 1024)},
+    )
+    reached = 512 + 2 ** np.arange(8, -1, -1) @ (bins > 1)
+    assert np.array_equal(boosting._advanced([(tree, 0.25)], block).margins, margins + reached / 4)
+    amounts = np.stack([np.ones(5000), np.full(5000, 0.5), 2 / (1 + np.exp(2 * margins))])
+    in_bin = bins.T[:, :, None] == np.arange(4)
+    expected = [np.tensordot(amounts[:, reached == n], in_bin[reached == n], 1) for n in leaves]
+    np.testing.assert_allclose(boosting._histograms(tree, leaves, 4, block), expected, rtol=1e-12)

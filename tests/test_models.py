@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from region_risk.errors import InvalidModelError, MissingColumnsError, NotEnoughDataError
 from region_risk.functions.severity import BANDS, LABELS
 from region_risk.jobs import modelling
+from region_risk.jobs.workspace import Workspace
 from region_risk.models import explanation
 from region_risk.models.classifier import Classifier
 from region_risk.models.explanation import explain, split_counts
@@ -282,6 +283,32 @@ def test_a_stored_merged_table_is_learned_from_without_a_copy(answer, monkeypatc
     assert not any(TARGET in call.args[0].columns for call in store.call_args_list)
 
 
+@pytest.mark.parametrize(
+    "query, reads_panel", [(plans.forecast_next_week, True), (plans.training_scoring_skew, False)]
+)
+def test_a_forecast_stores_only_what_it_reads_and_scores_on_all_cores(
+    spark, answer, workspace, monkeypatch, caplog, query, reads_panel
+):
+    score, n_tasks = Classifier.score, set()
+
+    def score_and_watch(model, rows, *output):
+        n_tasks.add(rows.rdd.getNumPartitions())
+        return score(model, rows, *output)
+
+    monkeypatch.setattr(Classifier, "score", score_and_watch)
+    monkeypatch.setattr(Workspace, "temporary", lambda _: workspace)
+    forecast = answer(
+        partial(query, boosting=TINY),
+        incidents=[incident(saturday(n), fatalities=50 * (n % 2)) for n in range(8)],
+        signals=[signal(n, saturday(n)) for n in range(7)],
+    )
+    merged = workspace.merged()
+    assert (forecast.count(), merged.count()) == (1, 7)
+    assert set(merged.columns) == {*REGION_WEEK, *features.BASE_FEATURES, TARGET}
+    assert (workspace.panel_if_any() is not None) == ("signals only" in caplog.text) == reads_panel
+    assert n_tasks == {spark.sparkContext.defaultParallelism}
+
+
 def mean_f1(actual, predicted):
     def f1(band):
         return 2 * ((actual == band) & (predicted == band)).sum() / (

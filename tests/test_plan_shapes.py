@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from region_risk import session
@@ -12,7 +13,7 @@ from region_risk.operators import articles, calibration, responses, snapshots
 from region_risk.operators.cleaning import clean_incidents
 from region_risk.operators.features import scoring_features
 from region_risk.operators.merge import merge_signals
-from region_risk.operators.panel import build_panel, calendar_panel
+from region_risk.operators.panel import TOTALS, build_panel, calendar_panel, with_trailing_sums
 from region_risk.plans.dashboard import dashboard_top_regions
 from region_risk.plans.inputs import Inputs
 from region_risk.sources import tables
@@ -65,6 +66,20 @@ def test_the_panel_shuffles_only_aggregated_rows_and_sorts_once(read, steps):
     assert len(steps(panel, "Window")) == len(steps(panel, "Sort")) == 1
 
 
+@pytest.mark.parametrize("n", [1, 4])
+def test_trailing_sums_equal_those_of_a_sliding_frame_without_using_one(table, steps, n):
+    schema = "country string, admin1 string, week date, total_events int, total_fatalities double"
+    tolls = [0.1, 0.2, None, 0.3, 1e16, -1e16, 0.7, 1.0, 0.0]
+    rows = [("Norland", "P", saturday(week), 2**31 - 1, toll) for week, toll in enumerate(tolls)]
+    weekly = table(schema, [*rows, ("Sudland", "P", saturday(3), 1, 1.0)])
+    earlier = Window.partitionBy("country", "admin1").orderBy("week").rowsBetween(-n, -1)
+    sums = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in TOTALS)
+    summed = with_trailing_sums(weekly, n)
+    assert sorted(summed.collect()) == sorted(weekly.select("*", *sums).collect())
+    (window,) = steps(with_trailing_sums(weekly, n), "Window")
+    assert "sum(" not in window
+
+
 def test_the_calendar_sorts_only_observed_weeks_in_tasks_of_bounded_size(table, steps, monkeypatch):
     schema = "country string, admin1 string, week date, total_events int, total_fatalities int"
     weekly = table(schema, [("Norland", f"P{n}", saturday(n), 1, 1) for n in range(30)])
